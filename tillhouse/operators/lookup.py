@@ -1,0 +1,75 @@
+"""Joining many rows to a table with one row per key, when one key may hold a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which isn't so
+when the table was just merged or aggregated by its key. So the hot keys are salted here.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import sample_about
+from tillhouse.session import is_small, shuffle_partitions
+
+SAMPLE_PER_PARTITION = 500
+SHARES_PER_PARTITION = 4
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str | Column,
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to `table`, which has each value of `on` at most once. `how` is inner or a left join.
+
+    If Spark's estimate says that either side is small, this is a plain join. Otherwise hot keys, null
+    included, are found in a sample. Their rows are dealt out over several tasks by `spread_by`, which
+    should differ from row to row, and only their rows of `table` are repeated to meet them.
+    The sample is drawn from `like` if given: a frame with about the same keys that is cheaper to read.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_rows = (rows if like is None else like).select(*keys)
+    hot = {} if is_small(table) or is_small(key_rows) else hot_keys(key_rows)
+    if not hot:
+        return rows.join(table, keys, how)
+
+    table = table.withColumns({key: F.col(key).cast(key_rows.schema[key].dataType) for key in keys})
+    ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
+    ways = F.coalesce(F.try_element_at(ways_by_key, F.xxhash64(*keys)), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def flag_unknown(
+    rows: DataFrame,
+    ids: DataFrame,
+    on: str,
+    flag: str,
+    spread_by: str | Column,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add `flag`: true where column `on` has a value that `ids` lacks. A null refers to nothing, so it passes."""
+    found = lookup(rows, ids.select(on, F.lit(True).alias(flag)), on, spread_by, like=like)
+    return found.select(*rows.columns, (F.col(on).isNotNull() & F.col(flag).isNull()).alias(flag))
+
+
+def hot_keys(key_rows: DataFrame) -> dict[int, int]:
+    """The hash of each key that would overload a task, with the number of ways to split it.
+
+    The keys are cut into a fixed number of shares per shuffle partition, and a hot key fills more than
+    one, so their number is bounded by the session's settings and not by the data.
+    """
+    partitions = shuffle_partitions(key_rows.sparkSession)
+    shares = partitions * SHARES_PER_PARTITION
+    sample = sample_about(key_rows, partitions * SAMPLE_PER_PARTITION)
+    counts = sample.select(F.xxhash64(*key_rows.columns).alias("key")).rollup("key").count()
+    # The grand total of the roll-up has a null key and sorts first.
+    top = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(shares + 1).collect()
+    ways = {row.key: math.ceil(row["count"] * shares / top[0]["count"]) for row in top[1:] if row["count"] > 1}
+    return {key: count for key, count in ways.items() if count > 1}
