@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHANCE_STEPS = 2**53
+_DOUBLE_BITS = 53
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,8 +36,14 @@ class Draws:
         cents = self.integer(name, round(low * 100), round(high * 100) - 1)
         return cents.cast("decimal(16,0)") * F.expr("0.01")
 
+    def fraction(self, name: str) -> Column:
+        """A uniform double from 0 up to, not including, 1."""
+        return F.shiftrightunsigned(self.bits(name), 64 - _DOUBLE_BITS) * 2.0**-_DOUBLE_BITS
+
     def chance(self, name: str, probability: float) -> Column:
-        return self.integer(name, 0, _CHANCE_STEPS - 1) < round(probability * _CHANCE_STEPS)
+        if not 0 <= probability <= 1:
+            raise ValueError(f"{probability} isn't a probability.")
+        return self.fraction(name) < probability
 
     def choice(self, name: str, values: Sequence) -> Column:
         return F.get(F.lit(list(values)), self.integer(name, 0, len(values) - 1).cast("int"))

@@ -1,5 +1,7 @@
 """The business measures that the jobs share. Money stays decimal until a result is handed out."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +31,24 @@ def is_accepted_return() -> Column:
 
 def sales_totals() -> list[Column]:
     """The usual aggregates over sales: sale_count, units and exact revenue."""
-    return [F.count("*").alias("sale_count"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue")]
+    return [
+        F.count("*").alias("sale_count"),
+        F.sum("quantity").alias("units"),
+        F.sum(amount()).alias("revenue"),
+    ]
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, 0 where there is nothing to add."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
 
 
 def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def days_between(start, end) -> Column:
-    """Days from `start` to `end`; each is a column, a column's name or a date."""
-    start, end = (day if isinstance(day, str | Column) else F.lit(day) for day in (start, end))
+def days_between(start: Column | str | date, end: Column | str | date) -> Column:
+    start, end = (F.lit(day) if isinstance(day, date) else day for day in (start, end))
     return F.datediff(end, start)
 
 
@@ -63,3 +73,8 @@ def ratio_of_positive(part: Column | str, whole: Column | str) -> Column:
 def within_rate(count: Column, total: Column, rate: float | Column) -> Column:
     """Whether `count` is at most `rate` times `total`, in decimals so that the limit itself passes."""
     return count <= total * F.lit(rate).cast("decimal(12,9)")
+
+
+def within_tolerance(actual: str, expected: str, tolerance: float) -> Column:
+    """Whether two counts differ by at most `tolerance` times the expected one."""
+    return within_rate(F.abs(F.col(actual).cast("decimal(20,0)") - F.col(expected)), F.col(expected), tolerance)

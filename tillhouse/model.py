@@ -16,6 +16,7 @@ BROKEN_REFERENCE_RATE = 0.005
 DISCOUNT_STEPS = (0, 5, 10, 15, 20)
 MONEY = "decimal(18,2)"
 PAIR = ("article_id", "store_id")
+CATEGORY_LEVELS = ("category_l1", "category_l2", "category_l3")
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,15 +13,14 @@ def count_copies(rows: DataFrame, count_as: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as))
 
 
-def merge_copies(rows: DataFrame, *keys: str, count_as: str | None = None) -> DataFrame:
-    """One row per key, each column taking its smallest non-null value.
+def merge_copies(rows: DataFrame, *keys: str, **also: Column) -> DataFrame:
+    """One row per key, each column taking its smallest non-null value, followed by the aggregates in `also`.
 
     Copies of a record often differ only in which cells were lost. Taking the smallest value fills those
     in, and settles real conflicts in a way that doesn't depend on the order of the rows.
     """
-    merged = [F.expr(f"min({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in keys]
-    if count_as:
-        merged.append(F.count("*").alias(count_as))
+    others = [quoted(name) for name in rows.columns if name not in keys and name not in also]
+    merged = [F.expr(f"min({name}) AS {name}") for name in others] + [value.alias(name) for name, value in also.items()]
     return rows.groupBy(*keys).agg(*merged) if merged else rows.distinct()
 
 

@@ -21,32 +21,37 @@ def with_doubles(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in columns})
 
 
+def with_zeros(rows: DataFrame, *columns: str) -> DataFrame:
+    """Counts and sums of nothing are 0, not null. Their types stay."""
+    return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in columns})
+
+
+def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
+    """A generator that gives one row per record. A record maps column names to expressions or constants."""
+    rows = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
+    return F.inline(F.array(*rows))
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that later filters read their values.
 
     Spark pushes a filter below `withColumn` by copying the column's expression into it, once for each
     mention. It can't do that with the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def sample_about(rows: DataFrame, size: int) -> DataFrame:
-    """About `size` random rows, for deciding how to split work. No result may depend on which they are."""
-    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
+    return rows.select("*", one_row_each([columns]))
 
 
-def repeat_over(rows: DataFrame, first: Column, last: Column, name: str, block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Repeat each row once for every number from `first` through `last`, given in column `name`.
+def repeat_rows(rows: DataFrame, times: str, number_as: str, block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Repeat each row as often as its column `times` says, at least once, and number the repeats from 1.
 
-    Long ranges are cut into blocks that are spread over the tasks. `rows` is read twice.
+    Very many repeats are cut into blocks that are spread over the tasks. `rows` is read twice.
     """
-    is_long = last - first >= block
-    short = rows.where(~is_long).withColumn(name, F.explode(F.sequence(first, last)))
-    start = F.col("_block_start")
-    long = (
-        rows.where(is_long)
-        .withColumn("_block_start", F.explode(F.sequence(first, last, F.lit(block))))
+    last, start = F.col(times), F.col("_block_start")
+    few = rows.where(last <= block).withColumn(number_as, F.explode(F.sequence(F.lit(1), last)))
+    many = (
+        rows.where(last > block)
+        .withColumn("_block_start", F.explode(F.sequence(F.lit(1), last, F.lit(block))))
         .repartition(shuffle_partitions(rows.sparkSession), start)
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + (block - 1), last))))
+        .withColumn(number_as, F.explode(F.sequence(start, F.least(start + (block - 1), last))))
     )
-    return short.unionByName(long.drop("_block_start"))
+    return few.unionByName(many.drop("_block_start")).drop(times)

@@ -1,130 +1,140 @@
-"""Running sums, ranks and earlier values within groups that may be too large for one task.
+"""Running sums, ranks and neighbouring values within groups that may be too large for one task.
 
-A window sends a whole group to one task. Here a sample shows whether any group is large. If so, the
-ordered rows are cut into slices of about equal size, the window runs within each slice, and what a group
-carries from one slice into the next is added from a table with at most two rows per slice.
+A window sends a whole group to one task. Large groups are instead sorted into slices by range
+partitioning, the window runs within each slice, and what a group carries from one slice into the next is
+added from a table with at most two rows per slice.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.frames import sample_about
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.skew import HotKeys
 from tillhouse.sources.folders import materialize
 
-SLICES_PER_PARTITION = 4
-SAMPLE_PER_SLICE = 20
-
-
-def in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    *,
-    running: Mapping[str, Column] | None = None,
-    total: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add columns that depend on the other rows with the same `keys`, taken in ascending `order`.
-
-    running: the sum of a non-null value over this and all earlier rows; summing 1 gives the rank.
-    total: its sum over the whole group.
-    previous: the last non-null value in the earlier rows.
-
-    `order` must have no ties within a group; negate a number to sort it descending. Without keys all rows
-    form one group. `rows` is read up to four times, so materialize it if it is costly, or pass `like`, a
-    cheaper frame with about the same keys and order, to draw the sample from.
-    """
-    running, total, previous = running or {}, total or {}, previous or {}
-    group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *[_column(by).alias(f"by{at}") for at, by in enumerate(order)])
-    cuts = _cut_points((rows if like is None else like).select(position.alias("position")))
-    if keys and all(low.get("group") != high.get("group") for low, high in pairwise(cuts)):
-        return rows.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), running, total, previous))
-
-    cut_type = ArrayType(rows.select(position).schema[0].dataType)
-    cut_array = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type))
-    sliced = rows.withColumns({"_group": group, "_slice": _count_up_to(cut_array, len(cuts), position)})
-    local = sliced.withColumns(
-        _over(Window.partitionBy("_slice", "_group").orderBy(*order), running, total, previous)
-    )
-    carried = _carried_into_slices(sliced, cut_array, position, running, total, previous)
-    sums = {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in (*running, *total)}
-    values = {name: F.coalesce(name, f"_carried_{name}") for name in previous}
-    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
-        *rows.columns, *[value.alias(name) for name, value in (sums | values).items()]
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+@dataclass(frozen=True, eq=False)
+class OrderedValue:
+    """A window function, together with how to put it together from slices."""
+
+    over_rows: Callable[[WindowSpec], Column]
+    slice_summary: Column
+    over_summaries: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running(value: Column | str) -> OrderedValue:
+    """The sum of a non-null value over this and all earlier rows. Summing 1 gives the rank."""
+    return OrderedValue(
+        lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, 0)),
+        F.sum(value),
+        lambda own, slices: F.sum(own).over(slices.rowsBetween(_FIRST, -1)),
+        _plus,
     )
 
 
-def tile(rank: Column, size: Column, tiles: int) -> Column:
-    """Which of `tiles` consecutive groups a rank falls in. Sizes differ by at most one, larger ones first."""
-    small, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
-    in_larger = rank <= larger_tiles * (small + 1)
-    before = F.when(in_larger, F.call_function("div", rank - 1, small + 1)).otherwise(
-        F.call_function("div", rank - 1 - larger_tiles, small)
+def total(value: Column | str) -> OrderedValue:
+    """The sum of a non-null value over the whole group."""
+    return OrderedValue(
+        lambda rows: F.sum(value).over(rows.rowsBetween(_FIRST, _LAST)),
+        F.sum(value),
+        lambda own, slices: F.sum(own).over(slices.rowsBetween(_FIRST, _LAST)) - own,
+        _plus,
     )
-    return (before + 1).cast("int")
 
 
-def _column(by: str | Column) -> Column:
-    return F.col(by) if isinstance(by, str) else by
+def previous(value: Column | str) -> OrderedValue:
+    """A non-null value in the row before; null in the first row."""
+    return OrderedValue(
+        F.lag(value).over, F.max_by(value, "_place"), lambda own, slices: F.lag(own).over(slices), F.coalesce
+    )
 
 
-def _over(window: WindowSpec, running: Mapping, total: Mapping, previous: Mapping) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        {name: F.sum(value).over(so_far) for name, value in running.items()}
-        | {name: F.sum(value).over(whole) for name, value in total.items()}
-        | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()}
+def following(value: Column | str) -> OrderedValue:
+    """A value in the row after; null in the last row. Only the first row's own value may be null."""
+    return OrderedValue(
+        F.lead(value).over, F.min_by(value, "_place"), lambda own, slices: F.lead(own).over(slices), F.coalesce
     )
 
 
-def _cut_points(positions: DataFrame) -> list[dict]:
-    """Evenly spaced positions from a sample. Any cuts give the same result; even ones give even tasks."""
-    slices = shuffle_partitions(positions.sparkSession) * SLICES_PER_PARTITION
-    sample = sample_about(positions, slices * SAMPLE_PER_SLICE)
-    text = sample.agg(F.to_json(F.sort_array(F.collect_list("position")))).first()[0]
-    ordered = json.loads(text, parse_float=str)
-    return ordered[:: max(1, len(ordered) // slices)]
+def in_order(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], **values: OrderedValue) -> DataFrame:
+    """Add `values`, taken in `order` within the groups of `hot.keys`. Only the hot groups are sliced."""
+    window = Window.partitionBy(*hot.keys).orderBy(*order)
+    whole_groups = {name: value.over_rows(window) for name, value in values.items()}
+    if not hot:
+        return rows.withColumns(whole_groups)
+    is_hot = hot.pieces() > 1
+    sliced = in_slices(rows.where(is_hot), hot.keys, order, **values)
+    return rows.where(~is_hot).withColumns(whole_groups).unionByName(sliced)
 
 
-def _count_up_to(cut_array: Column, size: int, position: Column) -> Column:
-    """The number of cuts at or before `position`, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(max(size.bit_length(), 1)))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cut_array, found + step - 1) <= position, found + step).otherwise(found),
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **values: OrderedValue) -> DataFrame:
+    """Add `values`, taken in `order` within groups known to be large. Without keys all rows are one group."""
+    sliced = _sorted_slices(rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0)), [*keys, *order])
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    carried = (
+        sliced.groupBy("_slice", "_group")
+        .agg(*[value.slice_summary.alias(name) for name, value in values.items()])
+        .select(
+            "_slice",
+            "_group",
+            F.count("*").over(slices.rowsBetween(_FIRST, _LAST)).alias("_slices"),
+            *[value.over_summaries(F.col(name), slices).alias(f"_carried_{name}") for name, value in values.items()],
+        )
+        # Only the first and the last group of a slice can reach into another, which bounds the broadcast.
+        .where("_slices > 1")
+    )
+    within = Window.partitionBy("_slice", *keys).orderBy("_place")
+    return (
+        sliced.withColumns({name: value.over_rows(within) for name, value in values.items()})
+        .join(F.broadcast(carried), ["_slice", "_group"], "left")
+        .select(
+            *rows.columns,
+            *[value.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, value in values.items()],
+        )
     )
 
 
-def _carried_into_slices(
-    sliced: DataFrame, cut_array: Column, position: Column, running: Mapping, total: Mapping, previous: Mapping
-) -> DataFrame:
-    """What each group that touches a cut gets from its other slices: at most two rows per slice."""
-    cut_groups = [F.get(cut_array, F.col("_slice") + side)["group"] for side in (-1, 0)]
-    last_values = [
-        F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()
-    ]
-    edges = materialize(
-        sliced.where((F.col("_group") == cut_groups[0]) | (F.col("_group") == cut_groups[1]))
-        .groupBy("_slice", "_group")
-        .agg(*[F.sum(value).alias(name) for name, value in (running | total).items()], *last_values)
-    )
+def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's `position` in `order`, from 1, and `total_rows`. The rows are shuffled only once."""
+    sliced = _sorted_slices(rows.withColumn("_group", F.lit(0)), order)
     slices = Window.partitionBy("_group").orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        {name: F.sum(name).over(earlier) for name in running}
-        | {name: F.sum(name).over(whole) - F.col(name) for name in total}
-        | {name: F.last(name, ignorenulls=True).over(earlier) for name in previous}
+    one_row_per_slice = (
+        sliced.groupBy("_slice", "_group")
+        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+        .select(
+            "_slice",
+            (F.sum("rows").over(slices.rowsBetween(_FIRST, 0)) - F.col("last_place")).alias("_offset"),
+            F.sum("rows").over(slices.rowsBetween(_FIRST, _LAST)).alias("total_rows"),
+        )
+    )
+    return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(
+        *rows.columns, F.expr("_place + _offset AS position"), "total_rows"
     )
-    return edges.select("_slice", "_group", *[value.alias(f"_carried_{name}") for name, value in carried.items()])
+
+
+def tile(rank: Column, size: Column, tiles: int) -> Column:
+    """Which of `tiles` consecutive groups a rank falls in. Sizes differ by at most one, larger ones first."""
+    small, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
+    in_larger = rank <= larger_tiles * (small + 1)
+    before = F.when(in_larger, F.call_function("div", rank - 1, small + 1)).otherwise(
+        F.call_function("div", rank - 1 - larger_tiles, small)
+    )
+    return (before + 1).cast("int")
+
+
+def _plus(within: Column, carried: Column) -> Column:
+    return within + F.coalesce(carried, F.lit(0))
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The rows with their `_slice` and, consecutive within it, their `_place`.
+
+    Spark picks the ranges from a new sample on each run, so the slices are stored for all readers to agree.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))

@@ -1,107 +1,114 @@
 """Parquet tables that change in numbered commits, for merges and streams.
 
-Each commit is a folder that counts only once Spark has marked it finished. So a stop leaves the table as
-it was, and a commit that is made again under its number changes nothing. A table has one writer at a time.
+A commit is a folder that counts only once Spark has marked it finished. So a stop leaves the table as it
+was, and a commit that is made again under its number changes nothing. Every `fan_in` folders of one size
+are rewritten as a single one, so a row is rewritten only a logarithmic number of times. The folders that
+this supersedes stay for readers that are still running. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.frames import union_all
+from tillhouse.session import report_frame
 from tillhouse.sources import folders
+from tillhouse.sources.lake import LakeTable
 
-MAX_PENDING_COMMITS = 16
+
+class Span(NamedTuple):
+    """The commits that one folder holds."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. Within each commit, rows lie in folders by `partition_by`."""
 
     spark: SparkSession
     path: str
     schema: str
+    partition_by: Sequence[str] = ()
+    fan_in: int = 8
+
+    def next_commit(self) -> int:
+        return max((span.last for span in self._spans()), default=-1) + 1
+
+    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Store `rows` as commit `number`, by default the next, unless it is there. Returns its stored rows."""
+        number = self.next_commit() if number is None else number
+        stored, own = self._spans(), Span(number, number)
+        if own not in stored:
+            self._folder(own).replace(rows.to(self._empty().schema))
+        size = 1
+        while (number + 1) % (size * self.fan_in) == 0:
+            size *= self.fan_in
+        together = Span(number + 1 - size, number)
+        if size > 1 and together not in stored:
+            parts = [span for span in self._live_spans(number + 1) if span.first >= together.first]
+            self._folder(together).replace(self._read(parts))
+        return self._read([own])
 
-    def commits(self) -> list[int]:
-        return self._numbers("commit")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before commit `before`."""
+        return self._read(self._live_spans(before))
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store `rows` as commit `number`, by default the next one, unless that commit is there already."""
-        done = self.commits()
-        number = max(done, default=-1) + 1 if number is None else number
-        if number not in done:
-            self._write(rows, "commit", number)
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer need, for the lake's retention job to expire."""
+        live, newest = self._live_spans(), self.next_commit() - 1
+        return [self._folder(span).path for span in self._spans() if span not in live and span.last < newest]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all commits, or of those numbered below `before`."""
-        return self.read_commits([number for number in self.commits() if before is None or number < before])
+    def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return union_all(parts)
 
-    def read_commits(self, numbers: Sequence[int]) -> DataFrame:
-        return self._read(*[self._folder("commit", number) for number in numbers])
+    def _read(self, spans: Sequence[Span]) -> DataFrame:
+        parts = [self._folder(span).read(self.schema) for span in spans] or [self._empty()]
+        return parts[0] if len(parts) == 1 else self._settle(parts)
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:09d}"
+    def _empty(self) -> DataFrame:
+        return report_frame(self.spark, [], self.schema)
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = (name.partition("-") for name in folders.finished_subfolders(self.spark, self.path))
-        return [int(number) for prefix, _, number in names if prefix == kind]
+    def _folder(self, span: Span) -> LakeTable:
+        return LakeTable(self.spark, f"{self.path}/commits-{span.first:09d}-{span.last:09d}", self.partition_by)
 
-    def _read(self, *paths: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def _spans(self) -> list[Span]:
+        return [Span(*map(int, name.split("-")[1:])) for name in folders.finished_subfolders(self.spark, self.path)]
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.to(self._read().schema).write.parquet(self._folder(kind, number), mode="overwrite")
+    def _live_spans(self, before: int | None = None) -> list[Span]:
+        """The fewest folders that hold each commit below `before` once, oldest first."""
+        live: list[Span] = []
+        for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
+            if (before is None or span.last < before) and (not live or span.first > live[-1].last):
+                live.append(span)
+        return live
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class KeyedTable(AppendTable):
-    """A table with one row per key. A commit upserts rows with distinct keys and costs only their size.
+    """A table with one row per non-null key. A commit upserts rows with distinct keys and costs only their size.
 
-    Reading settles the keys that several commits share: the latest commit wins, unless `combine` is given
-    to reduce all rows of a key to one, for example by adding them up. After `max_pending` commits the
-    settled table is written out as a new base. Older folders stay, so that running readers aren't broken.
+    Reading settles the keys that several commits share. The latest commit wins, unless `combine` is given
+    to reduce all rows of a key to one, for example by adding them up.
     """
 
-    keys: Sequence[str] = ()
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_pending: int = MAX_PENDING_COMMITS
-
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        super().commit(rows, number)
-        if len(self._live_folders()) > self.max_pending + 1:
-            self.compact()
 
-    def compact(self) -> None:
-        """Write the settled table as a new base, after which reading it is a plain scan."""
-        if len(self._live_folders()) > 1:
-            self._write(self.read(), "base", self.commits()[-1])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_folders(before)
-        if len(live) <= 1:
-            return self._read(*live)
-        base, keys = self._read(live[0]), list(self.keys)
-        changed_keys = self._read(*live[1:]).select(*keys)
-        # Only the changed keys are regrouped; while they are few, the base isn't shuffled at all.
-        versions = [base.join(changed_keys, keys, "left_semi")] if self.combine else []
-        versions += [self._read(folder) for folder in live[1:]]
-        untouched = base.join(changed_keys, keys, "left_anti")
-        return untouched.unionByName(self._settle(versions)).select(*base.columns)
-
-    def _settle(self, versions: Sequence[DataFrame]) -> DataFrame:
+    def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
+        # Only the changed keys are regrouped. While they are few, the oldest and largest part isn't shuffled.
+        (oldest, *newer), keys = parts, list(self.keys)
+        changed = union_all(newer).select(*keys)
         if self.combine:
-            return self.combine(union_all(versions))
-        if len(versions) == 1:
-            return versions[0]
-        numbered = union_all(rows.withColumn("_version", F.lit(at)) for at, rows in enumerate(versions))
-        return latest_per_key(numbered, self.keys, ["_version"]).drop("_version")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest base and the commits after it, oldest first."""
-        bases = [number for number in self._numbers("base") if before is None or number < before][-1:]
-        pending = [n for n in self.commits() if n > max(bases, default=-1) and (before is None or n < before)]
-        return [self._folder("base", n) for n in bases] + [self._folder("commit", n) for n in pending]
+            settled = self.combine(union_all([oldest.join(changed, keys, "left_semi"), *newer]))
+        elif len(newer) == 1:
+            settled = newer[0]
+        else:
+            versions = union_all(rows.withColumn("_version", F.lit(at)) for at, rows in enumerate(newer))
+            settled = latest_per_key(versions, keys, ["_version"]).drop("_version")
+        return oldest.join(changed, keys, "left_anti").unionByName(settled).select(*oldest.columns)

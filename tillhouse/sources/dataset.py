@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Table
 from tillhouse.operators.dedupe import merge_copies
+from tillhouse.sources import folders
+
+MERGED_MARKER = "_MERGED"
 
 
 @dataclass(frozen=True)
@@ -16,23 +19,36 @@ class Dataset:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return folders.exists(self.spark, self.path(table))
+
     def raw(self, table: Table) -> DataFrame:
         """Every row as it is stored, repeats included."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def merged(self, table: Table) -> DataFrame:
-        """One row per id. Spark merges only the columns that the caller goes on to use."""
+        """One row per id. Spark merges only the columns that the caller goes on to use.
+
+        A table that is marked as merged, as those of the silver zone are, is read without that shuffle,
+        and filters then reach its files.
+        """
         rows = self.raw(table)
-        return rows if table.unique_id else merge_copies(rows, table.id)
+        if table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}"):
+            return rows
+        return merge_copies(rows, table.id)
+
+    def mark_merged(self, table: Table) -> None:
+        """Note that the stored table has one row per id. Replacing the table also removes the mark."""
+        folders.touch(self.spark, f"{self.path(table)}/{MERGED_MARKER}")
 
     def ids(self, table: Table) -> DataFrame:
         """Each id of the table once."""
         return self.merged(table).select(table.id)
 
-    def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
+    def stream(self, table: Table, max_files: int) -> DataFrame:
         """The table's files as they arrive, at most `max_files` of them in one batch."""
-        reader = self.spark.readStream.schema(table.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")

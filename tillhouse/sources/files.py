@@ -14,11 +14,10 @@ _CSV = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-# The reader takes an unquoted empty field for this marker. Left at its default, it would also read the
-# quoted empty text as null.
-_NULL_MARKER = "￿￾<null>"
+# The reader takes an unquoted empty field for this marker, which starts with two Unicode non-characters.
+# Left at its default, it would also read the quoted empty text as null.
+_NULL_MARKER = "\uffff\ufffe<null>"
 
 
 def export_path(folder: str, name: str, file_format: str) -> str:
@@ -29,14 +28,18 @@ def export_path(folder: str, name: str, file_format: str) -> str:
 
 def write_export(rows: DataFrame, folder: str, name: str, file_format: str) -> None:
     """Write `<folder>/<name>.<format>`, replacing an earlier export of that table."""
-    writer = rows.write.format(file_format).mode("overwrite")
-    if file_format == "csv":
-        writer = writer.options(**_CSV, lineSep="\n", maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    writer.save(export_path(folder, name, file_format))
+    path = export_path(folder, name, file_format)
+    if file_format == "parquet":
+        rows.write.parquet(path, mode="overwrite")
+        return
+    # As text, a timestamp shows a fraction of a second only if it has one.
+    timestamps = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    writer = rows.withColumns(timestamps).write.options(**_CSV, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", lineSep="\n")
 
 
 def read_export(spark: SparkSession, folder: str, name: str, file_format: str, schema: StructType | str) -> DataFrame:
-    """Read an export with its declared schema. A record that doesn't fit is an error, not a null."""
+    """Read an export with its declared schema. A value that doesn't fit is an error, not a null."""
     reader = csv_reader(spark).options(lineSep="\n", mode="FAILFAST") if file_format == "csv" else spark.read
     return reader.format(file_format).schema(schema).load(export_path(folder, name, file_format))
 

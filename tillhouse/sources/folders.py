@@ -40,7 +40,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+    # HDFS raises an error for a path below a file.
+    return file_system.isDirectory(path.getParent()) and file_system.exists(path)
+
+
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    located = [_locate(spark, location) for location in (one, other)]
+    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
@@ -53,12 +64,12 @@ def restrict(spark: SparkSession, folder: str, mode: str, group: str | None = No
     """Create `folder` if need be and set its octal permissions and, if given, its group."""
     file_system, path = _locate(spark, folder)
     permission = spark._jvm.org.apache.hadoop.fs.permission.FsPermission(mode)
-    file_system.mkdirs(path, permission)
+    file_system.mkdirs(path)
     file_system.setPermission(path, permission)
     if group:
         file_system.setOwner(path, None, group)
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

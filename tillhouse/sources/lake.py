@@ -1,21 +1,29 @@
 """The lake: Parquet tables in zones (bronze, silver, quarantine, gold, audit) under one root folder."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import folders
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A Parquet table, stored in folders by the columns in `partition_by`."""
+    """A Parquet table, stored in folders by the columns in `partition_by`.
+
+    `is_summary` says that a folder holds aggregates that fit one task. Other folders are split by size.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    is_summary: bool = False
 
     def exists(self) -> bool:
         """Whether a write has finished here. The leftovers of a first write that stopped don't count."""
@@ -26,7 +34,8 @@ class LakeTable:
         if schema is None:
             return self.spark.read.parquet(self.path)
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(struct).parquet(self.path).select(*struct.names)
+        rows = self.spark.read.schema(struct).parquet(self.path)
+        return rows.select(*struct.names) if self.partition_by else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as stored."""
@@ -35,6 +44,8 @@ class LakeTable:
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the folders that `rows` fall in, leave the others alone, and return the whole table."""
+        if not folders.exists(self.spark, self.path):
+            return self.replace(rows)
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         return self.read(rows.schema)
 
@@ -48,12 +59,15 @@ class LakeTable:
         No stored file is touched, and running it again, also after a stop, adds only what is still missing.
         """
         if folders.exists(self.spark, self.path):
-            rows = rows.join(self.read(rows.schema).select(*keys), list(keys), "left_anti").select(*rows.columns)
+            stored_keys = self.read(rows.schema).select(*keys)
+            rows = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
         return self.append(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partition_by:
-            # Gathers each folder's rows to avoid tiny files, but still splits a folder that is large.
+        # Gathering each folder's rows first keeps every task from leaving a tiny file in every folder.
+        if self.partition_by and self.is_summary:
+            rows = rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
+        elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
@@ -66,10 +80,16 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Lake":
         """The lake at `root`, or a new one in the session's shared folder."""
-        return cls(spark, root.rstrip("/") if root else folders.new_folder(spark, "lake"))
+        lake = cls(spark, root.rstrip("/") if root else folders.new_folder(spark, "lake"))
+        log.info("The lake is at %s", lake.root)
+        return lake
+
+    def zone(self, zone: str) -> str:
+        """A zone's folder. It is laid out as a data set, so jobs can take it as their input."""
+        return f"{self.root}/{zone}"
 
     def path(self, zone: str, name: str) -> str:
-        return f"{self.root}/{zone}/{name}"
+        return f"{self.zone(zone)}/{name}"
 
-    def table(self, zone: str, name: str, *partition_by: str) -> LakeTable:
-        return LakeTable(self.spark, self.path(zone, name), partition_by)
+    def table(self, zone: str, name: str, *partition_by: str, is_summary: bool = False) -> LakeTable:
+        return LakeTable(self.spark, f"{self.path(zone, name)}.parquet", partition_by, is_summary)

@@ -1,15 +1,18 @@
 """The landing area: the CSV files announced for the seven tables, and their raw lines."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import first_defect, split_fields, typed_fields
 from tillhouse.model import LANDING_FILES, LANDING_LINES, TABLES, Table
+from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.frames import with_computed_once
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import materialize
 
 # Of two lines for one record, the later in this order is the correction.
 DELIVERY_ORDER = ("received_at", "file_id", "line_no")
@@ -29,7 +32,7 @@ def expected_width() -> Column:
 def split_lines(lines: DataFrame, files: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The data lines of the files for `tables`, with their file's columns and their `field_values`."""
     wanted = files.where(F.col("target_table").isin([table.name for table in tables]))
-    listed = lookup(lines.where(is_data_line()), wanted, "file_id", spread_by="line_no", how="inner")
+    listed = lookup(lines.where(is_data_line()), wanted, "file_id", spread_by="line_no", how="inner", like=lines)
     return with_computed_once(listed, {"field_values": split_fields(F.col("line_text"))})
 
 
@@ -43,19 +46,35 @@ def with_defect(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame
     return with_computed_once(lines, {"defect": F.coalesce(*defects)})
 
 
-def checked_lines(data: Dataset, table: Table) -> DataFrame:
-    """The split data lines for one table, each with its `defect`."""
-    return with_defect(landed_lines(data, [table]), [table])
+@dataclass(frozen=True)
+class Delivery:
+    """The landed lines for one table: well-formed ones as typed values, the others as text with their defect."""
 
+    table: Table
+    lines: DataFrame
 
-def typed_rows(checked: DataFrame, table: Table) -> DataFrame:
-    """The well-formed lines as rows of the table, followed by the columns of `DELIVERY_ORDER`."""
-    values = [value.alias(name) for name, value in typed_fields("field_values", table).items()]
-    return checked.where("defect IS NULL").select(*values, *DELIVERY_ORDER)
+    @classmethod
+    def of(cls, data: Dataset, table: Table) -> "Delivery":
+        is_sound = F.col("defect").isNull()
+        values = [F.when(is_sound, value).alias(name) for name, value in typed_fields("field_values", table).items()]
+        evidence = [F.when(~is_sound, F.col(name)).alias(name) for name in ("file_name", "line_text")]
+        checked = with_defect(landed_lines(data, [table]), [table])
+        return cls(table, checked.select(*values, *DELIVERY_ORDER, *evidence, "defect"))
 
+    def stored(self) -> "Delivery":
+        """The same delivery, parsed once for a job that reads it several times."""
+        return Delivery(self.table, materialize(self.lines))
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The other lines with their origin, raw text and reason."""
-    return checked.where("defect IS NOT NULL").select(
-        "file_id", "line_no", "file_name", "received_at", "line_text", F.col("defect").alias("reason")
-    )
+    def rows(self) -> DataFrame:
+        """The well-formed lines as rows of the table, followed by the columns of `DELIVERY_ORDER`."""
+        return self.lines.where("defect IS NULL").select(*self.table.columns, *DELIVERY_ORDER)
+
+    def latest(self, *also: Column) -> DataFrame:
+        """The last delivered of `rows` for each id, followed by the aggregates in `also`."""
+        return latest_per_key(self.rows(), [self.table.id], DELIVERY_ORDER, *also)
+
+    def rejected(self) -> DataFrame:
+        """The other lines with their origin, raw text and reason."""
+        return self.lines.where("defect IS NOT NULL").selectExpr(
+            "file_id", "line_no", "file_name", "received_at", "line_text", "defect AS reason"
+        )

@@ -1,5 +1,6 @@
 """Load targets: what a loader needs of one, and the Parquet store that is used when there is no database."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import report_frame
 from tillhouse.sources import folders
+from tillhouse.sources.database import Database
+from tillhouse.sources.lake import Lake, LakeTable
 
 
 class TableStore(Protocol):
@@ -17,7 +20,9 @@ class TableStore(Protocol):
 
     def read(self, name: str, schema: StructType) -> DataFrame: ...
 
-    def replace(self, name: str, rows: DataFrame, row_count: int, batch_rows: int, ddl: str | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, row_count: int, batch_rows: int, types: Mapping[str, str] | None = None
+    ) -> None:
         """Drop the table, create it anew with nullable columns and fill it with the `row_count` rows."""
 
     def resume_load(self, name: str, schema: StructType, load_id: str) -> set[int]:
@@ -27,9 +32,14 @@ class TableStore(Protocol):
         """Store a batch wholly or not at all."""
 
 
+def load_target(lake: Lake) -> TableStore:
+    """The database that the environment names, else the lake's `warehouse` zone."""
+    return Database.from_environment(lake.spark) or ParquetStore(lake.spark, lake.zone("warehouse"))
+
+
 @dataclass(frozen=True)
 class ParquetStore:
-    """Tables as `<folder>/<name>.parquet`, so the folder is also a data set that other jobs can read."""
+    """Tables as `<folder>/<name>.parquet`."""
 
     spark: SparkSession
     folder: str
@@ -38,25 +48,26 @@ class ParquetStore:
         return folders.exists(self.spark, self._path(name))
 
     def count(self, name: str) -> int:
-        return self.spark.read.schema(StructType()).parquet(self._path(name)).count()
+        return self.read(name, StructType()).count()
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
 
-    def replace(self, name: str, rows: DataFrame, row_count: int, batch_rows: int, ddl: str | None = None) -> None:
-        """Files have neither insert batches nor DDL: the table is written by all tasks in one commit."""
-        rows.write.parquet(self._path(name), mode="overwrite")
+    def replace(
+        self, name: str, rows: DataFrame, row_count: int, batch_rows: int, types: Mapping[str, str] | None = None
+    ) -> None:
+        """Files have neither insert batches nor SQL types: the table is written by all tasks in one commit."""
+        LakeTable(self.spark, self._path(name)).replace(rows)
 
     def resume_load(self, name: str, schema: StructType, load_id: str) -> set[int]:
         done = folders.finished_subfolders(self.spark, f"{self._path(name)}/load={load_id}")
-        if not done:
-            nothing = report_frame(self.spark, [], StructType(list(schema)).add("load", "string"))
-            writer = nothing.write.partitionBy("load").option("partitionOverwriteMode", "static")
-            writer.parquet(self._path(name), mode="overwrite")
+        if not done and self.exists(name):
+            no_rows = report_frame(self.spark, [], StructType(list(schema)).add("load", "string"))
+            LakeTable(self.spark, self._path(name), ["load"]).replace(no_rows)
         return {int(folder.removeprefix("batch=")) for folder in done}
 
     def commit_batch(self, name: str, load_id: str, number: int, rows: DataFrame, row_count: int) -> None:
-        rows.write.parquet(f"{self._path(name)}/load={load_id}/batch={number}", mode="overwrite")
+        LakeTable(self.spark, f"{self._path(name)}/load={load_id}/batch={number}").replace(rows)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
