@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import JobFailed
 from tillhouse.functions.measures import amount, available, is_out
 from tillhouse.model import PAIR, SALES, SNAPSHOTS, TABLES, Table
 from tillhouse.operators.dedupe import latest_per_key
@@ -27,10 +28,6 @@ log = logging.getLogger(__name__)
 GOLD_TABLES = ("member_rfm", "current_stockouts")
 
 
-class RefreshFailed(RuntimeError):
-    pass
-
-
 class Step(NamedTuple):
     """`write` replaces a table and returns it as stored. It runs only after the steps in `needs` are done."""
 
@@ -50,7 +47,7 @@ def lake_refresh_end_to_end(
     lake = Lake.at(spark, lake_dir)
     audit = AuditLog(lake, run_id) if run_id else AuditLog(lake)
     if unfinished := run_steps(refresh_steps(Dataset(spark, data_dir), lake), audit):
-        raise RefreshFailed(f"Run {audit.run_id} didn't finish {', '.join(unfinished)}; see the audit table.")
+        raise JobFailed(f"Run {audit.run_id} didn't finish {', '.join(unfinished)}; see the audit table.")
 
     written = [(zone, table.name) for zone in ("bronze", "silver", "quarantine") for table in TABLES]
     written += [("gold", name) for name in GOLD_TABLES]
