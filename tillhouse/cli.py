@@ -82,9 +82,13 @@ def _add_job_option(command: argparse.ArgumentParser, option: inspect.Parameter)
     if option.kind is not option.KEYWORD_ONLY:
         command.add_argument(option.name, nargs=None if is_required else "?", help="the folder with the input tables")
         return
+    flag = "--" + option.name.replace("_", "-")
+    if option.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+        return
     parse, form = _reader_for(option.annotation)
     command.add_argument(
-        "--" + option.name.replace("_", "-"),
+        flag,
         type=parse,
         metavar=form,
         required=is_required,

@@ -15,6 +15,11 @@ def defined_jobs() -> list[str]:
 
 
 def definition(job: str) -> str:
-    """The whole statement for a job: the shared terms, such as the merged sales, and then its own query."""
+    """The whole statement for a job."""
     (path,) = _PACKAGE.rglob(f"{job}.sql")
-    return f"{_SHARED_TERMS.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_terms(path.read_text("utf-8"))
+
+
+def with_shared_terms(query: str) -> str:
+    """A statement in which `query` can use the terms that the definitions share, such as the merged `sales`."""
+    return f"{_SHARED_TERMS.read_text('utf-8')}\nSELECT * FROM (\n{query}\n)"

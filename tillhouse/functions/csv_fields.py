@@ -40,25 +40,25 @@ def split_fields(line: Column) -> Column:
 
 def typed_fields(fields: str, table: Table) -> dict[str, Column]:
     """The table's columns from the array column `fields`; null where a value is missing or doesn't fit."""
-    return {
-        name: F.expr(_typed(f"get({fields}, {at})", kind))
-        for at, (name, kind) in enumerate(table.columns.items())
-    }
+    return {name: F.expr(_typed(f"get({fields}, {at})", kind)) for at, (name, kind) in enumerate(table.columns.items())}
 
 
-def first_defect(fields: str, table: Table) -> Column:
-    """Why a line isn't a well-formed row of the table, or null if it is."""
+def first_defect(fields: str, table: Table, is_typed: bool = False) -> Column:
+    """Why a line isn't a well-formed row of the table, or null if it is.
+
+    `is_typed` says that the line already has the columns of `typed_fields`, so that nothing is typed twice.
+    """
     cases = [
         f"WHEN {fields} IS NULL THEN 'unreadable'",
         f"WHEN size({fields}) != {len(table.columns)} THEN 'wrong_field_count'",
     ]
     for at, (name, kind) in enumerate(table.columns.items()):
         text = f"get({fields}, {at})"
-        is_missing = f"{text} IN {NULL_SPELLINGS_SQL}"
+        value, is_missing = name if is_typed else _typed(text, kind), f"{text} IN {NULL_SPELLINGS_SQL}"
         if name in table.required:
-            cases.append(f"WHEN {is_missing} THEN 'missing_{name}'")
-        if kind != "string":
-            cases.append(f"WHEN {_typed(text, kind)} IS NULL AND NOT {is_missing} THEN 'bad_{name}'")
+            cases.append(f"WHEN {value} IS NULL THEN IF({is_missing}, 'missing_{name}', 'bad_{name}')")
+        elif kind != "string":
+            cases.append(f"WHEN {value} IS NULL AND NOT {is_missing} THEN 'bad_{name}'")
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -15,7 +15,7 @@ from tillhouse.learning import stockouts as stockout_model
 from tillhouse.plans.lake import deliveries, ingest, marts, merges, refresh
 from tillhouse.plans.loading import batches, columns, counts, csv_load, export, extract
 from tillhouse.plans.members import activity, governance, rfm
-from tillhouse.plans.quality import checks, duplicates, gates, outliers, profiles
+from tillhouse.plans.quality import checks, duplicates, feeds, gates, outliers, profiles
 from tillhouse.plans.returns import analysis
 from tillhouse.plans.sales import articles, baskets, totals
 from tillhouse.plans.stock import demand, positions, stockouts, supply, tuning
@@ -31,6 +31,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
     "Test data": (
         datasets.synthesize_retail_dataset,
         datasets.synthesize_sale_rows,
+        datasets.synthesize_table,
         injection.inject_duplicates_and_nulls,
         injection.inject_out_of_range,
         injection.inject_broken_references,
@@ -45,6 +46,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         batches.insert_batch_plan,
         batches.load_restart_after_stop,
         counts.verify_table_counts,
+        counts.verify_copy,
         extract.extract_table,
     ),
     "Lake": (
@@ -75,6 +77,8 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         checks.cross_column_check,
         outliers.price_outliers,
         outliers.approx_amount_percentiles,
+        feeds.landing_defects,
+        feeds.unusual_sales_days,
         gates.quarantine_sales,
         gates.quality_scorecard,
     ),
@@ -102,6 +106,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         positions.stock_status,
         positions.latest_stock,
         positions.stock_cover_and_dead_stock,
+        positions.stock_count_backlog,
         positions.month_end_stock_value,
         positions.stock_shrinkage,
         stockouts.stockout_runs,
@@ -146,5 +151,6 @@ FAILURE_CONDITIONS: Mapping[Job, str] = {
     csv_load.load_csv_folder: "load_state = 'failed'",
     csv_load.load_csv_to_database: "load_state = 'failed'",
     counts.verify_table_counts: "status = 'ERROR'",
+    counts.verify_copy: "status = 'ERROR'",
     deliveries.reconcile_deliveries: "status IN ('missing', 'difference')",
 }

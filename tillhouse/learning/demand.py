@@ -61,7 +61,8 @@ def demand_forecast(
         .select(
             "article_id",
             F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
-            *("actual_units", "baseline_units"),
+            "actual_units",
+            "baseline_units",
             (share * F.get(F.lit(forecast_chain(chain_units, weeks)), "ahead")).alias("forecast_units"),
         )
     )
@@ -91,7 +92,10 @@ def _shares(weekly: DataFrame, chain_units: Mapping[int, int], origins: list[int
         {"age": F.expr("origin - week"), "share": F.col("units") / F.try_element_at(chain, "week")}
     )
     # A new article's means start with its first sale.
-    means = [f"try_divide(sum(IF(age BETWEEN 1 AND {n}, share, 0)), least(max(age), {n})) share_{n}" for n in LOOK_BACK_WEEKS]
+    means = [
+        f"try_divide(sum(IF(age BETWEEN 1 AND {span}, share, 0)), least(max(age), {span})) AS share_{span}"
+        for span in LOOK_BACK_WEEKS
+    ]
     return (
         seen.groupBy("article_id", "origin")
         .agg(

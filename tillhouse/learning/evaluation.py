@@ -16,14 +16,14 @@ RISK_BINS = 2_000
 Figures = Mapping[str, float | None]
 
 
-def publish(predictions: DataFrame, name: str, measure: Callable[[DataFrame], Figures], lake_dir: str | None) -> DataFrame:
-    """Store the predictions in the gold zone and return them as stored. Their figures go to the log and the audit."""
-    lake = Lake.at(predictions.sparkSession, lake_dir)
-    stored = lake.table("gold", name).replace(predictions)
+def publish(rows: DataFrame, name: str, measure: Callable[[DataFrame], Figures], lake_dir: str | None) -> DataFrame:
+    """Store predictions in the gold zone and return them as stored. Their figures go to the log and the audit."""
+    lake = Lake.at(rows.sparkSession, lake_dir)
+    stored = lake.table("gold", name).replace(rows)
     figures = measure(stored)
     log.info("Quality of %s: %s", name, figures)
-    rows = report_frame(lake.spark, [(name, *each) for each in figures.items()], "model string, figure string, value double")
-    lake.table("audit", "model_quality").append(rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1))
+    record = report_frame(lake.spark, figures.items(), "figure string, value double").coalesce(1)
+    lake.table("audit", "model_quality", "model").folder(name).append(record.withColumn("recorded_at", F.now()))
     return stored
 
 

@@ -50,9 +50,12 @@ def member_clusters(
     if count == 0:
         return buyers.withColumn("cluster_id", F.lit(0))
 
-    standardised = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, scales)]
+    standardised = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, scales)
+    ]
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+    # Unlike the default solver, this one copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 
@@ -96,5 +99,6 @@ def member_churn_risk(
         .where("visits > 0")
     )
     risk = fit_logistic(histories.where(F.col("cutoff") < as_of), CHURN_FEATURES, "churned")
-    scored = histories.where(F.col("cutoff") == as_of).select("member_id", "recency_days", "churned", risk.alias("risk"))
+    current = histories.where(F.col("cutoff") == as_of)
+    scored = current.select("member_id", "recency_days", "churned", risk.alias("risk"))
     return publish(scored, "member_churn_risk", partial(risk_quality, outcome="churned"), lake_dir)

@@ -26,10 +26,12 @@ def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, weigh
     If the rows don't have both outcomes, it is their smoothed share.
     """
     with cached(_examples(rows, features, label, weight)) as examples:
-        total, positive = examples.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
+        total, positive, heaviest = examples.selectExpr("sum(weight)", "sum(weight * label)", "max(weight)").first()
         if positive in (0, total):
-            return F.lit((positive + 1) / (total + 2))
-        return 1 / (1 + F.exp(-_fit(examples, features, "binomial", has_intercept=True)))
+            return F.lit((positive + 1) / (total + 2) if total else 0.5)
+        # MLlib's first guess gets more extreme with a row's weight, and from too extreme a one it diverges.
+        scaled = examples.withColumn("weight", F.col("weight") / heaviest)
+        return 1 / (1 + F.exp(-_fit(scaled, features, "binomial", has_intercept=True)))
 
 
 def fit_proportional(rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1") -> Column | None:

@@ -6,8 +6,9 @@ ever scored against the whole catalogue.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.evaluation import Figures, publish
@@ -20,6 +21,9 @@ from tillhouse.session import concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 
+# Every article counts as having this many more buyers, so that one chance link of a rare article isn't a rule.
+PRIOR_BUYERS = 40
+
 
 def article_recommendations(
     spark: SparkSession,
@@ -30,21 +34,20 @@ def article_recommendations(
     train_until: date = date(2024, 9, 30),
     end: date = LAST_DAY,
     offers: int = 10,
-    favourites: int = 6,
-    related: int = 20,
+    min_confidence: float = 0.03,
 ) -> DataFrame:
     """Offer each buyer articles that they haven't bought yet, and note which of them they bought later.
 
-    Offers come from the `related` articles closest to each of the member's `favourites`. Every other
-    article ranks after those by popularity, so a member gets `offers` of them unless fewer are left.
+    An article is related to another if a share of at least `min_confidence` of its buyers tried that one
+    just before or after. Every purchase of a member votes for all articles related to it. The articles
+    without a vote follow by popularity, so a member gets `offers` of them unless fewer are left.
     """
+    if not 0 < min_confidence <= 1:
+        raise ValueError("The confidence must be above 0 and at most 1.")
     purchases = _purchases(Dataset(spark, data_dir), start, train_until, end)
     bought = purchases.where("times > 0")
-    candidates = concurrently(
-        spark,
-        lambda find: find(),
-        [lambda: _related_to_favourites(bought, favourites, related), lambda: _most_popular(bought, offers)],
-    )
+    searches = [partial(_related, min_confidence=min_confidence), partial(_most_popular, offers=offers)]
+    candidates = concurrently(spark, lambda search: search(bought), searches)
     scored = (
         union_all([*candidates, purchases])
         .groupBy("member_id", "article_id")
@@ -57,8 +60,10 @@ def article_recommendations(
         )
         .where("is_new AND (score IS NOT NULL OR popularity_rank IS NOT NULL)")
     )
-    best = _top(scored, "member_id", offers, F.desc_nulls_last("score"), F.asc_nulls_last("popularity_rank"), "article_id")
-    offered = best.selectExpr("member_id", "place AS offer_rank", "article_id", "bought_later")
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity_rank"), "article_id"]
+    offer_rank = F.row_number().over(Window.partitionBy("member_id").orderBy(*best_first)).alias("offer_rank")
+    # Spark applies this limit in each task before the shuffle too, so no task gets all of the house card's rows.
+    offered = scored.select("member_id", offer_rank, "article_id", "bought_later").where(F.col("offer_rank") <= offers)
     return publish(offered, "article_recommendations", _hit_rate, lake_dir)
 
 
@@ -77,7 +82,8 @@ def _purchases(data: Dataset, start: date, train_until: date, end: date) -> Data
     )
 
 
-def _related_to_favourites(bought: DataFrame, favourites: int, related: int) -> DataFrame:
+def _related(bought: DataFrame, min_confidence: float) -> DataFrame:
+    """For each purchase, the articles related to it, each with a `score` that grows with the times it was made."""
     sequence = in_order(
         bought,
         HotKeys.find(bought, ["member_id"]),
@@ -86,15 +92,19 @@ def _related_to_favourites(bought: DataFrame, favourites: int, related: int) ->
         after=following("article_id"),
     )
     links = sequence.selectExpr("article_id", "explode(array(before, after)) AS other").where("other IS NOT NULL")
-    closest = _top(links.groupBy("article_id", "other").count(), "article_id", related, F.desc("count"), "other")
-    neighbours = closest.groupBy("article_id").agg(
-        F.collect_list(F.struct("other", "count")).alias("closest"), F.sum("count").alias("links")
+    buyers = materialize(bought.groupBy("article_id").agg(F.count("*").alias("buyers")))
+    # A buyer gives an article two links at most, so no more than 2 / min_confidence others can be related to it.
+    related = (
+        lookup(links.groupBy("article_id", "other").count(), buyers, "article_id", "other", "inner", like=bought)
+        .withColumn("confidence", F.expr(f"count / (buyers + {PRIOR_BUYERS})"))
+        .where(F.col("confidence") >= min_confidence)
+        .groupBy("article_id")
+        .agg(F.collect_list(F.struct("other", "confidence")).alias("related"))
     )
-    liked = _top(bought, "member_id", favourites, F.desc("times"), F.desc("first_on"), "article_id")
     return (
-        lookup(liked, materialize(neighbours), "article_id", "member_id", "inner", like=bought)
-        .select("member_id", "times", "links", F.inline("closest"))
-        .selectExpr("member_id", "other AS article_id", "sqrt(times) * count / links AS score")
+        lookup(bought, materialize(related), "article_id", spread_by="member_id", how="inner")
+        .select("member_id", "times", F.inline("related"))
+        .selectExpr("member_id", "other AS article_id", "sqrt(times) * confidence AS score")
     )
 
 
@@ -107,11 +117,6 @@ def _most_popular(bought: DataFrame, offers: int) -> DataFrame:
     return lookup(wanted, articles, "popularity_rank", spread_by="member_id", how="inner")
 
 
-def _top(rows: DataFrame, key: str, limit: int, *order: str | Column) -> DataFrame:
-    """The first `limit` rows of each key with their `place`. Spark cuts each task's rows down before the shuffle."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(f"place <= {limit}")
-
-
 def _hit_rate(offered: DataFrame) -> Figures:
     members = offered.groupBy("member_id").agg(F.bool_or("bought_later").alias("took_an_offer"))
     return members.selectExpr("avg(int(took_an_offer)) AS members_with_a_hit").first().asDict()

@@ -16,6 +16,8 @@ from tillhouse.sources.folders import materialize
 
 # An article's own record weighs as much as its category's once it has this many sales.
 PRIOR_SALES = 200
+# What is assumed of a category without any sales.
+SALES_PER_RETURN = 20
 
 FEATURES = {
     "category_record": "ln(category_rate)",
@@ -51,7 +53,9 @@ def return_risk(
         .where(is_training | F.col("sold_on").between(start, end))
         .join(returns, "sale_id", "left")
         .select(
-            *("sale_id", "article_id", F.lower(F.trim("channel")).alias("channel")),
+            "sale_id",
+            "article_id",
+            F.lower(F.trim("channel")).alias("channel"),
             F.expr("int(log2(least(greatest(quantity, 1), 64))) AS quantity_class"),
             F.expr("discount_pct > 0 AS is_discounted"),
             is_training.alias("is_training"),
@@ -76,14 +80,15 @@ def return_risk(
 
 
 def _article_records(data: Dataset, sales: DataFrame) -> DataFrame:
-    """Per article sold: its training sales and returns, its category's return rate, its price and its provider's quality."""
+    """Per article sold: its training sales and returns, its category's return rate, its price and quality."""
     counts = sales.groupBy("article_id").agg(
         F.expr("count_if(is_training) AS sale_count"), F.expr("count_if(is_training AND was_returned) AS return_count")
     )
     # As a struct, the null category of the unknown articles is a key like any other.
     articles = counts.join(data.merged(ARTICLES), "article_id", "left").withColumn("category", F.struct("category_l1"))
     articles = materialize(articles.select(*counts.columns, "category", "provider_id", "list_price"))
-    rates = articles.groupBy("category").agg(F.expr("(sum(return_count) + 1) / (sum(sale_count) + 20) AS category_rate"))
+    smoothed_rate = F.expr(f"(sum(return_count) + 1) / (sum(sale_count) + {SALES_PER_RETURN})")
+    rates = articles.groupBy("category").agg(smoothed_rate.alias("category_rate"))
     providers = data.merged(PROVIDERS).where(~is_out_of_range(PROVIDERS, "quality_score"))
     rated = lookup(articles, rates, "category", spread_by="article_id")
     qualities = providers.select("provider_id", "quality_score")

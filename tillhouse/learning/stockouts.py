@@ -65,7 +65,8 @@ def stockout_risk(
 
     training = described.where((F.col("snapshot_on") <= train_until - horizon) & F.col("went_out").isNotNull())
     risk = fit_logistic(training, FEATURES, "went_out")
-    scored = described.where(F.col("snapshot_on") > train_until).select("snapshot_id", *PAIR, "went_out", risk.alias("risk"))
+    later = described.where(F.col("snapshot_on") > train_until)
+    scored = later.select("snapshot_id", *PAIR, "went_out", risk.alias("risk"))
     return publish(scored, "stockout_risk", partial(risk_quality, outcome="went_out"), lake_dir)
 
 
@@ -84,7 +85,9 @@ def _pair_days(data: Dataset, start: date, end: date, horizon_days: int) -> Data
         .withColumn("pace", F.sum(F.col("units") * weight).over(so_far) / weight / DEMAND_MEMORY_DAYS)
         .where("was_out IS NOT NULL")
         .select(
-            *(*PAIR, F.col("day").alias("snapshot_on"), "pace"),
+            *PAIR,
+            F.col("day").alias("snapshot_on"),
+            "pace",
             F.count("*").over(so_far).alias("days_counted"),
             F.count_if("was_out").over(so_far).alias("days_out"),
             (day_no - F.min(day_no).over(so_far)).alias("days_known"),

@@ -229,9 +229,11 @@ LANDING_LINES = Table(
 
 # Parents come before their children.
 TABLES = (PROVIDERS, STORES, ARTICLES, MEMBERS, SALES, SNAPSHOTS, RETURNS)
-FACTS = (SALES, SNAPSHOTS, RETURNS)
 TABLES_BY_NAME = {table.name: table for table in TABLES}
 
+# The number that each fact table is mainly about.
+MAIN_NUMBERS = {SALES: "quantity", SNAPSHOTS: "on_hand", RETURNS: "quantity"}
+
 # The tables that the generator gives duplicates and nulls.
 SPOILED_TABLES = (PROVIDERS, ARTICLES, SALES)
 
@@ -245,3 +247,9 @@ STANDARD_VOLUMES = {
     "stock_snapshots": 750_000,
     "sale_returns": 50_000,
 }
+
+
+def table_named(name: str) -> Table:
+    if name not in TABLES_BY_NAME:
+        raise ValueError(f"There is no table {name!r}; choose from {', '.join(TABLES_BY_NAME)}.")
+    return TABLES_BY_NAME[name]

@@ -3,13 +3,14 @@
 Every choice is a draw on the row's identity, so a seed gives the same result however rows are ordered or split.
 """
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
-from tillhouse.operators.dedupe import count_copies
+from tillhouse.operators.dedupe import collapse_repeats, count_copies
 from tillhouse.operators.frames import repeat_rows
 from tillhouse.operators.sampling import sample_exactly
 from tillhouse.sources.folders import materialize
@@ -20,24 +21,26 @@ FAR_OFF_YEARS = 100
 _BLOCK_BITS = 20
 
 
-def spoil(rows: DataFrame, name: str, seed: int, duplicate_rate: float, null_rate: float) -> DataFrame:
-    """Like `spoil_keyed`, for a table without a key. A row is known by its content and its number among equals."""
-    distinct = materialize(count_copies(rows, "_copies"))
+def spoil(rows: DataFrame, key: str, duplicate_rate: float, null_rate: float, seed: int, scope: str) -> DataFrame:
+    """`spoil_distinct` for a table whose rows may repeat. A row is known by its content and its number among equals."""
+
+    def number_equals(copies: DataFrame) -> DataFrame:
+        return repeat_rows(materialize(count_copies(copies, "_copies")), "_copies", "_copy_no")
+
     # The hash passes over nulls, so it is also told which columns they are in.
-    content = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns], "_copy_no")
-    keyed = repeat_rows(distinct, "_copies", "_copy_no").select(*rows.columns, content.alias("_row"))
-    return spoil_keyed(keyed, "_row", rows.count(), name, seed, duplicate_rate, null_rate).drop("_row")
+    identity = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns], "_copy_no").alias("_row")
+    distinct = collapse_repeats(rows, key, number_equals, _copy_no=F.lit(1)).select(*rows.columns, identity)
+    draws = Draws(seed, scope, F.col("_row"))
+    return spoil_distinct(distinct, rows.count(), duplicate_rate, null_rate, draws).drop("_row")
 
 
-def spoil_keyed(
-    rows: DataFrame, key: str, row_count: int, name: str, seed: int, duplicate_rate: float, null_rate: float
-) -> DataFrame:
+def spoil_distinct(rows: DataFrame, row_count: int, duplicate_rate: float, null_rate: float, draws: Draws) -> DataFrame:
     """Append copies of some rows, marked in `is_copy`, and then null text cells in originals and copies alike.
 
     So a copy can come out different from its original, as it does when a sender's retry loses values.
     """
-    doubled = append_copies(rows, row_count, duplicate_rate, Draws(seed, name, F.col(key)))
-    return null_text(doubled, null_rate, Draws(seed, name, F.xxhash64(key, "is_copy")))
+    doubled = append_copies(rows, row_count, duplicate_rate, draws)
+    return null_text(doubled, null_rate, replace(draws, row=F.xxhash64(draws.row, "is_copy")))
 
 
 def copy_count(row_count: int, rate: float) -> int:
@@ -58,7 +61,7 @@ def null_text(rows: DataFrame, rate: float, draws: Draws) -> DataFrame:
 
 
 def plant_extremes(rows: DataFrame, number: str, day: str, rate: float, draws: Draws) -> DataFrame:
-    """Blow up column `number` and, independently, push column `day` far ahead; flagged in `value_hit` and `date_hit`."""
+    """Blow up `number` and, independently, push `day` far ahead; flagged in `value_hit` and `date_hit`."""
     hit = rows.withColumns({"value_hit": draws.chance("extreme", rate), "date_hit": draws.chance("far_off", rate)})
     return hit.withColumns(
         {

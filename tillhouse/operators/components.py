@@ -52,7 +52,8 @@ def _local_roots(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFr
 
     def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in chunk])
-        ranks, first_seen, places = np.unique(pd.util.hash_array(ends ^ pass_no), return_index=True, return_inverse=True)
+        hashes = pd.util.hash_array(ends ^ pass_no)
+        ranks, first_seen, places = np.unique(hashes, return_index=True, return_inverse=True)
         (a, b), root = places.reshape(2, -1), np.arange(len(ranks))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -1,11 +1,17 @@
 """One row per key. These are aggregations, so a key with very many copies shrinks before it is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
+from tillhouse.operators.ids import WORD, is_absent, repeat_masks, word_of
+from tillhouse.session import is_small
+from tillhouse.sources.folders import materialize
+
+# A table is roughly this many times as large as the list of its repeated ids.
+TABLE_TO_REPEATS_RATIO = 1_000
 
 
 def count_copies(rows: DataFrame, count_as: str = "copies") -> DataFrame:
@@ -13,7 +19,7 @@ def count_copies(rows: DataFrame, count_as: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as))
 
 
-def merge_copies(rows: DataFrame, *keys: str, **also: Column) -> DataFrame:
+def merge_copies(rows: DataFrame, /, *keys: str, **also: Column) -> DataFrame:
     """One row per key, each column taking its smallest non-null value, followed by the aggregates in `also`.
 
     Copies of a record often differ only in which cells were lost. Taking the smallest value fills those
@@ -30,3 +36,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"), *also)
     extras = latest.columns[len(keys) + 1 :]
     return latest.select(*[name if name in keys else f"_latest.{name}" for name in rows.columns], *extras)
+
+
+def collapse_repeats(
+    stored: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame], **for_single_rows: Column
+) -> DataFrame:
+    """`collapse(stored)`, for a step that only adds `for_single_rows` to a row whose id no other row has.
+
+    `key` is an integer id that is never null. Few ids repeat, so they are looked for first. If their list
+    is within the broadcast threshold, only their rows are shuffled, and later filters reach the files.
+    Otherwise all rows are; so are those of a table that is small itself, or far too large for that to work.
+    """
+    if is_small(stored) or not is_small(stored, times=TABLE_TO_REPEATS_RATIO):
+        return collapse(stored)
+    repeated = materialize(repeat_masks(stored, key))
+    if not is_small(repeated):
+        return collapse(stored)
+    is_listed = (word_of(key) == F.col(WORD)) & ~is_absent(key)
+    single_rows = stored.join(repeated, is_listed, "left_anti").withColumns(for_single_rows)
+    return collapse(stored.join(repeated, is_listed, "left_semi")).unionByName(single_rows)

@@ -38,7 +38,7 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     Spark pushes a filter below `withColumn` by copying the column's expression into it, once for each
     mention. It can't do that with the output of a generator.
     """
-    return rows.select("*", one_row_each([columns]))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def repeat_rows(rows: DataFrame, times: str, number_as: str, block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -1,16 +1,19 @@
 """Exact counts of the sets of items that many baskets share, for baskets of any size.
 
-Sets grow one item at a time, and only frequent ones grow on. Three things keep large baskets in check:
+Sets grow one item at a time, and only frequent ones grow on. Two things keep large baskets in check:
 
-- Items that are too rare to be in any frequent set are dropped first.
 - A set that is in `min_count` baskets is in at least one besides the `min_count` - 1 largest. So those
-  are never expanded: each item notes in a bit mask which of them hold it, and a set is in as many of
-  them as the masks of its items have bits in common.
+  are set aside and never expanded: each item notes in a bit mask which of them hold it, and a set is in
+  as many of them as the masks of its items have bits in common.
 - Any other large basket is cut into blocks of about `block_size` items that are expanded in different tasks.
+
+Which baskets are taken to be large only decides how the work is split, never what is counted.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,77 +23,91 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import report_frame, shuffle_partitions
 from tillhouse.sources.folders import materialize
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 256
+# A basket's size is estimated from about this many items of each of its blocks.
+_SAMPLED_PER_BLOCK = 8
 _MASK_BITS = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets that are ready for counting. `items` has each frequent `item` with its `basket_count`."""
+    """`count` baskets that are ready for counting. Of the large ones, some are `set_aside` and the others `split`.
+
+    `blocks` has a row for each `block` of each `basket`, with the number of `blocks` that the basket has,
+    the `bit` that stands for it if it is set aside, and the block's sorted items as `rest`.
+    """
 
-    count: int
-    min_count: int
-    items: DataFrame
     blocks: DataFrame
-    has_split_baskets: bool
+    min_count: int
+    count: int
+    set_aside: int
+    split: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], item: str, min_count: int, block_size: int = BLOCK_SIZE) -> "Baskets":
-        """The rows that agree on `keys` are a basket, in which each `item` counts once."""
-        spark = rows.sparkSession
-        distinct = materialize(rows.select(*keys, item).distinct())
-        entries = distinct.select(F.struct(*keys).alias("basket"), F.col(item).alias("item"))
-        sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-
-        mask_bits = min(min_count - 1, _MASK_BITS)
-        large = sizes.groupBy(F.when(F.col("size") > block_size, F.struct("size", "basket")).alias("large"))
-        census = large.count().rollup("large").sum("count").toDF("large", "baskets")
-        largest = census.orderBy(F.desc_nulls_first("large")).limit(mask_bits + 3).collect()
-        basket_count = max((row.baskets for row in largest), default=0)
-        largest = [row.large.basket for row in largest if row.large]
-
-        bit = F.lit(0).cast("bigint")
-        if largest[:mask_bits]:
-            bits = [(*basket, 1 << at) for at, basket in enumerate(largest[:mask_bits])]
-            masked = report_frame(spark, bits, distinct.select(*keys).schema.add("bit", "long"))
-            entries = entries.join(F.broadcast(masked.select(F.struct(*keys).alias("basket"), "bit")), "basket", "left")
-            bit = F.coalesce("bit", bit)
-        counts = entries.groupBy("item").agg(F.count("*").alias("basket_count"), F.bit_or(bit).alias("mask"))
-        items = materialize(counts.where(F.col("basket_count") >= min_count))
-
-        kept = lookup(entries.where(bit == 0), items, "item", spread_by="basket", how="inner")
-        has_split_baskets = len(largest) > mask_bits
-        kept = kept.withColumn("blocks", F.lit(1))
-        if has_split_baskets:
-            split = sizes.where(F.col("size") > block_size)
-            kept = lookup(kept, split, "basket", spread_by="item", like=entries)
-            kept = kept.withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_size).cast("int"), "blocks"))
-        blocks = kept.groupBy("basket", "blocks", F.expr("int(pmod(xxhash64(item), blocks)) AS block")).agg(
-            F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("rest")
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], item: str, min_count: int, block_size: int = BLOCK_SIZE
+    ) -> "Baskets":
+        """The rows that agree on `keys`, none of them null, are a basket, in which each `item` counts once."""
+        if min_count < 1:
+            raise ValueError("A frequent set must be in at least one basket.")
+        entries = materialize(rows.select(*keys, F.col(item).alias("item")))
+        large = materialize(_large_baskets(entries, keys, block_size))
+        large_count = large.count()
+        set_aside = min(large_count, min_count - 1, _MASK_BITS)
+        if large_count:
+            entries = lookup(entries, _with_bits(large, keys, set_aside), keys).fillna({"blocks": 1, "bit": 0})
+        else:
+            entries = entries.selectExpr("*", "1 AS blocks", "0L AS bit")
+        blocks = materialize(
+            entries.groupBy(*keys, "blocks", "bit", F.expr("int(pmod(xxhash64(item), blocks)) AS block"))
+            .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+            .select(F.when(F.col("blocks") > 1, F.struct(*keys)).alias("basket"), "blocks", "block", "bit", "rest")
         )
-        return cls(basket_count, min_count, items, materialize(blocks) if has_split_baskets else blocks, has_split_baskets)
+        count = blocks.where("blocks = 1").count() + large_count
+        return cls(blocks, min_count, count, set_aside, split=large_count - set_aside)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Each `item` that `min_count` baskets hold, with its `basket_count` and its `mask`."""
+        by_item = self.blocks.select(F.explode("rest").alias("item"), "bit").groupBy("item")
+        counts = by_item.agg(F.count("*").alias("basket_count"), F.bit_or("bit").alias("mask"))
+        return materialize(counts.where(F.col("basket_count") >= self.min_count))
 
     def frequent_sets(self, max_size: int | None = None) -> DataFrame:
-        """Each set of two or more `items`, in ascending order, that `min_count` baskets hold, and its `basket_count`."""
-        nothing_yet = F.array().cast(f"array<{self.items.schema['item'].dataType.simpleString()}>")
-        found = _take_next(self.blocks.withColumns({"items": nothing_yet, "mask": F.lit(-1).cast("bigint")}))
+        """Each set of two or more `items`, in ascending order, in at least `min_count` baskets; with `basket_count`."""
+        nothing_yet = F.array().cast(self.blocks.schema["rest"].dataType)
+        can_pair = self.blocks.where("bit = 0 AND (blocks > 1 OR size(rest) > 1)")
+        found = _take_next(can_pair.withColumn("items", nothing_yet))
+        if self.split:
+            found = _only_growing(found, self.items.selectExpr("array(item) AS items"))
         levels = []
-        while True:
+        for size in itertools.count(2):
             found = _take_next(self._with_later_blocks(found))
-            counts = found.groupBy("items").agg(F.expr("count(*) + bit_count(max(mask)) AS basket_count"))
-            frequent = counts.where(F.col("basket_count") >= self.min_count)
-            if len(levels) + 2 == max_size:
+            frequent = self._counted(found, size).where(F.col("basket_count") >= self.min_count)
+            if size == max_size:
                 return union_all([*levels, frequent])
             levels.append(materialize(frequent))
-            # A set one item larger would have that many frequent subsets at this level.
-            if levels[-1].count() < len(levels) + 2:
+            # A frequent set of one more item would have that many frequent subsets at this level.
+            if levels[-1].count() < size + 1:
                 return union_all(levels)
-            can_grow = found.where("size(rest) > 0 OR block + 1 < blocks")
-            found = materialize(lookup(can_grow, levels[-1], "items", spread_by="basket", how="left_semi"))
+            found = _only_growing(found, levels[-1])
+
+    def _counted(self, found: DataFrame, size: int) -> DataFrame:
+        """The `basket_count` of each set of `size` items that was found, the baskets set aside included."""
+        counts = found.groupBy("items").agg(F.count("*").alias("basket_count"))
+        if not self.set_aside:
+            return counts
+        counts = counts.where(F.col("basket_count") + self.set_aside >= self.min_count)
+        each_item = materialize(counts).withColumn("item", F.explode("items"))
+        return (
+            lookup(each_item, self.items.select("item", "mask"), "item", how="inner")
+            .groupBy("items")
+            .agg(F.expr(f"IF(count(*) = {size}, max(basket_count) + bit_count(bit_and(mask)), 0) AS basket_count"))
+        )
 
     def _with_later_blocks(self, found: DataFrame) -> DataFrame:
         """Let the sets found in a split basket also go on in each of its later blocks."""
-        if not self.has_split_baskets:
+        if not self.split:
             return found
         onward = (
             found.where("block + 1 < blocks")
@@ -98,7 +115,24 @@ class Baskets:
             .repartition(shuffle_partitions(found.sparkSession), "basket", "items")
             .withColumn("block", F.expr("explode(sequence(block + 1, blocks - 1))"))
         )
-        return found.unionByName(onward.join(self.blocks.drop("blocks"), ["basket", "block"]))
+        later = self.blocks.where("blocks > 1").select("basket", "block", "rest")
+        return found.unionByName(onward.join(later, ["basket", "block"]))
+
+
+def _large_baskets(entries: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """The baskets that seem to need several `blocks`. Picking entries by their hash ignores how often they repeat."""
+    stride = max(1, block_size // _SAMPLED_PER_BLOCK)
+    picked = entries.where(F.xxhash64(*keys, "item") % stride == 0).distinct()
+    blocks = F.ceil(F.count("*") * stride / block_size).cast("int")
+    return picked.groupBy(*keys).agg(blocks.alias("blocks")).where("blocks > 1")
+
+
+def _with_bits(large: DataFrame, keys: Sequence[str], set_aside: int) -> DataFrame:
+    """Give each of the `set_aside` largest baskets a `bit` of its own. They are never more than a mask has bits."""
+    largest = large.orderBy(F.desc("blocks"), *keys).select(*keys).limit(set_aside)
+    bits = [(*basket, 1 << at) for at, basket in enumerate(largest.collect())]
+    listed = report_frame(large.sparkSession, bits, f"{largest.schema.toDDL()}, bit bigint")
+    return materialize(large.join(listed, list(keys), "left"))
 
 
 def _take_next(found: DataFrame) -> DataFrame:
@@ -107,7 +141,12 @@ def _take_next(found: DataFrame) -> DataFrame:
         "basket",
         "blocks",
         "block",
-        "sort_array(array_append(items, next.item)) AS items",
-        "mask & next.mask AS mask",
+        "sort_array(array_append(items, next)) AS items",
         "slice(rest, place + 2, size(rest)) AS rest",
     )
+
+
+def _only_growing(found: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The sets that are frequent and have items left to grow by."""
+    can_grow = found.where("size(rest) > 0 OR block + 1 < blocks")
+    return materialize(lookup(can_grow, frequent, "items", how="left_semi"))

@@ -3,26 +3,28 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which isn't so
 when one of them was just merged or aggregated by its key. So the hot keys are salted here.
 
-Two arguments are common. `spread_by` deals the rows of a hot key out over several tasks and should differ
-from row to row. `like` is a frame with about the same keys that is cheaper to sample, such as the stored
-table that the rows were derived from.
+Two arguments are common. `spread_by` names a column that differs from row to row, if there is one, by which
+a hot key's rows are dealt out over several tasks. `like` is a frame with about the same keys that is cheaper
+to sample, such as the stored table that the rows were derived from.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ids import WORD, id_masks, is_absent, with_word
 from tillhouse.operators.skew import SALT, HotKeys
 from tillhouse.session import is_small
+from tillhouse.sources.folders import materialize
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
-    spread_by: str | Column,
+    spread_by: str | None = None,
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:
@@ -41,15 +43,20 @@ def lookup(
 
 def flag_unknown(
     rows: DataFrame,
-    ids: DataFrame,
+    parent: DataFrame,
     on: str,
     flag: str,
-    spread_by: str | Column,
+    spread_by: str | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `flag`: true where column `on` has a value that `ids` lacks. A null refers to nothing, so it passes."""
-    found = lookup(rows, ids.select(on, F.lit(True).alias(flag)), on, spread_by, like=like)
-    return found.select(*rows.columns, (F.col(on).isNotNull() & F.col(flag).isNull()).alias(flag))
+    """Add `flag`: true where column `on` has an id that `parent` lacks. A null refers to nothing, so it passes.
+
+    As bit masks, the ids of a large parent may still fit a broadcast. They are stored to learn their size.
+    """
+    masks = id_masks(parent, on)
+    known = masks if is_small(masks) else materialize(masks)
+    found = lookup(with_word(rows, on), known, WORD, spread_by, like=None if like is None else with_word(like, on))
+    return found.select(*rows.columns, is_absent(on).alias(flag))
 
 
 def as_of_join(
@@ -58,7 +65,7 @@ def as_of_join(
     keys: Sequence[str],
     row_day: str,
     state_day: str,
-    spread_by: str | Column,
+    spread_by: str | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the latest of its key's `states` dated on or before it, or nulls if there is none.

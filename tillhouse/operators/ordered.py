@@ -74,7 +74,7 @@ def in_order(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], **val
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **values: OrderedValue) -> DataFrame:
     """Add `values`, taken in `order` within groups known to be large. Without keys all rows are one group."""
-    sliced = _sorted_slices(rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0)), [*keys, *order])
+    sliced = _sorted_slices(rows, keys, order)
     slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (
         sliced.groupBy("_slice", "_group")
@@ -99,20 +99,24 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add each row's `position` in `order`, from 1, and `total_rows`. The rows are shuffled only once."""
-    sliced = _sorted_slices(rows.withColumn("_group", F.lit(0)), order)
+def numbered(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `position` in `order`, from 1, and `total_rows`. The rows are shuffled only once.
+
+    With `by`, which must have only a handful of values, each group is numbered on its own.
+    """
+    sliced = _sorted_slices(rows, by, order)
     slices = Window.partitionBy("_group").orderBy("_slice")
     one_row_per_slice = (
         sliced.groupBy("_slice", "_group")
         .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
         .select(
             "_slice",
+            "_group",
             (F.sum("rows").over(slices.rowsBetween(_FIRST, 0)) - F.col("last_place")).alias("_offset"),
             F.sum("rows").over(slices.rowsBetween(_FIRST, _LAST)).alias("total_rows"),
         )
     )
-    return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(
+    return sliced.join(F.broadcast(one_row_per_slice), ["_slice", "_group"]).select(
         *rows.columns, F.expr("_place + _offset AS position"), "total_rows"
     )
 
@@ -131,10 +135,15 @@ def _plus(within: Column, carried: Column) -> Column:
     return within + F.coalesce(carried, F.lit(0))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """The rows with their `_slice` and, consecutive within it, their `_place`.
+def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The rows with their `_group`, their `_slice` and, consecutive within that, their `_place`.
 
     Spark picks the ranges from a new sample on each run, so the slices are stored for all readers to agree.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placement = {
+        "_group": F.struct(*keys) if keys else F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    return materialize(ranged.withColumns(placement))

@@ -1,7 +1,6 @@
-"""Quality rules as conditions on rows, and splitting rows by the rules they fail."""
+"""Quality rules as conditions on rows, and naming the rules that a row fails."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import names_of_true
 from tillhouse.model import Table
 from tillhouse.operators.joins import flag_unknown
-from tillhouse.session import cached, concurrently
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.lake import LakeTable
-
-
-class Split(NamedTuple):
-    clean: DataFrame
-    quarantined: DataFrame
 
 
 def is_out_of_range(table: Table, column: str) -> Column:
@@ -25,7 +17,7 @@ def is_out_of_range(table: Table, column: str) -> Column:
 
 
 def check_references(
-    rows: DataFrame, table: Table, data: Dataset, spread_by: str | Column
+    rows: DataFrame, table: Table, data: Dataset, spread_by: str | None = None
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Look up the references of `rows` in their parents in `data`.
 
@@ -34,7 +26,7 @@ def check_references(
     rules = {}
     for column, parent in table.parents.items():
         rule = f"unknown_{column.removesuffix('_id')}"
-        rows = flag_unknown(rows, data.ids(parent), column, rule, spread_by, like=data.raw(table))
+        rows = flag_unknown(rows, data.raw(parent), column, rule, spread_by, like=data.raw(table))
         rules[rule] = F.col(rule)
     return rows, rules
 
@@ -42,13 +34,3 @@ def check_references(
 def failed_rules(rules: Mapping[str, Column]) -> Column:
     """The column `failed_rules`: the names, in alphabetical order, of the rules whose condition holds."""
     return names_of_true(dict(sorted(rules.items()))).alias("failed_rules")
-
-
-def write_split(checked: DataFrame, clean: LakeTable, quarantine: LakeTable) -> Split:
-    """Replace `clean` with the rows without `failed_rules` and `quarantine` with the others, checking them once."""
-    with cached(checked):
-        outputs = [
-            (clean, checked.where("size(failed_rules) = 0").drop("failed_rules")),
-            (quarantine, checked.where("size(failed_rules) > 0").hint("rebalance")),
-        ]
-        return Split(*concurrently(checked.sparkSession, lambda output: output[0].replace(output[1]), outputs))

@@ -12,9 +12,10 @@ from tillhouse.functions.text import quoted
 from tillhouse.session import shuffle_partitions
 
 SALT = "_salt"
-SAMPLE_FRACTION = 0.01
-# A key that the sample sees less often than this is light work for a task, whatever its share.
-MIN_SAMPLED_ROWS = 200
+# A key with fewer rows than this session setting says is light work for a task, whatever its share.
+MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.tillhouse.minHotKeyRows", 20_000
+# The sample is large enough to see the smallest hot key about this often.
+SIGHTINGS = 200
 # A hot key is cut into pieces that each fill at most this part of an average shuffle partition.
 PIECE_SHARE = 0.25
 
@@ -34,12 +35,14 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Look at a sample of `rows`. Only the key columns are read."""
         partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        fraction = min(1.0, SIGHTINGS / min_rows)
+        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
         average = counts.pop(None, 0) / partitions
         hashes_by_pieces = defaultdict(list)
         for key, count in counts.items():
-            if count > average and count >= MIN_SAMPLED_ROWS:
+            if count > average and count >= min_rows * fraction:
                 hashes_by_pieces[2 ** math.ceil(math.log2(count / average / PIECE_SHARE))].append(key)
         return cls(keys, dict(hashes_by_pieces))
 
@@ -55,9 +58,14 @@ class HotKeys:
         ]
         return F.coalesce(*sizes, F.lit(1))
 
-    def deal(self, rows: DataFrame, by: str | Column) -> DataFrame:
-        """Add the salt that puts each row in one piece of its key, chosen by the hash of `by`."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), self.pieces()).cast("int"))
+    def deal(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add the salt that puts each row in one piece of its key, chosen by the hash of column `by`.
+
+        Rows that no column tells apart are dealt by the split that holds them. Neither depends on chance or
+        on the order of the rows, so a task that runs again sends each row to the same place.
+        """
+        choice = F.xxhash64(by) if by else F.spark_partition_id()
+        return rows.withColumn(SALT, F.pmod(choice, self.pieces()).cast("int"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key, with that piece's salt."""

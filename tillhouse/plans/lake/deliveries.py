@@ -49,7 +49,7 @@ def diff_records(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     columns = [name for name in stored.columns if name != key]
     before = F.col("_stored")
     changed = F.array_join(names_of_true({name: ~F.col(name).eqNullSafe(before[name]) for name in columns}), ",")
-    outcome = F.expr("CASE WHEN changed_columns IS NULL THEN 'new' WHEN changed_columns = '' THEN 'same' ELSE 'changed' END")
+    outcome = F.when(before.isNull(), "new").when(F.col("changed_columns") == "", "same").otherwise("changed")
     return (
         incoming.join(stored.select(key, F.struct(*columns).alias("_stored")), key, "left")
         .withColumn("changed_columns", F.when(before.isNotNull(), changed))

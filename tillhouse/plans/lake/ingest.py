@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import SALES, TABLES_BY_NAME
+from tillhouse.model import SALES, table_named
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Gather, Lake
 from tillhouse.sources.landing import Delivery, expected_width, landed_lines
 
 
@@ -26,7 +26,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
         (F.col("field_values").isNull() | (F.size("field_values") != expected_width())).alias("is_corrupt"),
         F.current_timestamp().alias("ingested_at"),
     )
-    bronze = Lake.at(spark, lake_dir).table("bronze", "landed_records", "target_table")
+    bronze = Lake.at(spark, lake_dir).table("bronze", "landed_records", "target_table", gather=Gather.NOT)
     return bronze.append_new(records, ["file_id", "line_no"]).drop("ingested_at")
 
 
@@ -40,7 +40,7 @@ def silver_table_from_csv(spark: SparkSession, data_dir: str, *, table: str, lak
 
     `versions` counts an id's well-formed lines, so with the quarantined ones every line is accounted for.
     """
-    lake, delivery = Lake.at(spark, lake_dir), Delivery.of(Dataset(spark, data_dir), TABLES_BY_NAME[table]).stored()
+    lake, delivery = Lake.at(spark, lake_dir), Delivery.of(Dataset(spark, data_dir), table_named(table)).stored()
     lake.table("quarantine", f"delivered_{table}").replace(delivery.rejected())
     latest = delivery.latest(F.count("*").alias("versions"))
     return lake.table("silver", f"delivered_{table}").replace(latest.drop("received_at"))

@@ -9,7 +9,7 @@ from tillhouse.operators.frames import union_all, with_doubles
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Gather, Lake
 
 
 def gold_store_month_mart(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def gold_store_month_mart(spark: SparkSession, data_dir: str, *, lake_dir: str |
             *sums("snapshot_count", "stockout_count"),
         )
     )
-    gold = Lake.at(spark, lake_dir).table("gold", "store_months", "month_start", is_summary=True)
+    gold = Lake.at(spark, lake_dir).table("gold", "store_months", "month_start", gather=Gather.WHOLE)
     return gold.replace_partitions(with_doubles(mart, "revenue", "refunds", "net_revenue"))
 
 
@@ -45,7 +45,8 @@ def sales_star_mart(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     A sale whose references lead nowhere stays, with nulls, so that totals over the mart are complete.
     """
     mart = with_attributes(Dataset(spark, data_dir)).withColumn("sale_month", month_of("sold_on"))
-    return Lake.at(spark, lake_dir).table("gold", "sales_star", "sale_month").replace_partitions(mart).drop("sale_month")
+    gold = Lake.at(spark, lake_dir).table("gold", "sales_star", "sale_month")
+    return gold.replace_partitions(mart).drop("sale_month")
 
 
 def with_attributes(data: Dataset) -> DataFrame:
@@ -61,10 +62,21 @@ def with_attributes(data: Dataset) -> DataFrame:
     for key, dimension in dimensions.items():
         sales = lookup(sales, dimension, key, spread_by="sale_id", like=data.raw(SALES))
     # An unknown article and the unknown provider of a known one exclude each other, so one term counts both.
-    unknown = "int(has_provider IS NULL) + int(store_city_id IS NULL) + int(member_id IS NOT NULL AND has_member IS NULL)"
+    unknown = ["has_provider IS NULL", "store_city_id IS NULL", "member_id IS NOT NULL AND has_member IS NULL"]
     return sales.select(
-        *("sale_id", "sold_on", "article_id", "store_id", "member_id", "quantity"),
+        "sale_id",
+        "sold_on",
+        "article_id",
+        "store_id",
+        "member_id",
+        "quantity",
         amount().cast("double").alias("amount"),
-        *(*CATEGORY_LEVELS, "provider_id", "provider_country", "store_type", "store_city_id", "gender", "age_band"),
-        F.expr(unknown).alias("unknown_references"),
+        *CATEGORY_LEVELS,
+        "provider_id",
+        "provider_country",
+        "store_type",
+        "store_city_id",
+        "gender",
+        "age_band",
+        F.expr(" + ".join(f"int({each})" for each in unknown)).alias("unknown_references"),
     )

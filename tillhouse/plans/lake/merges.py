@@ -93,7 +93,12 @@ def article_price_history(spark: SparkSession, data_dir: str, *, lake_dir: str |
     changes = in_order(sightings, hot, ["valid_from"], before=previous(state)).where(~state.eqNullSafe(F.col("before")))
     versions = in_order(changes, hot, ["valid_from"], version_no=running(F.lit(1)), valid_to=following("valid_from"))
     history = versions.selectExpr(
-        "article_id", "int(version_no) AS version_no", *tracked, "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        "article_id",
+        "int(version_no) AS version_no",
+        *tracked,
+        "valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
     return Lake.at(spark, lake_dir).table("silver", "article_price_history").replace(history)
 

@@ -1,10 +1,10 @@
 """The full refresh of the lake: all seven tables through bronze and silver, and on into gold."""
 
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from graphlib import TopologicalSorter
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,9 @@ from tillhouse.functions.measures import amount, available, is_out
 from tillhouse.model import PAIR, SALES, SNAPSHOTS, TABLES, Table
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.profile import row_counts
-from tillhouse.operators.rules import check_references, failed_rules, write_split
+from tillhouse.operators.rules import check_references, failed_rules
 from tillhouse.session import concurrently
-from tillhouse.sources.audit import AuditLog, StepRecord
+from tillhouse.sources.audit import DONE, SKIPPED, AuditLog, StepRecord, attempt
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import is_same
 from tillhouse.sources.lake import Lake
@@ -46,6 +46,7 @@ def lake_refresh_end_to_end(
     """
     lake = Lake.at(spark, lake_dir)
     audit = AuditLog(lake, run_id) if run_id else AuditLog(lake)
+    log.info("This is run %s", audit.run_id)
     if unfinished := run_steps(refresh_steps(Dataset(spark, data_dir), lake), audit):
         raise JobFailed(f"Run {audit.run_id} didn't finish {', '.join(unfinished)}; see the audit table.")
 
@@ -70,24 +71,19 @@ def refresh_steps(source: Dataset, lake: Lake) -> dict[str, Step]:
 
 def run_steps(steps: Mapping[str, Step], audit: AuditLog) -> list[str]:
     """Run the steps that the audit doesn't have as done, independent ones side by side. Returns those left undone."""
-    done = audit.steps_in_state("done")
+    done = audit.finished_steps()
 
-    def attempt(name: str) -> StepRecord:
+    def run(name: str) -> StepRecord:
         if missing := [need for need in steps[name].needs if need not in done]:
-            return StepRecord(name, "skipped", problem=f"It needs {', '.join(missing)}.")
-        started = time.monotonic()
-        try:
-            return StepRecord(name, "done", steps[name].write().count(), time.monotonic() - started)
-        except Exception as error:
-            log.error("%s failed: %s", name, error)
-            return StepRecord(name, "failed", None, time.monotonic() - started, str(error))
+            return StepRecord(name, SKIPPED, problem=f"It needs {', '.join(missing)}.")
+        return attempt(name, lambda: steps[name].write().count())
 
     order = TopologicalSorter({name: step.needs for name, step in steps.items()})
     order.prepare()
     while ready := order.get_ready():
-        if records := concurrently(audit.lake.spark, attempt, [name for name in ready if name not in done]):
+        if records := concurrently(audit.lake.spark, run, [name for name in ready if name not in done]):
             audit.record(records)
-            done.update(record.step for record in records if record.state == "done")
+            done.update(record.step for record in records if record.state == DONE)
         order.done(*ready)
     return [name for name in steps if name not in done]
 
@@ -100,13 +96,20 @@ def _write_bronze(source: Dataset, lake: Lake, table: Table) -> DataFrame:
 
 
 def _write_silver(lake: Lake, table: Table) -> DataFrame:
-    """One row per id. Those with a reference that its parent's bronze table lacks go to quarantine."""
+    """One row per id. Those with a reference that its parent's bronze table lacks go to quarantine.
+
+    Each of the two writes reads bronze itself, which is faster than caching the whole table between them.
+    """
     bronze = _zone(lake, "bronze")
     rows, rules = check_references(bronze.merged(table), table, bronze, spread_by=table.id)
-    checked = rows.select(*table.columns, failed_rules(rules))
-    split = write_split(checked, lake.table("silver", table.name), lake.table("quarantine", table.name))
+    is_broken = reduce(or_, rules.values(), F.lit(False))
+    outputs = {
+        "silver": rows.where(~is_broken).select(*table.columns),
+        "quarantine": rows.where(is_broken).select(*table.columns, failed_rules(rules)).hint("rebalance", table.id),
+    }
+    silver, _ = concurrently(lake.spark, lambda zone: lake.table(zone, table.name).replace(outputs[zone]), outputs)
     _zone(lake, "silver").mark_merged(table)
-    return split.clean
+    return silver
 
 
 def _write_member_rfm(lake: Lake) -> DataFrame:

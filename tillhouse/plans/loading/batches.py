@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import month_of
 from tillhouse.model import SALES, Table
+from tillhouse.operators.ids import id_census
 from tillhouse.operators.ordered import numbered
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
@@ -40,7 +41,7 @@ class Batch(NamedTuple):
 def insert_batch_plan(spark: SparkSession, data_dir: str, *, batch_rows: int = 10_000) -> DataFrame:
     """Cut the sales, in order of id, into insert batches of equal size, with the load's progress after each."""
     # The second sort key lets the copies of one id fall into several slices, however many there are.
-    ids = Dataset(spark, data_dir).raw(SALES).select("sale_id", F.spark_partition_id().alias("input_split"))
+    ids = Dataset(spark, data_dir).raw(SALES).select("sale_id", F.hash("_metadata.row_index").alias("tie_break"))
     ends_of_batches = numbered(ids, ids.columns).where(f"position % {batch_rows} <= 1 OR position = total_rows")
     return ends_of_batches.groupBy(F.expr(f"(position - 1) DIV {batch_rows} + 1").alias("batch_no")).agg(
         F.min("sale_id").alias("first_sale_id"),
@@ -61,13 +62,11 @@ def load_restart_after_stop(
     data, target = Dataset(spark, data_dir), load_target(Lake.at(spark, lake_dir))
     load_in_batches(data, SALES, target, max_batches=stop_after)
     load_in_batches(data, SALES, target)
-    loaded = target.read(SALES.name, data.raw(SALES).schema)
-    return loaded.groupBy(month_of("sold_on").alias("sale_month")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("sale_id").alias("distinct_sales"),
-        F.sum("quantity").alias("units"),
-        F.count_if(F.isnull("channel")).alias("null_channels"),
+    loaded = target.read(SALES.name, data.raw(SALES).schema).withColumns(
+        {"sale_month": month_of("sold_on"), "units": F.col("quantity"), "null_channels": F.expr("int(channel IS NULL)")}
     )
+    totals = id_census(loaded, SALES.id, by=["sale_month"], added=["units", "null_channels"])
+    return totals.selectExpr("sale_month", "row_count", "distinct_ids AS distinct_sales", "units", "null_channels")
 
 
 def load_in_batches(data: Dataset, table: Table, target: TableStore, max_batches: int | None = None) -> int:

@@ -1,4 +1,4 @@
-"""Row counts as a gate: later jobs should only run on tables that arrived whole."""
+"""Row counts and checksums as a gate: later jobs should only run on tables that arrived whole."""
 
 from collections.abc import Mapping
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse import model
 from tillhouse.functions.measures import within_tolerance
 from tillhouse.operators.anomalies import copy_count
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.profile import row_counts
 from tillhouse.session import report_frame
+from tillhouse.sources import files
 from tillhouse.sources.database import Database
 from tillhouse.sources.dataset import Dataset
 
@@ -32,6 +34,41 @@ def verify_table_counts(
     return reconcile_counts(counts, {**standard_row_counts(), **(expected or {})}, tolerance)
 
 
+def verify_copy(spark: SparkSession, data_dir: str, *, copy_dir: str, copy_format: str = "parquet") -> DataFrame:
+    """Compare each table with its copy by row count and checksum, dated ones month by month.
+
+    Equal counts don't show a changed value, or a lost row that a doubled one makes up for. A sum of row
+    hashes does, in any order of the rows, and only the sums are shuffled.
+    """
+    files.check_formats([copy_format])
+    data = Dataset(spark, data_dir)
+
+    def hashed(rows: DataFrame, table: model.Table, sign: int) -> DataFrame:
+        # The hash passes over nulls, so it is also told which columns they are in.
+        content = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"trunc({table.date_column or 'date(NULL)'}, 'month') AS month_start",
+            f"{sign} AS sign",
+            f"xxhash64({content}) AS hash",
+        )
+
+    sources = [hashed(data.raw(table), table, 1) for table in model.TABLES]
+    copies = [
+        hashed(files.read_export(spark, copy_dir, table.name, copy_format, table.schema), table, -1)
+        for table in model.TABLES
+    ]
+    return (
+        union_all(sources + copies)
+        .groupBy("table_name", "month_start")
+        .agg(
+            F.expr("count_if(sign > 0) AS source_rows"),
+            F.expr("count_if(sign < 0) AS copy_rows"),
+            F.expr("IF(sum(sign) = 0 AND sum(sign * CAST(hash AS DECIMAL(19))) = 0, 'OK', 'ERROR') AS status"),
+        )
+    )
+
+
 def reconcile_counts(counts: DataFrame, expected: Mapping[str, int], tolerance: float) -> DataFrame:
     """One row per expected table with its `status`. A missing table has a null `row_count` and is an error."""
     wanted = report_frame(counts.sparkSession, expected.items(), "table_name string, expected_rows bigint")

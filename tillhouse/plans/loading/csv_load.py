@@ -1,35 +1,31 @@
 """Loading CSV files into relational tables by full refresh."""
 
-import logging
-import time
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import JobFailed
 from tillhouse.functions import sql_types
 from tillhouse.functions.measures import within_tolerance
 from tillhouse.functions.text import null_if_missing
-from tillhouse.model import LANDING_FILES, SALES, SNAPSHOTS, STANDARD_VOLUMES, TABLES, Table
+from tillhouse.model import LANDING_FILES, SALES, SNAPSHOTS, STANDARD_VOLUMES, TABLES, Table, table_named
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.loading.columns import lossless_type, profile_fields
 from tillhouse.session import report_frame
 from tillhouse.sources import files, folders
-from tillhouse.sources.audit import AuditLog, StepRecord
+from tillhouse.sources.audit import DONE, FAILED, SKIPPED, AuditLog, StepRecord, attempt
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import expected_width, landed_lines
 from tillhouse.sources.stores import TableStore, load_target
 
-log = logging.getLogger(__name__)
-
 COUNT_TOLERANCE = 0.01
 # Rows per insert batch: for the two large tables, and for the others.
 LARGE_BATCH_ROWS, BATCH_ROWS = 10_000, 5_000
 
-
-class DamagedFile(ValueError):
-    pass
+_LOAD_STATES = {DONE: "loaded", FAILED: "failed", SKIPPED: "skipped"}
 
 
 def load_csv_to_database(
@@ -54,21 +50,27 @@ def load_csv_folder(
     data_dir: str,
     *,
     lake_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    has_line_breaks: bool = True,
     expected: Mapping[str, int] | None = None,
     tolerance: float = COUNT_TOLERANCE,
 ) -> DataFrame:
-    """Load a folder of `<table>.csv` files, such as an export, in the same way as landed ones.
+    """Load a folder of CSV files, such as an export, into one table each, and verify the counts.
 
-    Counts are compared with `expected`, by default with the standard volumes.
+    A table's file is `<table>.csv` unless `file_names` says otherwise; without one the table is skipped.
+    Columns go by their position, so headers may be in any language. Counts are compared with `expected`,
+    by default with the standard volumes. Tasks can share a large file only if no value has a line break.
     """
     lake = Lake.at(spark, lake_dir)
     target = load_target(lake)
-    present = [table for table in TABLES if folders.exists(spark, files.export_path(data_dir, table.name, "csv"))]
+    paths = {table: files.export_path(data_dir, table.name, "csv") for table in TABLES}
+    paths |= {table_named(name): f"{data_dir}/{file}" for name, file in (file_names or {}).items()}
+    present = {table: path for table, path in paths.items() if folders.exists(spark, path)}
     if not present:
-        raise FileNotFoundError(f"{data_dir} holds no CSV file for any table.")
-    volumes = {**STANDARD_VOLUMES, **(expected or {})}
-    records = union_all(_csv_records(spark, data_dir, table) for table in present)
-    return load_tables(records, {table.name: volumes[table.name] for table in present}, target, AuditLog(lake), tolerance)
+        raise JobFailed(f"{data_dir} holds no CSV file for any table.")
+    records = union_all(_csv_records(spark, path, table, has_line_breaks) for table, path in present.items())
+    volumes = {table.name: (expected or {}).get(table.name, STANDARD_VOLUMES[table.name]) for table in present}
+    return load_tables(records, volumes, target, AuditLog(lake), tolerance)
 
 
 def load_tables(
@@ -79,21 +81,17 @@ def load_tables(
     `records` has the columns `target_table`, `field_values` and `is_damaged`.
     """
     profile = profile_fields(records, F.count("*").alias("lines"), F.count_if("is_damaged").alias("damaged"))
-    one_row_per_column = profile.withColumn("sql_type", lossless_type()).collect()
-    steps = []
+    one_row_per_column = sorted(profile.withColumn("sql_type", lossless_type()).collect())
+    steps, outcomes = [], []
     for table in TABLES:
-        started, state, loaded, problem = time.monotonic(), "skipped", None, None
+        step = StepRecord(f"load/{table.name}", SKIPPED, problem="It has no file.")
         if table.name in expected:
-            columns = sorted((row for row in one_row_per_column if row.table_name == table.name), key=_ordinal)
-            try:
-                state, loaded = "loaded", _load_table(records, table, columns, target)
-            except Exception as error:
-                state, problem = "failed", str(error)
-                log.error("%s wasn't loaded: %s", table.name, problem)
-        steps.append(StepRecord(f"load/{table.name}", state, loaded, time.monotonic() - started, problem))
+            columns = [row for row in one_row_per_column if row.table_name == table.name]
+            step = attempt(step.step, partial(_load_table, records, table, columns, target))
+        steps.append(step)
+        outcomes.append((table.name, _LOAD_STATES[step.state], step.rows, expected.get(table.name)))
     audit.record(steps)
 
-    outcomes = [(table.name, step.state, step.rows, expected.get(table.name)) for table, step in zip(TABLES, steps)]
     schema = "table_name string, load_state string, rows_loaded bigint, expected_rows bigint"
     is_close = within_tolerance("rows_loaded", "expected_rows", tolerance)
     status = F.when(is_close, "OK").when(~is_close, "DIFFERENCE")
@@ -104,7 +102,7 @@ def _load_table(records: DataFrame, table: Table, profile: Sequence[Row], target
     """Returns the number of rows that the target then holds. `profile` is empty if there are no lines."""
     lines, damaged = (profile[0].lines, profile[0].damaged) if profile else (0, 0)
     if damaged:
-        raise DamagedFile(f"{damaged} of its {lines} lines are unreadable or have too many fields.")
+        raise JobFailed(f"{damaged} of its {lines} lines are unreadable or have too many fields.")
     types = dict.fromkeys(table.columns, f"NVARCHAR({sql_types.UNKNOWN_TEXT_WIDTH})")
     types.update(zip(table.columns, (column.sql_type for column in profile)))
     values = [
@@ -116,14 +114,10 @@ def _load_table(records: DataFrame, table: Table, profile: Sequence[Row], target
     return target.count(table.name)
 
 
-def _ordinal(column: Row) -> int:
-    return column.ordinal
-
-
-def _csv_records(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def _csv_records(spark: SparkSession, path: str, table: Table, has_line_breaks: bool) -> DataFrame:
     """A table's CSV as text. One column more than the table has is read, to catch surplus fields."""
     schema = ", ".join(f"{name} string" for name in (*table.columns, "surplus"))
-    rows = files.csv_reader(spark).schema(schema).csv(files.export_path(folder, table.name, "csv"))
+    rows = files.csv_reader(spark, has_line_breaks).schema(schema).csv(path)
     return rows.select(
         F.lit(table.name).alias("target_table"),
         F.array(*table.columns).alias("field_values"),

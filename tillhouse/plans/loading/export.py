@@ -6,9 +6,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import sums
+from tillhouse.errors import JobFailed
 from tillhouse.model import TABLES, Table
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ids import id_census
 from tillhouse.operators.profile import count_characters, count_nulls
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources import files, folders
@@ -24,7 +25,8 @@ def export_csv_and_parquet(
     """
     data, folder = Dataset(spark, data_dir), output_dir or folders.new_folder(spark, "export")
     if "parquet" in formats and folders.is_same(spark, folder, data_dir):
-        raise ValueError("The Parquet export would replace the tables it reads; choose another output folder.")
+        raise JobFailed("The Parquet export would replace the tables it reads; choose another output folder.")
+    files.check_formats(formats)
     exports = list(product(TABLES, formats))
 
     def round_trip(number: int) -> DataFrame:
@@ -32,19 +34,15 @@ def export_csv_and_parquet(
         files.write_export(data.raw(table), folder, table.name, file_format)
         return _row_figures(files.read_export(spark, folder, table.name, file_format, table.schema), table, number)
 
-    measured = (
-        union_all(concurrently(spark, round_trip, range(len(exports))))
-        .groupBy("export_no", "id")
-        .agg(F.count("*").alias("row_count"), *sums("text_chars", "null_values"))
-    )
+    read_back = union_all(concurrently(spark, round_trip, range(len(exports))))
+    measured = id_census(read_back, "id", by=["export_no"], added=["text_chars", "null_values"])
     listed = report_frame(
         spark,
         [(number, table.name, file_format, len(table.columns)) for number, (table, file_format) in enumerate(exports)],
         "export_no int, table_name string, file_format string, column_count int",
     )
-    totals = union_all([measured, listed.select("export_no")]).groupBy("export_no")
-    figures = totals.agg(F.count("id").alias("distinct_ids"), *sums("row_count", "text_chars", "null_values"))
-    return figures.join(listed, "export_no").select(
+    even_if_empty = listed.join(measured, "export_no", "left").fillna(0)
+    return even_if_empty.select(
         "table_name", "file_format", "row_count", "distinct_ids", "column_count", "text_chars", "null_values"
     )
 

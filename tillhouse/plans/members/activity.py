@@ -45,8 +45,12 @@ def member_cohort_retention(
         .agg(F.count("*").alias("cohort_size"))
         .withColumn("month_offset", F.explode(F.sequence(F.lit(0), _months_since_joining(month_of(F.lit(end))))))
     )
-    return with_zeros(grid.join(activity, ["cohort_month", "month_offset"], "left"), "active_members", "revenue").select(
-        *("cohort_month", "month_offset", "cohort_size", "active_members"),
+    cells = grid.join(activity, ["cohort_month", "month_offset"], "left")
+    return with_zeros(cells, "active_members", "revenue").select(
+        "cohort_month",
+        "month_offset",
+        "cohort_size",
+        "active_members",
         ratio("active_members", "cohort_size").alias("retention"),
         F.col("revenue").cast("double"),
     )
@@ -65,7 +69,11 @@ def member_profile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(bought, "member_id", "left")
         .select(groups, "sale_count", "revenue")
         .groupBy("breakdown", *PROFILE_COLUMNS)
-        .agg(F.expr("count(*) AS member_count"), F.expr("count(sale_count) AS buyer_count"), *sums("sale_count", "revenue"))
+        .agg(
+            F.count("*").alias("member_count"),
+            F.count("sale_count").alias("buyer_count"),
+            *sums("sale_count", "revenue"),
+        )
     )
     return with_doubles(report, "revenue").withColumn("revenue_per_buyer", ratio("revenue", "buyer_count"))
 

@@ -10,13 +10,13 @@ not derived from the id, so there is no key that could leak, and nothing to reco
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import month_of, sales_totals, sums
 from tillhouse.model import MEMBERS, SALES
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.profile import row_counts
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources import folders
@@ -76,7 +76,7 @@ def publish_governed_members(
 
 def read_as(lake: Lake, role: str, name: str) -> DataFrame:
     """The fullest version of a published table that `role` may see."""
-    for owner in ROLES[ROLES.index(role) :]:
+    for owner in dropwhile(lambda each: each != role, ROLES):
         if (table := lake.table(_zone(owner), name)).exists():
             return table.read()
     raise PermissionError(f"No table {name!r} is published for the role {role!r}.")

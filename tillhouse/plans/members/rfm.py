@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import amount, days_between, ratio, sums
 from tillhouse.model import FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.frames import one_row_each, with_doubles, with_zeros
-from tillhouse.operators.ordered import in_slices, running, tile, total
+from tillhouse.operators.ordered import numbered, tile
 from tillhouse.sources.dataset import Dataset
 
 SCORES = ("r_score", "f_score", "m_score")
@@ -39,7 +39,9 @@ def rfm_segments(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY,
         F.sum("revenue").alias("all_revenue"),
     )
     return together.select(F.inline("segments"), "all_members", "all_revenue").select(
-        *("segment", "member_count", F.col("revenue").cast("double")),
+        "segment",
+        "member_count",
+        F.col("revenue").cast("double"),
         ratio("member_count", "all_members").alias("member_share"),
         ratio("revenue", "all_revenue").alias("revenue_share"),
     )
@@ -79,15 +81,13 @@ def score_buyers(totals: DataFrame, *by: str) -> DataFrame:
     The measures are stacked, so that one distributed sort ranks all three.
     """
     measures = zip(SCORES, (F.unix_date("last_sold_on"), F.col("frequency"), F.col("monetary")))
-    stacked = totals.select(
-        "member_id", *by, one_row_each({"score": name, "value": value.cast("decimal(38,6)")} for name, value in measures)
-    )
-    ranked = in_slices(stacked, [*by, "score"], ["value", "member_id"], rank=running(F.lit(1)), buyers=total(F.lit(1)))
+    each_measure = one_row_each({"score": name, "value": value.cast("decimal(38,6)")} for name, value in measures)
+    ranked = numbered(totals.select("member_id", *by, each_measure), ["value", "member_id"], by=[*by, "score"])
 
     def of(score: str, value: Column) -> Column:
         return F.max(F.when(F.col("score") == score, value))
 
-    value, quintile = F.col("value"), tile(F.col("rank"), F.col("buyers"), SCORE_LEVELS)
+    value, quintile = F.col("value"), tile(F.col("position"), F.col("total_rows"), SCORE_LEVELS)
     return ranked.groupBy("member_id", *by).agg(
         of("r_score", F.date_from_unix_date(value.cast("int"))).alias("last_sold_on"),
         of("f_score", value.cast("bigint")).alias("frequency"),

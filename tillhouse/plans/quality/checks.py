@@ -7,6 +7,7 @@ from tillhouse.functions.measures import days_between, ratio
 from tillhouse.functions.text import EAN13_FORM, ean13_check_digit, is_clock_time
 from tillhouse.model import ARTICLES, MEMBERS, RETURNS, SALES, SNAPSHOTS, TABLES, Table
 from tillhouse.operators.frames import one_row_each, union_all
+from tillhouse.operators.ids import WORD, id_masks, is_absent, with_word
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import per_column
 from tillhouse.session import report_frame
@@ -31,17 +32,16 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
         data.raw(parent).selectExpr(f"{place(parent)} AS parent", f"{parent.id} AS id")
         for parent in dict.fromkeys(parent for _, _, parent in relations)
     )
-    is_orphan = "id IS NOT NULL AND is_known IS NULL"
     counts = (
-        references.groupBy("child", "parent", "id")
-        .count()
-        .join(known.distinct().withColumn("is_known", F.lit(True)), ["parent", "id"], "left")
+        with_word(references.groupBy("child", "parent", "id").count(), "id")
+        .join(id_masks(known, "id", by=["parent"]), ["parent", WORD], "left")
+        .withColumn("is_orphan", is_absent("id"))
         .groupBy("child", "parent")
         .agg(
             F.expr("sum(count) AS child_rows"),
             F.expr("sum(count) FILTER (WHERE id IS NULL) AS null_keys"),
-            F.expr(f"sum(count) FILTER (WHERE {is_orphan}) AS orphan_rows"),
-            F.expr(f"count_if({is_orphan}) AS orphan_keys"),
+            F.expr("sum(count) FILTER (WHERE is_orphan) AS orphan_rows"),
+            F.expr("count_if(is_orphan) AS orphan_keys"),
         )
     )
     names = report_frame(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import null_if_missing, quoted
 from tillhouse.model import ARTICLES, SALES, SPOILED_TABLES
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedupe import count_copies, merge_copies
+from tillhouse.operators.dedupe import collapse_repeats, count_copies, merge_copies
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ids import WORD, is_absent, repeat_masks, with_word
 from tillhouse.operators.joins import lookup
 from tillhouse.session import concurrently
 from tillhouse.sources.dataset import Dataset
@@ -16,12 +17,16 @@ from tillhouse.sources.folders import materialize
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each distinct sales row once, with the number of times it came."""
-    return count_copies(Dataset(spark, data_dir).raw(SALES))
+    return collapse_repeats(Dataset(spark, data_dir).raw(SALES), SALES.id, count_copies, copies=F.lit(1))
 
 
 def merge_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the rows of each sale id into one, filling values that one copy lost from another."""
-    return merge_copies(Dataset(spark, data_dir).raw(SALES), SALES.id, source_rows=F.count("*"))
+
+    def merge(copies: DataFrame) -> DataFrame:
+        return merge_copies(copies, SALES.id, source_rows=F.count("*"))
+
+    return collapse_repeats(Dataset(spark, data_dir).raw(SALES), SALES.id, merge, source_rows=F.lit(1))
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +40,8 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """How the rows of each repeated key differ. The keys alone are counted first, as few of them repeat."""
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    # Copies can be equal in every column, so only the input split they came from tells them apart.
-    copies = lookup(rows, repeated, key, spread_by=F.spark_partition_id(), how="left_semi")
+    repeated = materialize(repeat_masks(rows, key))
+    copies = lookup(with_word(rows, key), repeated, WORD, how="inner").where(~is_absent(key)).select(*rows.columns)
     conflicts = " + ".join(f"IF(min({quoted(name)}) != max({quoted(name)}), 1, 0)" for name in rows.columns)
     kind = "CASE WHEN distinct_rows = 1 THEN 'exact' WHEN conflict_columns > 0 THEN 'conflict' ELSE 'nulls_only' END"
     return (
@@ -48,6 +52,7 @@ def audit_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.expr(conflicts).alias("conflict_columns"),
         )
+        .where("row_count > 1")
         .withColumn("duplicate_kind", F.expr(kind))
     )
 

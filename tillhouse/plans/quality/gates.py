@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import model
-from tillhouse.functions.measures import or_zero, ratio, within_rate
+from tillhouse.functions.measures import ratio, within_rate
 from tillhouse.functions.text import is_clock_time
-from tillhouse.model import RETURNS, SALES, SNAPSHOTS, Table
+from tillhouse.model import MAIN_NUMBERS, SALES, Table
 from tillhouse.operators.frames import one_row_each, union_all
+from tillhouse.operators.ids import id_census
 from tillhouse.operators.profile import count_nulls
-from tillhouse.operators.rules import check_references, failed_rules, is_out_of_range, write_split
+from tillhouse.operators.rules import check_references, failed_rules, is_out_of_range
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Gather, Lake
 
 SALE_RANGE_RULES = {
     "bad_date": "sold_on",
@@ -19,52 +20,55 @@ SALE_RANGE_RULES = {
     "bad_price": "unit_price",
     "bad_quantity": "quantity",
 }
-# The number that each fact table is scored on, beside its date.
-SCORED_NUMBERS = {SALES: "quantity", SNAPSHOTS: "on_hand", RETURNS: "quantity"}
 
 
 def quarantine_sales(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Split the sales into a clean table and a quarantine that names every rule a sale failed."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    """Split the sales into a clean table and a quarantine that names every rule a sale failed.
+
+    The two are the folders `destination=clean` and `destination=quarantine` of the sales in the lake's
+    `checked` zone. One pass writes both, with all columns, so each sale is in exactly one of them.
+    """
+    data = Dataset(spark, data_dir)
     sales, rules = check_references(data.merged(SALES), SALES, data, spread_by="sale_id")
     rules |= {rule: is_out_of_range(SALES, column) for rule, column in SALE_RANGE_RULES.items()}
     rules["bad_time"] = ~is_clock_time(F.col("sold_at"))
-    checked = sales.select(*SALES.columns, failed_rules(rules))
-
-    split = write_split(checked, lake.table("silver", "checked_sales"), lake.table("quarantine", "checked_sales"))
-    clean = split.clean.select("sale_id", failed_rules({}), F.lit("clean").alias("destination"))
-    return clean.unionByName(split.quarantined.selectExpr("sale_id", "failed_rules", "'quarantine' AS destination"))
+    destination = F.expr("IF(size(failed_rules) = 0, 'clean', 'quarantine')")
+    checked = sales.select(*SALES.columns, failed_rules(rules)).withColumn("destination", destination)
+    stored = Lake.at(spark, lake_dir).table("checked", SALES.name, "destination", gather=Gather.NOT).replace(checked)
+    return stored.select("sale_id", "failed_rules", "destination")
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score sales, stock and returns on duplicates, null text, values out of range and broken references."""
     data = Dataset(spark, data_dir)
-    scores = union_all(part for table in SCORED_NUMBERS for part in _scores(data, table))
+    scores = union_all(_scores(data, table) for table in MAIN_NUMBERS)
     return scores.select(
-        *("table_name", "rule_name", "checked_count", "failure_count"),
+        "table_name",
+        "rule_name",
+        "checked_count",
+        "failure_count",
         ratio("failure_count", "checked_count").alias("failure_rate"),
         "declared_rate",
         within_rate(F.col("failure_count"), F.col("checked_count"), F.col("declared_rate")).alias("passed"),
     )
 
 
-def _scores(data: Dataset, table: Table) -> list[DataFrame]:
-    """Duplicates are counted apart from the other rules, so that only the ids are shuffled for them."""
-
-    def score(rows: DataFrame, *rules: tuple) -> DataFrame:
-        names = ("table_name", "rule_name", "declared_rate", "checked_count", "failure_count")
-        return rows.agg(one_row_each(dict(zip(names, (table.name, *rule))) for rule in rules))
-
-    rows, row_count, text = data.raw(table), F.count("*"), table.text_columns
-    is_outside = is_out_of_range(table, table.date_column) | is_out_of_range(table, SCORED_NUMBERS[table])
-    # Copies can be equal in every column, so only the input split they came from tells them apart.
-    linked, unknown = check_references(rows, table, data, spread_by=F.struct(table.id, F.spark_partition_id()))
-    return [
-        score(rows, ("duplicate", model.DUPLICATE_RATE, row_count, row_count - F.count_distinct(table.id))),
-        score(
-            linked,
-            ("null_text", model.NULL_RATE, row_count * len(text), or_zero(F.sum(count_nulls(text)))),
-            ("out_of_range", model.OUT_OF_RANGE_RATE, row_count, F.count_if(is_outside)),
-            ("broken_reference", model.BROKEN_REFERENCE_RATE, row_count, F.count_if(F.greatest(*unknown.values()))),
-        ),
+def _scores(data: Dataset, table: Table) -> DataFrame:
+    """The counts of all four rules, from one pass over the table."""
+    linked, unknown = check_references(data.raw(table), table, data)
+    is_outside = is_out_of_range(table, table.date_column) | is_out_of_range(table, MAIN_NUMBERS[table])
+    failures = {
+        "null_cells": count_nulls(table.text_columns),
+        "rows_outside": is_outside.cast("int"),
+        "broken_rows": F.greatest(*unknown.values()).cast("int"),
+    }
+    rows = F.col("row_count")
+    names = ("rule_name", "declared_rate", "checked_count", "failure_count")
+    rules = [
+        ("duplicate", model.DUPLICATE_RATE, rows, rows - F.col("distinct_ids")),
+        ("null_text", model.NULL_RATE, rows * len(table.text_columns), F.col("null_cells")),
+        ("out_of_range", model.OUT_OF_RANGE_RATE, rows, F.col("rows_outside")),
+        ("broken_reference", model.BROKEN_REFERENCE_RATE, rows, F.col("broken_rows")),
     ]
+    counts = id_census(linked.withColumns(failures), table.id, added=list(failures))
+    return counts.select(F.lit(table.name).alias("table_name"), one_row_each(dict(zip(names, rule)) for rule in rules))

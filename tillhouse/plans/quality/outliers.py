@@ -35,7 +35,7 @@ def price_outliers(spark: SparkSession, data_dir: str, *, fence_widths: int = 3)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 99th percentile of sale amounts per store and, with a null store, for the chain."""
+    """Estimate the quartiles and the 99th percentile of sale amounts per store and for the chain (store null)."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
     amounts = Dataset(spark, data_dir).merged(SALES).select("store_id", amount().cast("double").alias("amount"))
     estimates = amounts.rollup("store_id").agg(

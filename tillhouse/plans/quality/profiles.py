@@ -34,7 +34,10 @@ def null_profile(spark: SparkSession, data_dir: str, *, declared_rate: float = N
         ).withColumn("table_name", F.lit(table.name))
 
     return union_all(map(nulls_of, TABLES)).select(
-        *("table_name", "column_name", "row_count", "null_count"),
+        "table_name",
+        "column_name",
+        "row_count",
+        "null_count",
         ratio("null_count", "row_count").alias("null_rate"),
         "declared_rate",
         (~within_rate(F.col("null_count"), F.col("row_count"), F.col("declared_rate"))).alias("over_declared"),

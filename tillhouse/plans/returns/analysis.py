@@ -74,9 +74,9 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "string(coalesce(article_id, store_id)) AS group_value",
         "units_sold",
     )
-    groups = ID_BREAKDOWNS | LABEL_BREAKDOWNS
+    groups = {name: F.col(column).cast("string") for name, column in (ID_BREAKDOWNS | LABEL_BREAKDOWNS).items()}
     returned = data.raw(RETURNS).select(
-        one_row_each({"breakdown": name, "group_value": F.col(column).cast("string")} for name, column in groups.items()),
+        one_row_each({"breakdown": name, "group_value": value} for name, value in groups.items()),
         F.lit(1).alias("return_count"),
         F.col("quantity").alias("units_returned"),
         F.col("refund_amount").alias("refunds"),

@@ -30,7 +30,9 @@ def article_abc_classes(spark: SparkSession, data_dir: str, *, a_percent: int =
         .otherwise("C")
     )
     return ranked.select(
-        *("article_id", F.col("revenue").cast("double"), "revenue_rank"),
+        "article_id",
+        F.col("revenue").cast("double"),
+        "revenue_rank",
         ratio("so_far", "overall").alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
@@ -58,7 +60,8 @@ def top_articles_per_store(spark: SparkSession, data_dir: str, *, top: int = 10)
         .where(F.col("place") <= top + 1)
         .withColumn("revenue_share", ratio_of_positive("revenue", month_revenue))
         .where("place > 1")
-        .selectExpr(*store_month, "place - 1 AS revenue_rank", "article_id", "units", "double(revenue)", "revenue_share")
+        .withColumn("revenue_rank", F.col("place") - 1)
+        .selectExpr(*store_month, "revenue_rank", "article_id", "units", "double(revenue)", "revenue_share")
     )
 
 

@@ -21,7 +21,11 @@ def basket_article_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int
         .join(baskets.items.selectExpr("item AS article_a", "basket_count AS a_baskets"), "article_a")
         .join(baskets.items.selectExpr("item AS article_b", "basket_count AS b_baskets"), "article_b")
         .selectExpr(
-            *("article_a", "article_b", "pair_baskets", "a_baskets", "b_baskets"),
+            "article_a",
+            "article_b",
+            "pair_baskets",
+            "a_baskets",
+            "b_baskets",
             "pair_baskets / a_baskets AS confidence_a_to_b",
             "pair_baskets / b_baskets AS confidence_b_to_a",
             f"pair_baskets / a_baskets / b_baskets * {baskets.count} AS lift",

@@ -9,6 +9,7 @@ from tillhouse.functions.measures import discount_given, month_of, ratio, sales_
 from tillhouse.functions.text import hour_of_day
 from tillhouse.model import ARTICLES, CATEGORY_LEVELS, FIRST_DAY, LAST_DAY, SALES, STORES
 from tillhouse.operators.frames import with_doubles, with_zeros
+from tillhouse.operators.ids import WORD, mask_of, with_word
 from tillhouse.sources.dataset import Dataset
 
 # 52 weeks, so that the day a year earlier is the same weekday.
@@ -34,7 +35,12 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     parent = [F.when(F.col("depth") > depth, F.col(level)) for depth, level in enumerate(CATEGORY_LEVELS[:-1], 1)]
     parent_revenue = F.sum("revenue").over(Window.partitionBy("depth", *parent))
     return nodes.select(
-        *("depth", *CATEGORY_LEVELS, "sale_count", "units", F.col("revenue").cast("double"), "article_count"),
+        "depth",
+        *CATEGORY_LEVELS,
+        "sale_count",
+        "units",
+        F.col("revenue").cast("double"),
+        "article_count",
         F.when(F.col("depth") > 0, ratio("revenue", parent_revenue)).alias("parent_share"),
     )
 
@@ -42,44 +48,52 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales and discounts by channel and payment type, with all subtotals and their distinct members.
 
-    The sales are totalled per member first, so the cube multiplies those totals and not the sales.
+    The sales are totalled first, with their members as bit masks, so the cube multiplies only those totals.
     """
-    by_member = (
-        Dataset(spark, data_dir)
-        .merged(SALES)
-        .groupBy("channel", "payment_type", "member_id")
-        .agg(*sales_totals(), F.sum(discount_given()).alias("discount_given"))
-    )
-    measures = ["sale_count", "units", "revenue", "discount_given"]
-    cube = by_member.cube("channel", "payment_type").agg(
-        F.expr("grouping(channel) = 1 AS all_channels"),
-        F.expr("grouping(payment_type) = 1 AS all_payments"),
-        *sums(*measures),
-        F.count_distinct("member_id").alias("member_count"),
-    )
-    return with_doubles(cube, "revenue", "discount_given").select(
-        "all_channels", "all_payments", "channel", "payment_type", *measures, "member_count"
+    labels, measures = ["channel", "payment_type"], ["sale_count", "units", "revenue", "discount_given"]
+    cube = (
+        with_word(Dataset(spark, data_dir).merged(SALES), "member_id")
+        .groupBy(WORD, *labels)
+        .agg(*sales_totals(), F.sum(discount_given()).alias("discount_given"), mask_of("member_id").alias("members"))
+        .groupingSets([[WORD, *labels], [WORD, "channel"], [WORD, "payment_type"], [WORD]], WORD, *labels)
+        .agg(
+            F.expr("grouping(channel) = 1 AS all_channels"),
+            F.expr("grouping(payment_type) = 1 AS all_payments"),
+            *sums(*measures),
+            F.expr("bit_count(bit_or(members)) AS member_count"),
+        )
+        .groupBy("all_channels", "all_payments", *labels)
+        .agg(*sums(*measures, "member_count"))
     )
+    return with_doubles(cube, "revenue", "discount_given")
 
 
-def store_sales_calendar(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+def store_sales_calendar(
+    spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Give every store's revenue for every day, with a seven-day mean, month to date and the year before."""
-    data = Dataset(spark, data_dir)
-    sales = data.merged(SALES).where(F.col("sold_on").between(start, end))
-    daily = sales.groupBy("store_id", F.col("sold_on").alias("sale_day")).agg(*sales_totals())
-    calendar = data.ids(STORES).withColumn("sale_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
     days = Window.partitionBy("store_id").orderBy("sale_day")
     week = days.rowsBetween(-6, 0)
     month_so_far = Window.partitionBy("store_id", month_of("sale_day")).orderBy("sale_day")
-    report = with_zeros(calendar.join(daily, ["store_id", "sale_day"], "left"), "sale_count", "revenue").select(
-        *("store_id", "sale_day", "sale_count", "revenue"),
-        ratio(F.sum("revenue").over(week), F.count("*").over(week)).alias("mean_7d"),
-        F.sum("revenue").over(month_so_far).alias("month_to_date"),
-        F.lag("revenue", YEAR_DAYS).over(days).alias("revenue_year_ago"),
+    report = store_days(Dataset(spark, data_dir), start, end).withColumns(
+        {
+            "mean_7d": ratio(F.sum("revenue").over(week), F.count("*").over(week)),
+            "month_to_date": F.sum("revenue").over(month_so_far),
+            "revenue_year_ago": F.lag("revenue", YEAR_DAYS).over(days),
+        }
     )
     return with_doubles(report, "revenue", "month_to_date", "revenue_year_ago")
 
 
+def store_days(data: Dataset, start: date, end: date) -> DataFrame:
+    """`sale_count` and exact `revenue` of every listed store on every `sale_day`, those without sales included."""
+    keys = ["store_id", "sale_day"]
+    sales = data.merged(SALES).where(F.col("sold_on").between(start, end)).withColumnRenamed("sold_on", "sale_day")
+    calendar = data.ids(STORES).withColumn("sale_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    days = calendar.join(sales.groupBy(*keys).agg(*sales_totals()), keys, "left")
+    return with_zeros(days.drop("units"), "sale_count", "revenue")
+
+
 def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each store is busy, by weekday (1 is Monday) and hour. Sales without a valid time have no hour."""
     slots = (

@@ -38,7 +38,12 @@ def safety_stock_levels(
         demand.join(supply_terms(data).where("lead_days >= 0"), "article_id", "left")
         .withColumn("safety_stock", service_factor * F.col("sd_demand") * F.sqrt("lead_days"))
         .selectExpr(
-            *(*PAIR, "selling_days", "mean_demand", "sd_demand", "lead_days", "safety_stock"),
+            *PAIR,
+            "selling_days",
+            "mean_demand",
+            "sd_demand",
+            "lead_days",
+            "safety_stock",
             "mean_demand * lead_days + safety_stock AS reorder_point",
         )
     )
@@ -80,7 +85,8 @@ def smoothed_weekly_demand(
         return state(sold.week, level + smoothing * (sold.units - level), error + F.abs(sold.units - level))
 
     first, later, end = F.col("sold")[0], F.slice("sold", 2, weeks), F.lit(weeks)
-    last = F.aggregate(later, state(first.week, first.units, F.lit(0.0)), step, lambda at: state(end, *idle_until(at, end)))
+    start = state(first.week, first.units, F.lit(0.0))
+    last = F.aggregate(later, start, step, lambda at: state(end, *idle_until(at, end)))
     return series.withColumns({"last": last, "week_count": weeks - first.week}).select(
         *PAIR,
         F.date_add(F.lit(first_monday), first.week * 7).alias("first_week"),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import available, days_between, month_of, ratio_of_positive, sums
+from tillhouse.functions.measures import available, days_between, month_of, ratio_of_positive, sales_totals, sums
 from tillhouse.model import ARTICLES, FIRST_DAY, LAST_DAY, PAIR, SALES, SNAPSHOTS
 from tillhouse.operators.frames import union_all, with_zeros
 from tillhouse.operators.joins import lookup
@@ -19,7 +19,11 @@ def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out available and projected stock for every snapshot, flag shortage and excess, and suggest an order."""
     snapshots = Dataset(spark, data_dir).raw(SNAPSHOTS).withColumn("available", available())
     return snapshots.withColumn("projected", F.expr("available + in_transit")).selectExpr(
-        *("snapshot_id", *PAIR, "snapshot_on", "available", "projected"),
+        "snapshot_id",
+        *PAIR,
+        "snapshot_on",
+        "available",
+        "projected",
         "available <= 0 AS is_out",
         "coalesce(available < min_level, false) AS below_min",
         "coalesce(available > max_level, false) AS over_max",
@@ -45,14 +49,48 @@ def stock_cover_and_dead_stock(spark: SparkSession, data_dir: str, *, as_of: dat
         .agg(F.sum(F.when(is_recent, F.col("quantity"))).alias("units_90d"), F.max("sold_on").alias("last_sold_on"))
     )
     stock = latest_snapshots(data.raw(SNAPSHOTS), as_of).join(sold, list(PAIR), "left")
+    cover = f"CASE WHEN available <= 0 THEN 0 WHEN units_90d > 0 THEN available * {COVER_DAYS} / units_90d END"
     return with_zeros(stock, "units_90d").selectExpr(
-        *(*PAIR, "available", "units_90d", "last_sold_on"),
+        *PAIR,
+        "available",
+        "units_90d",
+        "last_sold_on",
         "CASE WHEN available <= 0 THEN 'out' WHEN units_90d <= 0 THEN 'dead' ELSE 'moving' END AS stock_state",
-        f"CASE WHEN available <= 0 THEN 0 WHEN units_90d > 0 THEN available * {COVER_DAYS} / units_90d END days_of_cover",
+        f"{cover} AS days_of_cover",
+    )
+
+
+def stock_count_backlog(
+    spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY, max_age_days: int = 28
+) -> DataFrame:
+    """List the pairs that should be counted next, with what they sold uncounted in the last 90 days.
+
+    Orders and stock-out figures are only as good as the last count. A pair that still sells is listed if
+    it was never counted, has since sold more than it had and awaited, or was counted too long ago.
+    """
+    data = Dataset(spark, data_dir)
+    recent = data.merged(SALES).where(F.col("sold_on").between(as_of - timedelta(COVER_DAYS - 1), as_of))
+    reason = (
+        F.when(F.isnull("snapshot_on"), "never_counted")
+        .when(F.expr("units > bigint(on_hand) + in_transit"), "sold_beyond_stock")
+        .when(days_between("snapshot_on", as_of) > max_age_days, "overdue")
+    )
+    return (
+        recent.groupBy(*PAIR, "sold_on")
+        .agg(*sales_totals())
+        .join(latest_snapshots(data.raw(SNAPSHOTS), as_of, "on_hand", "in_transit"), list(PAIR), "left")
+        .where("snapshot_on IS NULL OR sold_on > snapshot_on")
+        .groupBy(*PAIR, "snapshot_on", "on_hand", "in_transit")
+        .agg(*sums("sale_count", "units", "revenue"))
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .selectExpr(*PAIR, "snapshot_on AS last_counted_on", "sale_count", "units", "double(revenue)", "reason")
     )
 
 
-def month_end_stock_value(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+def month_end_stock_value(
+    spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Value each store's stock at list price at every month end, and relate it to the month's sales of those articles.
 
     A pair's stock carries over into months without a count.

@@ -20,10 +20,8 @@ def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A spell's snapshots, and the one that ends it, all have the same number of stocked snapshots before them.
     """
     snapshots = Dataset(spark, data_dir).raw(SNAPSHOTS).select(*PAIR, *SNAPSHOT_ORDER, is_out().alias("is_out"))
-    is_stocked = F.expr("int(NOT is_out)")
-    ordered = in_order(
-        snapshots, HotKeys.find(snapshots, PAIR), SNAPSHOT_ORDER, stocked=running(is_stocked), was_out=previous("is_out")
-    )
+    hot, is_stocked = HotKeys.find(snapshots, PAIR), F.expr("int(NOT is_out)")
+    ordered = in_order(snapshots, hot, SNAPSHOT_ORDER, stocked=running(is_stocked), was_out=previous("is_out"))
     runs = (
         ordered.where("is_out OR was_out")
         .groupBy(*PAIR, (F.col("stocked") - is_stocked).alias("stocked_before"))
@@ -62,7 +60,8 @@ def stockout_days_by_category(
     month ends and measured; single days are never listed.
     """
     data = Dataset(spark, data_dir)
-    counts = daily_snapshots(data.raw(SNAPSHOTS).where(F.col("snapshot_on").between(start - timedelta(max_age_days), end)))
+    reaches_period = F.col("snapshot_on").between(start - timedelta(max_age_days), end)
+    counts = daily_snapshots(data.raw(SNAPSHOTS).where(reaches_period))
     day_before_next = F.date_sub(F.lead("snapshot_on").over(over_time("snapshot_on")), 1)
     spans = counts.select(
         *PAIR,
@@ -71,10 +70,11 @@ def stockout_days_by_category(
         F.least(day_before_next, F.date_add("snapshot_on", max_age_days), F.lit(end)).alias("last_day"),
     )
     months = F.sequence(month_of("first_day"), month_of("last_day"), F.expr("INTERVAL 1 MONTH"))
+    days_in_month = F.expr("datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1")
     by_pair = (
         spans.where("first_day <= last_day")
         .withColumn("month_start", F.explode(months))
-        .withColumn("days", F.expr("datediff(least(last_day, last_day(month_start)), greatest(first_day, month_start)) + 1"))
+        .withColumn("days", days_in_month)
         .groupBy(*PAIR, "month_start")
         .agg(F.expr("sum(days) AS observed_days"), F.expr("sum(IF(is_out, days, 0)) AS out_days"))
     )
@@ -90,7 +90,9 @@ def stockout_days_by_category(
     )
 
 
-def lost_sales_estimate(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+def lost_sales_estimate(
+    spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """Estimate the units and revenue lost to stock-outs from how each pair sells on the days it is in stock."""
     data, days = Dataset(spark, data_dir), over_time("day")
     ledger = daily_ledger(
@@ -111,7 +113,10 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str, *, start: date = FIR
         F.expr("sum(revenue) FILTER (WHERE NOT is_out) AS stocked_revenue"),
     )
     return totals.where("out_days > 0 AND stocked_days > 0").selectExpr(
-        *(*PAIR, "out_days", "stocked_days", "stocked_units"),
+        *PAIR,
+        "out_days",
+        "stocked_days",
+        "stocked_units",
         "double(stocked_units) * out_days / stocked_days AS lost_units",
         "double(stocked_revenue) * out_days / stocked_days AS lost_revenue",
     )

@@ -12,7 +12,9 @@ from tillhouse.plans.stock.timeline import latest_snapshots, supply_terms
 from tillhouse.sources.dataset import Dataset
 
 
-def replenishment_list(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY, demand_days: int = 90) -> DataFrame:
+def replenishment_list(
+    spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY, demand_days: int = 90
+) -> DataFrame:
     """List what each store must order so that its stock stays above the minimum until the delivery comes.
 
     Demand is the mean of the last `demand_days`. The order fills up to the maximum, less what is on its way.
@@ -30,7 +32,10 @@ def replenishment_list(spark: SparkSession, data_dir: str, *, as_of: date = LAST
         with_zeros(stock, "units")
         .where(f"max_level IS NOT NULL AND {falls_short}")
         .selectExpr(
-            *(*PAIR, "provider_id", "available", "in_transit"),
+            *PAIR,
+            "provider_id",
+            "available",
+            "in_transit",
             f"units / {demand_days} AS daily_demand",
             f"units / {demand_days} * lead_days AS lead_demand",
             "greatest(max_level - available - in_transit, 0) AS order_quantity",

@@ -27,7 +27,7 @@ def over_time(day: str) -> WindowSpec:
 
 
 def latest_snapshots(snapshots: DataFrame, as_of: date, *figures: str) -> DataFrame:
-    """Each pair's newest snapshot up to `as_of`, with its `available` units, the other `figures` and `snapshot_count`."""
+    """Each pair's newest snapshot up to `as_of`, with `available`, the other `figures` and `snapshot_count`."""
     known = snapshots.where(F.col("snapshot_on") <= as_of).withColumn("available", available())
     rows = known.select(*PAIR, *SNAPSHOT_ORDER, "available", *figures)
     return latest_per_key(rows, PAIR, SNAPSHOT_ORDER, F.count("*").alias("snapshot_count"))

@@ -3,10 +3,14 @@
 The rule under test orders up to the maximum whenever stock and open orders fall below the minimum. Spark
 gives each pair one row with its daily demand, which the calendar bounds, and spreads the pairs over the
 tasks. A task tries all candidate levels of many pairs at once, as arrays.
+
+A pair has few sales, so the candidate that was cheapest for it alone was often just lucky. Each candidate
+is therefore also judged by how it did for all pairs that sell about as often.
 """
 
 from collections.abc import Iterator
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +24,26 @@ from tillhouse.operators.rules import is_out_of_range
 from tillhouse.plans.stock.timeline import latest_snapshots, supply_terms
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import materialize
 
 # Candidate minimums lie this many standard deviations above the demand of a lead time.
-SAFETY_FACTORS = (-0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 4.5)
+SAFETY_FACTORS = (0.0, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 5.5)
 # Candidate maximums lie this many economic order quantities above the minimum.
-LOT_FACTORS = (0.25, 0.5, 1.0, 2.0)
+LOT_FACTORS = (0.7, 1.0, 1.4)
+CANDIDATES = len(SAFETY_FACTORS) * len(LOT_FACTORS)
+# A day's weight in the search falls by a factor of e in this many days.
+MEMORY_DAYS = 365
 PAIRS_AT_ONCE = 1_000
 
 
+class Costs(NamedTuple):
+    """In prices of one unit of the article."""
+
+    lost_unit: float
+    unit_day_held: float
+    order: float
+
+
 def tune_stock_levels(
     spark: SparkSession,
     data_dir: str,
@@ -39,46 +55,50 @@ def tune_stock_levels(
     yearly_holding_cost: float = 0.25,
     order_cost: float = 0.1,
 ) -> DataFrame:
-    """Find the levels that would have cost each stocked pair least, and test them on days the search didn't see.
+    """Find the stock levels that cost each counted pair least, and test them on days that the search didn't see.
 
     Costs are in prices of one unit of the article: per unit of demand lost, per unit held for a year, and
-    per order. The current levels compete too. Costs, fill rates and mean stock are those of the last
-    `holdout_days`, and null for the current levels where none are set.
+    per order. Cost, fill rate and mean stock are given for the last `holdout_days`, under the tuned levels
+    and under the current ones; for those they are null where none are set.
     """
-    days = (end - start).days + 1
-    if not 0 < holdout_days < days:
+    search_days = (end - start).days + 1 - holdout_days
+    if min(search_days, holdout_days) <= 0:
         raise ValueError("The holdout must leave days on both sides.")
-    pairs = _pairs_with_demand(Dataset(spark, data_dir), start, end, days - holdout_days)
-    holding_cost = yearly_holding_cost / 365
-    has_levels = F.expr("coalesce(min_level BETWEEN 0 AND max_level, false)")
-    current = F.when(has_levels, F.expr("array(bigint(min_level), bigint(max_level))")).otherwise(F.lit([0, 0]))
-    candidates = pairs.withColumn("levels", F.concat(current, _candidate_levels(order_cost / holding_cost)))
-    spread = candidates.repartition(shuffle_partitions(spark), *PAIR)
-    tuned = _search(spread, days, holdout_days, (lost_sale_cost, holding_cost, order_cost))
-
-    def outcome(name: str, is_known: Column) -> list[Column]:
-        figures = {
-            "cost": F.col(f"{name}.cost"),
-            "fill_rate": 1 - ratio(f"{name}.lost", "holdout_units"),
-            "mean_stock": F.col(f"{name}.held") / holdout_days,
-        }
-        return [F.when(is_known, value).alias(f"{name}_{figure}") for figure, value in figures.items()]
-
-    return tuned.select(
-        *(*PAIR, "lead_days", "holdout_units"),
-        *(F.col("min_level").alias("current_min"), F.col("max_level").alias("current_max")),
-        *(F.col("tuned.low").alias("tuned_min"), F.col("tuned.high").alias("tuned_max")),
-        *outcome("current", has_levels),
-        *outcome("tuned", F.lit(True)),
+    if yearly_holding_cost <= 0:
+        raise ValueError("If stock costs nothing to hold, no level is high enough.")
+    costs = Costs(lost_sale_cost, yearly_holding_cost / 365, order_cost)
+
+    pairs = _with_levels_to_try(_pairs_with_demand(Dataset(spark, data_dir), start, end, search_days), costs)
+    spread = pairs.repartition(shuffle_partitions(spark), *PAIR)
+    trials = _with_best_candidate(materialize(_replayed(spread, search_days, holdout_days, costs)))
+
+    def outcome(name: str, trial: Column) -> list[Column]:
+        return [
+            F.get("holdout_cost", trial).alias(f"{name}_cost"),
+            (1 - ratio(F.get("holdout_lost", trial), "holdout_units")).alias(f"{name}_fill_rate"),
+            (F.get("holdout_held", trial) / holdout_days).alias(f"{name}_mean_stock"),
+        ]
+
+    return trials.select(
+        *PAIR,
+        "lead_days",
+        "holdout_units",
+        F.col("min_level").alias("current_min"),
+        F.col("max_level").alias("current_max"),
+        F.get("minimums", "best").alias("tuned_min"),
+        F.get("maximums", "best").alias("tuned_max"),
+        *outcome("current", F.when(F.col("has_levels"), CANDIDATES)),
+        *outcome("tuned", F.col("best")),
     )
 
 
 def _pairs_with_demand(data: Dataset, start: date, end: date, search_days: int) -> DataFrame:
-    """Each pair with a snapshot: its levels, its lead time, and its `demand` by day number.
+    """Each pair with a snapshot: its levels, its lead time, its `demand` by day number, and that demand's moments.
 
     Sales of an impossible quantity are left out. An unknown or impossible lead time counts as the longest allowed.
     """
-    searched = f"IF(day < {search_days}, double(units), 0)"
+    is_searched, units = F.col("day") < search_days, F.col("units")
+    weight = F.when(is_searched, F.exp((F.col("day") - search_days) / MEMORY_DAYS) / _day_weights(search_days).sum())
     demand = (
         data.merged(SALES)
         .where(F.col("sold_on").between(start, end) & ~is_out_of_range(SALES, "quantity"))
@@ -87,40 +107,55 @@ def _pairs_with_demand(data: Dataset, start: date, end: date, search_days: int)
         .groupBy(*PAIR)
         .agg(
             F.collect_list(F.struct("day", "units")).alias("demand"),
-            F.expr(f"sum({searched}) / {search_days} AS mean"),
-            F.expr(f"sum({searched} * units) / {search_days} AS mean_square"),
-            F.expr(f"sum(IF(day < {search_days}, 0, units)) AS holdout_units"),
+            F.count_if(is_searched).alias("selling_days"),
+            F.sum(weight * units).alias("mean"),
+            F.sum(weight * units * units).alias("mean_square"),
+            F.sum(F.when(~is_searched, units)).alias("holdout_units"),
         )
     )
+    lead_times = supply_terms(data).where(~is_out_of_range(PROVIDERS, "lead_days")).select("article_id", "lead_days")
     pairs = (
         latest_snapshots(data.raw(SNAPSHOTS), end, "min_level", "max_level")
+        .select(*PAIR, "min_level", "max_level")
         .join(demand, list(PAIR), "left")
-        .join(supply_terms(data).where(~is_out_of_range(PROVIDERS, "lead_days")), "article_id", "left")
-        .select(*PAIR, "min_level", "max_level", "lead_days", *demand.columns[len(PAIR) :])
+        .join(lead_times, "article_id", "left")
+        .fillna({"lead_days": PROVIDERS.ranges["lead_days"][1]})
     )
-    return with_zeros(pairs, "mean", "mean_square", "holdout_units").fillna({"lead_days": PROVIDERS.ranges["lead_days"][1]})
+    return with_zeros(pairs, "selling_days", "mean", "mean_square", "holdout_units")
 
 
-def _candidate_levels(order_cost_in_unit_days: float) -> Column:
-    """A minimum and a maximum for each candidate, in one flat array. The last is not to stock the article."""
+def _with_levels_to_try(pairs: DataFrame, costs: Costs) -> DataFrame:
+    """Add the arrays `minimums` and `maximums`: the candidates' levels, followed by the current ones."""
     deviation = "sqrt(greatest(mean_square - mean * mean, 0) * (lead_days + 1))"
-    lot = f"sqrt(2 * mean * {order_cost_in_unit_days}D)"
-    levels = []
+    lot = f"sqrt(2 * mean * {costs.order / costs.unit_day_held}D)"
+    minimums, maximums = [], []
     for safety in SAFETY_FACTORS:
-        low = f"greatest(ceil(mean * (lead_days + 1) + {safety}D * {deviation}), 1)"
-        levels += [f"{low}, {low} + ceil({size}D * {lot})" for size in LOT_FACTORS]
-    return F.expr(f"array({', '.join(levels)}, 0, 0)")
+        for size in LOT_FACTORS:
+            minimums.append(f"greatest(ceil(mean * (lead_days + 1) + {safety}D * deviation), 1)")
+            maximums.append(f"{minimums[-1]} + ceil({size}D * lot)")
+    has_levels = "coalesce(min_level BETWEEN 0 AND max_level, false)"
+    measured = pairs.selectExpr("*", f"{deviation} AS deviation", f"{lot} AS lot", f"{has_levels} AS has_levels")
+    return measured.selectExpr(
+        "* EXCEPT (mean, mean_square, deviation, lot)",
+        f"array({', '.join(minimums)}, IF(has_levels, min_level, 0)) AS minimums",
+        f"array({', '.join(maximums)}, IF(has_levels, max_level, 0)) AS maximums",
+    )
+
 
+def _replayed(pairs: DataFrame, search_days: int, holdout_days: int, costs: Costs) -> DataFrame:
+    """Replace `demand` with arrays of what came of each of a pair's levels.
 
-def _search(pairs: DataFrame, days: int, holdout_days: int, costs: tuple[float, float, float]) -> DataFrame:
-    """Add the holdout results of the first of each pair's `levels`, as `current`, and of the best, as `tuned`."""
-    kept, at_once = pairs.drop("demand", "levels"), PAIRS_AT_ONCE
+    `search_cost` is relative to the pair's mean over the candidates, so that pairs of any size compare.
+    """
+    results = ("search_cost", "holdout_cost", "holdout_lost", "holdout_held")
+    # The tasks get plain values only, so that they run where this package isn't installed.
+    weights, (lost_cost, held_cost, order_cost) = _day_weights(search_days), costs
 
     def replay(demand: np.ndarray, lead_days: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Units lost, unit-days held and orders placed, by period (search, holdout), pair and candidate."""
+        """The `results` by pair and level. `demand` is by day and pair."""
         stock, position, pair = high.copy(), high.copy(), np.arange(len(low))
         arriving = np.zeros((lead_days.max() + 1, *low.shape), np.int64)
-        totals = np.zeros((2, 3, *low.shape), np.int64)
+        search_cost, holdout_cost, lost, held = totals = np.zeros((len(results), *low.shape))
         for day, wanted in enumerate(demand[:, :, np.newaxis]):
             stock += arriving[day % len(arriving)]
             sold = np.minimum(stock, wanted)
@@ -130,24 +165,43 @@ def _search(pairs: DataFrame, days: int, holdout_days: int, costs: tuple[float,
             order = (high - position) * is_ordering
             position += order
             arriving[(day + lead_days) % len(arriving), pair] = order
-            for total, today in zip(totals[int(day >= days - holdout_days)], (wanted - sold, stock, is_ordering)):
-                total += today
+            cost = lost_cost * (wanted - sold) + held_cost * stock + order_cost * is_ordering
+            if day < search_days:
+                search_cost += weights[day] * cost
+            else:
+                holdout_cost += cost
+                lost += wanted - sold
+                held += stock
+        search_cost /= search_cost[:, :CANDIDATES].mean(axis=1, keepdims=True)
         return totals
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, at_once) for whole in batches for at in range(0, len(whole), at_once)):
-            sold, demand = batch["demand"].flatten(), np.zeros((days, len(batch)), np.int64)
-            pair = np.arange(len(batch))
-            demand[sold.field("day"), pair.repeat(batch["demand"].value_lengths().fill_null(0))] = sold.field("units")
-            low, high = np.moveaxis(batch["levels"].flatten().to_numpy().reshape(len(batch), -1, 2), 2, 0).copy()
-            searched, held_out = replay(demand, batch["lead_days"].to_numpy(), low, high)
-            figures = [low, high, held_out[0], held_out[1], np.tensordot(costs, held_out, 1)]
-            result = batch.drop_columns(["demand", "levels"])
-            for name, choice in (("current", 0), ("tuned", np.tensordot(costs, searched, 1).argmin(axis=1))):
-                chosen = [figure[pair, choice] for figure in figures]
-                result = result.append_column(name, pa.StructArray.from_arrays(chosen, ["low", "high", "lost", "held", "cost"]))
-            yield result
-
-    outcome = "struct<low: bigint, high: bigint, lost: bigint, held: bigint, cost: double>"
-    columns = [f"{name} {kind}" for name, kind in kept.dtypes]
-    return pairs.mapInArrow(search, ", ".join([*columns, f"current {outcome}", f"tuned {outcome}"]))
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (whole.slice(at, PAIRS_AT_ONCE) for whole in batches for at in range(0, len(whole), PAIRS_AT_ONCE))
+        for batch in slices:
+            sold, demand = batch["demand"].flatten(), np.zeros((search_days + holdout_days, len(batch)), np.int64)
+            pair = np.arange(len(batch)).repeat(batch["demand"].value_lengths().fill_null(0))
+            demand[sold.field("day"), pair] = sold.field("units")
+            low, high = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("minimums", "maximums"))
+            done = batch.drop_columns("demand")
+            for name, values in zip(results, replay(demand, batch["lead_days"].to_numpy(), low, high)):
+                done = done.append_column(name, pa.array(list(values)))
+            yield done
+
+    schema = ", ".join([pairs.drop("demand").schema.toDDL(), *(f"{name} array<double>" for name in results)])
+    return pairs.mapInArrow(in_batches, schema)
+
+
+def _with_best_candidate(trials: DataFrame) -> DataFrame:
+    """Add `best`: the place of the candidate whose own cost and mean cost among similar pairs are least together."""
+    classed = trials.withColumn("pace", F.floor(F.log2(F.col("selling_days") + 1)))
+    # Rounding keeps the order of the sum from breaking ties.
+    means = ", ".join(f"round(avg(search_cost[{at}]), 9)" for at in range(CANDIDATES))
+    # One row for each doubling of the selling days, so a dozen or so.
+    by_pace = F.broadcast(classed.groupBy("pace").agg(F.expr(f"array({means}) AS class_cost")))
+    together = f"zip_with(slice(search_cost, 1, {CANDIDATES}), class_cost, (own, similar) -> own + similar)"
+    judged = classed.join(by_pace, "pace").withColumn("together", F.expr(together))
+    return judged.withColumn("best", F.expr("int(array_position(together, array_min(together))) - 1"))
+
+
+def _day_weights(search_days: int) -> np.ndarray:
+    return np.exp(np.arange(-search_days, 0) / MEMORY_DAYS)

@@ -1,48 +1,70 @@
 """Whole synthetic data sets, sized like a real one or by given volumes."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import model
+from tillhouse.errors import JobFailed
+from tillhouse.functions.draws import Draws
 from tillhouse.model import SALES, TABLES, Table
-from tillhouse.operators.anomalies import spoil_keyed
+from tillhouse.operators import anomalies
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.profile import count_nulls, row_counts
+from tillhouse.operators.ids import id_census
+from tillhouse.operators.profile import count_nulls
 from tillhouse.plans.synthesis.tables import Blueprint, generate
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources import files, folders
 from tillhouse.sources.dataset import Dataset
 
 
+@dataclass(frozen=True)
+class AnomalyRates:
+    duplicates: float
+    nulls: float
+    out_of_range: float
+    broken_references: float
+
+
 def synthesize_retail_dataset(
     spark: SparkSession,
     data_dir: str | None = None,
     *,
     output_dir: str | None = None,
+    formats: Sequence[str] = files.FORMATS,
     volumes: Mapping[str, int] | None = None,
     seed: int = 42,
     start: date = model.FIRST_DAY,
     end: date = model.LAST_DAY,
+    countries: Sequence[str] = Blueprint.countries,
+    category_count: int = Blueprint.category_count,
+    spoiled_tables: Sequence[str] = tuple(table.name for table in model.SPOILED_TABLES),
     duplicate_rate: float = model.DUPLICATE_RATE,
     null_rate: float = model.NULL_RATE,
-    formats: Sequence[str] = files.FORMATS,
+    out_of_range_rate: float = 0.0,
+    broken_reference_rate: float = 0.0,
 ) -> DataFrame:
-    """Generate all seven tables, spoil three of them, export them and report what was written.
+    """Generate all seven tables, spoil some of them, export them and report what was written.
 
     A table gets as many ids as `volumes` says, else as it has in `data_dir`, else its standard volume.
-    Providers, articles and sales then get duplicates and null text. The report is read from the files.
+    The `spoiled_tables` then get duplicates and null text, and on request extreme values and broken
+    references. An earlier output is replaced, and the report is read from the files.
     """
-    sizes = volumes_like(Dataset(spark, data_dir), TABLES) if data_dir else model.STANDARD_VOLUMES
-    blueprint = Blueprint({**sizes, **(volumes or {})}, seed, start, end)
     folder = output_dir or folders.new_folder(spark, "synthetic")
+    if data_dir and folders.is_same(spark, folder, data_dir):
+        raise JobFailed("The synthetic tables would replace the real ones; choose another output folder.")
+    files.check_formats(formats)
+    spoiled = [model.table_named(name) for name in spoiled_tables]
+    rates = AnomalyRates(duplicate_rate, null_rate, out_of_range_rate, broken_reference_rate)
+    blueprint = Blueprint(_volumes(spark, data_dir, TABLES, volumes), seed, start, end, countries, category_count)
 
     def export(table: Table) -> None:
-        rows, size = generate(spark, table, blueprint), blueprint.volumes[table.name]
-        if table in model.SPOILED_TABLES:
-            rows = spoil_keyed(rows, table.id, size, table.name, seed, duplicate_rate, null_rate).drop("is_copy")
+        rows = generate(spark, table, blueprint)
+        if table in spoiled:
+            rows = _with_anomalies(rows, table, blueprint, rates)
         concurrently(spark, lambda file_format: files.write_export(rows, folder, table.name, file_format), formats)
 
     concurrently(spark, export, TABLES)
@@ -50,35 +72,62 @@ def synthesize_retail_dataset(
 
 
 def synthesize_sale_rows(spark: SparkSession, data_dir: str, *, rows: int | None = None, seed: int = 42) -> DataFrame:
-    """Make sound sales for load tests: `rows` of them, by default as many as the data set has.
+    """Make sound sales for load tests: `rows` of them, by default as many as the data set has."""
+    return synthesize_table(spark, data_dir, table=SALES.name, rows=rows, seed=seed)
 
-    Their references run from 1 to the number of members, stores and articles in the data set.
-    """
-    sizes = volumes_like(Dataset(spark, data_dir), [*SALES.parents.values(), *([SALES] if rows is None else [])])
-    return generate(spark, SALES, Blueprint({SALES.name: rows, **sizes}, seed))
 
+def synthesize_table(
+    spark: SparkSession, data_dir: str | None = None, *, table: str, rows: int | None = None, seed: int = 42
+) -> DataFrame:
+    """Make `rows` sound rows of any one table, by default as many as the data set, or a standard one, has.
 
-def volumes_like(data: Dataset, tables: Sequence[Table]) -> dict[str, int]:
-    """The number of distinct ids in each of `tables`."""
-    return dict(row_counts({table.name: data.ids(table) for table in tables}).collect())
+    Their references run from 1 to the number of ids that each parent has there.
+    """
+    made = model.table_named(table)
+    volumes = _volumes(spark, data_dir, [made, *made.parents.values()], None if rows is None else {table: rows})
+    return generate(spark, made, Blueprint(volumes, seed))
+
+
+def _volumes(
+    spark: SparkSession, data_dir: str | None, tables: Sequence[Table], given: Mapping[str, int] | None
+) -> dict[str, int]:
+    """For each of `tables`: the given volume, else its distinct ids in `data_dir`, else its standard volume."""
+    volumes = {**model.STANDARD_VOLUMES, **(given or {})}
+    if data_dir and (others := [table for table in tables if table.name not in (given or {})]):
+        data = Dataset(spark, data_dir)
+        ids = union_all(data.raw(table).selectExpr(f"'{table.name}' AS name", f"{table.id} AS id") for table in others)
+        counts = dict(id_census(ids, "id", by=["name"]).select("name", "distinct_ids").collect())
+        volumes |= {table.name: counts.get(table.name, 0) for table in others}
+    return volumes
+
+
+def _with_anomalies(rows: DataFrame, table: Table, blueprint: Blueprint, rates: AnomalyRates) -> DataFrame:
+    """Values are spoiled before rows are copied, so that a copy differs from its original only in nulls."""
+    draws = Draws(blueprint.seed, table.name, F.col(table.id))
+    if rates.out_of_range and table in model.MAIN_NUMBERS:
+        rows = anomalies.plant_extremes(rows, model.MAIN_NUMBERS[table], table.date_column, rates.out_of_range, draws)
+    if rates.broken_references:
+        for column, parent in table.parents.items():
+            parent_rows = generate(rows.sparkSession, parent, blueprint)
+            rows = anomalies.break_references(rows, column, parent_rows, rates.broken_references, draws)
+    size = blueprint.volumes[table.name]
+    rows = anomalies.spoil_distinct(rows, size, rates.duplicates, rates.nulls, draws)
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])
 
 
 def _written_volumes(spark: SparkSession, folder: str, formats: Sequence[str]) -> DataFrame:
     """Rows are counted in every format; ids and nulls in the one that is cheapest to read."""
     profiled_format = "parquet" if "parquet" in formats else formats[0]
+    row_counts = [f"{each}_rows" for each in files.FORMATS]
 
     def figures(table: Table, file_format: str) -> DataFrame:
         rows = files.read_export(spark, folder, table.name, file_format, table.schema)
-        content = [F.col(table.id).alias("id"), count_nulls(table.columns).alias("nulls")]
-        origin = [F.lit(table.name).alias("table_name"), F.lit(file_format).alias("file_format")]
-        return rows.select(*origin, *(content if file_format == profiled_format else []))
+        counted = [F.lit(int(name == f"{file_format}_rows")).alias(name) for name in row_counts]
+        if file_format == profiled_format:
+            counted += [F.col(table.id).alias("id"), count_nulls(table.columns).alias("null_cells")]
+        return rows.select(F.lit(table.name).alias("table_name"), *counted)
 
     even_if_empty = report_frame(spark, [(table.name,) for table in TABLES], "table_name string")
     written = union_all([even_if_empty, *(figures(table, each) for table in TABLES for each in formats)])
-    return written.groupBy("table_name").agg(
-        *[F.count_if(F.col("file_format") == each).alias(f"{each}_rows") for each in files.FORMATS],
-        F.count_distinct("id").alias("distinct_ids"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-        F.expr("coalesce(sum(nulls), 0) AS null_cells"),
-    )
+    census = id_census(written, "id", by=["table_name"], added=[*row_counts, "null_cells"])
+    return census.select("table_name", *row_counts, "distinct_ids", "min_id", "max_id", "null_cells")

@@ -20,8 +20,8 @@ def inject_duplicates_and_nulls(
     null_rate: float = model.NULL_RATE,
 ) -> DataFrame:
     """Append an exact number of duplicate rows to a table, then null a share of its text cells."""
-    rows = Dataset(spark, data_dir).raw(model.TABLES_BY_NAME[table])
-    return anomalies.spoil(rows, table, seed, duplicate_rate, null_rate)
+    source = model.table_named(table)
+    return anomalies.spoil(Dataset(spark, data_dir).raw(source), source.id, duplicate_rate, null_rate, seed, table)
 
 
 def inject_out_of_range(

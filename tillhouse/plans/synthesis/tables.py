@@ -44,8 +44,10 @@ class Blueprint:
     category_count: int = 6
 
     def __post_init__(self) -> None:
-        if unknown := set(self.volumes) - set(model.TABLES_BY_NAME):
-            raise ValueError(f"There is no table named {', '.join(sorted(unknown))}.")
+        for name, volume in self.volumes.items():
+            if volume < 0:
+                raise ValueError(f"{name} can't have {volume} rows.")
+            model.table_named(name)
         if self.end <= self.start:
             raise ValueError("The date range must hold at least one day.")
 

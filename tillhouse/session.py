@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+# The JVM only interprets a method of over 8,000 bytes. With this limit, Spark generates several shorter ones.
+COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one that spark-submit was given is used."""
@@ -25,6 +28,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(*COMPILABLE_METHODS)
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -34,10 +38,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold, or `times` that."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold * times
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

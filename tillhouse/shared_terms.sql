@@ -101,11 +101,8 @@ landed_fields AS (
     SELECT *, if(field_values[ordinal] IN (FROM null_spellings), NULL, field_values[ordinal]) AS value
     FROM data_lines JOIN model_columns ON table_name = target_table
 ),
-well_formed_lines AS (
-    SELECT target_table, received_at, file_id, line_no, list(value ORDER BY ordinal) AS field
-    FROM landed_fields
-    GROUP BY ALL
-    HAVING bool_and(len(field_values) IS NOT DISTINCT FROM width AND CASE
+checked_fields AS (
+    SELECT *, CASE
         WHEN value IS NULL THEN may_be_null
         WHEN column_type = 'VARCHAR' THEN true
         WHEN column_type = 'BIGINT' THEN value SIMILAR TO '-?\d+' AND try_cast(value AS BIGINT) IS NOT NULL
@@ -115,8 +112,20 @@ well_formed_lines AS (
         WHEN column_type = 'DECIMAL(5,2)' THEN value SIMILAR TO '-?0*\d{1,3}(\.\d\d?)?'
         WHEN column_type = 'DATE' THEN len(value) = 10 AND try_cast(value AS DATE)::VARCHAR IS NOT DISTINCT FROM value
         ELSE len(value) = 19 AND try_cast(value AS TIMESTAMP)::VARCHAR IS NOT DISTINCT FROM value
-    END)
+    END AS fits
+    FROM landed_fields
+),
+-- Each data line with its values and its first defect, null if it is well formed.
+checked_lines AS (
+    SELECT target_table, received_at, file_id, line_no, list(value ORDER BY ordinal) AS field, CASE
+        WHEN bool_or(field_values IS NULL) THEN 'unreadable'
+        WHEN bool_or(len(field_values) <> width) THEN 'wrong_field_count'
+        ELSE arg_min(if(value IS NULL, 'missing_', 'bad_') || column_name, ordinal) FILTER (NOT fits)
+    END AS defect
+    FROM checked_fields
+    GROUP BY 1, 2, 3, 4
 ),
+well_formed_lines AS (FROM checked_lines WHERE defect IS NULL),
 -- The last well-formed line for each id of each table.
 last_lines AS (
     SELECT *, count(*) OVER record AS versions

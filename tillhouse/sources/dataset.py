@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Table
-from tillhouse.operators.dedupe import merge_copies
+from tillhouse.operators.dedupe import collapse_repeats, merge_copies
 from tillhouse.sources import folders
 
 MERGED_MARKER = "_MERGED"
@@ -29,13 +29,13 @@ class Dataset:
     def merged(self, table: Table) -> DataFrame:
         """One row per id. Spark merges only the columns that the caller goes on to use.
 
-        A table that is marked as merged, as those of the silver zone are, is read without that shuffle,
-        and filters then reach its files.
+        A table that is marked as merged, as those of the silver zone are, is read as it is. So on a very
+        large lake the copies are merged once, by the refresh, and not by every job.
         """
         rows = self.raw(table)
         if table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}"):
             return rows
-        return merge_copies(rows, table.id)
+        return collapse_repeats(rows, table.id, lambda copies: merge_copies(copies, table.id))
 
     def mark_merged(self, table: Table) -> None:
         """Note that the stored table has one row per id. Replacing the table also removes the mark."""

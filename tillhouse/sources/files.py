@@ -1,5 +1,7 @@
 """Exporting tables as CSV and Parquet, and reading them back without losing a character."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,9 +22,13 @@ _CSV = {
 _NULL_MARKER = "\uffff\ufffe<null>"
 
 
+def check_formats(formats: Sequence[str]) -> None:
+    """Raise, before anything is written, unless `formats` are one or more different known ones."""
+    if not formats or len(set(formats) & set(FORMATS)) != len(formats):
+        raise ValueError(f"Choose one or more formats from {', '.join(FORMATS)}, each once.")
+
+
 def export_path(folder: str, name: str, file_format: str) -> str:
-    if file_format not in FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}.")
     return f"{folder}/{name}.{file_format}"
 
 
@@ -44,6 +50,6 @@ def read_export(spark: SparkSession, folder: str, name: str, file_format: str, s
     return reader.format(file_format).schema(schema).load(export_path(folder, name, file_format))
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for CSV with a header, doubled quotes and line breaks inside quoted values."""
-    return spark.read.options(**_CSV, multiLine="true", nullValue=_NULL_MARKER)
+def csv_reader(spark: SparkSession, has_line_breaks: bool = True) -> DataFrameReader:
+    """A reader for CSV with a header and doubled quotes. Only without line breaks in values can tasks share a file."""
+    return spark.read.options(**_CSV, multiLine=has_line_breaks, nullValue=_NULL_MARKER)

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which every executor reaches and which outlives each of them."""
@@ -28,16 +32,32 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a scratch table in the shared folder, and return that table.
 
     This cuts lineage in a way that survives lost executors, and Spark then plans with the table's real
-    size. The scratch table, which this call made, is removed when the application ends.
+    size. The scratch table, which this call made, is removed when the application ends, or with the
+    `scratch_scope` that it was made in.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    _scratch_in_scope.get([]).append(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that `materialize` made inside, so that a stream doesn't pile them up."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for file_system, path in (_locate(spark, folder) for folder in made):
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     # HDFS raises an error for a path below a file.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -13,22 +14,32 @@ from tillhouse.sources import folders
 log = logging.getLogger(__name__)
 
 
+class Gather(Enum):
+    """How a folder's rows are brought together, so that not every task leaves a tiny file in every folder."""
+
+    BY_SIZE = "into as many tasks as their size calls for"
+    WHOLE = "into one task, for small aggregates"
+    NOT = "not at all, where there are only a few folders"
+
+
 @dataclass(frozen=True)
 class LakeTable:
-    """A Parquet table, stored in folders by the columns in `partition_by`.
-
-    `is_summary` says that a folder holds aggregates that fit one task. Other folders are split by size.
-    """
+    """A Parquet table, stored in folders by the columns in `partition_by`."""
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    is_summary: bool = False
+    gather: Gather = Gather.BY_SIZE
 
     def exists(self) -> bool:
         """Whether a write has finished here. The leftovers of a first write that stopped don't count."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def folder(self, value: str) -> "LakeTable":
+        """The folder for one plain value of the first partition column, as a table that is written on its own."""
+        column, *others = self.partition_by
+        return LakeTable(self.spark, f"{self.path}/{column}={value}", others, self.gather)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. A table in folders needs `schema` to be readable while it is empty."""
         if schema is None:
@@ -64,10 +75,9 @@ class LakeTable:
         return self.append(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Gathering each folder's rows first keeps every task from leaving a tiny file in every folder.
-        if self.partition_by and self.is_summary:
+        if self.partition_by and self.gather is Gather.WHOLE:
             rows = rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
-        elif self.partition_by:
+        elif self.partition_by and self.gather is Gather.BY_SIZE:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
@@ -91,5 +101,5 @@ class Lake:
     def path(self, zone: str, name: str) -> str:
         return f"{self.zone(zone)}/{name}"
 
-    def table(self, zone: str, name: str, *partition_by: str, is_summary: bool = False) -> LakeTable:
-        return LakeTable(self.spark, f"{self.path(zone, name)}.parquet", partition_by, is_summary)
+    def table(self, zone: str, name: str, *partition_by: str, gather: Gather = Gather.BY_SIZE) -> LakeTable:
+        return LakeTable(self.spark, f"{self.path(zone, name)}.parquet", partition_by, gather)

@@ -40,10 +40,10 @@ def landed_lines(data: Dataset, tables: Sequence[Table] = TABLES) -> DataFrame:
     return split_lines(data.raw(LANDING_LINES), data.raw(LANDING_FILES), tables)
 
 
-def with_defect(lines: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+def with_defect(lines: DataFrame) -> DataFrame:
     """Add `defect` to split lines: why a line isn't a well-formed row of its table, or null."""
-    defects = [F.when(F.col("target_table") == table.name, first_defect("field_values", table)) for table in tables]
-    return with_computed_once(lines, {"defect": F.coalesce(*defects)})
+    defects = [F.when(F.col("target_table") == table.name, first_defect("field_values", table)) for table in TABLES]
+    return lines.withColumn("defect", F.coalesce(*defects))
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,10 @@ class Delivery:
 
     @classmethod
     def of(cls, data: Dataset, table: Table) -> "Delivery":
-        is_sound = F.col("defect").isNull()
-        values = [F.when(is_sound, value).alias(name) for name, value in typed_fields("field_values", table).items()]
-        evidence = [F.when(~is_sound, F.col(name)).alias(name) for name in ("file_name", "line_text")]
-        checked = with_defect(landed_lines(data, [table]), [table])
-        return cls(table, checked.select(*values, *DELIVERY_ORDER, *evidence, "defect"))
+        typed = with_computed_once(landed_lines(data, [table]), typed_fields("field_values", table))
+        checked = typed.withColumn("defect", first_defect("field_values", table, is_typed=True))
+        evidence = [f"IF(defect IS NULL, NULL, {name}) AS {name}" for name in ("file_name", "line_text")]
+        return cls(table, checked.selectExpr(*table.columns, *DELIVERY_ORDER, *evidence, "defect"))
 
     def stored(self) -> "Delivery":
         """The same delivery, parsed once for a job that reads it several times."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums
 from tillhouse.model import LANDING_FILES, LANDING_LINES
+from tillhouse.session import COMPILABLE_METHODS
 from tillhouse.sources.commits import AppendTable, KeyedTable
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
@@ -26,6 +27,8 @@ def stream_landing_ingest(
     bronze, quality = AppendTable(spark, lake.path("bronze", "landed_lines"), schema), file_quality_table(lake)
 
     def ingest(batch: DataFrame, number: int) -> None:
+        # The checks for all seven tables make a long method. The batch's session is the stream's own copy.
+        batch.sparkSession.conf.set(*COMPILABLE_METHODS)
         stored = bronze.commit(with_defect(split_lines(batch, data.raw(LANDING_FILES))), number)
         quality.commit(_count_lines(stored), number)
 

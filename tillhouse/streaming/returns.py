@@ -57,8 +57,8 @@ def stream_return_matching(
     returns = data.stream(RETURNS, max_files).select("return_id", "sale_id", "returned_on")
     run_stream(union_all([sales, returns]), match, outcomes, every_seconds)
     state = "CASE WHEN sale_id IS NULL THEN 'no_receipt' WHEN sold_on IS NULL THEN 'unmatched' ELSE 'matched' END"
-    days_after_sale = days_between("sold_on", "returned_on").alias("days_after_sale")
-    return outcomes.read().select("return_id", "sale_id", F.expr(state).alias("match_state"), "sold_on", days_after_sale)
+    matched = outcomes.read().withColumn("days_after_sale", days_between("sold_on", "returned_on"))
+    return matched.selectExpr("return_id", "sale_id", f"{state} AS match_state", "sold_on", "days_after_sale")
 
 
 def _with_earliest_sale(returns: DataFrame, sales: DataFrame, window_days: int) -> DataFrame:

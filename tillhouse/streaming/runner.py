@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import month_of
 from tillhouse.sources.commits import AppendTable
+from tillhouse.sources.folders import scratch_scope
 
 MAX_FILES = 1_000
 MONTH = "month_no"
@@ -19,8 +20,13 @@ def run_stream(
 
     The stream's progress is saved inside `output`, so that the table and the batch numbers can't part ways.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            apply_batch(batch, number)
+
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{output.path}/_progress")
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{output.path}/_progress")
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

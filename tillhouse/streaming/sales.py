@@ -85,8 +85,9 @@ def stream_member_rfm_totals(
 
     def add(batch: DataFrame, number: int) -> None:
         sales = first_sightings(batch, number, lake.path("state", "member_totals_sales"))
-        day = F.col("sold_on")
-        each = sales.withColumns({"first_sold_on": day, "last_sold_on": day, "frequency": F.lit(1), "monetary": amount()})
+        each = sales.withColumn("monetary", amount()).selectExpr(
+            "member_id", "sold_on AS first_sold_on", "sold_on AS last_sold_on", "1 AS frequency", "monetary"
+        )
         totals.commit(_add_purchases(each).join(data.ids(MEMBERS), "member_id", "left_semi"), number)
 
     sales = data.stream(SALES, max_files).where(F.col("member_id").isNotNull() & F.col("sold_on").between(start, end))

@@ -21,6 +21,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import MAX_FILES, run_stream
 
 _LEVEL_SCHEMA = "snapshot_id bigint, article_id bigint, store_id bigint, snapshot_on date, available bigint"
+_ALERT_SCHEMA = f"{_LEVEL_SCHEMA}, alert_type string"
 
 
 def stream_current_stock(
@@ -65,7 +66,7 @@ def stream_stockout_alerts(
     """
     lake = Lake.at(spark, lake_dir)
     history = AppendTable(spark, lake.path("state", "stock_levels"), _LEVEL_SCHEMA)
-    alerts = KeyedTable(spark, lake.path("gold", "stock_alerts"), f"{_LEVEL_SCHEMA}, alert_type string", keys=[SNAPSHOTS.id])
+    alerts = KeyedTable(spark, lake.path("gold", "stock_alerts"), _ALERT_SCHEMA, keys=[SNAPSHOTS.id])
 
     def update(batch: DataFrame, number: int) -> None:
         levels = history.commit(batch, number).withColumn("is_new", F.lit(True))
