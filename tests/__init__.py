@@ -1 +1,5 @@
-"""Tests of the library."""
+"""Tests of the retail data platform."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -1,15 +1,17 @@
 """The Spark session and the data sets that the tests share."""
 
+import uuid
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_dataset
+from tests.support import write_dataset
+from tillhouse.operators.skew import MIN_HOT_ROWS_SETTING
 from tillhouse.session import start_session
 from tillhouse.sources import database
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -33,8 +35,46 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def no_real_database(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session")
+def strained(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables as huge ones: nothing is broadcast, and every frequent key is hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "2")
+    # No result may depend on the time zone either.
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(tmp_path_factory.mktemp("lake"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def no_real_database() -> Iterator[None]:
     """Loads drop tables, so no test may reach a database that the developer's shell names."""
-    for name in (database.URL_VARIABLE, database.USER_VARIABLE, database.PASSWORD_VARIABLE):
-        monkeypatch.delenv(name, raising=False)
+    with pytest.MonkeyPatch.context() as patch:
+        for name in (database.URL_VARIABLE, database.USER_VARIABLE, database.PASSWORD_VARIABLE):
+            patch.delenv(name, raising=False)
+        yield
+
+
+@pytest.fixture
+def sql_database(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> database.Database:
+    """An empty database in the JVM's memory, named in the environment. The credentials are made up for the tests."""
+    monkeypatch.setenv(database.URL_VARIABLE, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    monkeypatch.setenv(database.USER_VARIABLE, "app")
+    monkeypatch.setenv(database.PASSWORD_VARIABLE, "made-up-password")
+    return database.Database.required(spark)

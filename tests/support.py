@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,9 +11,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.definitions import definition
+from tillhouse.definitions import definition, with_shared_terms
 from tillhouse.model import LANDING_FILES, LANDING_LINES, TABLES, Table
 
 ALL_TABLES = (*TABLES, LANDING_FILES, LANDING_LINES)
@@ -75,7 +77,8 @@ def landed(*files: tuple[str, Sequence[str]]) -> dict[str, list[dict]]:
     for file_id, (target, texts) in enumerate(files, 1):
         described = {"target_table": target, "file_name": f"{file_id}.csv", "expected_rows": len(texts)}
         listed.append({"file_id": file_id, "received_at": datetime(2025, 1, file_id), **described})
-        lines += [{"file_id": file_id, "line_no": at, "line_text": text} for at, text in enumerate(["header", *texts], 1)]
+        for line_no, text in enumerate(["header", *texts], 1):
+            lines.append({"file_id": file_id, "line_no": line_no, "line_text": text})
     return {LANDING_FILES.name: listed, LANDING_LINES.name: lines}
 
 
@@ -89,6 +92,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(query: str, data_dir: str) -> list[tuple]:
+    """DuckDB's answer to a query that may use the shared terms of the definitions."""
+    return connect(data_dir).sql(with_shared_terms(query)).fetchall()
+
+
 def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> None:
     assert_matches_sql(result, definition(job), data_dir)
 
@@ -115,6 +123,29 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
 
 
+def values(result: DataFrame, column: str | Column) -> list:
+    return [row[0] for row in result.select(column).collect()]
+
+
+def assert_near_share(count: int, total: int, probability: float) -> None:
+    """`count` is within five standard deviations of what independent draws would give."""
+    assert abs(count - total * probability) <= 5 * math.sqrt(total * probability * (1 - probability))
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(row[-1] for row in rows.withColumn("_partition", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def stored_files(folder: Path | str) -> dict[str, int]:
+    """When each data file below a folder was last changed."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _typed(value: object, kind: str) -> object:
     if value is not None and kind.startswith("decimal"):
         return Decimal(str(value))
@@ -124,7 +155,8 @@ def _typed(value: object, kind: str) -> object:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(each.name, f"{each.type.value_type}[]" if pa.types.is_list(each.type) else str(each.type)) for each in table.schema]
+    kinds = [f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.schema.names, kinds))
 
 
 def _rows(table: pa.Table) -> Iterable[tuple]:

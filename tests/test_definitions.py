@@ -1,13 +1,43 @@
-"""Every job with an exact result gives the same rows as its plain SQL definition."""
+"""Every job with an exact result gives the same rows as its plain SQL definition, with a plan that would scale."""
+
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_definition, given_dataset
+from tests.support import assert_matches_definition, given_dataset, plan_of
 from tillhouse.definitions import defined_jobs
 from tillhouse.jobs import JOBS
 
+CASES = ("given", "awkward", "strained", "empty")
+# Python for each row, joins of all rows with all rows, and a window without partitions.
+UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Window .*\n.*SinglePartition")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, strained, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started side by side, since one small job leaves most cores idle."""
+    setups = {
+        "given": (spark, given_dataset("sf0.001")),
+        "awkward": (spark, awkward_dir),
+        "strained": (strained, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(job: str, case: str) -> None:
+        session, data_dir = setups[case]
+        result = JOBS[job](session, data_dir)
+        assert not UNSCALABLE.search(re.sub(r".*\bSort \[.*\n", "", plan_of(result)))
+        assert_matches_definition(result, job, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(each["job"], each["case"]): pool.submit(compare, **each) for each in selected}
+        pool.shutdown(cancel_futures=True)
+
 
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("job", defined_jobs())
-def test_job_matches_its_definition(spark, job):
-    data_dir = given_dataset("sf0.001")
-    assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
+def test_job_matches_its_definition(comparisons, job, case):
+    comparisons[job, case].result()
