@@ -115,6 +115,17 @@ def test_amounts_are_exact(spark):
     assert values(rows, measures.amount()) == [Decimal("0.020001"), Decimal("21474836469999999978525163.53")]
 
 
+def test_totals_equal_the_decimal_sum_also_where_integers_overflow(spark):
+    prices = map(Decimal, ("0.01", "-123.45", "9223372036854.77", "9223372036854.78", "9999999999999999.99"))
+    sales = itertools.product((-7, 1, 2**31 - 1), prices, map(Decimal, ("0", "33.33", "999.99")))
+    rows = report_frame(spark, sales, "quantity int, unit_price decimal(18,2), discount_pct decimal(5,2)")
+    totals = rows.rollup("unit_price").agg(
+        (measures.total_amount() == F.sum(measures.amount())).alias("is_same"),
+        (measures.total_amount() + measures.total_discount() == F.expr("sum(quantity * unit_price)")).alias("adds_up"),
+    )
+    assert set(values(totals, F.expr("is_same AND adds_up"))) == {True}
+
+
 def test_a_tolerance_includes_its_limit(spark):
     rows = report_frame(spark, [(count, 700) for count in (692, 693, 707, 708, None)], "actual bigint, expected bigint")
     assert values(rows, measures.within_tolerance("actual", "expected", 0.01)) == [False, True, True, False, None]

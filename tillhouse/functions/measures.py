@@ -5,14 +5,22 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAID_PERCENT = "(100 - discount_pct)"
+
 
 def amount() -> Column:
     """What a sale cost after its discount, exact and unrounded."""
-    return F.expr("quantity * unit_price * ((100 - discount_pct) * 0.01)")
+    return F.expr(_share_of_price(_PAID_PERCENT))
+
+
+def total_amount() -> Column:
+    """An aggregate: the exact sum of `amount`, 0 if there is none."""
+    return _total_share_of_price(_PAID_PERCENT)
 
 
-def discount_given() -> Column:
-    return F.expr("quantity * unit_price * (discount_pct * 0.01)")
+def total_discount() -> Column:
+    """An aggregate: the exact sum of what discounts took off the price."""
+    return _total_share_of_price("discount_pct")
 
 
 def available() -> Column:
@@ -34,7 +42,7 @@ def sales_totals() -> list[Column]:
     return [
         F.count("*").alias("sale_count"),
         F.sum("quantity").alias("units"),
-        F.sum(amount()).alias("revenue"),
+        total_amount().alias("revenue"),
     ]
 
 
@@ -78,3 +86,21 @@ def within_rate(count: Column, total: Column, rate: float | Column) -> Column:
 def within_tolerance(actual: str, expected: str, tolerance: float) -> Column:
     """Whether two counts differ by at most `tolerance` times the expected one."""
     return within_rate(F.abs(F.col(actual).cast("decimal(20,0)") - F.col(expected)), F.col(expected), tolerance)
+
+
+def _share_of_price(percent: str) -> str:
+    return f"quantity * unit_price * ({percent} * 0.01)"
+
+
+def _total_share_of_price(percent: str) -> Column:
+    """Whole units and millionths are summed as integers, which is about twice as fast as a sum of wide decimals.
+
+    Only a sale whose millionths overflow 64 bits is computed as a decimal, so the result is the same.
+    """
+    millionths = f"try_multiply(bigint(unit_price * 100), quantity * bigint({percent} * 100))"
+    parts = [
+        f"sum({millionths} DIV 1000000)",
+        f"sum({millionths} % 1000000) * 0.000001",
+        f"sum(IF({millionths} IS NULL, {_share_of_price(percent)}, NULL))",
+    ]
+    return F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))

@@ -1,60 +1,61 @@
 """Linear models, fitted by MLlib and handed back as plain column expressions.
 
-Their fits are a few passes of sums over the rows. So they don't depend on how the rows are split, as
-sampled trees do, and scoring needs neither vectors nor a UDF.
+Their fits are passes of sums over the rows. So they don't depend on how the rows are split, as sampled
+trees do, and scoring needs neither vectors nor a UDF. Features, labels and weights are SQL expressions; a
+feature that is null counts as 0.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import cached
 
+log = logging.getLogger(__name__)
+
 # Just enough to keep constant or collinear features from breaking a fit.
 RIDGE = 1e-4
-MAX_PASSES = 15
+MAX_PASSES = 20
 # Beyond this many decimals, coefficients only show the order in which the sums were taken.
-COEFFICIENT_DECIMALS = 6
+COEFFICIENT_DECIMALS = 5
 
 
 def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1") -> Column:
-    """The learned probability of the boolean `label`. `features` and `weight` are SQL expressions; null counts as 0.
-
-    If the rows don't have both outcomes, it is their smoothed share.
-    """
-    with cached(_examples(rows, features, label, weight)) as examples:
-        total, positive, heaviest = examples.selectExpr("sum(weight)", "sum(weight * label)", "max(weight)").first()
-        if positive in (0, total):
-            return F.lit((positive + 1) / (total + 2) if total else 0.5)
-        # MLlib's first guess gets more extreme with a row's weight, and from too extreme a one it diverges.
-        scaled = examples.withColumn("weight", F.col("weight") / heaviest)
-        return 1 / (1 + F.exp(-_fit(scaled, features, "binomial", has_intercept=True)))
+    """The learned probability of the boolean `label`. If the rows lack one outcome, it is their smoothed share."""
+    examples = _examples(rows, features, label, weight)
+    total, positive = examples.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
+    if positive in (0, total):
+        return F.lit((positive + 1) / (total + 2))
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=MAX_PASSES).fit(examples)
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
 def fit_proportional(rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1") -> Column | None:
-    """The least-squares estimate of `label` as a weighted sum of `features`, or None if there are no rows."""
+    """The least-squares estimate of `label` as a weighted sum of `features`, or None if there is too little to fit."""
     with cached(_examples(rows, features, label, weight)) as examples:
-        if examples.where("label != 0").select("label").distinct().limit(2).count() < 2:
+        if not examples.where("label != 0").selectExpr("min(label) < max(label)").first()[0]:
             return None
-        return _fit(examples, features, "gaussian", has_intercept=False)
+        model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight", regParam=RIDGE).fit(examples)
+    return _weighted_sum(model, features)
 
 
-def _terms(features: Mapping[str, str]) -> Sequence[str]:
+def _terms(features: Mapping[str, str]) -> list[str]:
     return [f"coalesce(double({expression}), 0)" for expression in features.values()]
 
 
 def _examples(rows: DataFrame, features: Mapping[str, str], label: str, weight: str) -> DataFrame:
-    values = f"array({', '.join(_terms(features))}) AS values"
-    return rows.selectExpr(values, f"double({label}) AS label", f"double({weight}) AS weight")
+    vector = array_to_vector(F.expr(f"array({', '.join(_terms(features))})")).alias("features")
+    return rows.select(vector, F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight"))
 
 
-def _fit(examples: DataFrame, features: Mapping[str, str], family: str, has_intercept: bool) -> Column:
-    learner = GeneralizedLinearRegression(
-        family=family, fitIntercept=has_intercept, weightCol="weight", regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-3
-    )
-    model = learner.fit(examples.select(array_to_vector(F.col("values")).alias("features"), "label", "weight"))
-    weighted = zip([model.intercept, *model.coefficients], ["1", *_terms(features)])
-    return F.expr(" + ".join(f"{weight:.{COEFFICIENT_DECIMALS}f}D * {term}" for weight, term in weighted))
+def _weighted_sum(
+    model: LogisticRegressionModel | GeneralizedLinearRegressionModel, features: Mapping[str, str]
+) -> Column:
+    weights = [f"{weight:.{COEFFICIENT_DECIMALS}f}" for weight in (model.intercept, *model.coefficients)]
+    log.info("Learned weights: %s", dict(zip(["intercept", *features], weights)))
+    return F.expr(" + ".join(f"{weight}D * {term}" for weight, term in zip(weights, ["1", *_terms(features)])))

@@ -73,7 +73,7 @@ def return_risk(
         )
 
     # Sales that look alike are one weighted example, so the passes of the fit don't grow with the sales.
-    examples = sales.where("is_training").groupBy(*traits, "is_training", "was_returned").count()
+    examples = materialize(sales.where("is_training").groupBy(*traits, "is_training", "was_returned").count())
     risk = fit_logistic(described(examples, "count"), FEATURES, "was_returned", weight="count")
     scored = described(sales.where("NOT is_training"), "sale_id").select("sale_id", "was_returned", risk.alias("risk"))
     return publish(scored, "return_risk", partial(risk_quality, outcome="was_returned"), lake_dir)

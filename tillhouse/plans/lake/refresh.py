@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import JobFailed
-from tillhouse.functions.measures import amount, available, is_out
+from tillhouse.functions.measures import available, is_out, total_amount
 from tillhouse.model import PAIR, SALES, SNAPSHOTS, TABLES, Table
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.profile import row_counts
@@ -103,8 +103,10 @@ def _write_silver(lake: Lake, table: Table) -> DataFrame:
     bronze = _zone(lake, "bronze")
     rows, rules = check_references(bronze.merged(table), table, bronze, spread_by=table.id)
     is_broken = reduce(or_, rules.values(), F.lit(False))
+    sound = rows.where(~is_broken).select(*table.columns)
     outputs = {
-        "silver": rows.where(~is_broken).select(*table.columns),
+        # In order of date, a file's statistics let a job skip the pages outside its period.
+        "silver": sound.sortWithinPartitions(table.date_column) if table.date_column else sound,
         "quarantine": rows.where(is_broken).select(*table.columns, failed_rules(rules)).hint("rebalance", table.id),
     }
     silver, _ = concurrently(lake.spark, lambda zone: lake.table(zone, table.name).replace(outputs[zone]), outputs)
@@ -115,7 +117,7 @@ def _write_silver(lake: Lake, table: Table) -> DataFrame:
 def _write_member_rfm(lake: Lake) -> DataFrame:
     by_member = _zone(lake, "silver").raw(SALES).where("member_id IS NOT NULL").groupBy("member_id")
     totals = by_member.agg(
-        F.max("sold_on").alias("last_sold_on"), F.count("*").alias("sale_count"), F.sum(amount()).alias("spend")
+        F.max("sold_on").alias("last_sold_on"), F.count("*").alias("sale_count"), total_amount().alias("spend")
     )
     return lake.table("gold", "member_rfm").replace(totals)
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, days_between, ratio, sums
+from tillhouse.functions.measures import days_between, ratio, sums, total_amount
 from tillhouse.model import FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.frames import one_row_each, with_doubles, with_zeros
 from tillhouse.operators.ordered import numbered, tile
@@ -70,7 +70,7 @@ def purchase_totals(sales: DataFrame, members: DataFrame, *by: str) -> DataFrame
     Sales are totalled before they meet the members, so the house card is one row in that join.
     """
     totals = sales.groupBy("member_id", *by).agg(
-        F.max("sold_on").alias("last_sold_on"), F.count("*").alias("frequency"), F.sum(amount()).alias("monetary")
+        F.max("sold_on").alias("last_sold_on"), F.count("*").alias("frequency"), total_amount().alias("monetary")
     )
     return totals.where("member_id IS NOT NULL").join(members, "member_id", "left_semi")
 

@@ -95,7 +95,5 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_cited_sale(returns: DataFrame, data: Dataset, sale: Column) -> DataFrame:
     """Add the struct `sale`, null if no sale has the cited id."""
-    # While the cited ids are few, Spark applies this filter before the sales are shuffled to be merged.
-    cited = data.merged(SALES).join(data.raw(RETURNS).select("sale_id").distinct(), "sale_id", "left_semi")
-    sales = cited.select("sale_id", sale.alias("sale"))
+    sales = data.merged(SALES, only=data.raw(RETURNS)).select("sale_id", sale.alias("sale"))
     return lookup(returns, sales, "sale_id", spread_by="return_id", like=data.raw(RETURNS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, month_of, ratio, ratio_of_positive, sales_totals, sums
+from tillhouse.functions.measures import month_of, ratio, ratio_of_positive, sales_totals, sums, total_amount
 from tillhouse.model import SALES
 from tillhouse.operators.ordered import in_slices, running, total
 from tillhouse.operators.rules import is_out_of_range
@@ -15,7 +15,7 @@ def article_abc_classes(spark: SparkSession, data_dir: str, *, a_percent: int =
 
     An article is A while those hold less than `a_percent` of the revenue, B below `b_percent`, else C.
     """
-    revenues = Dataset(spark, data_dir).merged(SALES).groupBy("article_id").agg(F.sum(amount()).alias("revenue"))
+    revenues = Dataset(spark, data_dir).merged(SALES).groupBy("article_id").agg(total_amount().alias("revenue"))
     ranked = in_slices(
         revenues.where("revenue > 0"),
         [],

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import discount_given, month_of, ratio, sales_totals, sums
+from tillhouse.functions.measures import month_of, ratio, sales_totals, sums, total_discount
 from tillhouse.functions.text import hour_of_day
 from tillhouse.model import ARTICLES, CATEGORY_LEVELS, FIRST_DAY, LAST_DAY, SALES, STORES
 from tillhouse.operators.frames import with_doubles, with_zeros
@@ -54,7 +54,7 @@ def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = (
         with_word(Dataset(spark, data_dir).merged(SALES), "member_id")
         .groupBy(WORD, *labels)
-        .agg(*sales_totals(), F.sum(discount_given()).alias("discount_given"), mask_of("member_id").alias("members"))
+        .agg(*sales_totals(), total_discount().alias("discount_given"), mask_of("member_id").alias("members"))
         .groupingSets([[WORD, *labels], [WORD, "channel"], [WORD, "payment_type"], [WORD]], WORD, *labels)
         .agg(
             F.expr("grouping(channel) = 1 AS all_channels"),

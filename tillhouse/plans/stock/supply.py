@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, is_out, ratio, ratio_of_positive, sums
+from tillhouse.functions.measures import is_out, ratio, ratio_of_positive, sums, total_amount
 from tillhouse.model import ARTICLES, LAST_DAY, PAIR, PROVIDERS, RETURNS, SALES, SNAPSHOTS, STORES
 from tillhouse.operators.frames import union_all, with_doubles, with_zeros
 from tillhouse.plans.stock.timeline import latest_snapshots, supply_terms
@@ -74,7 +74,7 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the active providers on range, revenue, returns and stock-outs, beside their lead time and quality."""
     data = Dataset(spark, data_dir)
     facts = [
-        (data.merged(SALES), [F.sum("quantity").alias("units_sold"), F.sum(amount()).alias("revenue")]),
+        (data.merged(SALES), [F.sum("quantity").alias("units_sold"), total_amount().alias("revenue")]),
         (data.raw(RETURNS), [F.sum("quantity").alias("units_returned")]),
         (data.raw(SNAPSHOTS), [F.count("*").alias("snapshot_count"), F.count_if(is_out()).alias("stockout_count")]),
         (data.raw(ARTICLES), [F.min("provider_id").alias("provider_id")]),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, available, sums
+from tillhouse.functions.measures import available, sums, total_amount
 from tillhouse.model import ARTICLES, PAIR, PROVIDERS, SNAPSHOTS
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.frames import union_all
@@ -43,9 +43,9 @@ def daily_ledger(snapshots: DataFrame, sales: DataFrame, *also: Column) -> DataF
 
     It has the figures of the day's last recount, null if there was none, the `units` sold and their `revenue`.
     """
-    sold = sales.select(*PAIR, F.expr("sold_on AS day"), F.expr("quantity AS units"), amount().alias("revenue"))
+    sold = sales.selectExpr(*PAIR, "sold_on AS day", "quantity AS units", "quantity", "unit_price", "discount_pct")
     events = union_all([snapshots.withColumnRenamed("snapshot_on", "day"), sold])
-    return events.groupBy(*PAIR, "day").agg(*_last_recount(), *sums("units", "revenue"), *also)
+    return events.groupBy(*PAIR, "day").agg(*_last_recount(), *sums("units"), total_amount().alias("revenue"), *also)
 
 
 def supply_terms(data: Dataset) -> DataFrame:

@@ -26,16 +26,19 @@ class Dataset:
         """Every row as it is stored, repeats included."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def merged(self, table: Table) -> DataFrame:
-        """One row per id. Spark merges only the columns that the caller goes on to use.
+    def merged(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """One row per id, or per id that `only` has too. Spark merges just the columns that the caller goes on to use.
 
         A table that is marked as merged, as those of the silver zone are, is read as it is. So on a very
         large lake the copies are merged once, by the refresh, and not by every job.
         """
         rows = self.raw(table)
-        if table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}"):
-            return rows
-        return collapse_repeats(rows, table.id, lambda copies: merge_copies(copies, table.id))
+        is_merged = table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}")
+        if only is not None:
+            # While the wanted ids are few, Spark applies this join before the rows are shuffled to be merged.
+            wanted = only.select(table.id).distinct()
+            return (rows if is_merged else merge_copies(rows, table.id)).join(wanted, table.id, "left_semi")
+        return rows if is_merged else collapse_repeats(rows, table.id, lambda copies: merge_copies(copies, table.id))
 
     def mark_merged(self, table: Table) -> None:
         """Note that the stored table has one row per id. Replacing the table also removes the mark."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, days_between, sales_totals, sums
+from tillhouse.functions.measures import days_between, sales_totals, sums, total_amount
 from tillhouse.model import FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.dedupe import merge_copies
 from tillhouse.operators.frames import with_doubles
@@ -85,10 +85,13 @@ def stream_member_rfm_totals(
 
     def add(batch: DataFrame, number: int) -> None:
         sales = first_sightings(batch, number, lake.path("state", "member_totals_sales"))
-        each = sales.withColumn("monetary", amount()).selectExpr(
-            "member_id", "sold_on AS first_sold_on", "sold_on AS last_sold_on", "1 AS frequency", "monetary"
+        purchases = sales.groupBy("member_id").agg(
+            F.min("sold_on").alias("first_sold_on"),
+            F.max("sold_on").alias("last_sold_on"),
+            F.count("*").alias("frequency"),
+            total_amount().alias("monetary"),
         )
-        totals.commit(_add_purchases(each).join(data.ids(MEMBERS), "member_id", "left_semi"), number)
+        totals.commit(purchases.join(data.ids(MEMBERS), "member_id", "left_semi"), number)
 
     sales = data.stream(SALES, max_files).where(F.col("member_id").isNotNull() & F.col("sold_on").between(start, end))
     run_stream(sales.select("member_id", *SALE_IDENTITY), add, totals, every_seconds)
