@@ -10,7 +10,8 @@ from pathlib import Path
 from tests.support import write_dataset
 from tillhouse.model import ARTICLES, MEMBERS, PROVIDERS, RETURNS, SALES, SNAPSHOTS, STORES, Table
 
-MAX_INT, MAX_ID = 2**31 - 1, 2**63 - 1
+MAX_INT = 2**31 - 1
+MAX_ID = 2**63 - 1
 
 TEXTS = [
     None,
@@ -120,7 +121,8 @@ class _Maker(random.Random):
 
     def landing(self) -> dict[str, list[dict]]:
         """Files for all tables but the stores. Only those for returns and stock have no damaged quotes or widths."""
-        files, lines = [], []
+        files = []
+        lines = []
         for file_id in range(1, 41):
             table = self.choice([PROVIDERS, ARTICLES, ARTICLES, MEMBERS, SALES, SALES, SNAPSHOTS, RETURNS])
             texts = [self.line(table) for _ in range(300 if file_id == 1 else self.randrange(25))]

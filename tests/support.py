@@ -73,7 +73,8 @@ def write_dataset(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 def landed(*files: tuple[str, Sequence[str]]) -> dict[str, list[dict]]:
     """The two landing tables for files given as (target table, data lines), received a day apart."""
-    listed, lines = [], []
+    listed = []
+    lines = []
     for file_id, (target, texts) in enumerate(files, 1):
         described = {"target_table": target, "file_name": f"{file_id}.csv", "expected_rows": len(texts)}
         listed.append({"file_id": file_id, "received_at": datetime(2025, 1, file_id), **described})
@@ -103,7 +104,8 @@ def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> Non
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order."""
-    expected, actual = connect(data_dir).sql(sql).to_arrow_table(), result.toArrow()
+    expected = connect(data_dir).sql(sql).to_arrow_table()
+    actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_rows(actual), _rows(expected))
 

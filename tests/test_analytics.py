@@ -167,7 +167,8 @@ def test_articles_are_grouped_through_chains_but_not_through_missing_values(spar
 
 
 def test_a_lost_and_a_doubled_upload_stand_out(spark, tmp_path):
-    start, per_day = january(1), [19, 21] * 15 + [0] + [19, 21] * 15 + [40]
+    start = january(1)
+    per_day = [19, 21] * 15 + [0] + [19, 21] * 15 + [40]
     sold = [{"sold_on": start + timedelta(day)} for day, count in enumerate(per_day) for _ in range(count)]
     data_dir = write_dataset(tmp_path, stores=[{}, {}], sale_transactions=sold)
     unusual = unusual_sales_days(spark, data_dir, start=start, end=start + timedelta(len(per_day) - 1))

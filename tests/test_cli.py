@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_every_job_explains_itself_and_is_in_the_readme(capsys):
-    parser, readme = build_parser(), Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    parser = build_parser()
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
     for name, job in JOBS.items():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
@@ -23,7 +24,8 @@ def test_every_job_explains_itself_and_is_in_the_readme(capsys):
 
 
 def test_generating_loading_and_verifying_from_the_command_line(tmp_path, lake_dir, sql_database, capsys):
-    volumes, output = ",".join(f"{table.name}=1000" for table in TABLES), str(tmp_path / "output")
+    volumes = ",".join(f"{table.name}=1000" for table in TABLES)
+    output = str(tmp_path / "output")
     settings = tmp_path / "generate.args"
     settings.write_text(f"--volumes={volumes}\n--seed=7\n--start=2020-02-28\n--end=2020-03-01\n--countries=PE\n")
     assert main(["synthesize_retail_dataset", f"@{settings}", "--output-dir", output]) == 0

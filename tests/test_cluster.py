@@ -71,7 +71,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(session, monkeypatch):
 
 @pytest.mark.parametrize("job", ["rfm_scores", "stockout_runs", "upsert_delivered_sales", "bronze_ingest"])
 def test_results_are_whole_when_every_reading_task_fails_once(strained, awkward_dir, tmp_path, monkeypatch, job):
-    read, proof = Dataset.raw, str(tmp_path / "failed")
+    read = Dataset.raw
+    proof = str(tmp_path / "failed")
 
     def fail_at_first(batches):
         yield from batches

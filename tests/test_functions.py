@@ -21,7 +21,8 @@ def evaluate(spark, expression, inputs, kind="string"):
 
 
 def split_by_hand(line: str) -> list[str] | None:
-    fields, state = [""], "start"
+    fields = [""]
+    state = "start"
     for character in line:
         if state == "quoted":
             state = "closed" if character == '"' else state
@@ -132,7 +133,8 @@ def test_a_tolerance_includes_its_limit(spark):
 
 
 def test_draws_cover_their_range_evenly_and_independently(spark):
-    size, draws = 60_000, Draws(42, "table", F.col("id"))
+    size = 60_000
+    draws = Draws(42, "table", F.col("id"))
     others = [Draws(43, "table", F.col("id")), Draws(42, "other", F.col("id"))]
     drawn = [draws.integer("a", -1, 1), draws.integer("b", 0, 1), *[each.integer("a", 0, 1) for each in others]]
     counts = Counter(map(tuple, spark.range(size).select(*drawn).collect()))
@@ -142,7 +144,8 @@ def test_draws_cover_their_range_evenly_and_independently(spark):
 
 
 def test_days_and_hundredths_leave_out_their_upper_end(spark):
-    ids, draws = spark.range(500), Draws(1, "table", F.col("id"))
+    ids = spark.range(500)
+    draws = Draws(1, "table", F.col("id"))
     days = set(values(ids, draws.day("day", date(2024, 2, 28), date(2024, 3, 1))))
     assert days == {date(2024, 2, 28), date(2024, 2, 29)}
     assert set(values(ids, draws.hundredths("price", 0.1, 0.12))) == {Decimal("0.10"), Decimal("0.11")}

@@ -58,6 +58,7 @@ def test_members_keep_their_tokens_and_those_who_left_disappear(spark, tmp_path,
         assert by_key(register, "table_name", "row_count")["analyst/members"] == len(member_ids)
         return by_key(read_as(Lake(spark, lake_dir), "steward", "token_vault"), "member_id", "member_token")
 
-    first, second = publish("first", 1, 2), publish("second", 2, 3)
+    first = publish("first", 1, 2)
+    second = publish("second", 2, 3)
     assert first[2] == second[2]
     assert set(values(read_as(Lake(spark, lake_dir), "analyst", "members"), "member_token")) == {second[2], second[3]}

@@ -111,7 +111,8 @@ def test_last_purchases_are_merged_once_and_other_columns_stay(spark, tmp_path,
 def test_a_return_to_an_earlier_price_is_a_new_version(spark, tmp_path):
     deliveries = [[article_line(1, 100)], [article_line(1, 999), article_line(1, 120)], [article_line(1, 100)]]
     data_dir = write_dataset(tmp_path, articles=[{}], **landed(*[("articles", lines) for lines in deliveries]))
-    second, third = datetime(2025, 1, 2), datetime(2025, 1, 3)
+    second = datetime(2025, 1, 2)
+    third = datetime(2025, 1, 3)
     assert sorted(merges.article_price_history(spark, data_dir).collect()) == [
         (1, 1, 100, 1, None, second, False),
         (1, 2, 120, 1, second, third, False),
@@ -161,8 +162,14 @@ def test_a_refresh_goes_on_around_a_failed_table_and_resumes_there(spark, tmp_pa
     assert lake.table("gold", "member_rfm").read().collect() == [(1, date(2024, 1, 1), 1, 100)]
 
 
+def test_a_lake_is_not_refreshed_from_its_own_silver_zone(spark, lake_dir):
+    with pytest.raises(JobFailed, match="raw"):
+        lake_refresh_end_to_end(spark, f"{lake_dir}/silver", lake_dir=lake_dir)
+
+
 def test_commits_are_upserted_compacted_and_ignored_when_repeated(spark, lake_dir):
-    table, expected = KeyedTable(spark, lake_dir, "key int, version int", keys=["key"], fan_in=2), {}
+    table = KeyedTable(spark, lake_dir, "key int, version int", keys=["key"], fan_in=2)
+    expected = {}
     for number in range(7):
         changes = {number: number, number // 2: number}
         table.commit(report_frame(spark, changes.items(), table.schema))

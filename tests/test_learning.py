@@ -93,7 +93,8 @@ def purchases(data_dir: str, is_training: bool) -> dict[int, set[int]]:
 
 @pytest.mark.parametrize("job", KNOWN_COLUMNS)
 def test_the_rows_are_right_and_each_has_a_sound_prediction(learned, job, data_dir):
-    result, (column, query) = learned(job, data_dir), KNOWN_COLUMNS[job]
+    result = learned(job, data_dir)
+    column, query = KNOWN_COLUMNS[job]
     assert_same_rows(result.drop(column).collect(), exact(query, data_dir))
     highest = {"risk": 1, "cluster_id": 4}.get(column, 1e12)
     assert all(0 <= row[column] <= highest for row in result.collect())
@@ -123,7 +124,8 @@ def test_predictions_stay_the_same_without_the_later_data(learned, real_dir, tmp
 
 
 def test_a_single_sale_is_enough_to_run(spark, tmp_path):
-    sales, snapshots = [{"member_id": 1, "sold_on": "2024-09-30"}], [{"snapshot_on": "2024-10-01"}]
+    sales = [{"member_id": 1, "sold_on": "2024-09-30"}]
+    snapshots = [{"snapshot_on": "2024-10-01"}]
     data_dir = write_dataset(tmp_path, members=[{}], articles=[{}], sale_transactions=sales, stock_snapshots=snapshots)
     assert concurrently(spark, lambda job: len(JOBS[job](spark, data_dir).collect()), KNOWN_COLUMNS) == [1, 1, 4, 1, 1]
 
@@ -185,8 +187,10 @@ def test_the_chain_forecast_repeats_last_years_season_within_limits():
 
 
 def test_offers_are_new_to_the_member_and_as_many_as_there_can_be(learned, data_dir):
-    bought, later = purchases(data_dir, True), purchases(data_dir, False)
-    catalogue, offers = set().union(*bought.values()), {member: [] for member in bought}
+    bought = purchases(data_dir, True)
+    later = purchases(data_dir, False)
+    catalogue = set().union(*bought.values())
+    offers = {member: [] for member in bought}
     for row in sorted(learned("article_recommendations", data_dir).collect()):
         offers[row.member_id].append(row.article_id)
         assert row.offer_rank == len(offers[row.member_id])
@@ -197,7 +201,8 @@ def test_offers_are_new_to_the_member_and_as_many_as_there_can_be(learned, data_
 
 
 def test_offers_miss_far_less_often_than_best_sellers(learned, real_dir):
-    bought, later = purchases(real_dir, True), purchases(real_dir, False)
+    bought = purchases(real_dir, True)
+    later = purchases(real_dir, False)
     popular = pd.Series([article for own in bought.values() for article in own]).value_counts().index
     new = {member: later[member] - own for member, own in bought.items() if later.get(member, own) - own}
     best_sellers = {member: [each for each in popular if each not in bought[member]][:10] for member in new}
@@ -223,11 +228,17 @@ def test_tuned_stock_levels_cost_less_on_unseen_days(spark, real_dir):
 
 
 def test_the_holdout_figures_equal_a_replay_by_hand(spark, tmp_path):
-    chance, start, lead_days = random.Random(5), date(2024, 1, 1), 4
+    chance = random.Random(5)
+    start = date(2024, 1, 1)
+    lead_days = 4
     demand = [chance.choice([0, 0, 1, 7]) for _ in range(100)]
 
     def replay(low, high):
-        stock, orders, lost, held, placed = high, {}, 0, 0, 0
+        stock = high
+        orders = {}
+        lost = 0
+        held = 0
+        placed = 0
         for day, wanted in enumerate(demand):
             stock += orders.pop(day, 0)
             unmet, stock = max(wanted - stock, 0), max(stock - wanted, 0)

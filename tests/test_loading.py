@@ -182,7 +182,8 @@ def test_the_batch_plan_cuts_through_the_copies_of_an_id(spark, tmp_path):
 
 
 def test_rows_that_a_repeated_task_inserted_twice_are_loaded_anew(spark, sql_database, monkeypatch):
-    write, inserts = DataFrameWriter.jdbc, itertools.count()
+    write = DataFrameWriter.jdbc
+    inserts = itertools.count()
 
     def insert_twice_at_first(writer, *arguments, **options):
         write(writer, *arguments, **options)

@@ -178,7 +178,8 @@ def test_many_repeats_are_made_in_blocks(spark):
 @pytest.mark.parametrize("edges_in_memory", [30, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_in_memory):
     chain = random.Random(1).sample(range(-150, 150), 300)
-    star, cycle = range(1_000, 1_200), [2**63 - 1, 5_000, 5_001]
+    star = range(1_000, 1_200)
+    cycle = [2**63 - 1, 5_000, 5_001]
     links = [*itertools.pairwise(chain), *itertools.pairwise(cycle * 2), (7_000, 7_000)]
     links += [(1_100, each) for each in star]
     found = connected_components(report_frame(spark, links, "a bigint, b bigint"), edges_in_memory)
@@ -190,7 +191,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_in_memory):
     ("block_size", "set_aside", "has_split"), [(256, 0, False), (15, 2, False), (4, 3, True)], ids=str
 )
 def test_frequent_sets_equal_a_count_of_all_subsets(spark, block_size, set_aside, has_split):
-    chance, min_count = random.Random(2), 4
+    chance = random.Random(2)
+    min_count = 4
     baskets = [set(chance.sample(range(12), chance.randint(1, 6))) for _ in range(40)]
     baskets += [set(range(60)), {*range(6), *range(100, 140)}]
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket] * 2

@@ -119,7 +119,8 @@ def test_sale_rows_are_sized_by_the_distinct_ids_of_a_data_set(spark, tmp_path):
 def test_the_report_counts_what_was_written(synthetic):
     folder, report = synthetic
     for table in TABLES:
-        size, row = VOLUMES[table.name], report[table.name]
+        size = VOLUMES[table.name]
+        row = report[table.name]
         written = size + COPIES.get(table.name, 0)
         assert row[1:6] == (written, written, size, 1 if size else None, size or None)
         assert connect(folder).sql(f"SELECT count(*) FROM {table.name}").fetchall() == [(written,)]
@@ -139,7 +140,8 @@ def test_the_checks_find_only_the_planted_anomalies(spark, synthetic):
 
 
 def test_the_checks_find_extreme_values_and_broken_references_at_the_planted_rates(spark, tmp_path):
-    folder, size = str(tmp_path), VOLUMES[SALES.name]
+    folder = str(tmp_path)
+    size = VOLUMES[SALES.name]
     options = {"formats": ["parquet"], "spoiled_tables": [SALES.name], "duplicate_rate": 0.0}
     synthesize_retail_dataset(
         spark, output_dir=folder, volumes=VOLUMES, out_of_range_rate=0.02, broken_reference_rate=0.05, **options
@@ -186,7 +188,8 @@ def test_spoiling_ignores_the_order_and_the_split_of_the_rows(spark, awkward_dir
 
 
 def test_extreme_values_and_far_off_dates_are_planted_independently(spark, tmp_path):
-    size, most = 20_000, 2**31 - 1
+    size = 20_000
+    most = 2**31 - 1
     data_dir = write_dataset(tmp_path, stock_snapshots=[{"on_hand": most, "snapshot_on": "2000-02-29"}] * size)
     counts = Counter(row[3:] for row in injection.inject_out_of_range(spark, data_dir, rate=0.2).collect())
     shares = {
@@ -202,7 +205,8 @@ def test_extreme_values_and_far_off_dates_are_planted_independently(spark, tmp_p
 
 @pytest.mark.parametrize("article_ids", [[], [1, 1, 2**20, 2**21 + 5, -3, 2**63 - 1]])
 def test_broken_references_lead_nowhere(spark, tmp_path, article_ids):
-    size, articles = 20_000, [{"article_id": each} for each in article_ids]
+    size = 20_000
+    articles = [{"article_id": each} for each in article_ids]
     data_dir = write_dataset(tmp_path, stock_snapshots=[{"article_id": 1}] * size, articles=articles)
     rows = injection.inject_broken_references(spark, data_dir).collect()
     assert len(rows) == size

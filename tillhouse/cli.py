@@ -115,7 +115,8 @@ def _add_common_options(command: argparse.ArgumentParser, failure_condition: str
 
 def _reader_for(annotation: object) -> tuple[Callable[[str], object], str]:
     """How to read a value of this type from its text, and how the help shows that form."""
-    kind, parts = typing.get_origin(annotation) or annotation, typing.get_args(annotation)
+    kind = typing.get_origin(annotation) or annotation
+    parts = typing.get_args(annotation)
     if kind is types.UnionType:
         return _reader_for(parts[0])
     if kind is date:

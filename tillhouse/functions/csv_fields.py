@@ -54,7 +54,8 @@ def first_defect(fields: str, table: Table, is_typed: bool = False) -> Column:
     ]
     for at, (name, kind) in enumerate(table.columns.items()):
         text = f"get({fields}, {at})"
-        value, is_missing = name if is_typed else _typed(text, kind), f"{text} IN {NULL_SPELLINGS_SQL}"
+        value = name if is_typed else _typed(text, kind)
+        is_missing = f"{text} IN {NULL_SPELLINGS_SQL}"
         if name in table.required:
             cases.append(f"WHEN {value} IS NULL THEN IF({is_missing}, 'missing_{name}', 'bad_{name}')")
         elif kind != "string":

@@ -54,5 +54,6 @@ class Draws:
 
     def clock_time(self, name: str) -> Column:
         """A uniform minute of the day as HH:MM."""
-        hour, minute = self.integer(f"{name}/hour", 0, 23), self.integer(f"{name}/minute", 0, 59)
+        hour = self.integer(f"{name}/hour", 0, 23)
+        minute = self.integer(f"{name}/minute", 0, 59)
         return F.concat_ws(":", F.lpad(hour.cast("string"), 2, "0"), F.lpad(minute.cast("string"), 2, "0"))

@@ -46,10 +46,16 @@ def article_recommendations(
         raise ValueError("The confidence must be above 0 and at most 1.")
     purchases = _purchases(Dataset(spark, data_dir), start, train_until, end)
     bought = purchases.where("times > 0")
-    searches = [partial(_related, min_confidence=min_confidence), partial(_most_popular, offers=offers)]
-    candidates = concurrently(spark, lambda search: search(bought), searches)
+    members = HotKeys.find(bought, ["member_id"])
+    searches = [partial(_with_related, bought, members, min_confidence), partial(_most_popular, bought, offers)]
+    voters, popular = concurrently(spark, lambda search: search(), searches)
+    votes = (
+        members.gather(voters)
+        .select("member_id", "times", F.inline("related"))
+        .selectExpr("member_id", "other AS article_id", "sqrt(times) * confidence AS score")
+    )
     scored = (
-        union_all([*candidates, purchases])
+        union_all([votes, members.gather(union_all([popular, purchases]))])
         .groupBy("member_id", "article_id")
         .agg(
             # Rounding keeps the order of the sum from breaking ties.
@@ -82,11 +88,11 @@ def _purchases(data: Dataset, start: date, train_until: date, end: date) -> Data
     )
 
 
-def _related(bought: DataFrame, min_confidence: float) -> DataFrame:
-    """For each purchase, the articles related to it, each with a `score` that grows with the times it was made."""
+def _with_related(bought: DataFrame, members: HotKeys, min_confidence: float) -> DataFrame:
+    """Add to each purchase the array of articles `related` to it, if there are any."""
     sequence = in_order(
         bought,
-        HotKeys.find(bought, ["member_id"]),
+        members,
         ["first_on", F.xxhash64("member_id", "article_id"), "article_id"],
         before=previous("article_id"),
         after=following("article_id"),
@@ -101,11 +107,7 @@ def _related(bought: DataFrame, min_confidence: float) -> DataFrame:
         .groupBy("article_id")
         .agg(F.collect_list(F.struct("other", "confidence")).alias("related"))
     )
-    return (
-        lookup(bought, materialize(related), "article_id", spread_by="member_id", how="inner")
-        .select("member_id", "times", F.inline("related"))
-        .selectExpr("member_id", "other AS article_id", "sqrt(times) * confidence AS score")
-    )
+    return lookup(bought, materialize(related), "article_id", spread_by="member_id", how="inner")
 
 
 def _most_popular(bought: DataFrame, offers: int) -> DataFrame:

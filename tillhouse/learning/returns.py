@@ -45,7 +45,8 @@ def return_risk(
     Only what happened before `start` is learned from. Sales of the last `settling_days` before it are left
     out, because their returns weren't in yet.
     """
-    data, traits = Dataset(spark, data_dir), ["article_id", "channel", "quantity_class", "is_discounted"]
+    data = Dataset(spark, data_dir)
+    traits = ["article_id", "channel", "quantity_class", "is_discounted"]
     returns = data.raw(RETURNS).groupBy("sale_id").agg(F.min("returned_on").alias("returned_on"))
     is_training = F.col("sold_on") < start - timedelta(settling_days)
     sales = materialize(

@@ -55,7 +55,8 @@ def stockout_risk(
     A snapshot is described only by what was known at the end of its day. Those that train the model are
     old enough for their outcome to be known by `train_until`.
     """
-    data, horizon = Dataset(spark, data_dir), timedelta(horizon_days)
+    data = Dataset(spark, data_dir)
+    horizon = timedelta(horizon_days)
     first_day = train_until - timedelta(training_days)
     days = _pair_days(data, first_day - timedelta(WARM_UP_DAYS), end, horizon_days)
     in_stock = data.raw(SNAPSHOTS).where(F.col("snapshot_on").between(first_day, end - horizon) & ~is_out())
@@ -77,7 +78,8 @@ def _pair_days(data: Dataset, start: date, end: date, horizon_days: int) -> Data
     # Copies merge only within their own day, so that nothing of a later date reaches back.
     ledger = daily_ledger(snapshots, merge_copies(sales, "sale_id", "sold_on"), F.bool_or(is_out()).alias("was_out"))
 
-    so_far, day_no = over_time("day_no"), F.col("day_no")
+    so_far = over_time("day_no")
+    day_no = F.col("day_no")
     weight = F.exp(day_no / DEMAND_MEMORY_DAYS)
     last_without_order = F.coalesce(F.max(F.when(F.col("in_transit") <= 0, day_no)).over(so_far), F.lit(0))
     return (

@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
     A component is named by its smallest node. No task holds much more than `edges_in_memory` edges at once.
     """
-    edges, moves = _stored_edges(links.toDF("a", "b")), []
+    edges = _stored_edges(links.toDF("a", "b"))
+    moves = []
     while not moves or not edges.isEmpty():
         offers = _local_roots(edges, len(moves), edges_in_memory)
         moves.append(materialize(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root"))))
@@ -54,7 +55,8 @@ def _local_roots(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFr
         ends = np.concatenate([batch[end].to_numpy() for end in ("a", "b") for batch in chunk])
         hashes = pd.util.hash_array(ends ^ pass_no)
         ranks, first_seen, places = np.unique(hashes, return_index=True, return_inverse=True)
-        (a, b), root = places.reshape(2, -1), np.arange(len(ranks))
+        a, b = places.reshape(2, -1)
+        root = np.arange(len(ranks))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():

@@ -46,7 +46,8 @@ def repeat_rows(rows: DataFrame, times: str, number_as: str, block: int = ROWS_P
 
     Very many repeats are cut into blocks that are spread over the tasks. `rows` is read twice.
     """
-    last, start = F.col(times), F.col("_block_start")
+    last = F.col(times)
+    start = F.col("_block_start")
     few = rows.where(last <= block).withColumn(number_as, F.explode(F.sequence(F.lit(1), last)))
     many = (
         rows.where(last > block)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import HotKeys
 from tillhouse.sources.folders import materialize
 
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_FIRST = Window.unboundedPreceding
+_LAST = Window.unboundedFollowing
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,7 +124,8 @@ def numbered(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] =
 
 def tile(rank: Column, size: Column, tiles: int) -> Column:
     """Which of `tiles` consecutive groups a rank falls in. Sizes differ by at most one, larger ones first."""
-    small, larger_tiles = F.call_function("div", size, F.lit(tiles)), size % tiles
+    small = F.call_function("div", size, F.lit(tiles))
+    larger_tiles = size % tiles
     in_larger = rank <= larger_tiles * (small + 1)
     before = F.when(in_larger, F.call_function("div", rank - 1, small + 1)).otherwise(
         F.call_function("div", rank - 1 - larger_tiles, small)

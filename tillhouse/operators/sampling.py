@@ -23,7 +23,8 @@ def sample_exactly(rows: DataFrame, row_count: int, size: int, draw: Column, tie
         return rows.limit(0)
     slack = MARGIN * (math.sqrt(size) + 1)
     while True:
-        is_sure, is_possible = draw < (size - slack) / row_count, draw < (size + slack) / row_count
+        is_sure = draw < (size - slack) / row_count
+        is_possible = draw < (size + slack) / row_count
         sure, possible = rows.agg(F.count_if(is_sure), F.count_if(is_possible)).first()
         if sure <= size <= possible:
             waiting = rows.where(is_possible & ~is_sure).orderBy(draw, *tie_break)

@@ -13,7 +13,8 @@ from tillhouse.session import shuffle_partitions
 
 SALT = "_salt"
 # A key with fewer rows than this session setting says is light work for a task, whatever its share.
-MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.tillhouse.minHotKeyRows", 20_000
+MIN_HOT_ROWS_SETTING = "spark.tillhouse.minHotKeyRows"
+MIN_HOT_ROWS = 20_000
 # The sample is large enough to see the smallest hot key about this often.
 SIGHTINGS = 200
 # A hot key is cut into pieces that each fill at most this part of an average shuffle partition.
@@ -58,6 +59,10 @@ class HotKeys:
         ]
         return F.coalesce(*sizes, F.lit(1))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Unless a key is hot, bring each key's rows together now, so that later steps by it need no more shuffles."""
+        return rows if self else rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
+
     def deal(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add the salt that puts each row in one piece of its key, chosen by the hash of column `by`.
 

@@ -14,7 +14,8 @@ from tillhouse.sources.landing import Delivery, is_data_line
 def reconcile_deliveries(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
     """Compare each file's rows with the count its sender declared, and spot missing, unlisted and re-sent files."""
     data = Dataset(spark, data_dir)
-    files, arrival = data.raw(LANDING_FILES), F.struct("received_at", "file_id")
+    files = data.raw(LANDING_FILES)
+    arrival = F.struct("received_at", "file_id")
     first_arrivals = files.groupBy("file_name").agg(F.min(arrival).alias("first_arrival"))
     listed = lookup(files, first_arrivals, "file_name", spread_by="file_id").withColumn(
         "is_resend", arrival > F.col("first_arrival")

@@ -40,7 +40,8 @@ def silver_table_from_csv(spark: SparkSession, data_dir: str, *, table: str, lak
 
     `versions` counts an id's well-formed lines, so with the quarantined ones every line is accounted for.
     """
-    lake, delivery = Lake.at(spark, lake_dir), Delivery.of(Dataset(spark, data_dir), table_named(table)).stored()
+    lake = Lake.at(spark, lake_dir)
+    delivery = Delivery.of(Dataset(spark, data_dir), table_named(table)).stored()
     lake.table("quarantine", f"delivered_{table}").replace(delivery.rejected())
     latest = delivery.latest(F.count("*").alias("versions"))
     return lake.table("silver", f"delivered_{table}").replace(latest.drop("received_at"))

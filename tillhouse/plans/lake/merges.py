@@ -24,12 +24,14 @@ def upsert_delivered_sales(spark: SparkSession, data_dir: str, *, lake_dir: str
     Each stored row remembers the line it came from. A line is applied only if it is later than that, so
     files can be applied in any order and any number of times.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    data = Dataset(spark, data_dir)
+    lake = Lake.at(spark, lake_dir)
     schema = f"{SALES.schema}, row_origin string, received_at timestamp_ntz, file_id bigint, line_no bigint"
     sales = KeyedTable(spark, lake.path("silver", "current_sales"), schema, keys=[SALES.id])
     sales.commit(data.merged(SALES).withColumn("row_origin", F.lit("kept")), number=0)
 
-    delivery, line = Delivery.of(data, SALES).stored(), F.struct(*DELIVERY_ORDER)
+    delivery = Delivery.of(data, SALES).stored()
+    line = F.struct(*DELIVERY_ORDER)
     lake.table("quarantine", "sales_lines").append_new(delivery.rejected(), ["file_id", "line_no"])
     stored = sales.read().join(delivery.rows().select("sale_id").distinct(), "sale_id", "left_semi")
     changes = (
@@ -82,14 +84,16 @@ def article_price_history(spark: SparkSession, data_dir: str, *, lake_dir: str |
     The history is derived anew from the catalogue and all deliveries, so a delivery that comes late takes
     its place in the middle, and one that comes twice adds nothing.
     """
-    data, tracked = Dataset(spark, data_dir), ["list_price", "is_active"]
+    data = Dataset(spark, data_dir)
+    tracked = ["list_price", "is_active"]
     lines = Delivery.of(data, ARTICLES).rows().select("article_id", *tracked, *DELIVERY_ORDER)
     delivered = latest_per_key(lines, ["article_id", "received_at"], ["file_id", "line_no"])
     # The catalogue's own state has no date, so it sorts first.
     sightings = materialize(
         union_all([data.merged(ARTICLES), delivered]).selectExpr("article_id", *tracked, "received_at AS valid_from")
     )
-    hot, state = HotKeys.find(sightings, ["article_id"]), F.struct(*tracked)
+    hot = HotKeys.find(sightings, ["article_id"])
+    state = F.struct(*tracked)
     changes = in_order(sightings, hot, ["valid_from"], before=previous(state)).where(~state.eqNullSafe(F.col("before")))
     versions = in_order(changes, hot, ["valid_from"], version_no=running(F.lit(1)), valid_to=following("valid_from"))
     history = versions.selectExpr(
@@ -108,7 +112,8 @@ def append_late_sales_by_month(spark: SparkSession, data_dir: str, *, lake_dir:
 
     New sales become new files in their own month's folder; no stored file is rewritten.
     """
-    data, by_month = Dataset(spark, data_dir), Lake.at(spark, lake_dir).table("silver", "sales_by_month", "sale_month")
+    data = Dataset(spark, data_dir)
+    by_month = Lake.at(spark, lake_dir).table("silver", "sales_by_month", "sale_month")
 
     def add(sales: DataFrame) -> DataFrame:
         rows = sales.select(*SALES.columns, "received_at", month_of("sold_on").alias("sale_month"))

@@ -45,6 +45,8 @@ def lake_refresh_end_to_end(
     on with the steps which that run didn't finish.
     """
     lake = Lake.at(spark, lake_dir)
+    if any(is_same(spark, data_dir, lake.zone(zone)) for zone in ("silver", "quarantine")):
+        raise JobFailed("Refreshing a lake from its own refined tables would replace its raw ones.")
     audit = AuditLog(lake, run_id) if run_id else AuditLog(lake)
     log.info("This is run %s", audit.run_id)
     if unfinished := run_steps(refresh_steps(Dataset(spark, data_dir), lake), audit):
@@ -61,7 +63,8 @@ def lake_refresh_end_to_end(
 def refresh_steps(source: Dataset, lake: Lake) -> dict[str, Step]:
     steps = {}
     for table in TABLES:
-        bronze, parents = f"bronze/{table.name}", [f"silver/{parent.name}" for parent in table.parents.values()]
+        bronze = f"bronze/{table.name}"
+        parents = [f"silver/{parent.name}" for parent in table.parents.values()]
         steps[bronze] = Step(partial(_write_bronze, source, lake, table))
         steps[f"silver/{table.name}"] = Step(partial(_write_silver, lake, table), [bronze, *parents])
     steps["gold/member_rfm"] = Step(partial(_write_member_rfm, lake), [f"silver/{SALES.name}"])

@@ -59,7 +59,8 @@ def load_restart_after_stop(
 
     The totals per month equal those of the source if, and only if, the restart lost and doubled nothing.
     """
-    data, target = Dataset(spark, data_dir), load_target(Lake.at(spark, lake_dir))
+    data = Dataset(spark, data_dir)
+    target = load_target(Lake.at(spark, lake_dir))
     load_in_batches(data, SALES, target, max_batches=stop_after)
     load_in_batches(data, SALES, target)
     loaded = target.read(SALES.name, data.raw(SALES).schema).withColumns(
@@ -112,7 +113,8 @@ def cut_into_batches(source_files: list[SourceFile], batch_rows: int) -> Iterato
 def _read_batch(source: DataFrame, batch: Batch) -> DataFrame:
     if not batch.rows:
         return source.limit(0)
-    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    path = F.col("_metadata.file_path")
+    row = F.col("_metadata.row_index")
     starts_later = (path == batch.paths[0]) & (row < batch.first_row)
     has_ended = (path == batch.paths[-1]) & (row > batch.last_row)
     return source.where(path.isin(batch.paths) & ~starts_later & ~has_ended)

@@ -36,7 +36,8 @@ def load_csv_to_database(
     The target is the configured database, else the lake's `warehouse` zone. A table is skipped if no file
     was announced for it, and fails, keeping its old rows, if a line is unreadable or has surplus fields.
     """
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    data = Dataset(spark, data_dir)
+    lake = Lake.at(spark, lake_dir)
     target = load_target(lake)
     announced = data.raw(LANDING_FILES).where(F.col("target_table").isin([table.name for table in TABLES]))
     expected = dict(announced.groupBy("target_table").sum("expected_rows").collect())
@@ -82,7 +83,8 @@ def load_tables(
     """
     profile = profile_fields(records, F.count("*").alias("lines"), F.count_if("is_damaged").alias("damaged"))
     one_row_per_column = sorted(profile.withColumn("sql_type", lossless_type()).collect())
-    steps, outcomes = [], []
+    steps = []
+    outcomes = []
     for table in TABLES:
         step = StepRecord(f"load/{table.name}", SKIPPED, problem="It has no file.")
         if table.name in expected:

@@ -23,7 +23,8 @@ def export_csv_and_parquet(
 
     Rows, ids, characters and nulls are counted, so a split row or a trimmed value shows as a difference.
     """
-    data, folder = Dataset(spark, data_dir), output_dir or folders.new_folder(spark, "export")
+    data = Dataset(spark, data_dir)
+    folder = output_dir or folders.new_folder(spark, "export")
     if "parquet" in formats and folders.is_same(spark, folder, data_dir):
         raise JobFailed("The Parquet export would replace the tables it reads; choose another output folder.")
     files.check_formats(formats)

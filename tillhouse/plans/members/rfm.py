@@ -51,7 +51,8 @@ def rfm_segment_migration(
     spark: SparkSession, data_dir: str, *, from_year: int = FIRST_DAY.year, to_year: int = LAST_DAY.year
 ) -> DataFrame:
     """Show how members moved between segments from one year to another, each year being scored on its own."""
-    data, years = Dataset(spark, data_dir), {"from_segment": from_year, "to_segment": to_year}
+    data = Dataset(spark, data_dir)
+    years = {"from_segment": from_year, "to_segment": to_year}
     sales = data.merged(SALES).withColumn("year", F.year("sold_on")).where(F.col("year").isin(from_year, to_year))
     buyers = (
         score_buyers(purchase_totals(sales, data.ids(MEMBERS), "year"), "year")
@@ -87,7 +88,8 @@ def score_buyers(totals: DataFrame, *by: str) -> DataFrame:
     def of(score: str, value: Column) -> Column:
         return F.max(F.when(F.col("score") == score, value))
 
-    value, quintile = F.col("value"), tile(F.col("position"), F.col("total_rows"), SCORE_LEVELS)
+    value = F.col("value")
+    quintile = tile(F.col("position"), F.col("total_rows"), SCORE_LEVELS)
     return ranked.groupBy("member_id", *by).agg(
         of("r_score", F.date_from_unix_date(value.cast("int"))).alias("last_sold_on"),
         of("f_score", value.cast("bigint")).alias("frequency"),
@@ -109,5 +111,6 @@ def segment() -> Column:
 
 
 def _all_members_scored(data: Dataset, start: date, end: date) -> DataFrame:
-    members, sales = data.ids(MEMBERS), data.merged(SALES).where(F.col("sold_on").between(start, end))
+    members = data.ids(MEMBERS)
+    sales = data.merged(SALES).where(F.col("sold_on").between(start, end))
     return members.join(score_buyers(purchase_totals(sales, members)), "member_id", "left")

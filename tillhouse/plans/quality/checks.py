@@ -20,7 +20,8 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     References are counted per id before they meet their parent, so the join sees a hot id only once.
     Tables go through the shuffles as their place in the model, which is narrower than their name.
     """
-    data, place = Dataset(spark, data_dir), TABLES.index
+    data = Dataset(spark, data_dir)
+    place = TABLES.index
     relations = [(child, column, parent) for child in TABLES for column, parent in child.parents.items()]
 
     def references_of(child: Table) -> DataFrame:

@@ -55,7 +55,8 @@ def unusual_sales_days(
     moments = {"days": F.count("*"), "sum": F.sum(sales), "squares": F.sum(sales * sales)}
     days = store_days(Dataset(spark, data_dir), start, end)
     days = days.withColumns({name: moment.over(history) for name, moment in moments.items()})
-    offset, variance = "(sale_count * days - sum)", "greatest(squares * days - sum * sum, (sum + days) * days)"
+    offset = "(sale_count * days - sum)"
+    variance = "greatest(squares * days - sum * sum, (sum + days) * days)"
     return days.where(f"days = {history_days} AND {offset} * {offset} > {deviations**2} * {variance}").selectExpr(
         "store_id",
         "sale_day",

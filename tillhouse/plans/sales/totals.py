@@ -50,7 +50,8 @@ def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sales are totalled first, with their members as bit masks, so the cube multiplies only those totals.
     """
-    labels, measures = ["channel", "payment_type"], ["sale_count", "units", "revenue", "discount_given"]
+    labels = ["channel", "payment_type"]
+    measures = ["sale_count", "units", "revenue", "discount_given"]
     cube = (
         with_word(Dataset(spark, data_dir).merged(SALES), "member_id")
         .groupBy(WORD, *labels)

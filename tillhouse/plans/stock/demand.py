@@ -18,7 +18,9 @@ def safety_stock_levels(
     spark: SparkSession, data_dir: str, *, year: int = LAST_DAY.year, service_factor: float = SERVICE_FACTOR
 ) -> DataFrame:
     """Derive each pair's safety stock and reorder point from a year's daily demand and its provider's lead time."""
-    data, first_day, last_day = Dataset(spark, data_dir), date(year, 1, 1), date(year, 12, 31)
+    data = Dataset(spark, data_dir)
+    first_day = date(year, 1, 1)
+    last_day = date(year, 12, 31)
     days = (last_day - first_day).days + 1
     demand = (
         data.merged(SALES)
@@ -84,7 +86,9 @@ def smoothed_weekly_demand(
         level, error = idle_until(before, sold.week)
         return state(sold.week, level + smoothing * (sold.units - level), error + F.abs(sold.units - level))
 
-    first, later, end = F.col("sold")[0], F.slice("sold", 2, weeks), F.lit(weeks)
+    first = F.col("sold")[0]
+    later = F.slice("sold", 2, weeks)
+    end = F.lit(weeks)
     start = state(first.week, first.units, F.lit(0.0))
     last = F.aggregate(later, start, step, lambda at: state(end, *idle_until(at, end)))
     return series.withColumns({"last": last, "week_count": weeks - first.week}).select(

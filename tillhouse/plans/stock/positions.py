@@ -41,7 +41,8 @@ def latest_stock(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY)
 
 def stock_cover_and_dead_stock(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY) -> DataFrame:
     """Tell how many days the current stock lasts at the pace of the last 90, and find stock that no longer sells."""
-    data, is_recent = Dataset(spark, data_dir), F.col("sold_on") > as_of - timedelta(COVER_DAYS)
+    data = Dataset(spark, data_dir)
+    is_recent = F.col("sold_on") > as_of - timedelta(COVER_DAYS)
     sold = (
         data.merged(SALES)
         .where(F.col("sold_on") <= as_of)
@@ -95,7 +96,9 @@ def month_end_stock_value(
 
     A pair's stock carries over into months without a count.
     """
-    data, first_month, last_month = Dataset(spark, data_dir), month_of(F.lit(start)), month_of(F.lit(end))
+    data = Dataset(spark, data_dir)
+    first_month = month_of(F.lit(start))
+    last_month = month_of(F.lit(end))
     counted = data.raw(SNAPSHOTS).select(
         *PAIR,
         F.greatest(month_of("snapshot_on"), first_month).alias("month"),
@@ -133,7 +136,8 @@ def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deliveries aren't recorded and can hide a loss, so what is found is a lower bound.
     """
-    data, days = Dataset(spark, data_dir), over_time("day")
+    data = Dataset(spark, data_dir)
+    days = over_time("day")
     counts = (
         daily_ledger(data.raw(SNAPSHOTS), data.merged(SALES))
         .withColumn("sold_so_far", F.sum("units").over(days))

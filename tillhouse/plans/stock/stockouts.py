@@ -20,7 +20,8 @@ def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A spell's snapshots, and the one that ends it, all have the same number of stocked snapshots before them.
     """
     snapshots = Dataset(spark, data_dir).raw(SNAPSHOTS).select(*PAIR, *SNAPSHOT_ORDER, is_out().alias("is_out"))
-    hot, is_stocked = HotKeys.find(snapshots, PAIR), F.expr("int(NOT is_out)")
+    hot = HotKeys.find(snapshots, PAIR)
+    is_stocked = F.expr("int(NOT is_out)")
     ordered = in_order(snapshots, hot, SNAPSHOT_ORDER, stocked=running(is_stocked), was_out=previous("is_out"))
     runs = (
         ordered.where("is_out OR was_out")
@@ -94,7 +95,8 @@ def lost_sales_estimate(
     spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
     """Estimate the units and revenue lost to stock-outs from how each pair sells on the days it is in stock."""
-    data, days = Dataset(spark, data_dir), over_time("day")
+    data = Dataset(spark, data_dir)
+    days = over_time("day")
     ledger = daily_ledger(
         data.raw(SNAPSHOTS).where(F.col("snapshot_on") <= end),
         data.merged(SALES).where(F.col("sold_on").between(start, end)),

@@ -97,7 +97,8 @@ def _pairs_with_demand(data: Dataset, start: date, end: date, search_days: int)
 
     Sales of an impossible quantity are left out. An unknown or impossible lead time counts as the longest allowed.
     """
-    is_searched, units = F.col("day") < search_days, F.col("units")
+    is_searched = F.col("day") < search_days
+    units = F.col("units")
     weight = F.when(is_searched, F.exp((F.col("day") - search_days) / MEMORY_DAYS) / _day_weights(search_days).sum())
     demand = (
         data.merged(SALES)
@@ -128,7 +129,8 @@ def _with_levels_to_try(pairs: DataFrame, costs: Costs) -> DataFrame:
     """Add the arrays `minimums` and `maximums`: the candidates' levels, followed by the current ones."""
     deviation = "sqrt(greatest(mean_square - mean * mean, 0) * (lead_days + 1))"
     lot = f"sqrt(2 * mean * {costs.order / costs.unit_day_held}D)"
-    minimums, maximums = [], []
+    minimums = []
+    maximums = []
     for safety in SAFETY_FACTORS:
         for size in LOT_FACTORS:
             minimums.append(f"greatest(ceil(mean * (lead_days + 1) + {safety}D * deviation), 1)")
@@ -149,11 +151,14 @@ def _replayed(pairs: DataFrame, search_days: int, holdout_days: int, costs: Cost
     """
     results = ("search_cost", "holdout_cost", "holdout_lost", "holdout_held")
     # The tasks get plain values only, so that they run where this package isn't installed.
-    weights, (lost_cost, held_cost, order_cost) = _day_weights(search_days), costs
+    weights = _day_weights(search_days)
+    lost_cost, held_cost, order_cost = costs
 
     def replay(demand: np.ndarray, lead_days: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The `results` by pair and level. `demand` is by day and pair."""
-        stock, position, pair = high.copy(), high.copy(), np.arange(len(low))
+        stock = high.copy()
+        position = high.copy()
+        pair = np.arange(len(low))
         arriving = np.zeros((lead_days.max() + 1, *low.shape), np.int64)
         search_cost, holdout_cost, lost, held = totals = np.zeros((len(results), *low.shape))
         for day, wanted in enumerate(demand[:, :, np.newaxis]):
@@ -178,7 +183,8 @@ def _replayed(pairs: DataFrame, search_days: int, holdout_days: int, costs: Cost
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (whole.slice(at, PAIRS_AT_ONCE) for whole in batches for at in range(0, len(whole), PAIRS_AT_ONCE))
         for batch in slices:
-            sold, demand = batch["demand"].flatten(), np.zeros((search_days + holdout_days, len(batch)), np.int64)
+            sold = batch["demand"].flatten()
+            demand = np.zeros((search_days + holdout_days, len(batch)), np.int64)
             pair = np.arange(len(batch)).repeat(batch["demand"].value_lengths().fill_null(0))
             demand[sold.field("day"), pair] = sold.field("units")
             low, high = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("minimums", "maximums"))

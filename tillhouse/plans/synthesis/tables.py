@@ -94,7 +94,8 @@ def _stores(draws: Draws, blueprint: Blueprint) -> dict[str, Column]:
 
 
 def _articles(draws: Draws, blueprint: Blueprint) -> dict[str, Column]:
-    ranges, hours = model.ARTICLES.ranges, f"int((id - 1) % {24 * CALENDAR_SPAN_DAYS})"
+    ranges = model.ARTICLES.ranges
+    hours = f"int((id - 1) % {24 * CALENDAR_SPAN_DAYS})"
     return {
         "barcode": F.lpad(draws.integer("barcode", 0, 10**12 - 1).cast("string"), 12, "0"),
         "description": _phrase(draws, "description", PLACES, QUALITIES, GOODS),

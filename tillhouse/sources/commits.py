@@ -43,7 +43,8 @@ class AppendTable:
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store `rows` as commit `number`, by default the next, unless it is there. Returns its stored rows."""
         number = self.next_commit() if number is None else number
-        stored, own = self._spans(), Span(number, number)
+        stored = self._spans()
+        own = Span(number, number)
         if own not in stored:
             self._folder(own).replace(rows.to(self._empty().schema))
         size = 1
@@ -61,7 +62,8 @@ class AppendTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the lake's retention job to expire."""
-        live, newest = self._live_spans(), self.next_commit() - 1
+        live = self._live_spans()
+        newest = self.next_commit() - 1
         return [self._folder(span).path for span in self._spans() if span not in live and span.last < newest]
 
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
@@ -102,7 +104,8 @@ class KeyedTable(AppendTable):
 
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
         # Only the changed keys are regrouped. While they are few, the oldest and largest part isn't shuffled.
-        (oldest, *newer), keys = parts, list(self.keys)
+        oldest, *newer = parts
+        keys = list(self.keys)
         changed = union_all(newer).select(*keys)
         if self.combine:
             settled = self.combine(union_all([oldest.join(changed, keys, "left_semi"), *newer]))

@@ -22,9 +22,11 @@ def stream_landing_ingest(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Append landed lines to bronze exactly once, each with its defect if any, and keep a quality count per file."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    data = Dataset(spark, data_dir)
+    lake = Lake.at(spark, lake_dir)
     schema = f"{LANDING_FILES.schema}, line_no bigint, line_text string, defect string"
-    bronze, quality = AppendTable(spark, lake.path("bronze", "landed_lines"), schema), file_quality_table(lake)
+    bronze = AppendTable(spark, lake.path("bronze", "landed_lines"), schema)
+    quality = file_quality_table(lake)
 
     def ingest(batch: DataFrame, number: int) -> None:
         # The checks for all seven tables make a long method. The batch's session is the stream's own copy.

@@ -29,7 +29,9 @@ def stream_return_matching(
     A return is stored at once, unmatched if need be, and is corrected when its sale comes. Each side of a
     batch reads only those months of the other side that lie within the window of its own dates.
     """
-    data, lake, keys = Dataset(spark, data_dir), Lake.at(spark, lake_dir), [MONTH, "return_id"]
+    data = Dataset(spark, data_dir)
+    lake = Lake.at(spark, lake_dir)
+    keys = [MONTH, "return_id"]
     sale_schema = f"sale_id bigint, sold_on date, {MONTH} int"
     sale_days = AppendTable(spark, lake.path("state", "sale_days"), sale_schema, [MONTH])
     outcomes = KeyedTable(

@@ -41,7 +41,8 @@ def with_month(rows: DataFrame, day: str) -> DataFrame:
 
 def is_in_reach(batch: DataFrame, day: str, days_before: int = 0, days_after: int = 0) -> Column:
     """A filter that opens only the months within the given days of the batch's dates. The calendar bounds them."""
-    first, last = month_of(F.date_sub(day, days_before)), month_of(F.date_add(day, days_after))
+    first = month_of(F.date_sub(day, days_before))
+    last = month_of(F.date_add(day, days_after))
     months = batch.select(first.alias("first"), last.alias("last")).distinct()
     months = months.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS month")
     return F.col(MONTH).isin(sorted({row[MONTH] for row in with_month(months, "month").select(MONTH).collect()}))

@@ -34,7 +34,8 @@ def stream_sales_dedupe(
     def merge(rows: DataFrame) -> DataFrame:
         return merge_copies(rows, SALES.id, source_rows=F.sum("source_rows"))
 
-    path, schema = Lake.at(spark, lake_dir).path("silver", "streamed_sales"), f"{SALES.schema}, source_rows bigint"
+    path = Lake.at(spark, lake_dir).path("silver", "streamed_sales")
+    schema = f"{SALES.schema}, source_rows bigint"
     silver = KeyedTable(spark, path, schema, keys=[SALES.id], combine=merge)
     sales = Dataset(spark, data_dir).stream(SALES, max_files).withColumn("source_rows", F.lit(1))
     run_stream(sales, lambda batch, number: silver.commit(merge(batch), number), silver, every_seconds)
@@ -50,7 +51,8 @@ def stream_store_daily_revenue(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each store's daily totals current, counting re-sent rows once and late rows on their own day."""
-    lake, store_day = Lake.at(spark, lake_dir), ["store_id", "sold_on"]
+    lake = Lake.at(spark, lake_dir)
+    store_day = ["store_id", "sold_on"]
     totals = KeyedTable(
         spark,
         lake.path("gold", "store_days"),
@@ -79,7 +81,8 @@ def stream_member_rfm_totals(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each member's recency, frequency and spend current, ready for RFM scoring."""
-    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    data = Dataset(spark, data_dir)
+    lake = Lake.at(spark, lake_dir)
     schema = "member_id bigint, first_sold_on date, last_sold_on date, frequency bigint, monetary decimal(38,6)"
     totals = KeyedTable(spark, lake.path("gold", "member_totals"), schema, keys=["member_id"], combine=_add_purchases)
 
@@ -115,5 +118,6 @@ def first_sightings(batch: DataFrame, number: int, ledger_path: str) -> DataFram
 
 
 def _add_purchases(parts: DataFrame) -> DataFrame:
-    first, last = F.min("first_sold_on").alias("first_sold_on"), F.max("last_sold_on").alias("last_sold_on")
+    first = F.min("first_sold_on").alias("first_sold_on")
+    last = F.max("last_sold_on").alias("last_sold_on")
     return parts.groupBy("member_id").agg(first, last, *sums("frequency", "monetary"))
