@@ -61,6 +61,11 @@ def test_a_job_that_needs_a_database_says_so(caplog):
     assert "TILLHOUSE_JDBC_URL" in caplog.text
 
 
+@pytest.mark.parametrize("option", ["--table=receipts", "--duplicate-rate=2", "--null-rate=-1"])
+def test_senseless_values_end_with_status_2(empty_dir, option):
+    assert main(["inject_duplicates_and_nulls", empty_dir, option]) == 2
+
+
 @pytest.mark.parametrize("arguments", [["rfm_scores"], ["rfm_scores", "data", "--end", "soon"], ["no_such_job"]])
 def test_wrong_arguments_end_with_status_2(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -180,9 +180,9 @@ def test_the_forecast_keeps_up_with_the_recent_mean(learned, real_dir):
     assert errors.forecast_units <= 1.1 * errors.baseline_units
 
 
-def test_the_chain_forecast_repeats_last_years_season_within_limits():
+def test_the_chain_forecast_follows_last_years_season_smoothed_and_within_limits():
     units = dict.fromkeys(range(-60, -30), 100) | dict.fromkeys(range(-30, 0), 200) | {-52: 150, -51: 900}
-    assert forecast_chain(units, 3) == [300, 400, 200]
+    assert forecast_chain(units, 3) == [200 * (factor + 1.5) / 2 for factor in (1.5, 2, 1)]
     assert forecast_chain({}, 1) == [0]
 
 

@@ -130,14 +130,14 @@ def test_a_load_stops_before_reading_if_credentials_are_missing(spark, sql_datab
 
 @pytest.mark.parametrize("has_line_breaks", [True, False])
 def test_a_folder_of_files_with_other_names_and_headers_loads(spark, tmp_path, lake_dir, has_line_breaks):
-    (tmp_path / "SUPPLIERS.csv").write_bytes(b'a,b,c,d,e,f\r\n1,"Bay, Ltd",CO,3,4.5,1\r\n2,None,,7,3.25,0\r\n')
-    (tmp_path / "stores.csv").write_text("a,b,c,d,e,f,g,h\n1,2,3,4,5,6,7,8,surplus\n")
+    (tmp_path / "SUPPLIERS.csv").write_bytes(b'a,b,c,d,e,f\r\n1,"Bay, Ltd",CO,3,4.5,1\r\n2,None,,7,"3.25"\r\n')
+    (tmp_path / "stores.csv").write_text("a,b,c,d,e,f,g,h\n1,2,3,4,5,6,7,8,\n")
     options = {"file_names": {"providers": "SUPPLIERS.csv"}, "expected": {"providers": 2}}
     report = load_csv_folder(spark, str(tmp_path), lake_dir=lake_dir, has_line_breaks=has_line_breaks, **options)
     states = by_key(report.where("load_state != 'skipped'"), "table_name", "load_state", "count_status")
     assert states == {"providers": ("loaded", "OK"), "stores": ("failed", None)}
     loaded = loaded_providers(load_target(Lake(spark, lake_dir)))
-    assert_same_rows(loaded, [(1, "Bay, Ltd", "CO", 3, 4.5, 1), (2, None, None, 7, 3.25, 0)])
+    assert_same_rows(loaded, [(1, "Bay, Ltd", "CO", 3, 4.5, 1), (2, None, None, 7, 3.25, None)])
 
 
 def test_a_stopped_load_resumes_and_a_finished_one_stays(spark, awkward_dir, target, caplog):

@@ -1,4 +1,4 @@
-"""The command line: `tillhouse JOB [DATA_DIR] [options]` runs one job and prints the start of its result.
+"""The command line: `tillhouse JOB [DATA_DIR] [options]` runs one job and prints its first rows in order.
 
 A job's keyword parameters are its options. The exit status is 0 if the job passed, 1 if it failed and 2 if
 it was called wrongly, so that a scheduler can hold back the jobs that depend on it.
@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.errors import JobFailed
+from tillhouse.errors import BadOption, JobFailed
 from tillhouse.jobs import FAILURE_CONDITIONS, JOBS, Job
 from tillhouse.session import start_session
 
@@ -22,6 +22,21 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 30
 
+# The options that mean the same in many jobs. A job explains its others itself.
+SHARED_OPTIONS = {
+    "lake_dir": "the lake's root folder; by default a new one under spark.checkpoint.dir",
+    "output_dir": "the folder to write to; by default a new one under spark.checkpoint.dir",
+    "table": "the name of one of the seven tables",
+    "start": "the start of the period",
+    "end": "the end of the period",
+    "as_of": "the day that counts as today",
+    "seed": "the same seed gives the same result",
+    "expected": "rows by table name",
+    "tolerance": "the share of the expected rows by which a count may differ",
+    "max_files": "the most files in one batch",
+    "every_seconds": "keep running, with a batch this often",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
@@ -37,6 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except JobFailed as failure:
         log.error("%s failed: %s", given.job, failure)
         return 1
+    except BadOption as mistake:
+        log.error("%s", mistake)
+        return 2
     return 0
 
 
@@ -67,7 +85,7 @@ def _deliver(result: DataFrame, save_to: str | None, shown_rows: int, failure_co
         result.write.parquet(save_to)
         result = result.sparkSession.read.parquet(save_to)
     if shown_rows:
-        result.show(shown_rows, truncate=False)
+        result.orderBy(*result.columns).show(shown_rows, truncate=False)
     if failure_condition and (failing := result.where(failure_condition).count()):
         raise JobFailed(f"{failure_condition} holds for {failing} of the rows of its result.")
 
@@ -87,13 +105,14 @@ def _add_job_option(command: argparse.ArgumentParser, option: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         return
     parse, form = _reader_for(option.annotation)
+    default = "" if is_required or option.default is None else " (default: %(default)s)"
     command.add_argument(
         flag,
         type=parse,
         metavar=form,
         required=is_required,
         default=option.default,
-        help=None if is_required or option.default is None else "default: %(default)s",
+        help=SHARED_OPTIONS.get(option.name, "") + default,
     )
 
 

@@ -11,3 +11,7 @@ class MissingCredentials(JobFailed):
 
 class RowsLost(JobFailed):
     """A copy of a table doesn't have as many rows as its source."""
+
+
+class BadOption(ValueError):
+    """An option has a value that makes no sense, such as a rate above 1 or the name of no table."""

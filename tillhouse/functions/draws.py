@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
+
 _DOUBLE_BITS = 53
 
 
@@ -42,7 +44,7 @@ class Draws:
 
     def chance(self, name: str, probability: float) -> Column:
         if not 0 <= probability <= 1:
-            raise ValueError(f"{probability} isn't a probability.")
+            raise BadOption(f"{probability} isn't a probability.")
         return self.fraction(name) < probability
 
     def choice(self, name: str, values: Sequence) -> Column:

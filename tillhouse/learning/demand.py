@@ -1,14 +1,18 @@
 """Forecasting each article's weekly demand.
 
-One article's weeks are too noisy to show a season, but the chain's aren't. So the forecast is the chain's
-expected units, from its recent level and the same weeks a year earlier, times the article's expected share
-of them, from a regression on its shares in the past.
+One article's weeks are too noisy to show a season, but the chain's aren't. So an article's mean demand is
+the chain's expected units, from its recent level and the same weeks a year earlier, times the article's
+expected share of them, from a regression on its shares in the past. A few large purchases lift that mean
+above the typical week, by an amount that is learned too and taken off.
+
+Weeks are numbered from the first one to forecast, so the past is negative.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import days_between
@@ -22,9 +26,12 @@ from tillhouse.sources.folders import materialize
 BASELINE_WEEKS = 8
 LOOK_BACK_WEEKS = (4, 8, 16, 52)
 YEAR_WEEKS = 52
+# The model learns from this many earlier forecasts, whose outcomes are known.
 TRAINING_ORIGINS = 6
 # A year-old rise or fall is trusted only up to this factor.
 MAX_SEASON_FACTOR = 2.0
+# The amounts, in units, by which the typical week may be found to lie below the mean.
+MEDIAN_GAPS = (0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 13.0)
 
 
 def demand_forecast(
@@ -42,38 +49,38 @@ def demand_forecast(
         .merged(SALES)
         .where(F.col("sold_on").between(start, first_week + timedelta(7 * weeks - 1)))
         .where(~is_out_of_range(SALES, "quantity"))
-        # Weeks are numbered from the first one to forecast, so the past is negative.
         .groupBy("article_id", F.floor(days_between(first_week, "sold_on") / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
     chain_units = dict(weekly.where("week < 0").groupBy("week").sum("units").collect())
-    features = {f"last_{span}_weeks": f"share_{span}" for span in LOOK_BACK_WEEKS}
-    earlier = _shares(weekly, chain_units, [-weeks * back for back in range(1, TRAINING_ORIGINS + 1)], weeks)
-    # Relative to its long-run share, each article is on one scale. Noise grows with that share, like a count's.
-    typical = f"share_{max(LOOK_BACK_WEEKS)}"
-    relative = {name: f"try_divide({share}, {typical})" for name, share in features.items()}
-    change = fit_proportional(earlier.where(f"{typical} > 0"), relative, f"next_share / {typical}", weight=typical)
-    share = F.col(f"share_{BASELINE_WEEKS}") if change is None else F.greatest(change, F.lit(0)) * F.col(typical)
+    chain_units |= dict(enumerate(forecast_chain(chain_units, weeks)))
+    chain = F.expr(f"map({', '.join(f'{week}, {units}D' for week, units in chain_units.items())})")
 
-    forecast = (
-        _shares(weekly, chain_units, [0], weeks)
+    origins = [-weeks * back for back in range(TRAINING_ORIGINS + 1)]
+    articles = materialize(_seen_from(origins, weekly, chain, weeks))
+    expected = (
+        articles.withColumn("share", _learned_share(articles.where("origin < 0")))
         .select("*", F.posexplode("next_units").alias("ahead", "actual_units"))
-        .select(
-            "article_id",
-            F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
-            "actual_units",
-            "baseline_units",
-            (share * F.get(F.lit(forecast_chain(chain_units, weeks)), "ahead")).alias("forecast_units"),
-        )
+        .withColumn("mean_units", F.col("share") * F.try_element_at(chain, F.expr("origin + ahead")))
+    )
+    forecast = expected.where("origin = 0").select(
+        "article_id",
+        F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
+        "actual_units",
+        "baseline_units",
+        _typical_units(expected.where("origin < 0")).alias("forecast_units"),
     )
     return publish(forecast, "demand_forecast", _errors, lake_dir)
 
 
 def forecast_chain(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
-    """The chain's units in weeks 0 and on: its recent mean, changed as it changed a year earlier."""
+    """The chain's units in weeks 0 and on: its recent mean, changed as it changed a year earlier.
+
+    Part of one week's change was chance, so it counts half, and the mean change of all the weeks the other half.
+    """
 
     def mean_before(week: int) -> float:
-        return sum(units_by_week.get(each, 0) for each in range(week - BASELINE_WEEKS, week)) / BASELINE_WEEKS
+        return fmean(units_by_week.get(each, 0) for each in range(week - BASELINE_WEEKS, week))
 
     def season(week: int) -> float:
         compared = [*range(-YEAR_WEEKS - BASELINE_WEEKS, -YEAR_WEEKS), week - YEAR_WEEKS]
@@ -82,14 +89,16 @@ def forecast_chain(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
         factor = units_by_week[week - YEAR_WEEKS] / mean_before(-YEAR_WEEKS)
         return min(max(factor, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
 
-    return [mean_before(0) * season(week) for week in range(weeks)]
+    factors = [season(week) for week in range(weeks)]
+    return [mean_before(0) * (factor + fmean(factors)) / 2 for factor in factors]
 
 
-def _shares(weekly: DataFrame, chain_units: Mapping[int, int], origins: list[int], weeks: int) -> DataFrame:
+def _seen_from(origins: Sequence[int], weekly: DataFrame, chain: Column, weeks: int) -> DataFrame:
     """Each article as seen from each origin: its mean shares of the chain before, and what followed."""
-    chain = F.map_from_arrays(F.lit(list(chain_units)).cast("array<int>"), F.lit(list(chain_units.values())))
-    seen = weekly.withColumn("origin", F.explode(F.lit(origins))).withColumns(
-        {"age": F.expr("origin - week"), "share": F.col("units") / F.try_element_at(chain, "week")}
+    seen = (
+        weekly.withColumn("share", F.try_divide("units", F.try_element_at(chain, "week")))
+        .withColumn("origin", F.explode(F.lit(list(origins))))
+        .withColumn("age", F.expr("origin - week"))
     )
     # A new article's means start with its first sale.
     means = [
@@ -109,6 +118,24 @@ def _shares(weekly: DataFrame, chain_units: Mapping[int, int], origins: list[int
     )
 
 
+def _learned_share(earlier: DataFrame) -> Column:
+    """An article's expected share of the chain's units; its recent one if there is too little to learn from."""
+    # Relative to its long-run share, each article is on one scale. Noise grows with that share, like a count's.
+    typical = f"share_{max(LOOK_BACK_WEEKS)}"
+    features = {f"last_{span}_weeks": f"try_divide(share_{span}, {typical})" for span in LOOK_BACK_WEEKS}
+    change = fit_proportional(earlier.where(f"{typical} > 0"), features, f"next_share / {typical}", weight=typical)
+    return F.col(f"share_{BASELINE_WEEKS}") if change is None else change * F.col(typical)
+
+
+def _typical_units(earlier: DataFrame) -> Column:
+    """`mean_units` less the gap that would have given the earlier forecasts the least absolute error."""
+    candidates = [f"greatest(mean_units - {gap}D, 0)" for gap in MEDIAN_GAPS]
+    # Rounding keeps the order of the sum from breaking ties.
+    errors = [f"coalesce(round(avg(abs({each} - actual_units)), 6), 0)" for each in candidates]
+    found = list(earlier.selectExpr(*errors).first())
+    return F.expr(candidates[found.index(min(found))])
+
+
 def _errors(forecast: DataFrame) -> Figures:
     errors = [f"avg(abs({name}_units - actual_units)) AS {name}_mean_error" for name in ("forecast", "baseline")]
     return forecast.selectExpr(*errors).first().asDict()

@@ -14,8 +14,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached
-
 log = logging.getLogger(__name__)
 
 # Just enough to keep constant or collinear features from breaking a fit.
@@ -37,10 +35,10 @@ def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, weigh
 
 def fit_proportional(rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1") -> Column | None:
     """The least-squares estimate of `label` as a weighted sum of `features`, or None if there is too little to fit."""
-    with cached(_examples(rows, features, label, weight)) as examples:
-        if not examples.where("label != 0").selectExpr("min(label) < max(label)").first()[0]:
-            return None
-        model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight", regParam=RIDGE).fit(examples)
+    examples = _examples(rows, features, label, weight)
+    if not examples.selectExpr("min(nullif(label, 0)) < max(nullif(label, 0))").first()[0]:
+        return None
+    model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight", regParam=RIDGE).fit(examples)
     return _weighted_sum(model, features)
 
 

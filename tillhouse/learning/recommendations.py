@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
 from tillhouse.learning.evaluation import Figures, publish
 from tillhouse.model import ARTICLES, FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.frames import repeat_rows, union_all
@@ -43,7 +44,7 @@ def article_recommendations(
     without a vote follow by popularity, so a member gets `offers` of them unless fewer are left.
     """
     if not 0 < min_confidence <= 1:
-        raise ValueError("The confidence must be above 0 and at most 1.")
+        raise BadOption("The confidence must be above 0 and at most 1.")
     purchases = _purchases(Dataset(spark, data_dir), start, train_until, end)
     bought = purchases.where("times > 0")
     members = HotKeys.find(bought, ["member_id"])

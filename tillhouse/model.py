@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from tillhouse.errors import BadOption
+
 FIRST_DAY = date(2023, 1, 1)
 LAST_DAY = date(2024, 12, 31)
 
@@ -251,5 +253,5 @@ STANDARD_VOLUMES = {
 
 def table_named(name: str) -> Table:
     if name not in TABLES_BY_NAME:
-        raise ValueError(f"There is no table {name!r}; choose from {', '.join(TABLES_BY_NAME)}.")
+        raise BadOption(f"There is no table {name!r}; choose from {', '.join(TABLES_BY_NAME)}.")
     return TABLES_BY_NAME[name]

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
 from tillhouse.functions.draws import Draws
 from tillhouse.operators.dedupe import collapse_repeats, count_copies
 from tillhouse.operators.frames import repeat_rows
@@ -45,6 +46,8 @@ def spoil_distinct(rows: DataFrame, row_count: int, duplicate_rate: float, null_
 
 def copy_count(row_count: int, rate: float) -> int:
     """`rate` of the rows, rounded down. Decimals keep 0.29 of 100 rows from becoming 28."""
+    if not 0 <= rate <= 1:
+        raise BadOption(f"{rate} isn't a share of the rows.")
     return int(row_count * Decimal(str(rate)))
 
 

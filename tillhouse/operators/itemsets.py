@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import report_frame, shuffle_partitions
@@ -49,7 +50,7 @@ class Baskets:
     ) -> "Baskets":
         """The rows that agree on `keys`, none of them null, are a basket, in which each `item` counts once."""
         if min_count < 1:
-            raise ValueError("A frequent set must be in at least one basket.")
+            raise BadOption("A frequent set must be in at least one basket.")
         entries = materialize(rows.select(*keys, F.col(item).alias("item")))
         large = materialize(_large_baskets(entries, keys, block_size))
         large_count = large.count()

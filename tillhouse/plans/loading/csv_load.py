@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import JobFailed
 from tillhouse.functions import sql_types
+from tillhouse.functions.csv_fields import split_fields
 from tillhouse.functions.measures import within_tolerance
 from tillhouse.functions.text import null_if_missing
 from tillhouse.model import LANDING_FILES, SALES, SNAPSHOTS, STANDARD_VOLUMES, TABLES, Table, table_named
@@ -41,7 +42,7 @@ def load_csv_to_database(
     target = load_target(lake)
     announced = data.raw(LANDING_FILES).where(F.col("target_table").isin([table.name for table in TABLES]))
     expected = dict(announced.groupBy("target_table").sum("expected_rows").collect())
-    is_damaged = F.col("field_values").isNull() | (F.size("field_values") > expected_width())
+    is_damaged = _is_damaged(F.col("field_values"), expected_width())
     records = landed_lines(data).select("target_table", "field_values", is_damaged.alias("is_damaged"))
     return load_tables(folders.materialize(records, ["target_table"]), expected, target, AuditLog(lake), tolerance)
 
@@ -117,11 +118,17 @@ def _load_table(records: DataFrame, table: Table, profile: Sequence[Row], target
 
 
 def _csv_records(spark: SparkSession, path: str, table: Table, has_line_breaks: bool) -> DataFrame:
-    """A table's CSV as text. One column more than the table has is read, to catch surplus fields."""
-    schema = ", ".join(f"{name} string" for name in (*table.columns, "surplus"))
-    rows = files.csv_reader(spark, has_line_breaks).schema(schema).csv(path)
+    """A table's CSV as text. Spark keeps the raw text of records with another number of fields; short ones are fine."""
+    schema = ", ".join(f"{name} string" for name in (*table.columns, "_odd_record"))
+    rows = files.csv_reader(spark, has_line_breaks).csv(path, schema, columnNameOfCorruptRecord="_odd_record")
+    odd_fields = split_fields(F.rtrim("_odd_record", F.lit("\r\n")))
     return rows.select(
         F.lit(table.name).alias("target_table"),
         F.array(*table.columns).alias("field_values"),
-        F.col("surplus").isNotNull().alias("is_damaged"),
+        (F.isnotnull("_odd_record") & _is_damaged(odd_fields, F.lit(len(table.columns)))).alias("is_damaged"),
     )
+
+
+def _is_damaged(fields: Column, width: Column) -> Column:
+    """A short line can be padded with nulls. In an unreadable or long one, no value is sure to be in its place."""
+    return fields.isNull() | (F.size(fields) > width)

@@ -10,8 +10,9 @@ from tillhouse.model import FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.frames import one_row_each, with_doubles, with_zeros
 from tillhouse.operators.ordered import numbered, tile
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import materialize
 
-SCORES = ("r_score", "f_score", "m_score")
+MEASURES_BY_SCORE = {"r_score": "last_sold_on", "f_score": "frequency", "m_score": "monetary"}
 SCORE_LEVELS = 5
 NO_PURCHASE = "no_purchase"
 
@@ -19,8 +20,9 @@ NO_PURCHASE = "no_purchase"
 def rfm_scores(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """Score every member from 1 to 5 on recency, frequency and spend. Members who bought nothing have no scores."""
     scored = _all_members_scored(Dataset(spark, data_dir), start, end)
+    recency = days_between("last_sold_on", end).alias("recency_days")
     return with_doubles(with_zeros(scored, "frequency", "monetary"), "monetary").select(
-        "member_id", days_between("last_sold_on", end).alias("recency_days"), "frequency", "monetary", *SCORES
+        "member_id", recency, "frequency", "monetary", *MEASURES_BY_SCORE
     )
 
 
@@ -79,22 +81,20 @@ def purchase_totals(sales: DataFrame, members: DataFrame, *by: str) -> DataFrame
 def score_buyers(totals: DataFrame, *by: str) -> DataFrame:
     """Add the three scores to `purchase_totals`: a buyer's exact quintile within `by`, ties going by member id.
 
-    The measures are stacked, so that one distributed sort ranks all three.
+    Each buyer becomes one row per score, holding only that score's measure, so one distributed sort ranks all three.
     """
-    measures = zip(SCORES, (F.unix_date("last_sold_on"), F.col("frequency"), F.col("monetary")))
-    each_measure = one_row_each({"score": name, "value": value.cast("decimal(38,6)")} for name, value in measures)
-    ranked = numbered(totals.select("member_id", *by, each_measure), ["value", "member_id"], by=[*by, "score"])
-
-    def of(score: str, value: Column) -> Column:
-        return F.max(F.when(F.col("score") == score, value))
-
-    value = F.col("value")
-    quintile = tile(F.col("position"), F.col("total_rows"), SCORE_LEVELS)
-    return ranked.groupBy("member_id", *by).agg(
-        of("r_score", F.date_from_unix_date(value.cast("int"))).alias("last_sold_on"),
-        of("f_score", value.cast("bigint")).alias("frequency"),
-        of("m_score", value).alias("monetary"),
-        *[of(score, quintile).alias(score) for score in SCORES],
+    measures = list(MEASURES_BY_SCORE.values())
+    one_measure_each = one_row_each(
+        {"score": score, **{name: F.when(F.lit(name == measure), F.col(name)) for name in measures}}
+        for score, measure in MEASURES_BY_SCORE.items()
+    )
+    # The sort reads its input twice, first to pick its ranges.
+    stacked = materialize(totals).select("member_id", *by, one_measure_each)
+    ranked = numbered(stacked, [*measures, "member_id"], by=[*by, "score"])
+    scored = ranked.withColumn("level", tile(F.col("position"), F.col("total_rows"), SCORE_LEVELS))
+    return scored.groupBy("member_id", *by).agg(
+        *[F.max(name).alias(name) for name in measures],
+        *[F.expr(f"max(level) FILTER (WHERE score = '{score}') AS {score}") for score in MEASURES_BY_SCORE],
     )
 
 

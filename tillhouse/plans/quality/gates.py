@@ -11,6 +11,7 @@ from tillhouse.operators.frames import one_row_each, union_all
 from tillhouse.operators.ids import id_census
 from tillhouse.operators.profile import count_nulls
 from tillhouse.operators.rules import check_references, failed_rules, is_out_of_range
+from tillhouse.session import concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Gather, Lake
 
@@ -41,7 +42,7 @@ def quarantine_sales(spark: SparkSession, data_dir: str, *, lake_dir: str | None
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score sales, stock and returns on duplicates, null text, values out of range and broken references."""
     data = Dataset(spark, data_dir)
-    scores = union_all(_scores(data, table) for table in MAIN_NUMBERS)
+    scores = union_all(concurrently(spark, lambda table: _scores(data, table), MAIN_NUMBERS))
     return scores.select(
         "table_name",
         "rule_name",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
 from tillhouse.functions.measures import days_between, ratio
 from tillhouse.model import LAST_DAY, PAIR, SALES
 from tillhouse.plans.stock.timeline import supply_terms
@@ -61,7 +62,7 @@ def smoothed_weekly_demand(
 ) -> DataFrame:
     """Smooth each pair's weekly units exponentially from its first sale on; the last level is next week's forecast."""
     if not 0 < smoothing <= 1:
-        raise ValueError("The smoothing factor must be above 0 and at most 1.")
+        raise BadOption("The smoothing factor must be above 0 and at most 1.")
     weeks = (last_sunday - first_monday).days // 7 + 1
     series = (
         Dataset(spark, data_dir)

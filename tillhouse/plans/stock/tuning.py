@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadOption
 from tillhouse.functions.measures import days_between, ratio
 from tillhouse.model import FIRST_DAY, LAST_DAY, PAIR, PROVIDERS, SALES, SNAPSHOTS
 from tillhouse.operators.frames import with_zeros
@@ -63,9 +64,9 @@ def tune_stock_levels(
     """
     search_days = (end - start).days + 1 - holdout_days
     if min(search_days, holdout_days) <= 0:
-        raise ValueError("The holdout must leave days on both sides.")
+        raise BadOption("The holdout must leave days on both sides.")
     if yearly_holding_cost <= 0:
-        raise ValueError("If stock costs nothing to hold, no level is high enough.")
+        raise BadOption("If stock costs nothing to hold, no level is high enough.")
     costs = Costs(lost_sale_cost, yearly_holding_cost / 365, order_cost)
 
     pairs = _with_levels_to_try(_pairs_with_demand(Dataset(spark, data_dir), start, end, search_days), costs)

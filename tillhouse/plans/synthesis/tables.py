@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import model
+from tillhouse.errors import BadOption
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.text import ean13_check_digit
 from tillhouse.model import Table
@@ -46,10 +47,10 @@ class Blueprint:
     def __post_init__(self) -> None:
         for name, volume in self.volumes.items():
             if volume < 0:
-                raise ValueError(f"{name} can't have {volume} rows.")
+                raise BadOption(f"{name} can't have {volume} rows.")
             model.table_named(name)
         if self.end <= self.start:
-            raise ValueError("The date range must hold at least one day.")
+            raise BadOption("The date range must hold at least one day.")
 
 
 def generate(spark: SparkSession, table: Table, blueprint: Blueprint) -> DataFrame:

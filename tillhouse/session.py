@@ -1,8 +1,7 @@
 """Starting a Spark session, and the few things that jobs ask of one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,18 +18,21 @@ MAX_CONCURRENT_STEPS = 8
 # The JVM only interprets a method of over 8,000 bytes. With this limit, Spark generates several shorter ones.
 COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # An application runs one job, whose steps and batches use the same generated classes again and again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one that spark-submit was given is used."""
-    builder = (
-        SparkSession.builder.appName("tillhouse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(*COMPILABLE_METHODS)
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("tillhouse").config(*COMPILABLE_METHODS)
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -56,13 +58,3 @@ def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in started]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

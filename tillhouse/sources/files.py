@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import BadOption
+
 FORMATS = ("csv", "parquet")
 
 # A CSV file with line breaks in its values is read by one task, so no file may grow large.
@@ -25,7 +27,7 @@ _NULL_MARKER = "\uffff\ufffe<null>"
 def check_formats(formats: Sequence[str]) -> None:
     """Raise, before anything is written, unless `formats` are one or more different known ones."""
     if not formats or len(set(formats) & set(FORMATS)) != len(formats):
-        raise ValueError(f"Choose one or more formats from {', '.join(FORMATS)}, each once.")
+        raise BadOption(f"Choose one or more formats from {', '.join(FORMATS)}, each once.")
 
 
 def export_path(folder: str, name: str, file_format: str) -> str:

@@ -8,9 +8,9 @@ from tillhouse.model import RETURNS, SALES
 from tillhouse.operators.dedupe import merge_copies
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.session import cached
 from tillhouse.sources.commits import AppendTable, KeyedTable
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import MAX_FILES, MONTH, is_in_reach, run_stream, with_month
 
@@ -46,14 +46,14 @@ def stream_return_matching(
     def match(batch: DataFrame, number: int) -> None:
         days = batch.where("return_id IS NULL").select("sale_id", "sold_on").distinct()
         new_sales = sale_days.commit(with_month(days, "sold_on"), number)
-        with cached(with_month(batch.where("return_id IS NOT NULL"), "returned_on")) as new_returns:
-            sales = sale_days.read().where(is_in_reach(new_returns, "returned_on", days_before=window_days))
-            changes = _with_earliest_sale(new_returns, sales, window_days)
-            if number > 0:
-                waiting = outcomes.read(before=number).where(is_in_reach(new_sales, "sold_on", days_after=window_days))
-                found = _with_earliest_sale(waiting, new_sales, window_days).where("sold_on IS NOT NULL")
-                changes = changes.unionByName(found)
-            outcomes.commit(changes, number)
+        new_returns = materialize(with_month(batch.where("return_id IS NOT NULL"), "returned_on"))
+        sales = sale_days.read().where(is_in_reach(new_returns, "returned_on", days_before=window_days))
+        changes = _with_earliest_sale(new_returns, sales, window_days)
+        if number > 0:
+            waiting = outcomes.read(before=number).where(is_in_reach(new_sales, "sold_on", days_after=window_days))
+            found = _with_earliest_sale(waiting, new_sales, window_days).where("sold_on IS NOT NULL")
+            changes = changes.unionByName(found)
+        outcomes.commit(changes, number)
 
     sales = data.stream(SALES, max_files).select("sale_id", "sold_on")
     returns = data.stream(RETURNS, max_files).select("return_id", "sale_id", "returned_on")
