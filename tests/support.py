@@ -60,7 +60,10 @@ def add_file(folder: Path | str, table: Table, rows: pa.Table) -> None:
     """Let one more file of the table arrive in a data set."""
     table_folder = Path(folder) / f"{table.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_folder / f"part-{len(list(table_folder.iterdir())):05d}.parquet")
+    # A running stream must not see the file before it is whole.
+    hidden = table_folder / "_arriving"
+    pq.write_table(rows, hidden)
+    hidden.rename(table_folder / f"part-{len(list(table_folder.iterdir())):05d}.parquet")
 
 
 def write_dataset(folder: Path, **rows: Iterable[Mapping]) -> str:

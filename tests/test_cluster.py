@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_matches_definition, plan_of, write_dataset
+from tests.support import assert_matches_definition, assert_same_rows, given_dataset, plan_of, write_dataset
 from tillhouse.jobs import JOBS
 from tillhouse.model import SALES
 from tillhouse.plans.sales.totals import store_sales_calendar
@@ -50,6 +50,21 @@ def test_merged_sales_are_not_merged_again_and_filters_reach_their_files(session
     assert "GreaterThanOrEqual(sold_on,2023-01-01)" in plan
 
 
+@pytest.mark.parametrize("job", ["merge_duplicate_sales", "drop_exact_duplicates", "safety_stock_levels"])
+def test_of_a_larger_table_only_the_repeated_ids_are_merged(session, job):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    data_dir = given_dataset("sf0.001")
+    result = JOBS[job](session, data_dir)
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(result))
+    assert_matches_definition(result, job, data_dir)
+
+
+def test_planted_duplicates_do_not_depend_on_how_repeats_are_found(spark, session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    data_dir = given_dataset("sf0.001")
+    assert_same_rows(*(JOBS["inject_duplicates_and_nulls"](each, data_dir).collect() for each in (spark, session)))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(session, tmp_path):
     shared = tmp_path / "shared"
     kept = folders.materialize(session.range(3))

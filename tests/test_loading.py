@@ -22,7 +22,7 @@ from tillhouse.plans.loading.extract import extract_table
 from tillhouse.session import report_frame
 from tillhouse.sources import files
 from tillhouse.sources.audit import AuditLog
-from tillhouse.sources.database import PASSWORD_VARIABLE, Database
+from tillhouse.sources.database import PASSWORD_VARIABLE, URL_VARIABLE, Database
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import load_target
@@ -195,6 +195,28 @@ def test_rows_that_a_repeated_task_inserted_twice_are_loaded_anew(spark, sql_dat
     assert (sql_database.count("numbers"), next(inserts)) == (10, 2)
 
 
+def test_sql_server_gets_sized_columns_and_each_table_its_batch_size(spark, tmp_path, sql_database, monkeypatch):
+    statements, batch_sizes = [], {}
+
+    def note_insert(writer, url, name, mode, properties):
+        batch_sizes[name] = properties["batchsize"]
+
+    # The address is made up for the test, and nothing connects to it.
+    monkeypatch.setenv(URL_VARIABLE, "jdbc:sqlserver://database.invalid")
+    monkeypatch.setattr(DataFrameWriter, "jdbc", note_insert)
+    monkeypatch.setattr(Database, "execute", lambda database, statement: statements.append(statement))
+    monkeypatch.setattr(Database, "exists", lambda database, name: True)
+    monkeypatch.setattr(Database, "count", lambda database, name: 1)
+    delivered = landed(("providers", [f"1,{'x' * 40},,3,4.5,1"]), ("sale_transactions", ["1"]))
+    load_csv_to_database(spark, write_dataset(tmp_path, **delivered))
+    assert statements[:2] == [
+        "DROP TABLE providers",
+        "CREATE TABLE dbo.[providers] ([provider_id] BIGINT NULL, [legal_name] NVARCHAR(80) NULL, "
+        "[country] NVARCHAR(255) NULL, [lead_days] BIGINT NULL, [quality_score] FLOAT NULL, [is_active] BIGINT NULL)",
+    ]
+    assert batch_sizes == {"providers": "5000", "sale_transactions": "10000"}
+
+
 def test_counts_are_verified_in_the_database(spark, sql_database):
     sql_database.replace("stores", spark.range(150), 150, batch_rows=100)
     sql_database.replace("providers", spark.range(792), 792, batch_rows=100)

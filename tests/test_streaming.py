@@ -1,6 +1,8 @@
 """Streams give their batch definition's result however rows are ordered and batched, and across stops and replays."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -79,6 +81,22 @@ def test_a_snapshot_from_the_future_is_quarantined_and_hides_nothing(spark, tmp_
     assert values(quarantine.read(), "snapshot_id") == [2]
 
 
+def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path, lake_dir):
+    data_dir = write_dataset(tmp_path, stock_snapshots=[{}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_current_stock, spark, data_dir, lake_dir=lake_dir, every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path, SNAPSHOTS, arrow_table(SNAPSHOTS, [{"snapshot_id": 2}]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "snapshot_id") == [2]
+
+
 def test_the_running_quality_counts_agree_with_bronze(spark, awkward_dir, lake_dir):
     counts = ("file_id", "data_lines", "bad_lines", "last_line_no")
     from_bronze = by_key(stream_landing_ingest(spark, awkward_dir, lake_dir=lake_dir), *counts)

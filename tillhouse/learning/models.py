@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 # Just enough to keep constant or collinear features from breaking a fit.
 RIDGE = 1e-4
 MAX_PASSES = 20
+# MLlib refuses a label whose variance is lost in rounding.
+MIN_LABEL_SPREAD = 1e-4
 # Beyond this many decimals, coefficients only show the order in which the sums were taken.
 COEFFICIENT_DECIMALS = 5
 
@@ -34,9 +36,9 @@ def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, weigh
 
 
 def fit_proportional(rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1") -> Column | None:
-    """The least-squares estimate of `label` as a weighted sum of `features`, or None if there is too little to fit."""
+    """The least-squares estimate of `label` as a weighted sum of `features`, or None if the label hardly varies."""
     examples = _examples(rows, features, label, weight)
-    if not examples.selectExpr("min(nullif(label, 0)) < max(nullif(label, 0))").first()[0]:
+    if not examples.selectExpr(f"stddev_pop(label) > {MIN_LABEL_SPREAD} * abs(avg(label))").first()[0]:
         return None
     model = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight", regParam=RIDGE).fit(examples)
     return _weighted_sum(model, features)

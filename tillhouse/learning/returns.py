@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import days_between, sums
 from tillhouse.learning.evaluation import publish, risk_quality
 from tillhouse.learning.models import fit_logistic
 from tillhouse.model import ARTICLES, PROVIDERS, RETURNS, SALES
@@ -18,10 +19,13 @@ from tillhouse.sources.folders import materialize
 PRIOR_SALES = 200
 # What is assumed of a category without any sales.
 SALES_PER_RETURN = 20
+# The training sales are cut into this many periods of this many days. The oldest also takes all before it.
+PERIODS = 3
+PERIOD_DAYS = 150
 
 FEATURES = {
     "category_record": "ln(category_rate)",
-    "article_record": f"ln((other_returns / category_rate + {PRIOR_SALES}) / (other_sales + {PRIOR_SALES}))",
+    "article_record": f"ln((earlier_returns / category_rate + {PRIOR_SALES}) / (earlier_sales + {PRIOR_SALES}))",
     "provider_quality": "quality_score - 4",
     "has_no_quality": "quality_score IS NULL",
     "price": "ln(1 + greatest(list_price, 0))",
@@ -46,10 +50,25 @@ def return_risk(
     out, because their returns weren't in yet.
     """
     data = Dataset(spark, data_dir)
-    traits = ["article_id", "channel", "quantity_class", "is_discounted"]
+    sales = _labelled_sales(data, start - timedelta(settling_days), start, end)
+    # Sales that look alike are one weighted example, so the passes of the fit don't grow with the sales.
+    alike = materialize(sales.groupBy(*sales.drop("sale_id").columns).agg(F.count("*").alias("sale_count")))
+    records = _article_records(data, alike)
+    keys = ["article_id", "periods_back"]
+
+    examples = lookup(alike.where("periods_back > 0"), records, keys)
+    risk = fit_logistic(examples, FEATURES, "was_returned", weight="sale_count")
+    later = lookup(sales.where("periods_back = 0"), records, keys, spread_by="sale_id")
+    scored = later.select("sale_id", "was_returned", risk.alias("risk"))
+    return publish(scored, "return_risk", partial(risk_quality, outcome="was_returned"), lake_dir)
+
+
+def _labelled_sales(data: Dataset, train_before: date, start: date, end: date) -> DataFrame:
+    """The traits and the outcome of each sale. `periods_back` is 0 for those to score and positive for training."""
     returns = data.raw(RETURNS).groupBy("sale_id").agg(F.min("returned_on").alias("returned_on"))
-    is_training = F.col("sold_on") < start - timedelta(settling_days)
-    sales = materialize(
+    is_training = F.col("sold_on") < train_before
+    periods_back = F.least(F.ceil(days_between("sold_on", train_before) / PERIOD_DAYS), F.lit(PERIODS))
+    return materialize(
         data.merged(SALES)
         .where(is_training | F.col("sold_on").between(start, end))
         .join(returns, "sale_id", "left")
@@ -59,38 +78,31 @@ def return_risk(
             F.lower(F.trim("channel")).alias("channel"),
             F.expr("int(log2(least(greatest(quantity, 1), 64))) AS quantity_class"),
             F.expr("discount_pct > 0 AS is_discounted"),
-            is_training.alias("is_training"),
+            F.when(is_training, periods_back).otherwise(0).alias("periods_back"),
             (F.col("returned_on").isNotNull() & (~is_training | (F.col("returned_on") < start))).alias("was_returned"),
         )
     )
-    records = _article_records(data, sales)
 
-    def described(rows: DataFrame, spread_by: str) -> DataFrame:
-        """A training sale's own outcome is taken out of its article's record, or the model would read it there."""
-        return lookup(rows, records, "article_id", spread_by, like=sales).selectExpr(
-            "*",
-            "sale_count - int(is_training) AS other_sales",
-            "return_count - int(is_training AND was_returned) AS other_returns",
-        )
-
-    # Sales that look alike are one weighted example, so the passes of the fit don't grow with the sales.
-    examples = materialize(sales.where("is_training").groupBy(*traits, "is_training", "was_returned").count())
-    risk = fit_logistic(described(examples, "count"), FEATURES, "was_returned", weight="count")
-    scored = described(sales.where("NOT is_training"), "sale_id").select("sale_id", "was_returned", risk.alias("risk"))
-    return publish(scored, "return_risk", partial(risk_quality, outcome="was_returned"), lake_dir)
 
+def _article_records(data: Dataset, alike: DataFrame) -> DataFrame:
+    """Per article and period: its earlier sales and returns, its category's return rate, its price and its quality.
 
-def _article_records(data: Dataset, sales: DataFrame) -> DataFrame:
-    """Per article sold: its training sales and returns, its category's return rate, its price and quality."""
-    counts = sales.groupBy("article_id").agg(
-        F.expr("count_if(is_training) AS sale_count"), F.expr("count_if(is_training AND was_returned) AS return_count")
+    A record covers only the periods before its own. Otherwise it would give away the outcomes to be learned.
+    """
+    earlier = Window.partitionBy("article_id").orderBy("periods_back").rowsBetween(1, PERIODS)
+    counts = (
+        alike.groupBy("article_id", "periods_back")
+        .agg(*sums("sale_count"), F.expr("sum(IF(was_returned, sale_count, 0)) AS return_count"))
+        .withColumn("earlier_sales", F.sum("sale_count").over(earlier))
+        .withColumn("earlier_returns", F.sum("return_count").over(earlier))
     )
     # As a struct, the null category of the unknown articles is a key like any other.
     articles = counts.join(data.merged(ARTICLES), "article_id", "left").withColumn("category", F.struct("category_l1"))
     articles = materialize(articles.select(*counts.columns, "category", "provider_id", "list_price"))
-    smoothed_rate = F.expr(f"(sum(return_count) + 1) / (sum(sale_count) + {SALES_PER_RETURN})")
-    rates = articles.groupBy("category").agg(smoothed_rate.alias("category_rate"))
+
+    returned, sold = (f"sum(IF(periods_back > 0, {name}, 0))" for name in ("return_count", "sale_count"))
+    rates = articles.groupBy("category").agg(F.expr(f"({returned} + 1) / ({sold} + {SALES_PER_RETURN}) category_rate"))
     providers = data.merged(PROVIDERS).where(~is_out_of_range(PROVIDERS, "quality_score"))
-    rated = lookup(articles, rates, "category", spread_by="article_id")
     qualities = providers.select("provider_id", "quality_score")
+    rated = lookup(articles.drop("sale_count", "return_count"), rates, "category", spread_by="article_id")
     return materialize(lookup(rated, qualities, "provider_id", spread_by="article_id", like=articles))

@@ -28,7 +28,8 @@ def upsert_delivered_sales(spark: SparkSession, data_dir: str, *, lake_dir: str
     lake = Lake.at(spark, lake_dir)
     schema = f"{SALES.schema}, row_origin string, received_at timestamp_ntz, file_id bigint, line_no bigint"
     sales = KeyedTable(spark, lake.path("silver", "current_sales"), schema, keys=[SALES.id])
-    sales.commit(data.merged(SALES).withColumn("row_origin", F.lit("kept")), number=0)
+    if sales.next_commit() == 0:
+        sales.commit(data.merged(SALES).withColumn("row_origin", F.lit("kept")))
 
     delivery = Delivery.of(data, SALES).stored()
     line = F.struct(*DELIVERY_ORDER)
@@ -54,7 +55,8 @@ def upsert_member_last_purchase(
     data = Dataset(spark, data_dir)
     path = Lake.at(spark, lake_dir).path("silver", "current_members")
     members = KeyedTable(spark, path, MEMBERS.schema, keys=[MEMBERS.id])
-    members.commit(data.raw(MEMBERS), number=0)
+    if members.next_commit() == 0:
+        members.commit(data.raw(MEMBERS))
 
     before = members.read().withColumn("was_stored", F.lit(True))
     bought = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import month_of, sales_totals, sums
 from tillhouse.model import MEMBERS, SALES
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import row_counts
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources import folders
@@ -94,7 +95,7 @@ def hide_rare_attributes(rows: DataFrame, attributes: Sequence[str], min_group:
         is_common = F.sum("_rows").over(Window.partitionBy(*attributes)) >= min_group
         shown = shown.withColumn(name, F.when(is_common, F.col(name)))
     others = rows.withColumn("_combination", F.struct(*attributes)).drop(*attributes)
-    return others.join(folders.materialize(shown), "_combination").select(*rows.columns)
+    return lookup(others, folders.materialize(shown), "_combination", how="inner").select(*rows.columns)
 
 
 def _zone(role: str) -> str:

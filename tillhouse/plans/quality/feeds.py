@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio, sums
+from tillhouse.functions.measures import or_zero, ratio, sums
 from tillhouse.model import FIRST_DAY, LAST_DAY
 from tillhouse.plans.sales.totals import store_days
 from tillhouse.sources.dataset import Dataset
@@ -49,12 +49,18 @@ def unusual_sales_days(
     that. A day is unusual if it lies over `deviations` standard deviations from the mean of the last
     `history_days`. The variance counts as at least that mean plus one, so quiet stores raise no false alarms.
     """
-    history = Window.partitionBy("store_id").orderBy("sale_day").rowsBetween(-history_days, -1)
+
+    def over_history(value: Column) -> Column:
+        """The difference of two running sums, which unlike a sliding one needn't be taken anew for each day."""
+        by_day = Window.partitionBy("store_id").orderBy("sale_day")
+        before, too_old = (by_day.rowsBetween(Window.unboundedPreceding, -back) for back in (1, history_days + 1))
+        return F.sum(value).over(before) - or_zero(F.sum(value).over(too_old))
+
     # Sums in decimals, multiplied through by the days, make the comparison exact.
     sales = F.col("sale_count").cast("decimal(15)")
-    moments = {"days": F.count("*"), "sum": F.sum(sales), "squares": F.sum(sales * sales)}
-    days = store_days(Dataset(spark, data_dir), start, end)
-    days = days.withColumns({name: moment.over(history) for name, moment in moments.items()})
+    days = store_days(Dataset(spark, data_dir), start, end).withColumns(
+        {"days": over_history(F.lit(1)), "sum": over_history(sales), "squares": over_history(sales * sales)}
+    )
     offset = "(sale_count * days - sum)"
     variance = "greatest(squares * days - sum * sum, (sum + days) * days)"
     return days.where(f"days = {history_days} AND {offset} * {offset} > {deviations**2} * {variance}").selectExpr(
