@@ -13,14 +13,14 @@ from tillhouse.model import TABLES
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_every_job_explains_itself_and_is_in_the_readme(capsys):
+def test_every_job_explains_itself_and_is_documented(capsys):
     parser = build_parser()
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    manual = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text("utf-8")
     for name, job in JOBS.items():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
-        assert f"`{name}`" in readme
+        assert f"### {name}\n" in manual
 
 
 def test_generating_loading_and_verifying_from_the_command_line(tmp_path, lake_dir, sql_database, capsys):

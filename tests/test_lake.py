@@ -182,6 +182,15 @@ def test_commits_are_upserted_compacted_and_ignored_when_repeated(spark, lake_di
     assert not still_read & {Path(folder).name for folder in table.superseded_folders()}
 
 
+def test_what_a_replay_of_the_last_commit_reads_is_not_superseded(spark, lake_dir):
+    table = AppendTable(spark, lake_dir, "id bigint", fan_in=2)
+    superseded = []
+    for _ in range(3):
+        table.commit(spark.range(1))
+        superseded.append(len(table.superseded_folders()))
+    assert superseded == [0, 0, 2]
+
+
 def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, lake_dir):
     table = AppendTable(spark, lake_dir, "id bigint")
     table.commit(spark.range(3))

@@ -43,7 +43,11 @@ def demand_forecast(
     first_week: date = date(2024, 12, 2),
     weeks: int = 4,
 ) -> DataFrame:
-    """Forecast each article's units for the `weeks` from `first_week` on, beside a plain mean and what was sold."""
+    """Forecast each article's units for the `weeks` from `first_week` on, beside a plain mean and what was sold.
+
+    Only sales before `first_week` are learned from. The errors of the forecast and of the mean of the last
+    eight weeks are recorded, to show whether the model earns its keep.
+    """
     weekly = materialize(
         Dataset(spark, data_dir)
         .merged(SALES)

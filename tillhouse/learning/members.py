@@ -37,7 +37,11 @@ def member_clusters(
     end: date = LAST_DAY,
     seed: int = 42,
 ) -> DataFrame:
-    """Learn groups of buyers with similar recency, frequency and spend, by k-means on their standardised logarithms."""
+    """Learn groups of buyers with similar recency, frequency and spend, by k-means on their standardised logarithms.
+
+    Unlike the RFM segments, these follow the data and not fixed cut-offs. Logarithms keep a few very large
+    buyers, such as the house card, from setting the scale.
+    """
     data = Dataset(spark, data_dir)
     totals = purchase_totals(data.merged(SALES).where(F.col("sold_on").between(start, end)), data.ids(MEMBERS))
     measures = {

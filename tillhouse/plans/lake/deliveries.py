@@ -12,7 +12,11 @@ from tillhouse.sources.landing import Delivery, is_data_line
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str, *, tolerance: float = 0.01) -> DataFrame:
-    """Compare each file's rows with the count its sender declared, and spot missing, unlisted and re-sent files."""
+    """Compare each file's rows with the count its sender declared, and spot missing, unlisted and re-sent files.
+
+    A file cut short in transit can consist of sound rows, so only its count gives it away. A file is re-sent if
+    one of the same name came earlier.
+    """
     data = Dataset(spark, data_dir)
     files = data.raw(LANDING_FILES)
     arrival = F.struct("received_at", "file_id")
@@ -39,7 +43,10 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str, *, tolerance: float
 
 
 def diff_delivered_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which delivered member records are new, the same or changed, and in which columns."""
+    """Show which delivered member records are new, the same or changed, and in which columns.
+
+    This previews what merging the deliveries would do. Only a member's last well-formed line counts.
+    """
     data = Dataset(spark, data_dir)
     compared = diff_records(Delivery.of(data, MEMBERS).latest(), data.raw(MEMBERS), MEMBERS.id)
     return compared.select("member_id", "file_id", "outcome", "changed_columns")

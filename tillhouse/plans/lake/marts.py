@@ -13,7 +13,11 @@ from tillhouse.sources.lake import Gather, Lake
 
 
 def gold_store_month_mart(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Publish sales, returns and stock-outs side by side for each store and month."""
+    """Publish sales, returns and stock-outs side by side for each store and month.
+
+    Each fact counts in its own store and month, so a refund lowers the month in which the goods came back.
+    Rejected returns don't count. The facts are totalled apart, as a join would multiply them.
+    """
     data = Dataset(spark, data_dir)
 
     def by_store_and_month(rows: DataFrame, day: str) -> GroupedData:

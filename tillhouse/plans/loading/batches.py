@@ -39,14 +39,18 @@ class Batch(NamedTuple):
 
 
 def insert_batch_plan(spark: SparkSession, data_dir: str, *, batch_rows: int = 10_000) -> DataFrame:
-    """Cut the sales, in order of id, into insert batches of equal size, with the load's progress after each."""
+    """Cut the sales, in order of id, into insert batches of equal size, with the load's progress after each.
+
+    The plan tells which ids a failed batch held. Repeated rows count, so an id can lie in several batches.
+    """
     # The second sort key lets the copies of one id fall into several slices, however many there are.
     ids = Dataset(spark, data_dir).raw(SALES).select("sale_id", F.hash("_metadata.row_index").alias("tie_break"))
-    ends_of_batches = numbered(ids, ids.columns).where(f"position % {batch_rows} <= 1 OR position = total_rows")
-    return ends_of_batches.groupBy(F.expr(f"(position - 1) DIV {batch_rows} + 1").alias("batch_no")).agg(
+    batch_no = F.expr(f"(position - 1) DIV {batch_rows} + 1").alias("batch_no")
+    batches = numbered(ids, ids.columns).groupBy(batch_no)
+    return batches.agg(
         F.min("sale_id").alias("first_sale_id"),
         F.max("sale_id").alias("last_sale_id"),
-        F.expr("max(position) - min(position) + 1 AS row_count"),
+        F.count("*").alias("row_count"),
         F.max("position").alias("rows_so_far"),
         F.expr("100 * max(position) / max(total_rows) AS percent_done"),
     )

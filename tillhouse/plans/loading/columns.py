@@ -22,7 +22,10 @@ _INTEGER, _NUMBER, _TEXT = range(3)
 
 
 def normalize_null_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the spellings of a missing value, and NaN, into real nulls in the article catalogue."""
+    """Turn the spellings of a missing value, and NaN, into real nulls in the article catalogue.
+
+    A database would store `NA` as text and may refuse NaN. Only exact spellings count, so `na` stays.
+    """
     return normalize_nulls(Dataset(spark, data_dir).raw(ARTICLES))
 
 
@@ -83,7 +86,11 @@ def lossless_type() -> Column:
 
 
 def create_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the CREATE TABLE statement of each table, sizing its text columns from the data."""
+    """Derive the CREATE TABLE statement of each table, sizing its text columns from the data.
+
+    A text column gets room for twice its longest value. Columns are nullable and there are no keys, so that
+    dirty rows load too and can be checked afterwards.
+    """
     data = Dataset(spark, data_dir)
     return union_all(create_table_statement(data.raw(table), table.name) for table in TABLES)
 

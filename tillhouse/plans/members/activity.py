@@ -27,7 +27,10 @@ GRAINS = ("store_month", "store", "month", "total")
 def member_cohort_retention(
     spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
-    """Follow each month's new members, and show how many of them buy in that month and in each later one."""
+    """Follow each month's new members, and show how many of them buy in that month and in each later one.
+
+    Comparing cohorts at the same age tells whether newer members stay as well as older ones did.
+    """
     data = Dataset(spark, data_dir)
     joined = data.raw(MEMBERS).where(F.col("registered_on").between(start, end))
     members = joined.select("member_id", month_of("registered_on").alias("cohort_month"))
@@ -57,7 +60,10 @@ def member_cohort_retention(
 
 
 def member_profile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break members, buyers and revenue down by gender, age band, both together, preferred channel and city."""
+    """Break members, buyers and revenue down by gender, age band, both together, preferred channel and city.
+
+    Every breakdown covers all members, so their totals agree. A missing label is a group of its own.
+    """
     data = Dataset(spark, data_dir)
     bought = data.merged(SALES).groupBy("member_id").agg(*sales_totals())
     groups = one_row_each(

@@ -18,7 +18,11 @@ NO_PURCHASE = "no_purchase"
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
-    """Score every member from 1 to 5 on recency, frequency and spend. Members who bought nothing have no scores."""
+    """Score every member from 1 to 5 on recency, frequency and spend. Members who bought nothing have no scores.
+
+    A score is the buyer's fifth among all buyers of the period, 5 being the best; ties go by member id. Recency
+    comes from the sales, because the members' own last purchase dates are stale.
+    """
     scored = _all_members_scored(Dataset(spark, data_dir), start, end)
     recency = days_between("last_sold_on", end).alias("recency_days")
     return with_doubles(with_zeros(scored, "frequency", "monetary"), "monetary").select(
@@ -27,7 +31,12 @@ def rfm_scores(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, e
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
-    """Group the members into named segments, with each segment's share of members and of revenue."""
+    """Group the members into named segments, with each segment's share of members and of revenue.
+
+    Campaigns are aimed at these. A champion scores 4 or more on all three measures, and a loyal member on
+    frequency. Of the rest, those with a recency of 2 or less are at risk if their frequency is 3 and lost if it
+    is lower. Everyone else who bought is regular.
+    """
     segments = (
         _all_members_scored(Dataset(spark, data_dir), start, end)
         .withColumnRenamed("monetary", "revenue")
@@ -52,7 +61,10 @@ def rfm_segments(spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY,
 def rfm_segment_migration(
     spark: SparkSession, data_dir: str, *, from_year: int = FIRST_DAY.year, to_year: int = LAST_DAY.year
 ) -> DataFrame:
-    """Show how members moved between segments from one year to another, each year being scored on its own."""
+    """Show how members moved between segments from one year to another, each year being scored on its own.
+
+    The segments' sizes hardly change, as they are cut by rank. The moves show whether good members are kept.
+    """
     data = Dataset(spark, data_dir)
     years = {"from_segment": from_year, "to_segment": to_year}
     sales = data.merged(SALES).withColumn("year", F.year("sold_on")).where(F.col("year").isin(from_year, to_year))

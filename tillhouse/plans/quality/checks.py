@@ -55,7 +55,10 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values and dates outside their declared ranges. Nulls and NaN aren't checked."""
+    """Count the values and dates outside their declared ranges. Nulls and NaN aren't checked.
+
+    Both ends of a range are allowed. Failures that are all too high hint at a wrong unit or century.
+    """
     data = Dataset(spark, data_dir)
 
     def check(table: Table) -> DataFrame:
@@ -75,7 +78,11 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labels and times of day in members, sales and returns that aren't allowed, with their counts."""
+    """List the labels and times of day in members, sales and returns that aren't allowed, with their counts.
+
+    Reports group labels exactly as written, so another case or a stray space would split their totals.
+    `first_id` points to an example.
+    """
     data = Dataset(spark, data_dir)
 
     def violations(table: Table) -> DataFrame:
@@ -94,7 +101,10 @@ def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def barcode_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each article's EAN-13 barcode, and count the other articles that carry the same one."""
+    """Validate each article's EAN-13 barcode, and count the other articles that carry the same one.
+
+    A till can't scan a wrong barcode, and books a shared one on the wrong article.
+    """
     articles = Dataset(spark, data_dir).merged(ARTICLES).select("article_id", "barcode")
     verdict = (
         F.when(F.isnull("barcode"), "missing")
@@ -111,7 +121,11 @@ def barcode_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the records whose values contradict each other or the dates of their master data, and by how much."""
+    """Report the records whose values contradict each other or the dates of their master data, and by how much.
+
+    Each value alone may be in range, as in a sale made before its article existed. `excess` is in days for
+    dates and in units for stock. A null or an unknown parent fails no rule.
+    """
     data = Dataset(spark, data_dir)
     sales = data.merged(SALES)
     for parent, day in ((MEMBERS, "registered_on"), (ARTICLES, "created_at")):

@@ -16,12 +16,18 @@ from tillhouse.sources.folders import materialize
 
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each distinct sales row once, with the number of times it came."""
+    """Keep each distinct sales row once, with the number of times it came.
+
+    Nothing is lost, so this is always safe. Copies that differ, even by a null, need `merge_duplicate_sales`.
+    """
     return collapse_repeats(Dataset(spark, data_dir).raw(SALES), SALES.id, count_copies, copies=F.lit(1))
 
 
 def merge_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the rows of each sale id into one, filling values that one copy lost from another."""
+    """Collapse the rows of each sale id into one, filling values that one copy lost from another.
+
+    These are the sales that the reports work on. `source_rows` tells how many rows each stands for.
+    """
 
     def merge(copies: DataFrame) -> DataFrame:
         return merge_copies(copies, SALES.id, source_rows=F.count("*"))
@@ -30,7 +36,10 @@ def merge_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every repeated id in providers, articles and sales, as exact, differing only in nulls, or in conflict."""
+    """List every repeated id in providers, articles and sales, as exact, differing only in nulls, or in conflict.
+
+    Merging repairs the first two kinds. In a conflict it picks the smallest value, so someone should look.
+    """
     data = Dataset(spark, data_dir)
     audits = concurrently(spark, lambda table: audit_repeated_keys(data.raw(table), table.id), SPOILED_TABLES)
     return union_all(

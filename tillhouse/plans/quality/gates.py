@@ -40,7 +40,11 @@ def quarantine_sales(spark: SparkSession, data_dir: str, *, lake_dir: str | None
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score sales, stock and returns on duplicates, null text, values out of range and broken references."""
+    """Score sales, stock and returns on duplicates, null text, values out of range and broken references.
+
+    A rule passes while its failures stay within the rate that the model declares, so the twelve rows show at a
+    glance whether the data got worse than usual.
+    """
     data = Dataset(spark, data_dir)
     scores = union_all(concurrently(spark, lambda table: _scores(data, table), MAIN_NUMBERS))
     return scores.select(

@@ -18,7 +18,11 @@ PERCENTILE_ACCURACY = 1000
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, fence_widths: int = 3) -> DataFrame:
-    """Find the sales whose price lies over `fence_widths` interquartile ranges outside their article's quartiles."""
+    """Find the sales whose price lies over `fence_widths` interquartile ranges outside their article's quartiles.
+
+    A fixed range can't tell that a price is wrong for its article. Unlike a mean and a deviation, quartiles
+    aren't pulled along by the outliers themselves. They are exact here.
+    """
     sales = materialize(Dataset(spark, data_dir).merged(SALES).select("sale_id", "article_id", "unit_price"))
     quartiles = exact_quantiles(sales, HotKeys.find(sales, ["article_id"]), "unit_price", q1=0.25, q3=0.75)
     margin = F.expr("q3 - q1") * fence_widths
@@ -35,7 +39,10 @@ def price_outliers(spark: SparkSession, data_dir: str, *, fence_widths: int = 3)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 99th percentile of sale amounts per store and for the chain (store null)."""
+    """Estimate the quartiles and the 99th percentile of sale amounts per store and for the chain (store null).
+
+    This is a cheap way to set outlier limits: each task keeps a small summary, and nothing is sorted.
+    """
     fractions = [percentile / 100 for percentile in PERCENTILES]
     amounts = Dataset(spark, data_dir).merged(SALES).select("store_id", amount().cast("double").alias("amount"))
     estimates = amounts.rollup("store_id").agg(

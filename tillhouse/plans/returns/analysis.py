@@ -17,7 +17,10 @@ LABEL_BREAKDOWNS = {"reason": "reason", "channel": "channel", "status": "status"
 
 
 def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every return to the sale it cites, and flag each way in which the two disagree."""
+    """Link every return to the sale it cites, and flag each way in which the two disagree.
+
+    Disagreements point to keying errors or fraud, so they are reported and no return is dropped.
+    """
     data = Dataset(spark, data_dir)
     sale = F.struct("sold_on", "article_id", "store_id", "quantity", amount().alias("paid"))
     link_state = "CASE WHEN sale_id IS NULL THEN 'no_receipt' WHEN sale IS NULL THEN 'orphan' ELSE 'linked' END"
@@ -40,7 +43,10 @@ def return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales of which more units came back than were sold, and the return that crossed the line."""
+    """Find the sales of which more units came back than were sold, and the return that crossed the line.
+
+    Several returns can each look fine and together exceed their sale. Rejected ones don't count.
+    """
     data = Dataset(spark, data_dir)
     returns = data.raw(RETURNS).where(is_accepted_return() & F.col("sale_id").isNotNull())
     counted = in_order(

@@ -13,7 +13,11 @@ BASKET_KEYS = ("member_id", "store_id", "sold_on", "sold_at")
 
 
 def basket_article_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of articles that share at least `min_baskets` baskets, with confidence and lift."""
+    """Find the pairs of articles that share at least `min_baskets` baskets, with confidence and lift.
+
+    Such articles should be stocked and placed together. Confidence is the share of one article's baskets that
+    hold the other too; lift is how many times more often they meet than chance would have it.
+    """
     baskets = sale_baskets(Dataset(spark, data_dir).merged(SALES), min_baskets)
     return (
         baskets.frequent_sets(max_size=2)
@@ -34,7 +38,10 @@ def basket_article_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int
 
 
 def frequent_article_sets(spark: SparkSession, data_dir: str, *, min_baskets: int = 10) -> DataFrame:
-    """Find all sets of two or more articles that at least `min_baskets` baskets hold in full."""
+    """Find all sets of two or more articles that at least `min_baskets` baskets hold in full.
+
+    These are the candidates for bundles. `support` is the share of all baskets that hold the set.
+    """
     baskets = sale_baskets(Dataset(spark, data_dir).merged(SALES), min_baskets)
     return baskets.frequent_sets().select(
         F.col("items").alias("article_ids"),

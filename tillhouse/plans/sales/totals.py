@@ -72,7 +72,11 @@ def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sales_calendar(
     spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
-    """Give every store's revenue for every day, with a seven-day mean, month to date and the year before."""
+    """Give every store's revenue for every day, with a seven-day mean, month to date and the year before.
+
+    Days without sales are listed with 0, so that means and charts don't skip them. The year before is 364 days
+    earlier, which is the same weekday.
+    """
     days = Window.partitionBy("store_id").orderBy("sale_day")
     week = days.rowsBetween(-6, 0)
     month_so_far = Window.partitionBy("store_id", month_of("sale_day")).orderBy("sale_day")

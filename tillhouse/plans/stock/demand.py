@@ -18,7 +18,11 @@ SERVICE_FACTOR = 1.65
 def safety_stock_levels(
     spark: SparkSession, data_dir: str, *, year: int = LAST_DAY.year, service_factor: float = SERVICE_FACTOR
 ) -> DataFrame:
-    """Derive each pair's safety stock and reorder point from a year's daily demand and its provider's lead time."""
+    """Derive each pair's safety stock and reorder point from a year's daily demand and its provider's lead time.
+
+    The safety stock covers swings of demand during a delivery: `service_factor` standard deviations of it. The
+    reorder point adds the mean demand of that time.
+    """
     data = Dataset(spark, data_dir)
     first_day = date(year, 1, 1)
     last_day = date(year, 12, 31)
@@ -60,7 +64,10 @@ def smoothed_weekly_demand(
     last_sunday: date = date(2024, 12, 29),
     smoothing: float = 0.2,
 ) -> DataFrame:
-    """Smooth each pair's weekly units exponentially from its first sale on; the last level is next week's forecast."""
+    """Smooth each pair's weekly units exponentially from its first sale on; the last level is next week's forecast.
+
+    Each week the level moves by `smoothing` times its error. The mean error tells how far to trust it.
+    """
     if not 0 < smoothing <= 1:
         raise BadOption("The smoothing factor must be above 0 and at most 1.")
     weeks = (last_sunday - first_monday).days // 7 + 1

@@ -16,7 +16,11 @@ COVER_DAYS = 90
 
 
 def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out available and projected stock for every snapshot, flag shortage and excess, and suggest an order."""
+    """Work out available and projected stock for every snapshot, flag shortage and excess, and suggest an order.
+
+    Available is what is on hand and not reserved; projected adds what is in transit. Below its minimum, a pair
+    should order enough to bring the projected stock up to its maximum.
+    """
     snapshots = Dataset(spark, data_dir).raw(SNAPSHOTS).withColumn("available", available())
     return snapshots.withColumn("projected", F.expr("available + in_transit")).selectExpr(
         "snapshot_id",
@@ -32,7 +36,10 @@ def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_stock(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY) -> DataFrame:
-    """Give the newest known stock of every article in every store, and how old that knowledge is."""
+    """Give the newest known stock of every article in every store, and how old that knowledge is.
+
+    Snapshots dated after `as_of` are errors and are ignored. All figures come from one and the same snapshot.
+    """
     figures = ("on_hand", "in_transit", "reserved", "min_level", "max_level")
     latest = latest_snapshots(Dataset(spark, data_dir).raw(SNAPSHOTS), as_of, *figures)
     age = days_between("snapshot_on", as_of).alias("age_days")
@@ -40,7 +47,10 @@ def latest_stock(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY)
 
 
 def stock_cover_and_dead_stock(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY) -> DataFrame:
-    """Tell how many days the current stock lasts at the pace of the last 90, and find stock that no longer sells."""
+    """Tell how many days the current stock lasts at the pace of the last 90, and find stock that no longer sells.
+
+    Short cover calls for an order, and dead stock for a markdown or a transfer.
+    """
     data = Dataset(spark, data_dir)
     is_recent = F.col("sold_on") > as_of - timedelta(COVER_DAYS)
     sold = (

@@ -39,7 +39,10 @@ def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_with_stock_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each sale the last known stock of its article in its store, and flag sales made while it was out."""
+    """Attach to each sale the last known stock of its article in its store, and flag sales made while it was out.
+
+    Such a sale means that a count was wrong or out of date. Later snapshots never affect a sale.
+    """
     data = Dataset(spark, data_dir)
     sales = data.merged(SALES).select("sale_id", *PAIR, "sold_on")
     stock = daily_snapshots(data.raw(SNAPSHOTS)).select(*PAIR, *SNAPSHOT_ORDER, available().alias("available"))
@@ -94,7 +97,10 @@ def stockout_days_by_category(
 def lost_sales_estimate(
     spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
 ) -> DataFrame:
-    """Estimate the units and revenue lost to stock-outs from how each pair sells on the days it is in stock."""
+    """Estimate the units and revenue lost to stock-outs from how each pair sells on the days it is in stock.
+
+    Each day takes the state of the latest count by then. A pair needs days of both kinds to be listed.
+    """
     data = Dataset(spark, data_dir)
     days = over_time("day")
     ledger = daily_ledger(

@@ -71,7 +71,11 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str, *, as_of: date = LAS
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the active providers on range, revenue, returns and stock-outs, beside their lead time and quality."""
+    """Compare the active providers on range, revenue, returns and stock-outs, beside their lead time and quality.
+
+    A fact belongs to the provider of its article. Facts are totalled per article before they meet, so that no
+    join multiplies them.
+    """
     data = Dataset(spark, data_dir)
     facts = [
         (data.merged(SALES), [F.sum("quantity").alias("units_sold"), total_amount().alias("revenue")]),

@@ -19,7 +19,11 @@ def inject_duplicates_and_nulls(
     duplicate_rate: float = model.DUPLICATE_RATE,
     null_rate: float = model.NULL_RATE,
 ) -> DataFrame:
-    """Append an exact number of duplicate rows to a table, then null a share of its text cells."""
+    """Append an exact number of duplicate rows to a table, then null a share of its text cells.
+
+    This is how a sender's retries damage data, so the cleaning jobs can be tried on it. The copies are
+    `duplicate_rate` of the rows, rounded down, and are marked in `is_copy`.
+    """
     source = model.table_named(table)
     return anomalies.spoil(Dataset(spark, data_dir).raw(source), source.id, duplicate_rate, null_rate, seed, table)
 
@@ -27,7 +31,10 @@ def inject_duplicates_and_nulls(
 def inject_out_of_range(
     spark: SparkSession, data_dir: str, *, seed: int = 42, rate: float = model.OUT_OF_RANGE_RATE
 ) -> DataFrame:
-    """Give a share of the stock snapshots a thousand times their stock, and another a date a century ahead."""
+    """Give a share of the stock snapshots a thousand times their stock, and another a date a century ahead.
+
+    The rows hit are flagged, so that what the range check finds can be compared with what was planted.
+    """
     snapshots = Dataset(spark, data_dir).raw(SNAPSHOTS).select("snapshot_id", *model.PAIR, "snapshot_on", "on_hand")
     return anomalies.plant_extremes(snapshots, "on_hand", "snapshot_on", rate, _snapshot_draws(seed))
 
@@ -35,7 +42,10 @@ def inject_out_of_range(
 def inject_broken_references(
     spark: SparkSession, data_dir: str, *, seed: int = 42, rate: float = model.BROKEN_REFERENCE_RATE
 ) -> DataFrame:
-    """Point a share of the stock snapshots at articles that don't exist, keeping the original id beside."""
+    """Point a share of the stock snapshots at articles that don't exist, keeping the original id beside.
+
+    The rows hit are flagged, so that what the orphan check finds can be compared with what was planted.
+    """
     data = Dataset(spark, data_dir)
     snapshots = data.raw(SNAPSHOTS).selectExpr(
         "snapshot_id", "store_id", "snapshot_on", "article_id AS original_article_id", "article_id"

@@ -61,10 +61,10 @@ class AppendTable:
         return self._read(self._live_spans(before))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for the lake's retention job to expire."""
-        live = self._live_spans()
+        """The folders that neither new readers nor a replay of the last commit need, for retention to expire."""
         newest = self.next_commit() - 1
-        return [self._folder(span).path for span in self._spans() if span not in live and span.last < newest]
+        needed = {*self._live_spans(), *self._live_spans(before=newest), Span(newest, newest)}
+        return [self._folder(span).path for span in self._spans() if span not in needed]
 
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
         return union_all(parts)

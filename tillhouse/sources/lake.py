@@ -79,7 +79,9 @@ class LakeTable:
             rows = rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
         elif self.partition_by and self.gather is Gather.BY_SIZE:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        # Some clusters turn off the marker by which a finished write is known.
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return marking.partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,11 @@ def stream_landing_ingest(
     max_files: int = MAX_FILES,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Append landed lines to bronze exactly once, each with its defect if any, and keep a quality count per file."""
+    """Append landed lines to bronze exactly once, each with its defect if any, and keep a quality count per file.
+
+    A file must be announced before its lines land; lines of other files are ignored. It is complete once as
+    many data lines have come as its sender declared.
+    """
     data = Dataset(spark, data_dir)
     lake = Lake.at(spark, lake_dir)
     schema = f"{LANDING_FILES.schema}, line_no bigint, line_text string, defect string"

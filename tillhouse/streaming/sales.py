@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import days_between, sales_totals, sums, total_amount
 from tillhouse.model import FIRST_DAY, LAST_DAY, MEMBERS, SALES
-from tillhouse.operators.dedupe import merge_copies
+from tillhouse.operators.dedupe import collapse_repeats, merge_copies
 from tillhouse.operators.frames import with_doubles
 from tillhouse.sources.commits import AppendTable, KeyedTable
 from tillhouse.sources.dataset import Dataset
@@ -37,8 +37,12 @@ def stream_sales_dedupe(
     path = Lake.at(spark, lake_dir).path("silver", "streamed_sales")
     schema = f"{SALES.schema}, source_rows bigint"
     silver = KeyedTable(spark, path, schema, keys=[SALES.id], combine=merge)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        silver.commit(collapse_repeats(batch, SALES.id, merge), number)
+
     sales = Dataset(spark, data_dir).stream(SALES, max_files).withColumn("source_rows", F.lit(1))
-    run_stream(sales, lambda batch, number: silver.commit(merge(batch), number), silver, every_seconds)
+    run_stream(sales, upsert, silver, every_seconds)
     return silver.read()
 
 
@@ -50,7 +54,10 @@ def stream_store_daily_revenue(
     max_files: int = MAX_FILES,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each store's daily totals current, counting re-sent rows once and late rows on their own day."""
+    """Keep each store's daily totals current, counting re-sent rows once and late rows on their own day.
+
+    A batch adds only the sales that no earlier batch had, so no total is ever computed again from the start.
+    """
     lake = Lake.at(spark, lake_dir)
     store_day = ["store_id", "sold_on"]
     totals = KeyedTable(
@@ -80,7 +87,11 @@ def stream_member_rfm_totals(
     max_files: int = MAX_FILES,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each member's recency, frequency and spend current, ready for RFM scoring."""
+    """Keep each member's recency, frequency and spend current, ready for RFM scoring.
+
+    Re-sent rows count once, and a late sale never moves the last purchase back. A sale counts if its member is
+    listed when its batch runs.
+    """
     data = Dataset(spark, data_dir)
     lake = Lake.at(spark, lake_dir)
     schema = "member_id bigint, first_sold_on date, last_sold_on date, frequency bigint, monetary decimal(38,6)"
