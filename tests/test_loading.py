@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import add_file, arrow_table, assert_same_rows, by_key, landed, values, write_dataset
 from tillhouse.errors import JobFailed, MissingCredentials, RowsLost
 from tillhouse.model import ARTICLES, PROVIDERS, RETURNS, SALES, TABLES
-from tillhouse.plans.loading.batches import SourceFile, cut_into_batches, insert_batch_plan, load_in_batches
+from tillhouse.plans.loading.batches import SourceFile, cut_into_batches, insert_batch_plan, load_in_batches, load_table
 from tillhouse.plans.loading.columns import create_table_statement, normalize_nulls
 from tillhouse.plans.loading.counts import standard_row_counts, verify_copy, verify_table_counts
 from tillhouse.plans.loading.csv_load import load_csv_folder, load_csv_to_database
@@ -152,6 +152,14 @@ def test_a_stopped_load_resumes_and_a_finished_one_stays(spark, awkward_dir, tar
     assert caplog.text.count("rows loaded") == 3
 
 
+def test_any_table_loads_in_commits_of_a_chosen_size(spark, awkward_dir, lake_dir, target, caplog):
+    caplog.set_level(logging.INFO, "tillhouse")
+    report = load_table(spark, awkward_dir, table="stores", lake_dir=lake_dir, commit_rows=4)
+    assert report.collect() == [("stores", 6, 6, "OK")]
+    progress = [message for message in caplog.messages if "rows loaded" in message]
+    assert progress == ["stores: 4 of 6 rows loaded (66.7%)", "stores: 6 of 6 rows loaded (100.0%)"]
+
+
 def test_a_stopped_load_begins_anew_if_its_source_changed(spark, tmp_path, target):
     data = Dataset(spark, write_dataset(tmp_path, sale_transactions=[{}] * 4))
     load_in_batches(data, SALES, target, max_batches=1)
@@ -170,6 +178,12 @@ def test_a_batch_that_stopped_before_its_commit_leaves_nothing_behind(spark, tmp
     assert sorted(values(target.read(SALES.name, data.raw(SALES).schema), "sale_id")) == list(range(1, 10))
 
 
+def test_a_load_never_empties_its_source(spark, tmp_path):
+    warehouse = write_dataset(tmp_path / "warehouse", stores=[{}])
+    with pytest.raises(JobFailed):
+        load_table(spark, warehouse, table="stores", lake_dir=str(tmp_path))
+
+
 def test_batches_run_on_from_file_to_file():
     batches = list(cut_into_batches([SourceFile("a", 0, 5), SourceFile("b", 0, 1), SourceFile("c", 0, 3)], 4))
     assert batches == [(["a"], 0, 3, 4), (["a", "b", "c"], 4, 1, 4), (["c"], 2, 2, 1)]

@@ -44,6 +44,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         csv_load.load_csv_folder,
         csv_load.load_csv_to_database,
         batches.insert_batch_plan,
+        batches.load_table,
         batches.load_restart_after_stop,
         counts.verify_table_counts,
         counts.verify_copy,
@@ -150,6 +151,7 @@ JOBS: Mapping[str, Job] = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values(
 FAILURE_CONDITIONS: Mapping[Job, str] = {
     csv_load.load_csv_folder: "load_state = 'failed'",
     csv_load.load_csv_to_database: "load_state = 'failed'",
+    batches.load_table: "status = 'ERROR'",
     counts.verify_table_counts: "status = 'ERROR'",
     counts.verify_copy: "status = 'ERROR'",
     deliveries.reconcile_deliveries: "status IN ('missing', 'difference')",

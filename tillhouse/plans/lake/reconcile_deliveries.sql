@@ -1,5 +1,9 @@
-WITH received AS (SELECT file_id, count(*) FILTER (line_no > 1 AND line_text <> '') AS lines FROM landing_lines GROUP BY 1),
-listed AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at, file_id) AS arrival FROM landing_files)
+WITH received AS (
+    SELECT file_id, count(*) FILTER (line_no > 1 AND line_text <> '') AS lines FROM landing_lines GROUP BY 1
+),
+listed AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY received_at, file_id) AS arrival FROM landing_files
+)
 SELECT file_id, target_table, expected_rows, coalesce(lines, 0) AS actual_rows,
     CASE
         WHEN arrival IS NULL THEN 'unlisted'

@@ -3,8 +3,8 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from graphlib import TopologicalSorter
 from operator import or_
+from threading import Event
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,33 +61,42 @@ def lake_refresh_end_to_end(
 
 
 def refresh_steps(source: Dataset, lake: Lake) -> dict[str, Step]:
-    steps = {}
+    """The steps by name, each listed after those that it needs."""
+    steps = {f"bronze/{table.name}": Step(partial(_write_bronze, source, lake, table)) for table in TABLES}
     for table in TABLES:
-        bronze = f"bronze/{table.name}"
-        parents = [f"silver/{parent.name}" for parent in table.parents.values()]
-        steps[bronze] = Step(partial(_write_bronze, source, lake, table))
-        steps[f"silver/{table.name}"] = Step(partial(_write_silver, lake, table), [bronze, *parents])
+        needs = [f"bronze/{table.name}", *(f"silver/{parent.name}" for parent in table.parents.values())]
+        steps[f"silver/{table.name}"] = Step(partial(_write_silver, lake, table), needs)
     steps["gold/member_rfm"] = Step(partial(_write_member_rfm, lake), [f"silver/{SALES.name}"])
     steps["gold/current_stockouts"] = Step(partial(_write_current_stockouts, lake), [f"silver/{SNAPSHOTS.name}"])
     return steps
 
 
 def run_steps(steps: Mapping[str, Step], audit: AuditLog) -> list[str]:
-    """Run the steps that the audit doesn't have as done, independent ones side by side. Returns those left undone."""
+    """Run each step that the audit doesn't have as done, as soon as those it needs are over. Returns those undone.
+
+    A step is recorded the moment it ends, so a stop costs only the steps that were still running.
+    """
     done = audit.finished_steps()
+    is_over = {name: Event() for name in steps}
 
-    def run(name: str) -> StepRecord:
-        if missing := [need for need in steps[name].needs if need not in done]:
-            return StepRecord(name, SKIPPED, problem=f"It needs {', '.join(missing)}.")
+    def outcome(name: str) -> StepRecord:
+        for need in steps[name].needs:
+            is_over[need].wait()
+            if need not in done:
+                return StepRecord(name, SKIPPED, problem=f"It needs {need}.")
         return attempt(name, lambda: steps[name].write().count())
 
-    order = TopologicalSorter({name: step.needs for name, step in steps.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        if records := concurrently(audit.lake.spark, run, [name for name in ready if name not in done]):
-            audit.record(records)
-            done.update(record.step for record in records if record.state == DONE)
-        order.done(*ready)
+    def run(name: str) -> None:
+        try:
+            if name not in done:
+                record = outcome(name)
+                audit.record([record])
+                if record.state == DONE:
+                    done.add(name)
+        finally:
+            is_over[name].set()
+
+    concurrently(audit.lake.spark, run, steps)
     return [name for name in steps if name not in done]
 
 

@@ -3,24 +3,29 @@
 import hashlib
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import JobFailed
 from tillhouse.functions.measures import month_of
-from tillhouse.model import SALES, Table
+from tillhouse.model import SALES, Table, table_named
 from tillhouse.operators.ids import id_census
 from tillhouse.operators.ordered import numbered
+from tillhouse.plans.loading.counts import COUNTS_SCHEMA, reconcile_counts
+from tillhouse.session import report_frame
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import is_same
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.stores import TableStore, load_target
+from tillhouse.sources.stores import ParquetStore, TableStore, load_target
 
 log = logging.getLogger(__name__)
 
+# By default a table is loaded in at least this many commits, each of at most this many rows.
 MIN_COMMITS = 3
-MAX_ROWS_PER_COMMIT = 2_000_000_000
+MAX_ROWS_PER_COMMIT = 50_000_000_000
 
 
 class SourceFile(NamedTuple):
@@ -56,12 +61,26 @@ def insert_batch_plan(spark: SparkSession, data_dir: str, *, batch_rows: int = 1
     )
 
 
+def load_table(
+    spark: SparkSession, data_dir: str, *, table: str, lake_dir: str | None = None, commit_rows: int | None = None
+) -> DataFrame:
+    """Load one stored table, unchanged, in commits of `commit_rows` rows, and verify its count.
+
+    The target is the configured database, else the lake's `warehouse` zone. After a stop, the same call
+    carries on behind the last commit. If the table's files have changed, it replaces the target instead.
+    """
+    target = load_target(Lake.at(spark, lake_dir))
+    sent = load_in_batches(Dataset(spark, data_dir), table_named(table), target, commit_rows)
+    counted = report_frame(spark, [(table, target.count(table))], COUNTS_SCHEMA)
+    return reconcile_counts(counted, {table: sent}, tolerance=0.0)
+
+
 def load_restart_after_stop(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, stop_after: int = 1
 ) -> DataFrame:
     """Rehearse a restart: stop the sales load after `stop_after` batches, run it again, and total the target.
 
-    The totals per month equal those of the source if, and only if, the restart lost and doubled nothing.
+    A restart that lost or doubled rows would show in the totals per month.
     """
     data = Dataset(spark, data_dir)
     target = load_target(Lake.at(spark, lake_dir))
@@ -74,20 +93,25 @@ def load_restart_after_stop(
     return totals.selectExpr("sale_month", "row_count", "distinct_ids AS distinct_sales", "units", "null_channels")
 
 
-def load_in_batches(data: Dataset, table: Table, target: TableStore, max_batches: int | None = None) -> int:
+def load_in_batches(
+    data: Dataset, table: Table, target: TableStore, batch_rows: int | None = None, max_batches: int | None = None
+) -> int:
     """Commit the batches that `target` lacks, at most `max_batches` of them, and return the rows it then holds.
 
     A batch is a run of rows in the source's files, so it is the same on every run, needs no shuffle, and
     reads only its own files. If the files have changed since a stopped run, the load begins anew.
     """
+    if isinstance(target, ParquetStore) and is_same(data.spark, data.folder, target.folder):
+        raise JobFailed("The load would empty the table that it reads; choose another lake.")
     source = data.raw(table)
+    # One row per file, which is no more than the listing that Spark holds to plan the scan.
     by_file = source.groupBy("_metadata.file_path", F.unix_micros("_metadata.file_modification_time")).count()
     source_files = sorted(SourceFile(*row) for row in by_file.collect())
     total = sum(file.rows for file in source_files)
-    batch_rows = max(1, min(math.ceil(total / MIN_COMMITS), MAX_ROWS_PER_COMMIT))
+    batch_rows = max(1, batch_rows or min(math.ceil(total / MIN_COMMITS), MAX_ROWS_PER_COMMIT))
     load_id = "load_" + hashlib.sha256(repr((source_files, batch_rows)).encode()).hexdigest()[:32]
 
-    batches: Mapping[int, Batch] = dict(enumerate(cut_into_batches(source_files, batch_rows), 1))
+    batches = dict(enumerate(cut_into_batches(source_files, batch_rows), 1))
     stored = target.resume_load(table.name, source.schema, load_id)
     loaded = sum(batches[number].rows for number in stored)
     for number in [number for number in batches if number not in stored][:max_batches]:

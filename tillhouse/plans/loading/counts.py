@@ -15,7 +15,7 @@ from tillhouse.sources import files
 from tillhouse.sources.database import Database
 from tillhouse.sources.dataset import Dataset
 
-_COUNTS_SCHEMA = "table_name string, row_count bigint"
+COUNTS_SCHEMA = "table_name string, row_count bigint"
 
 
 def verify_table_counts(
@@ -89,9 +89,9 @@ def standard_row_counts() -> dict[str, int]:
 
 def _stored_counts(data: Dataset) -> DataFrame:
     present = {table.name: data.raw(table) for table in model.TABLES if data.has(table)}
-    return row_counts(present) if present else report_frame(data.spark, [], _COUNTS_SCHEMA)
+    return row_counts(present) if present else report_frame(data.spark, [], COUNTS_SCHEMA)
 
 
 def _database_counts(database: Database) -> DataFrame:
     counts = [(name, database.count(name)) for name in model.TABLES_BY_NAME if database.exists(name)]
-    return report_frame(database.spark, counts, _COUNTS_SCHEMA)
+    return report_frame(database.spark, counts, COUNTS_SCHEMA)

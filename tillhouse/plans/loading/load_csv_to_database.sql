@@ -1,4 +1,6 @@
-WITH announced AS (SELECT target_table AS table_name, sum(expected_rows)::BIGINT AS expected_rows FROM landing_files GROUP BY 1),
+WITH announced AS (
+    SELECT target_table AS table_name, sum(expected_rows)::BIGINT AS expected_rows FROM landing_files GROUP BY 1
+),
 received AS (
     SELECT table_name, count(*) AS lines, bool_or(field_values IS NULL OR len(field_values) > width) AS is_damaged
     FROM landed_fields WHERE ordinal = 1 GROUP BY 1

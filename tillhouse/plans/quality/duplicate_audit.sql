@@ -1,7 +1,10 @@
-SELECT table_name, record_id, row_count, distinct_rows, len([1 FOR n IN value_counts IF n > 1])::INT AS conflict_columns,
-    CASE WHEN distinct_rows = 1 THEN 'exact' WHEN conflict_columns > 0 THEN 'conflict' ELSE 'nulls_only' END AS duplicate_kind
+SELECT table_name, record_id, row_count, distinct_rows,
+    len([1 FOR n IN value_counts IF n > 1])::INT AS conflict_columns,
+    CASE WHEN distinct_rows = 1 THEN 'exact' WHEN conflict_columns > 0 THEN 'conflict' ELSE 'nulls_only' END
+        AS duplicate_kind
 FROM (
-    SELECT 'providers' AS table_name, provider_id AS record_id, count(*) AS row_count, count(DISTINCT t) AS distinct_rows,
+    SELECT 'providers' AS table_name, provider_id AS record_id, count(*) AS row_count,
+        count(DISTINCT t) AS distinct_rows,
         list_value(UNPACK(count(DISTINCT COLUMNS(*)))) AS value_counts
     FROM providers t GROUP BY provider_id
     UNION ALL

@@ -11,7 +11,8 @@ WITH relations (child_table, child_column, parent_table) AS (
         ('sale_returns', 'store_id', 'stores')
 ),
 links AS (
-    SELECT relations.*, child.table_name AS child_row, child.value, child.value IS NOT NULL AND parent.value IS NULL AS is_orphan
+    SELECT relations.*, child.table_name AS child_row, child.value,
+        child.value IS NOT NULL AND parent.value IS NULL AS is_orphan
     FROM relations
     LEFT JOIN cells child ON child.table_name = child_table AND child.column_name = child_column
     LEFT JOIN (SELECT DISTINCT * FROM cells WHERE column_name LIKE '%_id') parent

@@ -30,5 +30,6 @@ scores (table_name, rule_name, checked, failed, rate) AS (
     UNION ALL SELECT table_name, 'broken_reference', n, broken, 0.005 FROM counts
 )
 SELECT table_name, rule_name, checked::BIGINT AS checked_count, failed::BIGINT AS failure_count,
-    failed / nullif(checked, 0) AS failure_rate, rate::DOUBLE AS declared_rate, failure_count <= rate * checked_count AS passed
+    failed / nullif(checked, 0) AS failure_rate, rate::DOUBLE AS declared_rate,
+        failure_count <= rate * checked_count AS passed
 FROM scores

@@ -12,4 +12,5 @@ compared AS (
 SELECT store_id, day AS sale_day, sale_count, total / 28 AS usual_count,
     CASE WHEN sale_count = 0 THEN 'missing' WHEN sale_count < usual_count THEN 'low' ELSE 'high' END AS verdict
 FROM compared
-WHERE (28 * sale_count - total) * (28 * sale_count - total) > 9 * greatest(28 * squares - total * total, 28 * (total + 28))
+WHERE (28 * sale_count - total) * (28 * sale_count - total)
+    > 9 * greatest(28 * squares - total * total, 28 * (total + 28))

@@ -1,4 +1,5 @@
-SELECT sale_id, member_id, s.quantity AS units_sold, count(*) AS return_count, sum(r.quantity)::BIGINT AS units_returned,
+SELECT sale_id, member_id, s.quantity AS units_sold, count(*) AS return_count,
+    sum(r.quantity)::BIGINT AS units_returned,
     first(return_id ORDER BY returned_on, return_id) FILTER (so_far > s.quantity) AS first_excess_return_id,
     min(returned_on) FILTER (so_far > s.quantity) AS first_excess_on
 FROM (

@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT article_id, store_id, sold_on AS day, sum(quantity) AS units FROM sales WHERE year(sold_on) = 2024 GROUP BY ALL
+    SELECT article_id, store_id, sold_on AS day, sum(quantity) AS units FROM sales WHERE year(sold_on) = 2024
+    GROUP BY ALL
 ),
 demand AS (
     SELECT article_id, store_id, count(units)::INT AS selling_days,

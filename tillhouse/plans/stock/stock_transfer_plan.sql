@@ -9,7 +9,8 @@ WITH queues AS (
 ),
 overlap AS (
     SELECT article_id, giver.store_id AS from_store_id, taker.store_id AS to_store_id,
-        (least(giver.through, taker.through) - greatest(giver.through - giver.units, taker.through - taker.units))::BIGINT
+        (least(giver.through, taker.through) - greatest(giver.through - giver.units,
+            taker.through - taker.units))::BIGINT
             AS units
     FROM queues giver JOIN queues taker USING (article_id)
     WHERE giver.gives AND NOT taker.gives

@@ -34,7 +34,8 @@ LOT_FACTORS = (0.7, 1.0, 1.4)
 CANDIDATES = len(SAFETY_FACTORS) * len(LOT_FACTORS)
 # A day's weight in the search falls by a factor of e in this many days.
 MEMORY_DAYS = 365
-PAIRS_AT_ONCE = 1_000
+# Few enough for their arrays to stay in the processor's cache.
+PAIRS_AT_ONCE = 400
 
 
 class Costs(NamedTuple):

@@ -54,7 +54,7 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
 
 
 def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run `step` for each item at the same time, so that a small table doesn't leave the cluster idle."""
+    """Run `step` for the items side by side, starting in their order, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in started]

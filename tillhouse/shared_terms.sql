@@ -75,7 +75,8 @@ model_columns AS (
         count(*) OVER (PARTITION BY table_name)::INT AS width,
         type = 'VARCHAR' OR name IN optional AS may_be_null
     FROM (
-        SELECT 'providers' AS table_name, ['lead_days', 'quality_score'] AS optional, * FROM pragma_table_info('providers')
+        SELECT 'providers' AS table_name, ['lead_days', 'quality_score'] AS optional, *
+        FROM pragma_table_info('providers')
         UNION ALL SELECT 'stores', ['floor_m2'], * FROM pragma_table_info('stores')
         UNION ALL SELECT 'articles', ['weight_kg'], * FROM pragma_table_info('articles')
         UNION ALL SELECT 'members', ['last_purchase_on'], * FROM pragma_table_info('members')
@@ -107,7 +108,8 @@ checked_fields AS (
         WHEN column_type = 'VARCHAR' THEN true
         WHEN column_type = 'BIGINT' THEN value SIMILAR TO '-?\d+' AND try_cast(value AS BIGINT) IS NOT NULL
         WHEN column_type = 'INTEGER' THEN value SIMILAR TO '-?\d+' AND try_cast(value AS INT) IS NOT NULL
-        WHEN column_type = 'DOUBLE' THEN value SIMILAR TO '-?\d+(\.\d+)?' AND isfinite(try_cast(value AS DOUBLE)) IS TRUE
+        WHEN column_type = 'DOUBLE' THEN value SIMILAR TO '-?\d+(\.\d+)?'
+            AND isfinite(try_cast(value AS DOUBLE)) IS TRUE
         WHEN column_type = 'DECIMAL(18,2)' THEN value SIMILAR TO '-?0*\d{1,16}(\.\d\d?)?'
         WHEN column_type = 'DECIMAL(5,2)' THEN value SIMILAR TO '-?0*\d{1,3}(\.\d\d?)?'
         WHEN column_type = 'DATE' THEN len(value) = 10 AND try_cast(value AS DATE)::VARCHAR IS NOT DISTINCT FROM value
