@@ -45,6 +45,27 @@ IDS = {
     MEMBERS: [*range(1, 23), -64, MAX_ID],
     SALES: [*range(-3, 900), MAX_ID, -MAX_ID - 1],
 }
+# The usual and the odd values of a column, by its name or else by its type.
+USUAL_AND_ODD = {
+    "sold_at": (["09:05", "23:59", "00:00"], ["24:00", "9:05", "09:60", "09:05\n", " 09:05", ""]),
+    "barcode": ([f"{code:013d}" for code in range(25)], ["4006381333931", " 4006381333931", "40063813339", "NA"]),
+    "description": ([f"{word} {size}" for word in ("Tea", "tea", " TEA") for size in range(20)], [*TEXTS, "x" * 4001]),
+    "created_at": ([datetime(2020, 1, 1)], [datetime(2024, 1, 1, 23, 59, 59), datetime(2023, 3, 12, 2, 30)]),
+    "quantity": ([1, 1, 2, 3, 19, 99], [0, -2, 20, 100, 99_000, MAX_INT]),
+    "discount_pct": ([0, 5, 10, 20], ["20.01", 100, "999.99", "-0.01"]),
+    "on_hand": ([0, 0, 1, 5, 12, 40, 499], [-3, 500, MAX_INT, -MAX_INT - 1]),
+    "reserved": ([0, 0, 1, 5], [-1, MAX_INT]),
+    "in_transit": ([0, 0, 3], [-1, MAX_INT]),
+    "min_level": ([5, 10, 12], [0, 50, MAX_INT]),
+    "max_level": ([12, 50], [0, -MAX_INT]),
+    "lead_days": ([1, 7, 29], [0, -4, 10_000]),
+    "is_active": ([1], [0, 1]),
+    "string": (["Plaza", "Bay"], TEXTS),
+    "double": ([3.0, 4.5, 0.1], [float("nan"), float("inf"), -0.0, 100.5]),
+    "decimal(18,2)": ([100, 100, "100.01", 250, 10_000], [0, "-0.01", "99.99", "10000.01", "99999999.99"]),
+    "int": ([1, 2], [3]),
+    "bigint": ([1, 2], [3]),
+}
 GARBAGE = ["", "NA", "abc", " 1", "+1", "1e3", "1.", "1.234", "2147483648", "9" * 20, "2023-02-29", "2024-1-1"]
 
 
@@ -86,25 +107,7 @@ class _Maker(random.Random):
             return self.mostly(table.labels[name], TEXTS)
         if table.columns[name] == "date":
             return self.mostly([date(2023, 1, 1) + timedelta(self.randrange(0, 731, 5))], EDGE_DAYS)
-        usual, odd = {
-            "sold_at": (["09:05", "23:59", "00:00"], ["24:00", "9:05", "09:60", "09:05\n", " 09:05", ""]),
-            "barcode": ([f"{self.randrange(25):013d}"], ["4006381333931", " 4006381333931", "40063813339", "NA"]),
-            "description": ([f"{self.choice(['Tea', 'tea', ' TEA '])} {self.randrange(20)}"], [*TEXTS, "x" * 4001]),
-            "created_at": ([datetime(2020, 1, 1)], [datetime(2024, 1, 1, 23, 59, 59), datetime(2023, 3, 12, 2, 30)]),
-            "quantity": ([1, 1, 2, 3, 19, 99], [0, -2, 20, 100, 99_000, MAX_INT]),
-            "discount_pct": ([0, 5, 10, 20], ["20.01", 100, "999.99", "-0.01"]),
-            "on_hand": ([0, 0, 1, 5, 12, 40, 499], [-3, 500, MAX_INT, -MAX_INT - 1]),
-            "reserved": ([0, 0, 1, 5], [-1, MAX_INT]),
-            "in_transit": ([0, 0, 3], [-1, MAX_INT]),
-            "min_level": ([5, 10, 12], [0, 50, MAX_INT]),
-            "max_level": ([12, 50], [0, -MAX_INT]),
-            "lead_days": ([1, 7, 29], [0, -4, 10_000]),
-            "is_active": ([1], [0, 1]),
-        }.get(name) or {
-            "string": (["Plaza", "Bay"], TEXTS),
-            "double": ([3.0, 4.5, 0.1], [float("nan"), float("inf"), -0.0, 100.5]),
-            "decimal(18,2)": ([100, 100, "100.01", 250, 10_000], [0, "-0.01", "99.99", "10000.01", "99999999.99"]),
-        }.get(table.columns[name], ([1, 2], [3]))
+        usual, odd = USUAL_AND_ODD.get(name) or USUAL_AND_ODD[table.columns[name]]
         return self.mostly(usual, odd)
 
     def mostly(self, usual: list, odd: list) -> object:

@@ -15,16 +15,16 @@ from tillhouse.sources import database
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Tasks get a second attempt, as on a cluster. The JVM is set up for many short jobs."""
+    """Tasks get a second attempt, as on a cluster, and work is split the same way on any machine."""
     scratch = tmp_path_factory.mktemp("spark")
     java_options = (
-        "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
         "-XX:+UseParallelGC",
         f"-Dderby.system.home={scratch}",
     )
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(java_options),

@@ -39,6 +39,7 @@ _DEFAULTS = {
     "decimal(18,2)": 100,
     "decimal(5,2)": 0,
 }
+_NOTHING_PENDING = {"reserved": 0, "in_transit": 0}
 
 
 def given_dataset(name: str) -> str:
@@ -51,8 +52,8 @@ def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     for number, row in enumerate(rows, 1):
         assert set(row) <= set(table.columns), f"{table.name} lacks {set(row) - set(table.columns)}"
         defaults = {name: _DEFAULTS[table.columns[name]] for name in table.required}
-        values = {**defaults, "reserved": 0, "in_transit": 0, table.id: number, **row}
-        records.append({name: _typed(values.get(name), kind) for name, kind in table.columns.items()})
+        cells = {**defaults, **_NOTHING_PENDING, table.id: number, **row}
+        records.append({name: _typed(cells.get(name), kind) for name, kind in table.columns.items()})
     return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
 
 

@@ -91,6 +91,8 @@ def test_a_stream_that_keeps_running_picks_up_new_files(spark, tmp_path, lake_di
         try:
             query.processAllAvailable()
             add_file(tmp_path, SNAPSHOTS, arrow_table(SNAPSHOTS, [{"snapshot_id": 2}]))
+            # The first wait may end with a look for new files that began before this one came.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()

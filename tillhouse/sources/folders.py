@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
@@ -90,6 +91,7 @@ def restrict(spark: SparkSession, folder: str, mode: str, group: str | None = No
         file_system.setOwner(path, None, group)
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and the location as its path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
