@@ -19,8 +19,9 @@ def test_every_job_explains_itself_and_is_documented(capsys):
     for name, job in JOBS.items():
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
-        assert job.__doc__.splitlines()[0] in capsys.readouterr().out
-        assert f"### {name}\n" in manual
+        summary = job.__doc__.splitlines()[0]
+        assert summary in capsys.readouterr().out
+        assert f"### {name}\n\n{summary}" in manual
 
 
 def test_generating_loading_and_verifying_from_the_command_line(tmp_path, lake_dir, sql_database, capsys):

@@ -44,8 +44,9 @@ def collapse_repeats(
     """`collapse(stored)`, for a step that only adds `for_single_rows` to a row whose id no other row has.
 
     `key` is an integer id that is never null. Few ids repeat, so they are looked for first. If their list
-    is within the broadcast threshold, only their rows are shuffled, and later filters reach the files.
-    Otherwise all rows are; so are those of a table that is small itself, or far too large for that to work.
+    is within the broadcast threshold, only their rows are shuffled, and later filters reach the files. If
+    not, all rows are shuffled. The search is left out for a small table, where it wouldn't pay, and for one
+    so large that the list is sure not to fit.
     """
     if is_small(stored) or not is_small(stored, times=TABLE_TO_REPEATS_RATIO):
         return collapse(stored)

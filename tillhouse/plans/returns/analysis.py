@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_order, running, total
 from tillhouse.operators.skew import HotKeys
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.folders import materialize
 
 # The breakdowns of the return rates, with their columns. Sales have the first kind too.
 ID_BREAKDOWNS = {"article": "article_id", "store": "store_id"}
@@ -75,7 +76,7 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     by_id = data.merged(SALES).groupingSets([[column] for column in ID_BREAKDOWNS.values()], *ID_BREAKDOWNS.values())
-    sold = by_id.agg(F.sum("quantity").alias("units_sold")).selectExpr(
+    sold = materialize(by_id.agg(F.sum("quantity").alias("units_sold"))).selectExpr(
         "IF(article_id IS NULL, 'store', 'article') AS breakdown",
         "string(coalesce(article_id, store_id)) AS group_value",
         "units_sold",
