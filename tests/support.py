@@ -90,6 +90,8 @@ def landed(*files: tuple[str, Sequence[str]]) -> dict[str, list[dict]]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of the data set."""
     connection = duckdb.connect()
+    # Parquet's minimum and maximum leave NaN out, from which DuckDB can wrongly conclude that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in ALL_TABLES:
         path = Path(data_dir) / f"{table.name}.parquet"
         if path.exists():
