@@ -6,6 +6,7 @@ pass, so the nodes shrink by a constant factor even on a single long chain, and
 logarithmic (Bögeholz, Brand and Todor, "In-database Connected Component Analysis", 2020).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize
 
-EDGES_IN_MEMORY = 2_000_000
+EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -27,15 +28,15 @@ def connected_components(links: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """
     edges = _stored_edges(links.toDF("a", "b"))
     moves = []
-    while not moves or not edges.isEmpty():
-        offers = _local_roots(edges, len(moves), edges_in_memory)
+    while (count := edges.count()) > edges_in_memory:
+        offers = _local_roots(edges.coalesce(math.ceil(count / edges_in_memory)), len(moves), edges_in_memory)
         moves.append(materialize(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root"))))
         moved = lookup(edges, moves[-1].toDF("a", "root_a"), "a", spread_by="b")
         moved = lookup(moved, moves[-1].toDF("b", "root_b"), "b", spread_by="a", like=edges)
         edges = _stored_edges(moved.selectExpr("root_a AS a", "root_b AS b"))
 
-    # Following the moves from the last and smallest back to the first touches each of them once.
-    roots = moves.pop()
+    # What is left fits one chunk. Following the moves from there back to the first touches each of them once.
+    roots = materialize(_local_roots(edges.coalesce(1), len(moves), edges_in_memory).drop("rank"))
     for earlier in reversed(moves):
         followed = lookup(earlier, roots.toDF("root", "last_root"), "root", spread_by="node")
         roots = materialize(followed.selectExpr("node", "coalesce(last_root, root) AS root"))

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# With this, Spark drops a query's shuffle files when the query ends, not at some later garbage collection.
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
@@ -45,6 +48,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `steps`, and free the scratch tables and shuffles that they made on the way to it."""
+    outer = _scratch_in_scope.get([])
+    was_freeing = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, True)
+    try:
+        with scratch_scope(spark):
+            result = materialize(steps())
+            outer.append(_scratch_in_scope.get().pop())
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, was_freeing)
+    return result
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch tables that `materialize` made inside, so that a stream doesn't pile them up."""
