@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
+from tillhouse.functions.draws import Draws
 from tillhouse.llm.additive import AdditiveModel, fit_additive_model
 from tillhouse.llm.arrays import Lists, span_hashes
 from tillhouse.llm.columns import named, whole_text
 from tillhouse.llm.tasks import chunk_udf
 from tillhouse.llm.text import Words, characters, shingles
+from tillhouse.operators.sampling import sample_exactly
+from tillhouse.sources.folders import materialize
 
 MAX_TRAINING_ROWS = 100_000
 SHORT_WORD_BYTES = 3
@@ -54,6 +57,7 @@ def train_quality_model(
     max_training_rows: int = MAX_TRAINING_ROWS,
     rounds: int = 40,
     pairs: int = 8,
+    seed: int = 0,
 ) -> AdditiveModel:
     """Learn to tell label 1 from label 0 by the whole texts of the documents that `labels` names.
 
@@ -65,7 +69,11 @@ def train_quality_model(
         raise BadOption("max_training_rows must be at least 1.")
 
     def sample(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.xxhash64("id"), *rows.columns).limit(max_training_rows)
+        stored = materialize(rows)
+        if (count := stored.count()) <= max_training_rows:
+            return stored
+        draw = Draws(seed, "quality", F.col("id")).fraction("training")
+        return sample_exactly(stored, count, max_training_rows, draw, stored.columns)
 
     def as_lists(texts: pa.Array) -> pa.Array:
         return Lists.of_sizes(text_features(texts).ravel(), np.full(len(texts), len(FEATURES))).to_arrow()
@@ -74,7 +82,7 @@ def train_quality_model(
     marked = sample(marked.where("id IS NOT NULL AND label IN (0, 1)"))
     texts = docs.select(named(doc_id).alias("id"), whole_text(text).alias("text")).join(F.broadcast(marked), "id")
     measured = texts.select("id", "label", chunk_udf(as_lists, "array<double>")("text").alias("features"))
-    examples = sample(measured).toArrow()
+    examples = sample(measured).orderBy(*measured.columns).toArrow()
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(features, examples["label"].to_numpy(), rounds, pairs)
 
