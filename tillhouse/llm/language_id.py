@@ -105,7 +105,12 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, text: str = "text", min_score: float | None = None
 ) -> DataFrame:
-    """The rows whose text has a language with at least `min_score`; by default, with more than chance would give."""
+    """The rows whose text has a language with at least `min_score`; by default, with more than chance would give.
+
+    If no language was learned, there is nothing to judge by, and all rows stay.
+    """
+    if not profiles.languages:
+        return docs
     identified = identify_language(set_aside(docs, text=named(text)), profiles)
     is_convincing = F.col("score") >= (profiles.chance_score if min_score is None else min_score)
     return restore(identified.where(is_convincing & (F.col("lang_pred") != UNDETERMINED)), docs)
