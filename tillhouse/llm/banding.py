@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
 from tillhouse.llm.arrays import Lists, scramble
+from tillhouse.llm.sparse import sparse_lookup
 from tillhouse.llm.tasks import CHUNK_ROWS, chunks
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -121,7 +122,7 @@ def _star_members(items: DataFrame) -> DataFrame:
     keyed = items.select(F.explode("bands").alias("bucket"), "item", "weight")
     buckets = keyed.groupBy("bucket").agg(F.min("item").alias("leader"), F.count("*").alias("members"))
     shared = materialize(buckets.where("members > 1").drop("members"))
-    return materialize(lookup(keyed, shared, "bucket", spread_by="item", how="inner").drop("bucket").distinct())
+    return materialize(sparse_lookup(keyed, shared, "bucket", spread_by="item", how="inner").drop("bucket").distinct())
 
 
 def _block(blocks: Column) -> Column:

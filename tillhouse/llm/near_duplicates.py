@@ -14,9 +14,9 @@ from tillhouse.llm.arrays import Lists
 from tillhouse.llm.banding import BLOCK_WEIGHT, Similarity, similarity_classes, tune_banding
 from tillhouse.llm.columns import document_key, named, restore, set_aside, whole_text
 from tillhouse.llm.minhash import bag_minhash, bags_as_sets
+from tillhouse.llm.sparse import sparse_lookup
 from tillhouse.llm.tasks import chunk_udf
 from tillhouse.llm.text import lower_case_shingles
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize_steps
 
 SHINGLE_WORDS = 5
@@ -73,7 +73,7 @@ def near_duplicate_classes(
         return bags_as_sets(*lower_case_shingles(chunk, shingle_words).counted())
 
     def texts_at(wanted: DataFrame) -> DataFrame:
-        return texts.select("place", "text").join(wanted, "place").distinct()
+        return sparse_lookup(texts.select("place", "text"), wanted, "place", how="inner").distinct()
 
     bands = chunk_udf(band_keys, "array<bigint>")("text")
     sketches = texts.select("place", "digest", F.octet_length("text").alias("bytes"), bands.alias("bands"))
@@ -90,4 +90,4 @@ def _classed(docs: DataFrame, doc_id: str, text: str, options: dict) -> DataFram
     texts = rows.where("place.id IS NOT NULL").select("place", "digest", "text")
     classes = materialize_steps(docs.sparkSession, lambda: near_duplicate_classes(texts, **options))
     rows = rows.withColumn("digest", F.when(F.isnotnull("place.id"), F.col("digest")))
-    return lookup(rows, classes, "digest", spread_by="place").withColumn("keeper", F.coalesce("keeper", "place"))
+    return sparse_lookup(rows, classes, "digest", "place").withColumn("keeper", F.coalesce("keeper", "place"))
