@@ -27,9 +27,11 @@ def set_aside(docs: DataFrame, **inputs: Column) -> DataFrame:
 
 def restore(worked: DataFrame, docs: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of `docs` that were set aside, under their own names again, with the `outputs`."""
-    added = {name.lower(): column.alias(name) for name, column in outputs.items()}
-    own = [added.pop(name.lower(), F.col(f"_aside_{place}").alias(name)) for place, name in enumerate(docs.columns)]
-    return worked.select(*own, *added.values())
+    added = {name.lower(): (name, column) for name, column in outputs.items()}
+    own = [added.pop(name.lower(), (name, F.col(f"_aside_{place}"))) for place, name in enumerate(docs.columns)]
+    names, columns = zip(*own, *added.values())
+    # The names come last, or an output could take one of them for the column of the same name that it reads.
+    return worked.select(*columns).toDF(*names)
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
