@@ -25,7 +25,8 @@ from tillhouse.llm.arrays import Lists
 from tillhouse.llm.columns import named, whole_text
 from tillhouse.llm.tasks import chunk_udf, chunks, partition_udf
 
-# The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
+# The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space. What is
+# a letter follows the Unicode version of `regex`, so an older library may split the very newest characters otherwise.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # One merge per step costs the square of a word's length, so longer words are merged from a heap instead.
