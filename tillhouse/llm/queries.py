@@ -41,6 +41,25 @@ FROM scored
 QUALIFY rank <= 10
 """
 
+# Sources reach their caps in order of cap per weight, so the words per weight are the most that any such order allows.
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')), 0) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size, 2 * source_size AS cap,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized
+    GROUP BY source
+), levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - coalesce(sum(cap) OVER capped, 0))
+        / (sum(weight) OVER () - coalesce(sum(weight) OVER capped, 0)) AS per_weight
+    FROM sources
+    WINDOW capped AS (ORDER BY cap / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT doc_id, size, source_size, least(cap, weight * (SELECT max(per_weight) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
