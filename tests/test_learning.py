@@ -14,12 +14,14 @@ import pytest
 
 from tests.support import add_file, assert_same_rows, by_key, exact, given_dataset, write_dataset
 from tillhouse.jobs import JOBS
-from tillhouse.learning.demand import forecast_chain
+from tillhouse.learning.demand import forecast_chain, forecast_origins
 from tillhouse.learning.evaluation import risk_quality
 from tillhouse.learning.models import fit_logistic
+from tillhouse.learning.stockouts import pair_days
 from tillhouse.model import TABLES
 from tillhouse.plans.stock.tuning import tune_stock_levels
 from tillhouse.session import concurrently, report_frame
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
 
 # For each job: the column that it learns, and plain SQL for all the others.
@@ -180,12 +182,25 @@ def test_the_forecast_keeps_up_with_the_recent_mean(learned, real_dir):
     assert errors.forecast_units <= 1.1 * errors.baseline_units
 
 
-def test_the_chain_forecast_follows_last_years_season_smoothed_and_within_limits():
-    units = dict.fromkeys(range(-60, -30), 100) | dict.fromkeys(range(-30, 0), 200) | {-52: 150, -51: 900}
-    assert forecast_chain(units, 3) == [200 * (factor + 1.5) / 2 for factor in (1.5, 2, 1)]
+def test_the_chain_forecast_follows_last_years_season_smoothed():
+    units = dict.fromkeys(range(-60, -30), 100) | dict.fromkeys(range(-30, 0), 200) | {-52: 150, -51: 950}
+    assert forecast_chain(units, 3) == [200 * (factor + 4) / 2 for factor in (1.5, 9.5, 1)]
     assert forecast_chain({}, 1) == [0]
 
 
+def test_the_forecast_learns_from_every_stretch_since_the_start():
+    assert list(forecast_origins(date(2023, 1, 2), date(2024, 12, 2), 4)) == list(range(0, -100, -4))
+    assert list(forecast_origins(date(2024, 12, 2), date(2024, 12, 2), 4)) == [0]
+
+
+def test_a_pairs_whole_history_describes_its_snapshots(spark, tmp_path):
+    counts = [{"snapshot_on": day, "on_hand": 0} for day in ("1600-01-01", "2023-01-05", "2024-10-01")]
+    sales = [{"sold_on": day, "quantity": 45} for day in ("1600-01-01", "2024-10-01")]
+    data = Dataset(spark, write_dataset(tmp_path, stock_snapshots=counts, sale_transactions=sales))
+    days = by_key(pair_days(data, date(2024, 12, 31), 14), "snapshot_on", "days_counted", "days_out", "pace")
+    assert days[date(2024, 10, 1)] == pytest.approx((3, 3, 1))
+
+
 def test_offers_are_new_to_the_member_and_as_many_as_there_can_be(learned, data_dir):
     bought = purchases(data_dir, True)
     later = purchases(data_dir, False)

@@ -26,10 +26,6 @@ from tillhouse.sources.folders import materialize
 BASELINE_WEEKS = 8
 LOOK_BACK_WEEKS = (4, 8, 16, 52)
 YEAR_WEEKS = 52
-# The model learns from this many earlier forecasts, whose outcomes are known.
-TRAINING_ORIGINS = 6
-# A year-old rise or fall is trusted only up to this factor.
-MAX_SEASON_FACTOR = 2.0
 # The amounts, in units, by which the typical week may be found to lie below the mean.
 MEDIAN_GAPS = (0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 13.0)
 
@@ -45,13 +41,13 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each article's units for the `weeks` from `first_week` on, beside a plain mean and what was sold.
 
-    Only sales before `first_week` are learned from. The errors of the forecast and of the mean of the last
-    eight weeks are recorded, to show whether the model earns its keep.
+    All sales from `start` until `first_week` are learned from: each earlier stretch of `weeks` is a forecast whose
+    outcome is known. The errors of the forecast and of the mean of the last eight weeks are recorded, to show
+    whether the model earns its keep.
     """
     weekly = materialize(
         Dataset(spark, data_dir)
-        .merged(SALES)
-        .where(F.col("sold_on").between(start, first_week + timedelta(7 * weeks - 1)))
+        .merged_between(SALES, start, first_week + timedelta(7 * weeks - 1))
         .where(~is_out_of_range(SALES, "quantity"))
         .groupBy("article_id", F.floor(days_between(first_week, "sold_on") / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"))
@@ -60,8 +56,7 @@ def demand_forecast(
     chain_units |= dict(enumerate(forecast_chain(chain_units, weeks)))
     chain = F.expr(f"map({', '.join(f'{week}, {units}D' for week, units in chain_units.items())})")
 
-    origins = [-weeks * back for back in range(TRAINING_ORIGINS + 1)]
-    articles = materialize(_seen_from(origins, weekly, chain, weeks))
+    articles = materialize(_seen_from(forecast_origins(start, first_week, weeks), weekly, chain, weeks))
     expected = (
         articles.withColumn("share", _learned_share(articles.where("origin < 0")))
         .select("*", F.posexplode("next_units").alias("ahead", "actual_units"))
@@ -77,6 +72,11 @@ def demand_forecast(
     return publish(forecast, "demand_forecast", _errors, lake_dir)
 
 
+def forecast_origins(start: date, first_week: date, weeks: int) -> range:
+    """Week 0, and every `weeks` before it that still has some history since `start`."""
+    return range(0, min((start - first_week).days // 7, -1), -weeks)
+
+
 def forecast_chain(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
     """The chain's units in weeks 0 and on: its recent mean, changed as it changed a year earlier.
 
@@ -90,8 +90,7 @@ def forecast_chain(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
         compared = [*range(-YEAR_WEEKS - BASELINE_WEEKS, -YEAR_WEEKS), week - YEAR_WEEKS]
         if any(each not in units_by_week for each in compared):
             return 1.0
-        factor = units_by_week[week - YEAR_WEEKS] / mean_before(-YEAR_WEEKS)
-        return min(max(factor, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
+        return units_by_week[week - YEAR_WEEKS] / mean_before(-YEAR_WEEKS)
 
     factors = [season(week) for week in range(weeks)]
     return [mean_before(0) * (factor + fmean(factors)) / 2 for factor in factors]

@@ -19,8 +19,6 @@ from tillhouse.sources.folders import materialize
 
 # A sale's weight in the pace of demand falls by a factor of e in this many days.
 DEMAND_MEMORY_DAYS = 45
-# The history that is read before the first training day, for the pace and the counts to settle.
-WARM_UP_DAYS = 120
 
 FEATURES = {
     "stock": "ln(available)",
@@ -52,13 +50,14 @@ def stockout_risk(
 ) -> DataFrame:
     """Learn how likely stock that is there is to be seen out within `horizon_days`, and score the later snapshots.
 
-    A snapshot is described only by what was known at the end of its day. Those that train the model are
-    old enough for their outcome to be known by `train_until`.
+    A snapshot is described by its pair's whole history up to the end of its day. Those that train the model
+    lie in the `training_days`, by default 365, before `train_until`, and are old enough for their outcome to be
+    known by then.
     """
     data = Dataset(spark, data_dir)
     horizon = timedelta(horizon_days)
     first_day = train_until - timedelta(training_days)
-    days = _pair_days(data, first_day - timedelta(WARM_UP_DAYS), end, horizon_days)
+    days = pair_days(data, end, horizon_days)
     in_stock = data.raw(SNAPSHOTS).where(F.col("snapshot_on").between(first_day, end - horizon) & ~is_out())
     lead_times = supply_terms(data).where(~is_out_of_range(PROVIDERS, "lead_days")).select("article_id", "lead_days")
     described = lookup(in_stock, days, [*PAIR, "snapshot_on"], "snapshot_id").withColumn("available", available())
@@ -71,20 +70,22 @@ def stockout_risk(
     return publish(scored, "stockout_risk", partial(risk_quality, outcome="went_out"), lake_dir)
 
 
-def _pair_days(data: Dataset, start: date, end: date, horizon_days: int) -> DataFrame:
+def pair_days(data: Dataset, end: date, horizon_days: int) -> DataFrame:
     """For each day on which a pair was counted: its history so far, and whether it then `went_out`."""
-    sales = data.raw(SALES).where(F.col("sold_on").between(start, end) & ~is_out_of_range(SALES, "quantity"))
-    snapshots = data.raw(SNAPSHOTS).where(F.col("snapshot_on").between(start, end))
+    sales = data.raw(SALES).where((F.col("sold_on") <= end) & ~is_out_of_range(SALES, "quantity"))
+    snapshots = data.raw(SNAPSHOTS).where(F.col("snapshot_on") <= end)
     # Copies merge only within their own day, so that nothing of a later date reaches back.
     ledger = daily_ledger(snapshots, merge_copies(sales, "sale_id", "sold_on"), F.bool_or(is_out()).alias("was_out"))
 
     so_far = over_time("day_no")
     day_no = F.col("day_no")
+    # Days count back from the end, so that however long the history is, no weight can overflow.
     weight = F.exp(day_no / DEMAND_MEMORY_DAYS)
-    last_without_order = F.coalesce(F.max(F.when(F.col("in_transit") <= 0, day_no)).over(so_far), F.lit(0))
+    first_counted = F.min(day_no).over(so_far)
+    last_without_order = F.coalesce(F.max(F.when(F.col("in_transit") <= 0, day_no)).over(so_far), first_counted)
     return (
-        ledger.withColumn("day_no", days_between(start, "day"))
-        .withColumn("pace", F.sum(F.col("units") * weight).over(so_far) / weight / DEMAND_MEMORY_DAYS)
+        ledger.withColumn("day_no", days_between(end, "day"))
+        .withColumn("pace", F.try_divide(F.sum(F.col("units") * weight).over(so_far), weight) / DEMAND_MEMORY_DAYS)
         .where("was_out IS NOT NULL")
         .select(
             *PAIR,
@@ -92,7 +93,7 @@ def _pair_days(data: Dataset, start: date, end: date, horizon_days: int) -> Data
             "pace",
             F.count("*").over(so_far).alias("days_counted"),
             F.count_if("was_out").over(so_far).alias("days_out"),
-            (day_no - F.min(day_no).over(so_far)).alias("days_known"),
+            (day_no - first_counted).alias("days_known"),
             (day_no - F.lag(day_no).over(so_far)).alias("days_since_count"),
             (day_no - last_without_order).alias("days_awaited"),
             F.max("was_out").over(so_far.rangeBetween(1, horizon_days)).alias("went_out"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
-from tillhouse.operators.ids import WORD, is_absent, repeat_masks, word_of
+from tillhouse.operators.ids import WORD, divided_masks, is_absent, repeat_masks, word_of
 from tillhouse.session import is_small
 from tillhouse.sources.folders import materialize
 
@@ -39,20 +39,44 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def collapse_repeats(
-    stored: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame], **for_single_rows: Column
+    stored: DataFrame,
+    key: str,
+    collapse: Callable[[DataFrame], DataFrame],
+    where: Column | None = None,
+    **for_single_rows: Column,
 ) -> DataFrame:
     """`collapse(stored)`, for a step that only adds `for_single_rows` to a row whose id no other row has.
 
     `key` is an integer id that is never null. Few ids repeat, so they are looked for first. If their list
-    is within the broadcast threshold, only their rows are shuffled, and later filters reach the files. If
-    not, all rows are shuffled. The search is left out for a small table, where it wouldn't pay, and for one
-    so large that the list is sure not to fit.
+    is within the broadcast threshold, only their rows are shuffled, and later filters reach the files. The
+    search is left out for a small table, where it wouldn't pay, and for one so large that the list is sure not
+    to fit.
+
+    `where` filters the result, and must hold for a collapsed row only if it holds for one of its copies. Without
+    a list, it keeps the shuffle to the rows that meet it and their few copies that don't.
     """
-    if is_small(stored) or not is_small(stored, times=TABLE_TO_REPEATS_RATIO):
-        return collapse(stored)
-    repeated = materialize(repeat_masks(stored, key))
-    if not is_small(repeated):
-        return collapse(stored)
+    repeated = None
+    if not is_small(stored) and is_small(stored, times=TABLE_TO_REPEATS_RATIO):
+        repeated = materialize(repeat_masks(stored, key))
+    if repeated is not None and is_small(repeated):
+        repeats, single_rows = split_by_masks(stored, key, repeated)
+        collapsed = collapse(repeats).unionByName(single_rows.withColumns(for_single_rows))
+    elif where is None or is_small(stored):
+        collapsed = collapse(stored)
+    else:
+        collapsed = collapse(_with_their_copies(stored, key, where))
+    return collapsed if where is None else collapsed.where(where)
+
+
+def split_by_masks(rows: DataFrame, key: str, masks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in the stored `masks`, and the others. Spark splits these joins itself if an id is hot."""
     is_listed = (word_of(key) == F.col(WORD)) & ~is_absent(key)
-    single_rows = stored.join(repeated, is_listed, "left_anti").withColumns(for_single_rows)
-    return collapse(stored.join(repeated, is_listed, "left_semi")).unionByName(single_rows)
+    return rows.join(masks, is_listed, "left_semi"), rows.join(masks, is_listed, "left_anti")
+
+
+def _with_their_copies(stored: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The rows that meet a condition that is never null, and all other rows with their ids."""
+    divided = materialize(divided_masks(stored, key, condition))
+    if divided.isEmpty():
+        return stored.where(condition)
+    return stored.where(condition).unionByName(split_by_masks(stored.where(~condition), key, divided)[0])

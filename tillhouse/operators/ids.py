@@ -72,5 +72,12 @@ def repeat_masks(rows: DataFrame, key: str) -> DataFrame:
     return words.where("surplus_rows > 0").selectExpr(WORD, f"{repeated} AS {MASK}")
 
 
+def divided_masks(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Masks of the ids that have both a row that meets the condition and one that doesn't."""
+    meeting, failing = (F.bit_or(F.when(side, _bit(key))) for side in (condition, ~condition))
+    words = rows.groupBy(word_of(key).alias(WORD)).agg(meeting.bitwiseAND(failing).alias(MASK))
+    return words.where(F.col(MASK) != 0)
+
+
 def _bit(key: str) -> Column:
     return F.expr(f"shiftleft(1L, int({quoted(key)} & 63))")

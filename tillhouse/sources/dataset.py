@@ -1,8 +1,10 @@
 """A data set: a folder with one Parquet file or folder, `<table>.parquet`, for each table."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model import Table
 from tillhouse.operators.dedupe import collapse_repeats, merge_copies
@@ -23,23 +25,34 @@ class Dataset:
         return folders.exists(self.spark, self.path(table))
 
     def raw(self, table: Table) -> DataFrame:
-        """Every row as it is stored, repeats included."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        """Every row as it is stored, repeats included. The names of the folders that it lies in are no columns."""
+        return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.columns)
 
     def merged(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """One row per id, or per id that `only` has too. Spark merges just the columns that the caller goes on to use.
 
-        A table that is marked as merged, as those of the silver zone are, is read as it is. So on a very
-        large lake the copies are merged once, by the refresh, and not by every job.
+        A table that is marked as merged, as those of the merged and silver zones are, is read as it is. So on
+        a very large lake the copies are merged once, by the refresh, and not by every job.
         """
         rows = self.raw(table)
-        is_merged = table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}")
+        is_merged = self.is_merged(table)
         if only is not None:
             # While the wanted ids are few, Spark applies this join before the rows are shuffled to be merged.
             wanted = only.select(table.id).distinct()
             return (rows if is_merged else merge_copies(rows, table.id)).join(wanted, table.id, "left_semi")
         return rows if is_merged else collapse_repeats(rows, table.id, lambda copies: merge_copies(copies, table.id))
 
+    def merged_between(self, table: Table, start: date, end: date) -> DataFrame:
+        """The merged rows that are dated in a period. At any size, the period's limits reach the files."""
+        rows = self.raw(table)
+        in_period = F.col(table.date_column).between(start, end)
+        if self.is_merged(table):
+            return rows.where(in_period)
+        return collapse_repeats(rows, table.id, lambda copies: merge_copies(copies, table.id), where=in_period)
+
+    def is_merged(self, table: Table) -> bool:
+        return table.unique_id or folders.exists(self.spark, f"{self.path(table)}/{MERGED_MARKER}")
+
     def mark_merged(self, table: Table) -> None:
         """Note that the stored table has one row per id. Replacing the table also removes the mark."""
         folders.touch(self.spark, f"{self.path(table)}/{MERGED_MARKER}")
@@ -54,4 +67,4 @@ class Dataset:
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}").select(*table.columns)
