@@ -43,7 +43,7 @@ def member_clusters(
     buyers, such as the house card, from setting the scale.
     """
     data = Dataset(spark, data_dir)
-    totals = purchase_totals(data.merged(SALES).where(F.col("sold_on").between(start, end)), data.ids(MEMBERS))
+    totals = purchase_totals(data.merged_between(SALES, start, end), data.ids(MEMBERS))
     measures = {
         "log_recency": days_between("last_sold_on", end),
         "log_frequency": F.col("frequency"),
@@ -75,13 +75,14 @@ def member_churn_risk(
 ) -> DataFrame:
     """Learn how likely each buyer is to buy nothing in the quarter after `as_of`.
 
-    The same question is asked at the start of each of the quarters before, whose answers are known by `as_of`.
+    The same question is asked at the start of each of the `training_periods` quarters before, by default four,
+    whose answers are known by `as_of`. That bounds the labelled rows, not the history that describes them.
     """
     data = Dataset(spark, data_dir)
     cutoffs = [as_of - timedelta(horizon_days * back) for back in range(training_periods + 1)]
     visits = (
-        data.merged(SALES)
-        .where(F.col("member_id").isNotNull() & F.col("sold_on").between(start, as_of + timedelta(horizon_days)))
+        data.merged_between(SALES, start, as_of + timedelta(horizon_days))
+        .where("member_id IS NOT NULL")
         .groupBy("member_id")
         # Distinct days, which the period bounds.
         .agg(F.collect_set("sold_on").alias("days"))

@@ -77,7 +77,7 @@ def article_recommendations(
 def _purchases(data: Dataset, start: date, train_until: date, end: date) -> DataFrame:
     """Per known member and article: the `times` it was bought in training, the first of them, and `bought_later`."""
     is_training = F.col("sold_on") <= train_until
-    sales = data.merged(SALES).where(F.col("sold_on").between(start, end))
+    sales = data.merged_between(SALES, start, end)
     for parent in (MEMBERS, ARTICLES):
         sales = lookup(sales, data.ids(parent), parent.id, "sale_id", "left_semi", like=data.raw(SALES))
     return materialize(

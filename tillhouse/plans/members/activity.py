@@ -35,8 +35,7 @@ def member_cohort_retention(
     joined = data.raw(MEMBERS).where(F.col("registered_on").between(start, end))
     members = joined.select("member_id", month_of("registered_on").alias("cohort_month"))
     activity = (
-        data.merged(SALES)
-        .where(F.col("sold_on").between(start.replace(day=1), end))
+        data.merged_between(SALES, start.replace(day=1), end)
         .groupBy("member_id", month_of("sold_on").alias("sale_month"))
         .agg(*sales_totals())
         .join(members, "member_id")

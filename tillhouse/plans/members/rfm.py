@@ -124,5 +124,5 @@ def segment() -> Column:
 
 def _all_members_scored(data: Dataset, start: date, end: date) -> DataFrame:
     members = data.ids(MEMBERS)
-    sales = data.merged(SALES).where(F.col("sold_on").between(start, end))
+    sales = data.merged_between(SALES, start, end)
     return members.join(score_buyers(purchase_totals(sales, members)), "member_id", "left")

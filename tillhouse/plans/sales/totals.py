@@ -93,7 +93,7 @@ def store_sales_calendar(
 def store_days(data: Dataset, start: date, end: date) -> DataFrame:
     """`sale_count` and exact `revenue` of every listed store on every `sale_day`, those without sales included."""
     keys = ["store_id", "sale_day"]
-    sales = data.merged(SALES).where(F.col("sold_on").between(start, end)).withColumnRenamed("sold_on", "sale_day")
+    sales = data.merged_between(SALES, start, end).withColumnRenamed("sold_on", "sale_day")
     calendar = data.ids(STORES).withColumn("sale_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
     days = calendar.join(sales.groupBy(*keys).agg(*sales_totals()), keys, "left")
     return with_zeros(days.drop("units"), "sale_count", "revenue")

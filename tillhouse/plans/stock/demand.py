@@ -28,8 +28,7 @@ def safety_stock_levels(
     last_day = date(year, 12, 31)
     days = (last_day - first_day).days + 1
     demand = (
-        data.merged(SALES)
-        .where(F.col("sold_on").between(first_day, last_day))
+        data.merged_between(SALES, first_day, last_day)
         .groupBy(*PAIR, "sold_on")
         .agg(F.sum("quantity").cast("decimal(18)").alias("units"))
         .groupBy(*PAIR)
@@ -73,8 +72,7 @@ def smoothed_weekly_demand(
     weeks = (last_sunday - first_monday).days // 7 + 1
     series = (
         Dataset(spark, data_dir)
-        .merged(SALES)
-        .where(F.col("sold_on").between(first_monday, last_sunday))
+        .merged_between(SALES, first_monday, last_sunday)
         .groupBy(*PAIR, F.floor(days_between(first_monday, "sold_on") / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").cast("double").alias("units"))
         .groupBy(*PAIR)

@@ -105,7 +105,7 @@ def lost_sales_estimate(
     days = over_time("day")
     ledger = daily_ledger(
         data.raw(SNAPSHOTS).where(F.col("snapshot_on") <= end),
-        data.merged(SALES).where(F.col("sold_on").between(start, end)),
+        data.merged_between(SALES, start, end),
     )
     next_day = F.coalesce(F.lead("day").over(days), F.lit(end + timedelta(1)))
     spans = ledger.withColumns(

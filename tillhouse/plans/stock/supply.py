@@ -20,7 +20,7 @@ def replenishment_list(
     Demand is the mean of the last `demand_days`. The order fills up to the maximum, less what is on its way.
     """
     data = Dataset(spark, data_dir)
-    recent = data.merged(SALES).where(F.col("sold_on").between(as_of - timedelta(demand_days - 1), as_of))
+    recent = data.merged_between(SALES, as_of - timedelta(demand_days - 1), as_of)
     stock = (
         latest_snapshots(data.raw(SNAPSHOTS), as_of, "in_transit", "min_level", "max_level")
         .join(recent.groupBy(*PAIR).agg(F.sum("quantity").alias("units")), list(PAIR), "left")
