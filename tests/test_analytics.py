@@ -99,6 +99,14 @@ def test_the_count_backlog_gives_its_reasons(spark, tmp_path):
     assert reasons == {1: "never_counted", 2: "sold_beyond_stock", 3: "overdue"}
 
 
+def test_all_sales_since_the_count_can_outsell_it(spark, tmp_path):
+    sold = sales(("2024-07-01", 50), ("2024-12-01", 1)) + [{"store_id": 2, **sales(("2024-07-01", 11))[0]}]
+    counted = [{"store_id": store, **counts(("2024-06-01", 10))[0]} for store in (1, 2)]
+    data_dir = write_dataset(tmp_path, stock_snapshots=counted, sale_transactions=sold)
+    backlog = by_key(positions.stock_count_backlog(spark, data_dir), "store_id", "reason", "units")
+    assert backlog == {1: ("sold_beyond_stock", 51), 2: ("sold_beyond_stock", 11)}
+
+
 def test_weeks_without_sales_pull_the_smoothed_level_down(spark, tmp_path):
     data_dir = write_dataset(tmp_path, sale_transactions=sales(("2024-12-08", 10), ("2024-12-16", 13)))
     expected = (1, 1, date(2024, 12, 2), 4, 7.2, (10 + 5 + 9) / 3)
@@ -173,3 +181,11 @@ def test_a_lost_and_a_doubled_upload_stand_out(spark, tmp_path):
     data_dir = write_dataset(tmp_path, stores=[{}, {}], sale_transactions=sold)
     unusual = unusual_sales_days(spark, data_dir, start=start, end=start + timedelta(len(per_day) - 1))
     assert sorted(unusual.collect()) == [(1, january(31), 0, 20, "missing"), (1, date(2024, 3, 2), 40, 20, "high")]
+
+
+def test_a_long_outage_and_a_replayed_week_hide_none_of_their_days(spark, tmp_path):
+    per_day = [190, 210] * 14 + [0] * 7 + [200] * 10 + [0] + [190, 210] * 14 + [400] * 7
+    sold = [{"sold_on": january(1) + timedelta(day)} for day, count in enumerate(per_day) for _ in range(count)]
+    data_dir = write_dataset(tmp_path, stores=[{}], sale_transactions=sold)
+    unusual = unusual_sales_days(spark, data_dir, start=january(1), end=january(1) + timedelta(len(per_day) - 1))
+    assert sorted(values(unusual, "verdict")) == ["high"] * 7 + ["missing"] * 8

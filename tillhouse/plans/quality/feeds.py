@@ -5,12 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero, ratio, sums
+from tillhouse.functions.measures import ratio, sums
 from tillhouse.model import FIRST_DAY, LAST_DAY
+from tillhouse.operators.frames import with_computed_once
 from tillhouse.plans.sales.totals import store_days
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import landed_lines, with_defect
 
+# The ratio of the two in a normal distribution.
+STANDARD_PER_MEDIAN_DEVIATION = 1.4826
+
 
 def landing_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the landed lines that can't be typed, by table and first defect, and point to an example of each.
@@ -46,27 +50,26 @@ def unusual_sales_days(
     """Find the days on which a store reported far fewer or far more sales than in the weeks before.
 
     Every row can be sound while a till's upload was lost or replayed under new ids; only the volume shows
-    that. A day is unusual if it lies over `deviations` standard deviations from the mean of the last
-    `history_days`. The variance counts as at least that mean plus one, so quiet stores raise no false alarms.
+    that. A day is unusual if it lies over `deviations` standard deviations from the median of the last
+    `history_days`. That deviation is taken from the median one, so the first days of an outage don't hide the
+    later ones. Its square counts as at least the median plus one, so quiet stores raise no false alarms.
     """
+    history = Window.partitionBy("store_id").orderBy("sale_day").rowsBetween(-history_days, -1)
+    days = (
+        store_days(Dataset(spark, data_dir), start, end)
+        .withColumn("history", F.collect_list("sale_count").over(history))
+        .where(F.size("history") == history_days)
+    )
+    days = with_computed_once(days, {"usual_count": _median(F.col("history"), history_days)})
 
-    def over_history(value: Column) -> Column:
-        """The difference of two running sums, which unlike a sliding one needn't be taken anew for each day."""
-        by_day = Window.partitionBy("store_id").orderBy("sale_day")
-        before, too_old = (by_day.rowsBetween(Window.unboundedPreceding, -back) for back in (1, history_days + 1))
-        return F.sum(value).over(before) - or_zero(F.sum(value).over(too_old))
+    offset = F.col("sale_count") - F.col("usual_count")
+    median_deviation = _median(F.transform("history", lambda count: F.abs(count - F.col("usual_count"))), history_days)
+    deviation = F.greatest(STANDARD_PER_MEDIAN_DEVIATION * median_deviation, F.sqrt(F.col("usual_count") + 1))
+    verdict = F.when(F.col("sale_count") == 0, "missing").when(offset < 0, "low").otherwise("high")
+    unusual = days.where(F.abs(offset) > deviations * deviation)
+    return unusual.select("store_id", "sale_day", "sale_count", "usual_count", verdict.alias("verdict"))
 
-    # Sums in decimals, multiplied through by the days, make the comparison exact.
-    sales = F.col("sale_count").cast("decimal(15)")
-    days = store_days(Dataset(spark, data_dir), start, end).withColumns(
-        {"days": over_history(F.lit(1)), "sum": over_history(sales), "squares": over_history(sales * sales)}
-    )
-    offset = "(sale_count * days - sum)"
-    variance = "greatest(squares * days - sum * sum, (sum + days) * days)"
-    return days.where(f"days = {history_days} AND {offset} * {offset} > {deviations**2} * {variance}").selectExpr(
-        "store_id",
-        "sale_day",
-        "sale_count",
-        "double(sum) / days AS usual_count",
-        f"CASE WHEN sale_count = 0 THEN 'missing' WHEN {offset} < 0 THEN 'low' ELSE 'high' END AS verdict",
-    )
+
+def _median(numbers: Column, size: int) -> Column:
+    ordered = F.sort_array(numbers)
+    return (F.get(ordered, (size - 1) // 2) + F.get(ordered, size // 2)) / 2

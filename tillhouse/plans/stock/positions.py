@@ -74,25 +74,28 @@ def stock_cover_and_dead_stock(spark: SparkSession, data_dir: str, *, as_of: dat
 def stock_count_backlog(
     spark: SparkSession, data_dir: str, *, as_of: date = LAST_DAY, max_age_days: int = 28
 ) -> DataFrame:
-    """List the pairs that should be counted next, with what they sold uncounted in the last 90 days.
+    """List the pairs that should be counted next, with all that they sold since their last count.
 
-    Orders and stock-out figures are only as good as the last count. A pair that still sells is listed if
-    it was never counted, has since sold more than it had and awaited, or was counted too long ago.
+    Orders and stock-out figures are only as good as the last count. A pair is listed if it has since sold more
+    than it had and awaited. One that sold in the last 90 days is also listed if it was never counted, or over
+    `max_age_days` ago.
     """
     data = Dataset(spark, data_dir)
-    recent = data.merged(SALES).where(F.col("sold_on").between(as_of - timedelta(COVER_DAYS - 1), as_of))
+    still_sells = days_between("last_sold_on", as_of) < COVER_DAYS
     reason = (
-        F.when(F.isnull("snapshot_on"), "never_counted")
+        F.when(still_sells & F.isnull("snapshot_on"), "never_counted")
         .when(F.expr("units > bigint(on_hand) + in_transit"), "sold_beyond_stock")
-        .when(days_between("snapshot_on", as_of) > max_age_days, "overdue")
+        .when(still_sells & (days_between("snapshot_on", as_of) > max_age_days), "overdue")
     )
     return (
-        recent.groupBy(*PAIR, "sold_on")
+        data.merged(SALES)
+        .where(F.col("sold_on") <= as_of)
+        .groupBy(*PAIR, "sold_on")
         .agg(*sales_totals())
         .join(latest_snapshots(data.raw(SNAPSHOTS), as_of, "on_hand", "in_transit"), list(PAIR), "left")
         .where("snapshot_on IS NULL OR sold_on > snapshot_on")
         .groupBy(*PAIR, "snapshot_on", "on_hand", "in_transit")
-        .agg(*sums("sale_count", "units", "revenue"))
+        .agg(*sums("sale_count", "units", "revenue"), F.max("sold_on").alias("last_sold_on"))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .selectExpr(*PAIR, "snapshot_on AS last_counted_on", "sale_count", "units", "double(revenue)", "reason")
