@@ -212,3 +212,8 @@ def test_broken_references_lead_nowhere(spark, tmp_path, article_ids):
     assert len(rows) == size
     assert_near_share(sum(row.is_broken for row in rows), size, model.BROKEN_REFERENCE_RATE)
     assert all(row.article_id not in (None, 1, *article_ids) if row.is_broken else row.article_id == 1 for row in rows)
+
+
+def test_articles_are_created_one_an_hour_however_many_there_are(spark):
+    articles = generate(spark, model.ARTICLES, Blueprint({**VOLUMES, "articles": 8_760_001}))
+    assert values(articles.where("article_id = 8760001"), "created_at") == [datetime(3019, 5, 4)]

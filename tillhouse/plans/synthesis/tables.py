@@ -21,9 +21,8 @@ MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 5_000_000
 CITY_COUNT = 5
 
-# Stores open one a day and articles are created one an hour. Both start over after this many days, so
-# that very large tables keep four-digit years.
-CALENDAR_SPAN_DAYS = 365_000
+# Stores open one a day and articles are created one an hour. Dates and timestamps reach little further than this.
+MAX_DATED_ROWS = 2_000_000_000
 
 # Made-up names are put together from these words.
 PLACES = ("Andes", "Bay", "Cedar", "Delta", "Harbour", "Lagoon", "Meadow", "Plaza", "River", "Summit", "Valley")
@@ -46,7 +45,7 @@ class Blueprint:
 
     def __post_init__(self) -> None:
         for name, volume in self.volumes.items():
-            if volume < 0:
+            if volume < 0 or (volume > MAX_DATED_ROWS and name in (model.STORES.name, model.ARTICLES.name)):
                 raise BadOption(f"{name} can't have {volume} rows.")
             model.table_named(name)
         if self.end <= self.start:
@@ -90,13 +89,12 @@ def _stores(draws: Draws, blueprint: Blueprint) -> dict[str, Column]:
         "country_id": F.lit(1),
         "floor_m2": draws.integer("floor_m2", 500, 4_999),
         "is_active": draws.chance("is_active", 0.95),
-        "opened_on": F.expr(f"date_add(DATE'2015-01-01', int((id - 1) % {CALENDAR_SPAN_DAYS}))"),
+        "opened_on": F.expr("date_add(DATE'2015-01-01', int(id - 1))"),
     }
 
 
 def _articles(draws: Draws, blueprint: Blueprint) -> dict[str, Column]:
     ranges = model.ARTICLES.ranges
-    hours = f"int((id - 1) % {24 * CALENDAR_SPAN_DAYS})"
     return {
         "barcode": F.lpad(draws.integer("barcode", 0, 10**12 - 1).cast("string"), 12, "0"),
         "description": _phrase(draws, "description", PLACES, QUALITIES, GOODS),
@@ -106,7 +104,7 @@ def _articles(draws: Draws, blueprint: Blueprint) -> dict[str, Column]:
         "list_price": draws.hundredths("list_price", *ranges["list_price"]),
         "weight_kg": draws.hundredths("weight_kg", *ranges["weight_kg"]),
         "is_active": draws.chance("is_active", 0.95),
-        "created_at": F.expr(f"TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, {hours})"),
+        "created_at": F.expr("TIMESTAMP_NTZ'2020-01-01 00:00:00' + make_dt_interval(0, int(id - 1))"),
     }
 
 
