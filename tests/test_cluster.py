@@ -1,12 +1,13 @@
 """What matters on a cluster: what is read and shuffled, where scratch data goes, and tasks that fail."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_matches_definition, assert_same_rows, given_dataset, plan_of, write_dataset
+from tests.support import assert_matches_definition, assert_same_rows, by_key, given_dataset, plan_of, write_dataset
 from tillhouse.jobs import JOBS
 from tillhouse.model import SALES
 from tillhouse.plans.sales.totals import store_sales_calendar
@@ -59,6 +60,25 @@ def test_of_a_larger_table_only_the_repeated_ids_are_merged(session, job):
     assert_matches_definition(result, job, data_dir)
 
 
+def test_a_period_reaches_the_files_of_sales_of_any_size_and_copies_outside_it_still_count(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = [(1, "2124-12-01"), (1, "2024-12-01"), (2, "2024-12-01"), (2, "2024-01-01"), (3, "2024-12-31")]
+    sales = [{"sale_id": sale_id, "sold_on": day, "quantity": units} for units, (sale_id, day) in enumerate(copies, 1)]
+    data = Dataset(session, write_dataset(tmp_path, sale_transactions=sales))
+    recent = data.merged_between(SALES, date(2024, 10, 3), date(2024, 12, 31))
+    assert by_key(recent, "sale_id", "quantity") == {1: 1, 3: 5}
+    plan = plan_of(replenishment_list(session, data.folder))
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema: struct<sale_id", plan)
+    assert scans and all("sold_on,2024-10-03" in pushed for pushed in scans)
+
+
+def test_planting_duplicates_stores_only_a_few_rows_of_a_table_of_any_size(session, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spoiled = JOBS["inject_duplicates_and_nulls"](session, given_dataset("sf0.01"))
+    stored = sum(session.read.parquet(str(folder)).count() for folder in (tmp_path / "shared").iterdir())
+    assert stored < 0.05 * spoiled.count()
+
+
 def test_planted_duplicates_do_not_depend_on_how_repeats_are_found(spark, session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     data_dir = given_dataset("sf0.001")
@@ -76,6 +96,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert kept.count() == 3
 
 
+def test_only_the_result_of_several_steps_stays_stored(session, tmp_path):
+    result = folders.materialize_steps(session, lambda: folders.materialize(session.range(3)).distinct())
+    assert len(list((tmp_path / "shared").iterdir())) == 1 and result.count() == 3
+    assert session.conf.get(folders.FREE_SHUFFLES_SETTING) == "false"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(session, monkeypatch):
     session.conf.set("spark.checkpoint.dir", "")
     monkeypatch.setattr(session.sparkContext, "master", "yarn")

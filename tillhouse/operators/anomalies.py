@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
 from tillhouse.functions.draws import Draws
-from tillhouse.operators.dedupe import collapse_repeats, count_copies
+from tillhouse.operators.dedupe import count_copies, split_by_masks
 from tillhouse.operators.frames import repeat_rows
+from tillhouse.operators.ids import repeat_masks
 from tillhouse.operators.sampling import sample_exactly
 from tillhouse.sources.folders import materialize
 
@@ -23,14 +24,15 @@ _BLOCK_BITS = 20
 
 
 def spoil(rows: DataFrame, key: str, duplicate_rate: float, null_rate: float, seed: int, scope: str) -> DataFrame:
-    """`spoil_distinct` for a table whose rows may repeat. A row is known by its content and its number among equals."""
-
-    def number_equals(copies: DataFrame) -> DataFrame:
-        return repeat_rows(materialize(count_copies(copies, "_copies")), "_copies", "_copy_no")
+    """`spoil_distinct` for a table whose rows may repeat. A row is known by its content and its number among equals.
 
+    Only the rows of repeated ids are grouped, stored and numbered.
+    """
+    repeats, single_rows = split_by_masks(rows, key, materialize(repeat_masks(rows, key)))
+    numbered = repeat_rows(materialize(count_copies(repeats, "_copies")), "_copies", "_copy_no")
     # The hash passes over nulls, so it is also told which columns they are in.
     identity = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns], "_copy_no").alias("_row")
-    distinct = collapse_repeats(rows, key, number_equals, _copy_no=F.lit(1)).select(*rows.columns, identity)
+    distinct = numbered.unionByName(single_rows.withColumn("_copy_no", F.lit(1))).select(*rows.columns, identity)
     draws = Draws(seed, scope, F.col("_row"))
     return spoil_distinct(distinct, rows.count(), duplicate_rate, null_rate, draws).drop("_row")
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import materialize
+
 # In standard deviations: how far from its expected place the cut may lie before a second try is needed.
 MARGIN = 6
 
@@ -15,7 +17,7 @@ def sample_exactly(rows: DataFrame, row_count: int, size: int, draw: Column, tie
 
     The cut lies close to `size / row_count`. Rows well below that are taken as they are, and only the few
     near it, about `2 * MARGIN * sqrt(size)`, are sorted (Meng, "Scalable Simple Random Sampling and
-    Stratified Sampling", 2013).
+    Stratified Sampling", 2013). `rows` is read once, and only the rows that may be chosen are stored.
     """
     if not 0 <= size <= row_count:
         raise ValueError(f"Can't sample {size} of {row_count} rows.")
@@ -24,11 +26,11 @@ def sample_exactly(rows: DataFrame, row_count: int, size: int, draw: Column, tie
     slack = MARGIN * (math.sqrt(size) + 1)
     while True:
         is_sure = draw < (size - slack) / row_count
-        is_possible = draw < (size + slack) / row_count
-        sure, possible = rows.agg(F.count_if(is_sure), F.count_if(is_possible)).first()
+        candidates = materialize(rows.where(draw < (size + slack) / row_count))
+        sure, possible = candidates.agg(F.count_if(is_sure), F.count("*")).first()
         if sure <= size <= possible:
-            waiting = rows.where(is_possible & ~is_sure).orderBy(draw, *tie_break)
-            return rows.where(is_sure).unionByName(waiting.limit(size - sure))
+            waiting = candidates.where(~is_sure).orderBy(draw, *tie_break)
+            return candidates.where(is_sure).unionByName(waiting.limit(size - sure))
         if slack > row_count:
             raise ValueError(f"There are {possible} rows, not {row_count}.")
         slack *= 2
