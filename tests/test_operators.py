@@ -203,3 +203,22 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, block_size, set_aside
     subsets = (items for size in range(2, 13) for items in itertools.combinations(range(12), size))
     counts = [(list(items), sum(basket.issuperset(items) for basket in baskets)) for items in subsets]
     assert_same_rows(prepared.frequent_sets().collect(), [each for each in counts if each[1] >= min_count])
+
+
+def test_forty_baskets_of_a_thousand_items_are_counted_exactly(spark):
+    draw = random.Random(4)
+    baskets = [{*draw.sample(range(10, 12_000), 996), *range(number % 2, 4 + number % 2)} for number in range(40)]
+    holders = defaultdict(set)
+    for number, basket in enumerate(baskets):
+        for item in basket:
+            holders[item].add(number)
+    frequent = {item: numbers for item, numbers in holders.items() if len(numbers) >= 10}
+    level, expected = {(item,): numbers for item, numbers in frequent.items()}, []
+    while level:
+        grown = {(*old, new): level[old] & frequent[new] for old in level for new in frequent if new > old[-1]}
+        level = {items: numbers for items, numbers in grown.items() if len(numbers) >= 10}
+        expected += [(list(items), len(numbers)) for items, numbers in level.items()]
+
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    rows = report_frame(spark, entries, "receipt int, article int")
+    assert_same_rows(Baskets.of(rows, ["receipt"], "article", 10).frequent_sets().collect(), expected)

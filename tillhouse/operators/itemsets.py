@@ -1,6 +1,8 @@
 """Exact counts of the sets of items that many baskets share, for baskets of any size.
 
-Sets grow one item at a time, and only frequent ones grow on. Two things keep large baskets in check:
+Rare items are dropped first, and baskets that are then equal become one with a weight. Sets grow one item at
+a time: within a basket, two frequent sets that differ only in their last item make a candidate. Two things keep
+large baskets in check:
 
 - A set that is in `min_count` baskets is in at least one besides the `min_count` - 1 largest. So those
   are set aside and never expanded: each item notes in a bit mask which of them hold it, and a set is in
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
@@ -34,8 +36,8 @@ _MASK_BITS = 63
 class Baskets:
     """`count` baskets that are ready for counting. Of the large ones, some are `set_aside` and the others `split`.
 
-    `blocks` has a row for each `block` of each `basket`, with the number of `blocks` that the basket has,
-    the `bit` that stands for it if it is set aside, and the block's sorted items as `rest`.
+    `blocks` has a row for each `block` of each basket, with the block's sorted items as `rest` and the number of
+    `blocks` that the basket has. A large basket has a `basket` number, and a `bit` if it is set aside.
     """
 
     blocks: DataFrame
@@ -52,17 +54,19 @@ class Baskets:
         if min_count < 1:
             raise BadOption("A frequent set must be in at least one basket.")
         entries = materialize(rows.select(*keys, F.col(item).alias("item")))
-        large = materialize(_large_baskets(entries, keys, block_size))
+        large = _large_baskets(entries, keys, block_size)
+        large = materialize(large.withColumn("basket", -1 - F.monotonically_increasing_id()))
         large_count = large.count()
         set_aside = min(large_count, min_count - 1, _MASK_BITS)
         if large_count:
             entries = lookup(entries, _with_bits(large, keys, set_aside), keys).fillna({"blocks": 1, "bit": 0})
         else:
-            entries = entries.selectExpr("*", "1 AS blocks", "0L AS bit")
+            entries = entries.selectExpr("*", "bigint(NULL) AS basket", "1 AS blocks", "0L AS bit")
         blocks = materialize(
-            entries.groupBy(*keys, "blocks", "bit", F.expr("int(pmod(xxhash64(item), blocks)) AS block"))
+            entries.groupBy(*keys, "basket", "blocks", "bit", _block_of_item())
             .agg(F.sort_array(F.collect_set("item")).alias("rest"))
-            .select(F.when(F.col("blocks") > 1, F.struct(*keys)).alias("basket"), "blocks", "block", "bit", "rest")
+            .drop(*keys)
+            .withColumn("block_id", F.monotonically_increasing_id())
         )
         count = blocks.where("blocks = 1").count() + large_count
         return cls(blocks, min_count, count, set_aside, split=large_count - set_aside)
@@ -76,26 +80,52 @@ class Baskets:
 
     def frequent_sets(self, max_size: int | None = None) -> DataFrame:
         """Each set of two or more `items`, in ascending order, in at least `min_count` baskets; with `basket_count`."""
-        nothing_yet = F.array().cast(self.blocks.schema["rest"].dataType)
-        can_pair = self.blocks.where("bit = 0 AND (blocks > 1 OR size(rest) > 1)")
-        found = _take_next(can_pair.withColumn("items", nothing_yet))
-        if self.split:
-            found = _only_growing(found, self.items.selectExpr("array(item) AS items"))
+        blocks = self._reduced()
         levels = []
         for size in itertools.count(2):
-            found = _take_next(self._with_later_blocks(found))
+            found = self._candidates(blocks) if size == max_size else materialize(self._candidates(blocks))
             frequent = self._counted(found, size).where(F.col("basket_count") >= self.min_count)
-            if size == max_size:
-                return union_all([*levels, frequent])
             levels.append(materialize(frequent))
             # A frequent set of one more item would have that many frequent subsets at this level.
-            if levels[-1].count() < size + 1:
+            if size == max_size or levels[-1].count() < size + 1:
                 return union_all(levels)
-            found = _only_growing(found, levels[-1])
+            blocks = materialize(_regrouped(lookup(found, levels[-1], "items", "basket", how="left_semi"), size))
+
+    def _reduced(self) -> DataFrame:
+        """The blocks that can give a pair, with only their frequent items, a `weight` and an empty `prefix`."""
+        can_pair = "blocks > 1 OR size(rest) > 1"
+        entries = self.blocks.where(f"bit = 0 AND ({can_pair})").withColumn("item", F.explode("rest"))
+        distinct = (
+            lookup(entries, self.items.select("item"), "item", "block_id", how="left_semi")
+            .groupBy("block_id", "basket", "blocks", "block")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .where(can_pair)
+            .groupBy("basket", "blocks", "block", "rest")
+            .agg(F.count("*").alias("weight"))
+        )
+        named = {"basket": F.coalesce("basket", F.monotonically_increasing_id()), "prefix": F.slice("rest", 1, 0)}
+        return materialize(distinct.withColumns(named))
+
+    def _candidates(self, blocks: DataFrame) -> DataFrame:
+        """Each basket's sets of a `prefix` and two of the items that go with it, from one block or from two."""
+        within = blocks.select("*", F.posexplode("rest").alias("place", "one"))
+        pairs = within.withColumn("other", F.expr("explode(slice(rest, place + 2, size(rest)))"))
+        if self.split:
+            later = blocks.where("blocks > 1").selectExpr("basket", "prefix", "block AS later", "rest AS others")
+            across = (
+                blocks.where("block + 1 < blocks")
+                .withColumn("later", F.expr("explode(sequence(block + 1, blocks - 1))"))
+                .join(later, ["basket", "prefix", "later"])
+                .repartition(shuffle_partitions(blocks.sparkSession), "basket", "prefix", "block", "later")
+                .withColumn("one", F.explode("rest"))
+            )
+            pairs = union_all([pairs, across.withColumn("other", F.explode("others"))])
+        items = "prefix || array(least(one, other), greatest(one, other)) AS items"
+        return pairs.selectExpr("basket", "blocks", "weight", items)
 
     def _counted(self, found: DataFrame, size: int) -> DataFrame:
         """The `basket_count` of each set of `size` items that was found, the baskets set aside included."""
-        counts = found.groupBy("items").agg(F.count("*").alias("basket_count"))
+        counts = found.groupBy("items").agg(F.sum("weight").alias("basket_count"))
         if not self.set_aside:
             return counts
         counts = counts.where(F.col("basket_count") + self.set_aside >= self.min_count)
@@ -106,19 +136,6 @@ class Baskets:
             .agg(F.expr(f"IF(count(*) = {size}, max(basket_count) + bit_count(bit_and(mask)), 0) AS basket_count"))
         )
 
-    def _with_later_blocks(self, found: DataFrame) -> DataFrame:
-        """Let the sets found in a split basket also go on in each of its later blocks."""
-        if not self.split:
-            return found
-        onward = (
-            found.where("block + 1 < blocks")
-            .drop("rest")
-            .repartition(shuffle_partitions(found.sparkSession), "basket", "items")
-            .withColumn("block", F.expr("explode(sequence(block + 1, blocks - 1))"))
-        )
-        later = self.blocks.where("blocks > 1").select("basket", "block", "rest")
-        return found.unionByName(onward.join(later, ["basket", "block"]))
-
 
 def _large_baskets(entries: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
     """The baskets that seem to need several `blocks`. Picking entries by their hash ignores how often they repeat."""
@@ -136,18 +153,15 @@ def _with_bits(large: DataFrame, keys: Sequence[str], set_aside: int) -> DataFra
     return materialize(large.join(listed, list(keys), "left"))
 
 
-def _take_next(found: DataFrame) -> DataFrame:
-    """Grow each set by each item in its `rest`. Only the items after that one stay, so no set is made twice."""
-    return found.select("*", F.posexplode("rest").alias("place", "next")).selectExpr(
-        "basket",
-        "blocks",
-        "block",
-        "sort_array(array_append(items, next)) AS items",
-        "slice(rest, place + 2, size(rest)) AS rest",
-    )
+def _block_of_item() -> Column:
+    return F.expr("int(pmod(xxhash64(item), blocks)) AS block")
 
 
-def _only_growing(found: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The sets that are frequent and have items left to grow by."""
-    can_grow = found.where("size(rest) > 0 OR block + 1 < blocks")
-    return materialize(lookup(can_grow, frequent, "items", how="left_semi"))
+def _regrouped(frequent: DataFrame, size: int) -> DataFrame:
+    """The next level's blocks: for each basket, the last items of its frequent sets that share a `prefix`."""
+    return (
+        frequent.withColumns({"prefix": F.slice("items", 1, size - 1), "item": F.element_at("items", size)})
+        .groupBy("basket", "blocks", "weight", "prefix", _block_of_item())
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where("blocks > 1 OR size(rest) > 1")
+    )

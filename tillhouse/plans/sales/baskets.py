@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio
 from tillhouse.model import SALES
 from tillhouse.operators.itemsets import Baskets
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.dataset import Dataset
 
 # Sales have no receipt number, so these tell which were made together.
@@ -19,21 +20,20 @@ def basket_article_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int
     hold the other too; lift is how many times more often they meet than chance would have it.
     """
     baskets = sale_baskets(Dataset(spark, data_dir).merged(SALES), min_baskets)
-    return (
-        baskets.frequent_sets(max_size=2)
-        .selectExpr("items[0] AS article_a", "items[1] AS article_b", "basket_count AS pair_baskets")
-        .join(baskets.items.selectExpr("item AS article_a", "basket_count AS a_baskets"), "article_a")
-        .join(baskets.items.selectExpr("item AS article_b", "basket_count AS b_baskets"), "article_b")
-        .selectExpr(
-            "article_a",
-            "article_b",
-            "pair_baskets",
-            "a_baskets",
-            "b_baskets",
-            "pair_baskets / a_baskets AS confidence_a_to_b",
-            "pair_baskets / b_baskets AS confidence_b_to_a",
-            f"pair_baskets / a_baskets / b_baskets * {baskets.count} AS lift",
-        )
+    pairs = baskets.frequent_sets(max_size=2)
+    pairs = counted = pairs.selectExpr("items[0] AS article_a", "items[1] AS article_b", "basket_count AS pair_baskets")
+    for side, other in ("ab", "ba"):
+        alone = baskets.items.selectExpr(f"item AS article_{side}", f"basket_count AS {side}_baskets")
+        counted = lookup(counted, alone, f"article_{side}", spread_by=f"article_{other}", how="inner", like=pairs)
+    return counted.selectExpr(
+        "article_a",
+        "article_b",
+        "pair_baskets",
+        "a_baskets",
+        "b_baskets",
+        "pair_baskets / a_baskets AS confidence_a_to_b",
+        "pair_baskets / b_baskets AS confidence_b_to_a",
+        f"pair_baskets / a_baskets / b_baskets * {baskets.count} AS lift",
     )
 
 
