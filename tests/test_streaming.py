@@ -65,6 +65,25 @@ def test_a_late_count_adds_and_withdraws_alerts(strained, tmp_path, lake_dir):
     assert alerts_after((5, 0), (15, 9)) == {5: "out", 15: "restocked", 20: "out"}
 
 
+def test_only_late_counts_open_history_and_only_that_of_their_months(spark, tmp_path, lake_dir):
+    def alerts_after(*days, units):
+        rows = [{"snapshot_id": day, "snapshot_on": date(2024, *divmod(day, 100)), "on_hand": units} for day in days]
+        add_file(tmp_path, SNAPSHOTS, arrow_table(SNAPSHOTS, rows))
+        return by_key(stream_stockout_alerts(spark, str(tmp_path), lake_dir=lake_dir), "snapshot_id", "alert_type")
+
+    alerts_after(101, 201, 301, 401, 501, 901, units=5)
+    history = {file: file.read_bytes() for file in Path(lake_dir, "state", "stock_level_gaps").rglob("part-*")}
+    for file in history:
+        file.write_text("made up for the test: reading this would fail")
+    assert alerts_after(1001, units=0) == {1001: "out"}
+
+    for file, content in history.items():
+        if file.parent.name not in ("month_no=202402", "month_no=202403"):
+            file.write_bytes(content)
+    alerts = alerts_after(415, 615, 915, units=0)
+    assert alerts == {415: "out", 501: "restocked", 615: "out", 901: "restocked", 915: "out"}
+
+
 def test_a_return_is_matched_when_its_sale_comes_later(spark, tmp_path, lake_dir):
     returns = [{"sale_id": 7, "returned_on": day} for day in ("2024-01-30", "2024-01-31", "2024-03-01", "2024-03-02")]
     data_dir = write_dataset(tmp_path, sale_returns=returns)

@@ -1,11 +1,13 @@
 """Tables that follow the stream of stock snapshots, which may arrive in any order."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import available
+from tillhouse.functions.measures import available, days_between
 from tillhouse.model import LAST_DAY, PAIR, SNAPSHOTS
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.frames import union_all
@@ -18,9 +20,15 @@ from tillhouse.sources.commits import AppendTable, KeyedTable
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.runner import MAX_FILES, run_stream
+from tillhouse.streaming.runner import MAX_FILES, MONTH, is_in_reach, run_stream, with_month
 
+# Most pairs are counted at least this often. Longer gaps between counts are stored under the month number 0.
+SHORT_GAP_DAYS = 35
+LONG_GAPS = 0
+
+_LEVEL = (*SNAPSHOT_ORDER, "available")
 _LEVEL_SCHEMA = "snapshot_id bigint, article_id bigint, store_id bigint, snapshot_on date, available bigint"
+_GAP_SCHEMA = f"{_LEVEL_SCHEMA}, before struct<snapshot_on date, snapshot_id bigint, available bigint>, {MONTH} int"
 _ALERT_SCHEMA = f"{_LEVEL_SCHEMA}, alert_type string"
 
 
@@ -63,17 +71,24 @@ def stream_stockout_alerts(
     """Raise an alert when an article runs out in a store, and another when it is back.
 
     A late count can add or withdraw the alert of the snapshot after it. A withdrawn alert has a null type.
+    Counts that come in order need only their pair's last snapshot. Late ones open the history of their months.
     """
     lake = Lake.at(spark, lake_dir)
-    history = AppendTable(spark, lake.path("state", "stock_levels"), _LEVEL_SCHEMA)
+    latest = KeyedTable(spark, lake.path("state", "last_stock_levels"), _LEVEL_SCHEMA, keys=PAIR, combine=_newest)
+    gaps = AppendTable(spark, lake.path("state", "stock_level_gaps"), _GAP_SCHEMA, [MONTH])
     alerts = KeyedTable(spark, lake.path("gold", "stock_alerts"), _ALERT_SCHEMA, keys=[SNAPSHOTS.id])
 
     def update(batch: DataFrame, number: int) -> None:
-        levels = history.commit(batch, number).withColumn("is_new", F.lit(True))
+        levels = materialize(batch).withColumn("is_new", F.lit(True))
+        newest = _newest(levels)
         if number > 0:
-            known = _surroundings(levels, history.read(before=number)).withColumn("is_new", F.lit(False))
-            levels = materialize(union_all([levels, known]))
-        alerts.commit(_alert_changes(levels), number)
+            known = _neighbours(levels, latest.read(before=number), partial(gaps.read, before=number))
+            levels = materialize(union_all([levels, known.withColumn("is_new", F.lit(False))]))
+        before = previous(F.struct(*_LEVEL, "is_new"))
+        ordered = in_order(levels, HotKeys.find(levels, PAIR), SNAPSHOT_ORDER, before=before)
+        changed = materialize(ordered.where("is_new OR before.is_new"))
+        outputs = [(latest, newest), (gaps, _filed_by_month(changed)), (alerts, _alert_changes(changed))]
+        concurrently(spark, lambda output: output[0].commit(output[1], number), outputs)
 
     snapshots = Dataset(spark, data_dir).stream(SNAPSHOTS, max_files)
     run_stream(snapshots.select(*PAIR, *SNAPSHOT_ORDER, available().alias("available")), update, alerts, every_seconds)
@@ -85,24 +100,35 @@ def _newest(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(snapshots, PAIR, SNAPSHOT_ORDER)
 
 
-def _surroundings(new: DataFrame, known: DataFrame) -> DataFrame:
-    """For each pair with `new` snapshots, its `known` ones from just before the first new one on.
+def _neighbours(new: DataFrame, latest: DataFrame, read_gaps: Callable[[], DataFrame]) -> DataFrame:
+    """Known snapshots, among which are the ones just before and just after each `new` one.
 
-    The rest of the history is scanned but not shuffled.
+    A gap is a snapshot with the one that was `before` it. Every late snapshot falls into one.
     """
-    place = F.struct(*SNAPSHOT_ORDER)
-    touched = lookup(known, new.groupBy(*PAIR).agg(F.min(place).alias("first_new")), PAIR, "snapshot_id", "inner")
-    # All earlier snapshots of a pair share the null here, so only the last of them is kept.
-    grouped = touched.withColumn("later_id", F.when(place > F.col("first_new"), F.col("snapshot_id")))
-    return latest_per_key(grouped.drop("first_new"), [*PAIR, "later_id"], SNAPSHOT_ORDER).drop("later_id")
+    lasts = latest.select(*PAIR, F.struct(*_LEVEL).alias("last"))
+    compared = materialize(lookup(new, lasts, PAIR, "snapshot_id", "inner"))
+    known = compared.select(*PAIR, "last.*")
+    late = compared.where(F.struct(*_LEVEL) < F.col("last"))
+    if not late.isEmpty():
+        may_hold_one = (F.col(MONTH) == LONG_GAPS) | is_in_reach(late, "snapshot_on", days_after=SHORT_GAP_DAYS)
+        gaps = lookup(read_gaps().where(may_hold_one), late.select(*PAIR).distinct(), PAIR, "snapshot_id", "inner")
+        ends = gaps.select(*PAIR, F.inline(F.array_compact(F.array(F.struct(*_LEVEL), "before"))))
+        known = known.unionByName(ends)
+    return known.distinct()
+
+
+def _filed_by_month(changed: DataFrame) -> DataFrame:
+    """A short gap is stored under the month of its end. Long ones, and each pair's first, have a folder together."""
+    is_short = days_between("before.snapshot_on", "snapshot_on") <= SHORT_GAP_DAYS
+    return with_month(changed, "snapshot_on").withColumns(
+        {MONTH: F.when(is_short, F.col(MONTH)).otherwise(LONG_GAPS), "before": F.col("before").dropFields("is_new")}
+    )
 
 
-def _alert_changes(levels: DataFrame) -> DataFrame:
+def _alert_changes(changed: DataFrame) -> DataFrame:
     """The alerts of new snapshots, and what now holds for each known snapshot that directly follows a new one."""
-    before = previous(F.struct("available", "is_new"))
     alert_type = (
         F.when(F.expr("available <= 0 AND (before IS NULL OR before.available > 0)"), "out")
         .when(F.expr("available > 0 AND before.available <= 0"), "restocked")
     )
-    ordered = in_order(levels, HotKeys.find(levels, PAIR), SNAPSHOT_ORDER, before=before)
-    return ordered.withColumn("alert_type", alert_type).where("IF(is_new, alert_type IS NOT NULL, before.is_new)")
+    return changed.withColumn("alert_type", alert_type).where("alert_type IS NOT NULL OR NOT is_new")
