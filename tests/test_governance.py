@@ -8,7 +8,14 @@ import pytest
 
 from tests.support import by_key, exact, given_dataset, values, write_dataset
 from tillhouse.model import MEMBERS
-from tillhouse.plans.members.governance import PERSONAL_ATTRIBUTES, ROLES, publish_governed_members, read_as
+from tillhouse.plans.members.governance import (
+    PERSONAL_ATTRIBUTES,
+    ROLES,
+    hide_rare_attributes,
+    publish_governed_members,
+    read_as,
+)
+from tillhouse.session import report_frame
 from tillhouse.sources.lake import Lake
 
 
@@ -24,11 +31,19 @@ def test_analysts_see_every_member_but_can_single_out_none(lake):
     assert set(members.columns) == {"member_token", *PERSONAL_ATTRIBUTES}
     lookalikes = Counter(members.select(*PERSONAL_ATTRIBUTES).collect())
     assert [(lookalikes.total(),)] == exact("SELECT count(*) FROM members", given_dataset("sf0.01"))
-    assert all(count >= 5 for shown, count in lookalikes.items() if any(shown))
+    assert min(lookalikes.values()) >= 5
     for name, labels in MEMBERS.labels.items():
         assert {shown[name] for shown in lookalikes} == {None, *labels}
 
 
+@pytest.mark.parametrize(
+    ("bands", "shown"), [("aaaaabbbc", {"a": 5, None: 4}), ("aaabcd", {"a": 3, None: 3}), ("ab", {})]
+)
+def test_too_few_members_with_nothing_shown_get_company_or_are_withheld(spark, bands, shown):
+    members = report_frame(spark, [(band,) for band in bands], "band string")
+    assert Counter(values(hide_rare_attributes(members, ["band"], min_group=3), "band")) == shown
+
+
 def test_a_steward_can_tie_the_purchases_back_to_their_members(lake):
     purchases = read_as(lake, "analyst", "purchases")
     assert "member_id" not in purchases.columns
@@ -54,7 +69,7 @@ def test_other_users_cannot_open_the_folders(lake):
 def test_members_keep_their_tokens_and_those_who_left_disappear(spark, tmp_path, lake_dir):
     def publish(name, *member_ids):
         data_dir = write_dataset(tmp_path / name, members=[{"member_id": each} for each in member_ids])
-        register = publish_governed_members(spark, data_dir, lake_dir=lake_dir)
+        register = publish_governed_members(spark, data_dir, lake_dir=lake_dir, min_group=2)
         assert by_key(register, "table_name", "row_count")["analyst/members"] == len(member_ids)
         return by_key(read_as(Lake(spark, lake_dir), "steward", "token_vault"), "member_id", "member_token")
 

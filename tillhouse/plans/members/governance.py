@@ -10,7 +10,9 @@ not derived from the id, so there is no key that could leak, and nothing to reco
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import dropwhile
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,17 +87,30 @@ def read_as(lake: Lake, role: str, name: str) -> DataFrame:
 
 
 def hide_rare_attributes(rows: DataFrame, attributes: Sequence[str], min_group: int) -> DataFrame:
-    """Null attributes, from the last backwards, until at least `min_group` rows share the rest or none is left.
+    """Null attributes, from the last backwards, until at least `min_group` rows share the rest.
 
-    This is decided on the counts of the distinct combinations, not on the rows.
+    If too few rows end up with nothing shown, the smallest other group joins them. Only if there are fewer than
+    `min_group` rows in all are they withheld. This is decided on the counts of the distinct combinations.
     """
     combinations = rows.groupBy(*attributes).agg(F.count("*").alias("_rows"))
     shown = combinations.withColumn("_combination", F.struct(*attributes))
     for name in reversed(attributes):
         is_common = F.sum("_rows").over(Window.partitionBy(*attributes)) >= min_group
         shown = shown.withColumn(name, F.when(is_common, F.col(name)))
+    shown = _with_blank_group_filled(folders.materialize(shown), attributes, min_group)
     others = rows.withColumn("_combination", F.struct(*attributes)).drop(*attributes)
-    return lookup(others, folders.materialize(shown), "_combination", how="inner").select(*rows.columns)
+    return lookup(others, shown, "_combination", how="inner").select(*rows.columns)
+
+
+def _with_blank_group_filled(shown: DataFrame, attributes: Sequence[str], min_group: int) -> DataFrame:
+    groups = shown.groupBy(*attributes).agg(F.sum("_rows").alias("_rows"))
+    smallest = groups.orderBy("_rows", *attributes).take(2)
+    if not smallest or smallest[0]["_rows"] >= min_group:
+        return shown
+    if len(smallest) == 1:
+        return shown.limit(0)
+    joins_them = reduce(and_, [F.col(name).eqNullSafe(smallest[1][name]) for name in attributes])
+    return shown.withColumns({name: F.when(~joins_them, F.col(name)) for name in attributes})
 
 
 def _zone(role: str) -> str:
