@@ -103,8 +103,8 @@ def _pairs_with_demand(data: Dataset, start: date, end: date, search_days: int)
     units = F.col("units")
     weight = F.when(is_searched, F.exp((F.col("day") - search_days) / MEMORY_DAYS) / _day_weights(search_days).sum())
     demand = (
-        data.merged(SALES)
-        .where(F.col("sold_on").between(start, end) & ~is_out_of_range(SALES, "quantity"))
+        data.merged_between(SALES, start, end)
+        .where(~is_out_of_range(SALES, "quantity"))
         .groupBy(*PAIR, days_between(start, "sold_on").alias("day"))
         .agg(F.sum("quantity").alias("units"))
         .groupBy(*PAIR)
@@ -200,13 +200,17 @@ def _replayed(pairs: DataFrame, search_days: int, holdout_days: int, costs: Cost
 
 
 def _with_best_candidate(trials: DataFrame) -> DataFrame:
-    """Add `best`: the place of the candidate whose own cost and mean cost among similar pairs are least together."""
+    """Add `best`: the place of the levels whose own cost and mean cost among similar pairs are least together.
+
+    The current levels compete too, where a pair has them.
+    """
     classed = trials.withColumn("pace", F.floor(F.log2(F.col("selling_days") + 1)))
+    costs = [*(f"search_cost[{at}]" for at in range(CANDIDATES)), f"IF(has_levels, search_cost[{CANDIDATES}], NULL)"]
     # Rounding keeps the order of the sum from breaking ties.
-    means = ", ".join(f"round(avg(search_cost[{at}]), 9)" for at in range(CANDIDATES))
+    means = ", ".join(f"round(avg({cost}), 9)" for cost in costs)
     # One row for each doubling of the selling days, so a dozen or so.
     by_pace = F.broadcast(classed.groupBy("pace").agg(F.expr(f"array({means}) AS class_cost")))
-    together = f"zip_with(slice(search_cost, 1, {CANDIDATES}), class_cost, (own, similar) -> own + similar)"
+    together = f"zip_with(array({', '.join(costs)}), class_cost, (own, similar) -> own + similar)"
     judged = classed.join(by_pace, "pace").withColumn("together", F.expr(together))
     return judged.withColumn("best", F.expr("int(array_position(together, array_min(together))) - 1"))
 
