@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import add_file, arrow_table, assert_same_rows, by_key, landed, values, write_dataset
 from tillhouse.errors import JobFailed, MissingCredentials, RowsLost
 from tillhouse.model import ARTICLES, PROVIDERS, RETURNS, SALES, TABLES
-from tillhouse.plans.loading.batches import SourceFile, cut_into_batches, insert_batch_plan, load_in_batches, load_table
+from tillhouse.plans.loading.batches import insert_batch_plan, load_in_batches, load_table
 from tillhouse.plans.loading.columns import create_table_statement, normalize_nulls
 from tillhouse.plans.loading.counts import standard_row_counts, verify_copy, verify_table_counts
 from tillhouse.plans.loading.csv_load import load_csv_folder, load_csv_to_database
@@ -25,7 +25,7 @@ from tillhouse.sources.audit import AuditLog
 from tillhouse.sources.database import PASSWORD_VARIABLE, URL_VARIABLE, Database
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.stores import load_target
+from tillhouse.sources.stores import ParquetStore, load_target
 
 
 def loaded_providers(target):
@@ -128,12 +128,11 @@ def test_a_load_stops_before_reading_if_credentials_are_missing(spark, sql_datab
         load_csv_to_database(spark, "/no/such/folder")
 
 
-@pytest.mark.parametrize("has_line_breaks", [True, False])
-def test_a_folder_of_files_with_other_names_and_headers_loads(spark, tmp_path, lake_dir, has_line_breaks):
+def test_a_folder_of_files_with_other_names_and_headers_loads(spark, tmp_path, lake_dir):
     (tmp_path / "SUPPLIERS.csv").write_bytes(b'a,b,c,d,e,f\r\n1,"Bay, Ltd",CO,3,4.5,1\r\n2,None,,7,"3.25"\r\n')
     (tmp_path / "stores.csv").write_text("a,b,c,d,e,f,g,h\n1,2,3,4,5,6,7,8,\n")
     options = {"file_names": {"providers": "SUPPLIERS.csv"}, "expected": {"providers": 2}}
-    report = load_csv_folder(spark, str(tmp_path), lake_dir=lake_dir, has_line_breaks=has_line_breaks, **options)
+    report = load_csv_folder(spark, str(tmp_path), lake_dir=lake_dir, by_position=True, **options)
     states = by_key(report.where("load_state != 'skipped'"), "table_name", "load_state", "count_status")
     assert states == {"providers": ("loaded", "OK"), "stores": ("failed", None)}
     loaded = loaded_providers(load_target(Lake(spark, lake_dir)))
@@ -145,9 +144,10 @@ def test_a_stopped_load_resumes_and_a_finished_one_stays(spark, awkward_dir, tar
     data = Dataset(spark, awkward_dir)
     source = data.raw(SALES)
     total = source.count()
-    assert 0 < load_in_batches(data, SALES, target, max_batches=2) == target.count(SALES.name) < total
+    third = total // 3 + 1
+    assert 0 < load_in_batches(data, SALES, target, third, max_batches=2) == target.count(SALES.name) < total
     for _ in range(2):
-        assert load_in_batches(data, SALES, target) == total
+        assert load_in_batches(data, SALES, target, third) == total
     assert_same_rows(target.read(SALES.name, source.schema).collect(), source.collect())
     assert caplog.text.count("rows loaded") == 3
 
@@ -162,19 +162,19 @@ def test_any_table_loads_in_commits_of_a_chosen_size(spark, awkward_dir, lake_di
 
 def test_a_stopped_load_begins_anew_if_its_source_changed(spark, tmp_path, target):
     data = Dataset(spark, write_dataset(tmp_path, sale_transactions=[{}] * 4))
-    load_in_batches(data, SALES, target, max_batches=1)
+    load_in_batches(data, SALES, target, batch_rows=2, max_batches=1)
     add_file(tmp_path, SALES, arrow_table(SALES, [{}] * 3))
-    load_in_batches(data, SALES, target)
+    load_in_batches(data, SALES, target, batch_rows=2)
     assert sorted(values(target.read(SALES.name, data.raw(SALES).schema), "sale_id")) == [1, 1, 2, 2, 3, 3, 4]
 
 
 def test_a_batch_that_stopped_before_its_commit_leaves_nothing_behind(spark, tmp_path, lake_dir):
     data = Dataset(spark, write_dataset(tmp_path, sale_transactions=[{}] * 9))
     target = load_target(Lake(spark, lake_dir))
-    load_in_batches(data, SALES, target, max_batches=2)
+    load_in_batches(data, SALES, target, batch_rows=3, max_batches=2)
     (marker,) = Path(lake_dir).rglob("batch=2/_SUCCESS")
     marker.unlink()
-    load_in_batches(data, SALES, target)
+    load_in_batches(data, SALES, target, batch_rows=3)
     assert sorted(values(target.read(SALES.name, data.raw(SALES).schema), "sale_id")) == list(range(1, 10))
 
 
@@ -184,9 +184,13 @@ def test_a_load_never_empties_its_source(spark, tmp_path):
         load_table(spark, warehouse, table="stores", lake_dir=str(tmp_path))
 
 
-def test_batches_run_on_from_file_to_file():
-    batches = list(cut_into_batches([SourceFile("a", 0, 5), SourceFile("b", 0, 1), SourceFile("c", 0, 3)], 4))
-    assert batches == [(["a"], 0, 3, 4), (["a", "b", "c"], 4, 1, 4), (["c"], 2, 2, 1)]
+def test_batches_have_the_targets_size_and_run_on_from_file_to_file(spark, tmp_path, lake_dir):
+    for ids in (range(1, 6), [6], range(7, 10)):
+        add_file(tmp_path, SALES, arrow_table(SALES, [{"sale_id": each} for each in ids]))
+    load_in_batches(Dataset(spark, str(tmp_path)), SALES, ParquetStore(spark, lake_dir, rows_per_commit=4))
+    batches = by_key(spark.read.parquet(f"{lake_dir}/{SALES.name}.parquet"), "sale_id", "batch")
+    assert batches == dict(enumerate([1, 1, 1, 1, 2, 2, 2, 2, 3], 1))
+    assert Dataset(spark, lake_dir).raw(SALES).columns == list(SALES.columns)
 
 
 def test_the_batch_plan_cuts_through_the_copies_of_an_id(spark, tmp_path):
@@ -205,8 +209,8 @@ def test_rows_that_a_repeated_task_inserted_twice_are_loaded_anew(spark, sql_dat
             write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice_at_first)
-    sql_database.replace("numbers", spark.range(10), 10, batch_rows=4)
-    assert (sql_database.count("numbers"), next(inserts)) == (10, 2)
+    sql_database.replace("numbers", spark.range(10, numPartitions=1), 10, batch_rows=4)
+    assert (sql_database.count("numbers"), next(inserts)) == (10, 2 * 3)
 
 
 def test_sql_server_gets_sized_columns_and_each_table_its_batch_size(spark, tmp_path, sql_database, monkeypatch):
@@ -231,6 +235,20 @@ def test_sql_server_gets_sized_columns_and_each_table_its_batch_size(spark, tmp_
     assert batch_sizes == {"providers": "5000", "sale_transactions": "10000"}
 
 
+def test_a_restartable_load_gives_sql_server_sized_and_exact_columns(spark, monkeypatch):
+    statements = []
+    monkeypatch.setattr(Database, "execute", lambda database, statement: statements.append(statement))
+    monkeypatch.setattr(Database, "exists", lambda database, name: False)
+    # The address and the credentials are made up for the test, and nothing connects with them.
+    server = Database(spark, "jdbc:sqlserver://database.invalid", "app", "made-up-password")
+    rows = spark.sql("SELECT 1 AS id, repeat('x', 40) AS name, 1.25 AS price, TIMESTAMP_NTZ'2024-01-01' AS at")
+    server.resume_load("goods", rows, "load_1")
+    assert statements[-1] == (
+        "CREATE TABLE dbo.[goods] "
+        "([id] BIGINT NULL, [name] NVARCHAR(80) NULL, [price] DECIMAL(3,2) NULL, [at] DATETIME2(6) NULL)"
+    )
+
+
 def test_counts_are_verified_in_the_database(spark, sql_database):
     sql_database.replace("stores", spark.range(150), 150, batch_rows=100)
     sql_database.replace("providers", spark.range(792), 792, batch_rows=100)

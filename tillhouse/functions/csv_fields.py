@@ -13,6 +13,7 @@ from tillhouse.model import Table
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _READABLE_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PLAIN_FORMS = {
@@ -38,6 +39,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line is sound so far but ends inside a quoted field, so that its record goes on in the next line."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
 def typed_fields(fields: str, table: Table) -> dict[str, Column]:
     """The table's columns from the array column `fields`; null where a value is missing or doesn't fit."""
     return {name: F.expr(_typed(f"get({fields}, {at})", kind)) for at, (name, kind) in enumerate(table.columns.items())}

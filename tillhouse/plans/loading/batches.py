@@ -3,45 +3,25 @@
 import hashlib
 import logging
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import JobFailed
-from tillhouse.functions.measures import month_of
+from tillhouse.errors import BadOption, JobFailed
+from tillhouse.functions.measures import month_of, sums
 from tillhouse.model import SALES, Table, table_named
 from tillhouse.operators.ids import id_census
-from tillhouse.operators.ordered import numbered
+from tillhouse.operators.ordered import in_slices, numbered, running
 from tillhouse.plans.loading.counts import COUNTS_SCHEMA, reconcile_counts
 from tillhouse.session import report_frame
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.folders import is_same
+from tillhouse.sources.folders import is_same, materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.stores import ParquetStore, TableStore, load_target
 
 log = logging.getLogger(__name__)
 
-# By default a table is loaded in at least this many commits, each of at most this many rows.
-MIN_COMMITS = 3
-MAX_ROWS_PER_COMMIT = 50_000_000_000
-
-
-class SourceFile(NamedTuple):
-    path: str
-    modified: int
-    rows: int
-
-
-class Batch(NamedTuple):
-    """A run of consecutive rows: those of `paths` from `first_row` of the first through `last_row` of the last."""
-
-    paths: list[str]
-    first_row: int
-    last_row: int
-    rows: int
-
 
 def insert_batch_plan(spark: SparkSession, data_dir: str, *, batch_rows: int = 10_000) -> DataFrame:
     """Cut the sales, in order of id, into insert batches of equal size, with the load's progress after each.
@@ -66,8 +46,9 @@ def load_table(
 ) -> DataFrame:
     """Load one stored table, unchanged, in commits of `commit_rows` rows, and verify its count.
 
-    The target is the configured database, else the lake's `warehouse` zone. After a stop, the same call
-    carries on behind the last commit. If the table's files have changed, it replaces the target instead.
+    The target is the configured database, else the lake's `warehouse` zone; by default they commit 1 million and
+    500 million rows at a time. After a stop, the same call carries on behind the last commit. If the table's
+    files have changed, it replaces the target instead.
     """
     target = load_target(Lake.at(spark, lake_dir))
     sent = load_in_batches(Dataset(spark, data_dir), table_named(table), target, commit_rows)
@@ -84,8 +65,10 @@ def load_restart_after_stop(
     """
     data = Dataset(spark, data_dir)
     target = load_target(Lake.at(spark, lake_dir))
-    load_in_batches(data, SALES, target, max_batches=stop_after)
-    load_in_batches(data, SALES, target)
+    # A small table gets smaller commits, so that the stop still falls inside it.
+    batch_rows = max(1, min(target.rows_per_commit, math.ceil(data.raw(SALES).count() / (stop_after + 1))))
+    load_in_batches(data, SALES, target, batch_rows, max_batches=stop_after)
+    load_in_batches(data, SALES, target, batch_rows)
     loaded = target.read(SALES.name, data.raw(SALES).schema).withColumns(
         {"sale_month": month_of("sold_on"), "units": F.col("quantity"), "null_channels": F.expr("int(channel IS NULL)")}
     )
@@ -103,46 +86,43 @@ def load_in_batches(
     """
     if isinstance(target, ParquetStore) and is_same(data.spark, data.folder, target.folder):
         raise JobFailed("The load would empty the table that it reads; choose another lake.")
+    batch_rows = target.rows_per_commit if batch_rows is None else batch_rows
+    if batch_rows < 1:
+        raise BadOption("A commit must hold at least one row.")
     source = data.raw(table)
-    # One row per file, which is no more than the listing that Spark holds to plan the scan.
-    by_file = source.groupBy("_metadata.file_path", F.unix_micros("_metadata.file_modification_time")).count()
-    source_files = sorted(SourceFile(*row) for row in by_file.collect())
-    total = sum(file.rows for file in source_files)
-    batch_rows = max(1, batch_rows or min(math.ceil(total / MIN_COMMITS), MAX_ROWS_PER_COMMIT))
-    load_id = "load_" + hashlib.sha256(repr((source_files, batch_rows)).encode()).hexdigest()[:32]
-
-    batches = dict(enumerate(cut_into_batches(source_files, batch_rows), 1))
-    stored = target.resume_load(table.name, source.schema, load_id)
-    loaded = sum(batches[number].rows for number in stored)
-    for number in [number for number in batches if number not in stored][:max_batches]:
-        batch = batches[number]
-        target.commit_batch(table.name, load_id, number, _read_batch(source, batch), batch.rows)
-        loaded += batch.rows
+    files = _numbered_files(source)
+    total, version = files.agg(*sums("rows"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    load_id = "load_" + hashlib.sha256(repr((version, total, batch_rows)).encode()).hexdigest()[:32]
+
+    def rows_of(number: int) -> range:
+        return range(total)[(number - 1) * batch_rows : number * batch_rows]
+
+    stored = target.resume_load(table.name, source, load_id)
+    loaded = sum(len(rows_of(number)) for number in stored)
+    # An empty source still gets one batch, so that the target exists.
+    missing = (number for number in range(1, max(math.ceil(total / batch_rows), 1) + 1) if number not in stored)
+    for number in islice(missing, max_batches):
+        batch = rows_of(number)
+        target.commit_batch(table.name, load_id, number, _read_rows(source, files, batch), len(batch))
+        loaded += len(batch)
         log.info("%s: %d of %d rows loaded (%.1f%%)", table.name, loaded, total, 100 * loaded / max(total, 1))
     return loaded
 
 
-def cut_into_batches(source_files: list[SourceFile], batch_rows: int) -> Iterator[Batch]:
-    """Batches of `batch_rows` rows; the last may be shorter. An empty source gives one empty batch."""
-    batch = Batch([], 0, 0, 0)
-    for file in source_files:
-        row = 0
-        while row < file.rows:
-            if batch.rows == batch_rows:
-                yield batch
-                batch = Batch([], row, row, 0)
-            taken = min(file.rows - row, batch_rows - batch.rows)
-            row += taken
-            batch.paths.append(file.path)
-            batch = batch._replace(last_row=row - 1, rows=batch.rows + taken)
-    yield batch
-
-
-def _read_batch(source: DataFrame, batch: Batch) -> DataFrame:
-    if not batch.rows:
+def _numbered_files(source: DataFrame) -> DataFrame:
+    """Each file's `path`, when it was `modified`, its `rows`, and the rows in it and all files before it: its `end`."""
+    modified = F.unix_micros("_metadata.file_modification_time").alias("modified")
+    files = source.groupBy(F.col("_metadata.file_path").alias("path"), modified).agg(F.count("*").alias("rows"))
+    return materialize(in_slices(files, [], ["path"], end=running("rows")))
+
+
+def _read_rows(source: DataFrame, files: DataFrame, numbers: range) -> DataFrame:
+    """The rows with these numbers, counted from 0 through all files. Only their own files are listed and read."""
+    if not numbers:
         return source.limit(0)
-    path = F.col("_metadata.file_path")
-    row = F.col("_metadata.row_index")
-    starts_later = (path == batch.paths[0]) & (row < batch.first_row)
-    has_ended = (path == batch.paths[-1]) & (row > batch.last_row)
-    return source.where(path.isin(batch.paths) & ~starts_later & ~has_ended)
+    own = sorted(files.where(f"end > {numbers.start} AND end - rows < {numbers.stop}").collect())
+    first, last = own[0], own[-1]
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    starts_later = (path == first.path) & (row < numbers.start - (first.end - first.rows))
+    has_ended = (path == last.path) & (row >= numbers.stop - (last.end - last.rows))
+    return source.where(path.isin([file.path for file in own]) & ~starts_later & ~has_ended)

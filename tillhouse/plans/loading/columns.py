@@ -51,18 +51,20 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.expr(f"widest_kind IS DISTINCT FROM {_TEXT}"), sql_types.FLOAT)
         .otherwise(sql_types.text_sql_type(F.col("max_length")))
     )
-    profile = profile_fields(landed_lines(Dataset(spark, data_dir)).where("field_values IS NOT NULL"))
+    readable = landed_lines(Dataset(spark, data_dir)).where("field_values IS NOT NULL")
+    profile = profile_fields(readable, expected_width())
     return profile.join(names, ["table_name", "ordinal"]).select(
         "table_name", "column_name", "ordinal", "null_count", "max_length", sql_type.alias("sql_type")
     )
 
 
-def profile_fields(lines: DataFrame, *also: Column) -> DataFrame:
-    """What the `field_values` of split lines look like, per `table_name` and `ordinal`, in one pass."""
+def profile_fields(lines: DataFrame, width: Column, *also: Column) -> DataFrame:
+    """What the first `width` `field_values` of split lines look like, per `table_name` and `ordinal`, in one pass."""
     value = F.col("value")
     kind = F.when(value.rlike(INTEGER_FORM), _INTEGER).when(value.rlike(NUMBER_FORM), _NUMBER).otherwise(_TEXT)
+    is_bigint = value.rlike(r"\A-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
     return (
-        lines.withColumn("ordinal", F.explode(F.sequence(F.lit(1), expected_width())))
+        lines.withColumn("ordinal", F.explode(F.sequence(F.lit(1), width)))
         .withColumn("value", null_if_missing(F.try_element_at("field_values", "ordinal")))
         .groupBy(F.col("target_table").alias("table_name"), "ordinal")
         .agg(
@@ -70,11 +72,21 @@ def profile_fields(lines: DataFrame, *also: Column) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
             F.max(F.when(value.isNotNull(), kind)).alias("widest_kind"),
             F.bool_or(value.rlike(LEADING_ZERO)).alias("has_leading_zero"),
+            F.bool_and(F.coalesce(is_bigint, F.lit(False))).alias("is_all_bigint"),
             *also,
         )
     )
 
 
+def apparent_type() -> Column:
+    """The SQL type that the values of a profiled column suggest by their look. Integers with gaps count as FLOAT."""
+    return (
+        F.when(F.col("is_all_bigint"), sql_types.INTEGER)
+        .when(F.expr(f"widest_kind IS DISTINCT FROM {_TEXT}"), sql_types.FLOAT)
+        .otherwise(sql_types.text_sql_type(F.col("max_length")))
+    )
+
+
 def lossless_type() -> Column:
     """The SQL type that changes no value of a profiled column: barcodes keep their zeros, ids their digits."""
     fits_double = f"widest_kind = {_NUMBER} AND max_length <= {DOUBLE_DIGITS}"
@@ -97,11 +109,7 @@ def create_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table_statement(rows: DataFrame, name: str) -> DataFrame:
     """One row with the `ddl` that fits `rows`. Only text columns are read, and only once."""
-    types = {}
-    for column in rows.schema:
-        fixed = sql_types.fixed_sql_type(column.dataType)
-        longest = F.max(F.length(rows[column.name].cast("string")))
-        types[column.name] = F.lit(fixed) if fixed else sql_types.text_sql_type(longest)
+    types = sql_types.sized_types(rows.schema)
     template = sql_types.create_table(name.replace("%", "%%"), {each.replace("%", "%%"): "%s" for each in types})
     return rows.agg(
         F.lit(name).alias("table_name"),

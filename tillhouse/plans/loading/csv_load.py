@@ -1,34 +1,61 @@
 """Loading CSV files into relational tables by full refresh."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import JobFailed
 from tillhouse.functions import sql_types
-from tillhouse.functions.csv_fields import split_fields
-from tillhouse.functions.measures import within_tolerance
-from tillhouse.functions.text import null_if_missing
-from tillhouse.model import LANDING_FILES, SALES, SNAPSHOTS, STANDARD_VOLUMES, TABLES, Table, table_named
-from tillhouse.operators.frames import union_all
-from tillhouse.plans.loading.columns import lossless_type, profile_fields
+from tillhouse.functions.measures import or_zero, within_tolerance
+from tillhouse.functions.text import null_if_missing, quoted
+from tillhouse.model import LANDING_FILES, STANDARD_VOLUMES, TABLES, TABLES_BY_NAME, Table, table_named
+from tillhouse.operators.frames import one_row_each, union_all
+from tillhouse.plans.loading.columns import apparent_type, lossless_type, profile_fields
 from tillhouse.session import report_frame
 from tillhouse.sources import files, folders
 from tillhouse.sources.audit import DONE, FAILED, SKIPPED, AuditLog, StepRecord, attempt
+from tillhouse.sources.csv_records import read_csv_table
+from tillhouse.sources.database import insert_batch_rows
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import expected_width, landed_lines
 from tillhouse.sources.stores import TableStore, load_target
 
 COUNT_TOLERANCE = 0.01
-# Rows per insert batch: for the two large tables, and for the others.
-LARGE_BATCH_ROWS, BATCH_ROWS = 10_000, 5_000
 
 _LOAD_STATES = {DONE: "loaded", FAILED: "failed", SKIPPED: "skipped"}
 
 
+@dataclass(frozen=True)
+class TextTable:
+    """`records` whose `field_values` are still text. `profile` has a row for each column, unless there are none."""
+
+    columns: Sequence[str]
+    records: DataFrame
+    profile: Sequence[Row]
+
+    @property
+    def types(self) -> dict[str, str]:
+        unknown = dict.fromkeys(self.columns, f"NVARCHAR({sql_types.UNKNOWN_TEXT_WIDTH})")
+        return unknown | dict(zip(self.columns, (column.sql_type for column in self.profile)))
+
+    def load_into(self, target: TableStore, name: str) -> int:
+        """Returns the number of rows that the target then holds."""
+        lines, damaged = (self.profile[0].lines, self.profile[0].damaged) if self.profile else (0, 0)
+        if damaged:
+            raise JobFailed(f"{damaged} of its {lines} records are unreadable or have too many fields.")
+        values = [
+            null_if_missing(F.get("field_values", at)).cast(sql_types.spark_type(sql_type)).alias(column)
+            for at, (column, sql_type) in enumerate(self.types.items())
+        ]
+        target.replace(name, self.records.select(*values), lines, insert_batch_rows(name), self.types)
+        return target.count(name)
+
+
 def load_csv_to_database(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, tolerance: float = COUNT_TOLERANCE
 ) -> DataFrame:
@@ -40,11 +67,17 @@ def load_csv_to_database(
     data = Dataset(spark, data_dir)
     lake = Lake.at(spark, lake_dir)
     target = load_target(lake)
-    announced = data.raw(LANDING_FILES).where(F.col("target_table").isin([table.name for table in TABLES]))
+    announced = data.raw(LANDING_FILES).where(F.col("target_table").isin(*TABLES_BY_NAME))
     expected = dict(announced.groupBy("target_table").sum("expected_rows").collect())
-    is_damaged = _is_damaged(F.col("field_values"), expected_width())
-    records = landed_lines(data).select("target_table", "field_values", is_damaged.alias("is_damaged"))
-    return load_tables(folders.materialize(records, ["target_table"]), expected, target, AuditLog(lake), tolerance)
+    records = folders.materialize(landed_lines(data).select("target_table", "field_values"), ["target_table"])
+    profile = _profile(records, expected_width(), lossless_type())
+
+    def load(table: Table) -> int:
+        own = [column for column in profile if column.table_name == table.name]
+        text = TextTable(list(table.columns), records.where(F.col("target_table") == table.name), own)
+        return text.load_into(target, table.name)
+
+    return load_tables(load, expected, AuditLog(lake), tolerance)
 
 
 def load_csv_folder(
@@ -53,82 +86,116 @@ def load_csv_folder(
     *,
     lake_dir: str | None = None,
     file_names: Mapping[str, str] | None = None,
-    has_line_breaks: bool = True,
+    by_position: bool = False,
     expected: Mapping[str, int] | None = None,
     tolerance: float = COUNT_TOLERANCE,
 ) -> DataFrame:
-    """Load a folder of CSV files, such as an export, into one table each, and verify the counts.
+    """Load a folder with CSV files of the seven tables, such as an export, and verify the counts.
 
-    A table's file is `<table>.csv` unless `file_names` says otherwise; without one the table is skipped.
-    Columns go by their position, so headers may be in any language. Counts are compared with `expected`,
-    by default with the standard volumes. Tasks can share a large file only if no value has a line break.
+    A table's file is `<table>.csv` unless `file_names` says otherwise; without one the table is skipped. Its
+    columns are those that the header names or, `by_position`, the model's. An unclosed quote or a surplus field
+    fails the table, which keeps its old rows. Counts are compared with `expected`, by default with the standard
+    volumes.
     """
     lake = Lake.at(spark, lake_dir)
     target = load_target(lake)
     paths = {table: files.export_path(data_dir, table.name, "csv") for table in TABLES}
     paths |= {table_named(name): f"{data_dir}/{file}" for name, file in (file_names or {}).items()}
-    present = {table: path for table, path in paths.items() if folders.exists(spark, path)}
+    present = [table.name for table, path in paths.items() if folders.exists(spark, path)]
     if not present:
         raise JobFailed(f"{data_dir} holds no CSV file for any table.")
-    records = union_all(_csv_records(spark, path, table, has_line_breaks) for table, path in present.items())
-    volumes = {table.name: (expected or {}).get(table.name, STANDARD_VOLUMES[table.name]) for table in present}
-    return load_tables(records, volumes, target, AuditLog(lake), tolerance)
 
+    def load(table: Table) -> int:
+        with folders.scratch_scope(spark):
+            text = _read(spark, paths[table], lossless_type(), list(table.columns) if by_position else None)
+            return text.load_into(target, table.name)
 
-def load_tables(
-    records: DataFrame, expected: Mapping[str, int], target: TableStore, audit: AuditLog, tolerance: float
-) -> DataFrame:
-    """Replace each table named in `expected`, parents first, with its `records`, and report on all seven.
+    volumes = {name: (expected or {}).get(name, STANDARD_VOLUMES[name]) for name in present}
+    return load_tables(load, volumes, AuditLog(lake), tolerance)
 
-    `records` has the columns `target_table`, `field_values` and `is_damaged`.
+
+def load_csv_files(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Load every `<name>.csv` of a folder, whatever its layout, and describe each column as the target holds it.
+
+    Columns come from the header, and their sized types from the look of the values: integers with gaps become
+    FLOAT, and dates stay text. `content_sum` adds up a column's numbers or the lengths of its texts. A file
+    with an unclosed quote or a surplus field fails the job, but only after the other files are loaded.
     """
-    profile = profile_fields(records, F.count("*").alias("lines"), F.count_if("is_damaged").alias("damaged"))
-    one_row_per_column = sorted(profile.withColumn("sql_type", lossless_type()).collect())
-    steps = []
+    lake = Lake.at(spark, lake_dir)
+    target, audit = load_target(lake), AuditLog(lake)
+    found = [file.removesuffix(".csv") for file in folders.names_matching(spark, f"{data_dir}/*.csv")]
+    if not found:
+        raise JobFailed(f"{data_dir} holds no CSV file.")
+    described = {}
+
+    def load(name: str) -> int:
+        with folders.scratch_scope(spark):
+            text = _read(spark, files.export_path(data_dir, name, "csv"), apparent_type())
+            rows = text.load_into(target, name)
+        described[name] = _stored_columns(target, name, text.types)
+        return rows
+
+    parents_first = [name for name in TABLES_BY_NAME if name in found]
+    for name in dict.fromkeys(parents_first + found):
+        audit.record([attempt(f"load/{name}", partial(load, name))])
+    if failed := [name for name in found if name not in described]:
+        raise JobFailed(f"{', '.join(failed)} couldn't be loaded; see the audit table.")
+    return union_all(described.values())
+
+
+def load_tables(
+    load: Callable[[Table], int], expected: Mapping[str, int], audit: AuditLog, tolerance: float
+) -> DataFrame:
+    """Load each table named in `expected`, parents first, and report on all seven. Each is audited as it ends."""
     outcomes = []
     for table in TABLES:
         step = StepRecord(f"load/{table.name}", SKIPPED, problem="It has no file.")
         if table.name in expected:
-            columns = [row for row in one_row_per_column if row.table_name == table.name]
-            step = attempt(step.step, partial(_load_table, records, table, columns, target))
-        steps.append(step)
+            step = attempt(step.step, partial(load, table))
+        audit.record([step])
         outcomes.append((table.name, _LOAD_STATES[step.state], step.rows, expected.get(table.name)))
-    audit.record(steps)
 
     schema = "table_name string, load_state string, rows_loaded bigint, expected_rows bigint"
     is_close = within_tolerance("rows_loaded", "expected_rows", tolerance)
     status = F.when(is_close, "OK").when(~is_close, "DIFFERENCE")
-    return report_frame(records.sparkSession, outcomes, schema).withColumn("count_status", status)
-
-
-def _load_table(records: DataFrame, table: Table, profile: Sequence[Row], target: TableStore) -> int:
-    """Returns the number of rows that the target then holds. `profile` is empty if there are no lines."""
-    lines, damaged = (profile[0].lines, profile[0].damaged) if profile else (0, 0)
-    if damaged:
-        raise JobFailed(f"{damaged} of its {lines} lines are unreadable or have too many fields.")
-    types = dict.fromkeys(table.columns, f"NVARCHAR({sql_types.UNKNOWN_TEXT_WIDTH})")
-    types.update(zip(table.columns, (column.sql_type for column in profile)))
-    values = [
-        null_if_missing(F.get("field_values", at)).cast(sql_types.spark_type(sql_type)).alias(name)
-        for at, (name, sql_type) in enumerate(types.items())
-    ]
-    rows = records.where(F.col("target_table") == table.name).select(*values)
-    target.replace(table.name, rows, lines, LARGE_BATCH_ROWS if table in (SALES, SNAPSHOTS) else BATCH_ROWS, types)
-    return target.count(table.name)
-
-
-def _csv_records(spark: SparkSession, path: str, table: Table, has_line_breaks: bool) -> DataFrame:
-    """A table's CSV as text. Spark keeps the raw text of records with another number of fields; short ones are fine."""
-    schema = ", ".join(f"{name} string" for name in (*table.columns, "_odd_record"))
-    rows = files.csv_reader(spark, has_line_breaks).csv(path, schema, columnNameOfCorruptRecord="_odd_record")
-    odd_fields = split_fields(F.rtrim("_odd_record", F.lit("\r\n")))
-    return rows.select(
-        F.lit(table.name).alias("target_table"),
-        F.array(*table.columns).alias("field_values"),
-        (F.isnotnull("_odd_record") & _is_damaged(odd_fields, F.lit(len(table.columns)))).alias("is_damaged"),
+    return report_frame(audit.lake.spark, outcomes, schema).withColumn("count_status", status)
+
+
+def _read(spark: SparkSession, path: str, sql_type: Column, columns: Sequence[str] | None = None) -> TextTable:
+    header, records = read_csv_table(spark, path)
+    columns = columns or header
+    if len({column.lower() for column in columns if column}) != len(columns):
+        raise JobFailed("Its header has an empty or repeated name.")
+    profile = _profile(records.withColumn("target_table", F.lit(path)), F.lit(len(columns)), sql_type)
+    return TextTable(columns, records, profile)
+
+
+def _profile(records: DataFrame, width: Column, sql_type: Column) -> list[Row]:
+    """One row per table and column, in order, with its `sql_type` and the table's `lines` and `damaged` ones."""
+    # A short record can be padded with nulls. In an unreadable or long one, no value is sure to be in its place.
+    is_damaged = F.isnull("field_values") | (F.size("field_values") > width)
+    counts = [F.count("*").alias("lines"), F.count_if(is_damaged).alias("damaged")]
+    profile = profile_fields(records, width, *counts)
+    return sorted(profile.select("table_name", "ordinal", "lines", "damaged", sql_type.alias("sql_type")).collect())
+
+
+def _stored_columns(target: TableStore, name: str, types: Mapping[str, str]) -> DataFrame:
+    kinds = {quoted(column): sql_types.spark_type(sql_type) for column, sql_type in types.items()}
+    rows = target.read(name, StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in kinds.items())))
+    content = {"string": "length({})", "bigint": "CAST({} AS DECIMAL(19))", "double": "{}"}
+    nulls = [F.count_if(F.isnull(column)) for column in kinds]
+    sums = [F.expr(f"double(sum({content[kind].format(column)}))") for column, kind in kinds.items()]
+    totals = rows.agg(F.count("*").alias("row_count"), F.array(*nulls).alias("nulls"), F.array(*sums).alias("sums"))
+    columns = (
+        {
+            "table_name": name,
+            "column_name": column,
+            "ordinal": at + 1,
+            "row_count": F.col("row_count"),
+            "null_count": F.get("nulls", at),
+            "sql_type": sql_type,
+            "content_sum": or_zero(F.get("sums", at)),
+        }
+        for at, (column, sql_type) in enumerate(types.items())
     )
-
-
-def _is_damaged(fields: Column, width: Column) -> Column:
-    """A short line can be padded with nulls. In an unreadable or long one, no value is sure to be in its place."""
-    return fields.isNull() | (F.size(fields) > width)
+    return totals.select(one_row_each(columns))

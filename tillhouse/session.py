@@ -53,8 +53,10 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_STEPS
+) -> list[Result]:
     """Run `step` for the items side by side, starting in their order, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in started]

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once, into a scratch table in the shared folder, and return that table.
 
     This cuts lineage in a way that survives lost executors, and Spark then plans with the table's real
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).parquet(folder)
     _scratch_in_scope.get([]).append(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
@@ -71,9 +71,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_in_scope.reset(token)
-        for file_system, path in (_locate(spark, folder) for folder in made):
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+        for folder in made:
+            remove(spark, folder)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -92,6 +91,19 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this very run has made."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a path with wildcards stands for, in sorted order."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(match.getPath().getName() for match in file_system.globStatus(path) or ())
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that hold a complete Spark output, in sorted order."""
     file_system, path = _locate(spark, f"{folder}/*/_SUCCESS")

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.text import quoted
 from tillhouse.session import report_frame
 from tillhouse.sources import folders
 from tillhouse.sources.database import Database
@@ -14,6 +15,9 @@ from tillhouse.sources.lake import Lake, LakeTable
 
 
 class TableStore(Protocol):
+    # How many rows a restartable load commits at a time, and so how many a stop can cost.
+    rows_per_commit: int
+
     def exists(self, name: str) -> bool: ...
 
     def count(self, name: str) -> int: ...
@@ -25,7 +29,7 @@ class TableStore(Protocol):
     ) -> None:
         """Drop the table, create it anew with nullable columns and fill it with the `row_count` rows."""
 
-    def resume_load(self, name: str, schema: StructType, load_id: str) -> set[int]:
+    def resume_load(self, name: str, source: DataFrame, load_id: str) -> set[int]:
         """The batches of this load that are stored. If the table holds another load, it is emptied first."""
 
     def commit_batch(self, name: str, load_id: str, number: int, rows: DataFrame, row_count: int) -> None:
@@ -43,6 +47,7 @@ class ParquetStore:
 
     spark: SparkSession
     folder: str
+    rows_per_commit: int = 500_000_000
 
     def exists(self, name: str) -> bool:
         return folders.exists(self.spark, self._path(name))
@@ -51,7 +56,7 @@ class ParquetStore:
         return self.read(name, StructType()).count()
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self._path(name)).select(*map(quoted, schema.names))
 
     def replace(
         self, name: str, rows: DataFrame, row_count: int, batch_rows: int, types: Mapping[str, str] | None = None
@@ -59,10 +64,10 @@ class ParquetStore:
         """Files have neither insert batches nor SQL types: the table is written by all tasks in one commit."""
         LakeTable(self.spark, self._path(name)).replace(rows)
 
-    def resume_load(self, name: str, schema: StructType, load_id: str) -> set[int]:
+    def resume_load(self, name: str, source: DataFrame, load_id: str) -> set[int]:
         done = folders.finished_subfolders(self.spark, f"{self._path(name)}/load={load_id}")
         if not done and self.exists(name):
-            no_rows = report_frame(self.spark, [], StructType(list(schema)).add("load", "string"))
+            no_rows = report_frame(self.spark, [], StructType(list(source.schema)).add("load", "string"))
             LakeTable(self.spark, self._path(name), ["load"]).replace(no_rows)
         return {int(folder.removeprefix("batch=")) for folder in done}
 
