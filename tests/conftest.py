@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_dataset
-from tests.support import write_dataset
+from tests.support import ALL_TABLES, plan_of, write_dataset
 from tillhouse.operators.skew import MIN_HOT_ROWS_SETTING
 from tillhouse.session import start_session
 from tillhouse.sources import database
@@ -52,6 +53,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward rows, dealt out over partition folders, so that copies lie in different ones."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    for table in ALL_TABLES:
+        rows = pq.read_table(f"{awkward_dir}/{table.name}.parquet")
+        dealt = rows.append_column("shard", [[number % 3 for number in range(len(rows))]])
+        pq.write_to_dataset(dealt, folder / f"{table.name}.parquet", ["shard"])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
@@ -62,6 +74,19 @@ def lake_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("lake"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each table that the test stores as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session", autouse=True)
 def no_real_database() -> Iterator[None]:
     """Loads drop tables, so no test may reach a database that the developer's shell names."""

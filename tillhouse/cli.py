@@ -141,7 +141,7 @@ def _reader_for(annotation: object) -> tuple[Callable[[str], object], str]:
     if kind is date:
         return date.fromisoformat, "YYYY-MM-DD"
     if kind is Sequence:
-        return lambda text: [parts[0](item) for item in text.split(",")], "A,B"
+        return lambda text: list(map(_reader_for(parts[0])[0], text.split(","))), "A,B"
     if kind is Mapping:
         return lambda text: {name: parts[1](value) for name, value in map(_setting, text.split(","))}, "NAME=VALUE,..."
     return kind, "TEXT" if kind is str else "NUMBER"

@@ -1,4 +1,10 @@
-"""The gold marts that reports read. They are stored by month, and a rerun replaces the months it covers."""
+"""The gold marts that reports read. They are stored by month.
+
+A run replaces the whole mart. Given `months`, it replaces just the months that those days fall in.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +15,17 @@ from tillhouse.operators.frames import union_all, with_doubles
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
-from tillhouse.sources.lake import Gather, Lake
+from tillhouse.sources.lake import Gather, Lake, LakeTable
 
 
-def gold_store_month_mart(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def gold_store_month_mart(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, months: Sequence[date] | None = None
+) -> DataFrame:
     """Publish sales, returns and stock-outs side by side for each store and month.
 
     Each fact counts in its own store and month, so a refund lowers the month in which the goods came back.
     Rejected returns don't count. The facts are totalled apart, as a join would multiply them.
+    The whole mart is replaced, or only the `months` of the given days.
     """
     data = Dataset(spark, data_dir)
 
@@ -40,17 +49,20 @@ def gold_store_month_mart(spark: SparkSession, data_dir: str, *, lake_dir: str |
         )
     )
     gold = Lake.at(spark, lake_dir).table("gold", "store_months", "month_start", gather=Gather.WHOLE)
-    return gold.replace_partitions(with_doubles(mart, "revenue", "refunds", "net_revenue"))
+    return _publish(gold, with_doubles(mart, "revenue", "refunds", "net_revenue"), months)
 
 
-def sales_star_mart(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def sales_star_mart(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, months: Sequence[date] | None = None
+) -> DataFrame:
     """Publish each sale with the attributes of its article, provider, store and member.
 
     A sale whose references lead nowhere stays, with nulls, so that totals over the mart are complete.
+    The whole mart is replaced, or only the `months` of the given days.
     """
     mart = with_attributes(Dataset(spark, data_dir)).withColumn("sale_month", month_of("sold_on"))
     gold = Lake.at(spark, lake_dir).table("gold", "sales_star", "sale_month")
-    return gold.replace_partitions(mart).drop("sale_month")
+    return _publish(gold, mart, months).drop("sale_month")
 
 
 def with_attributes(data: Dataset) -> DataFrame:
@@ -84,3 +96,10 @@ def with_attributes(data: Dataset) -> DataFrame:
         "age_band",
         F.expr(" + ".join(f"int({each})" for each in unknown)).alias("unknown_references"),
     )
+
+
+def _publish(gold: LakeTable, mart: DataFrame, months: Sequence[date] | None) -> DataFrame:
+    if months is None:
+        return gold.replace(mart)
+    starts = {day.replace(day=1) for day in months}
+    return gold.replace_folders(materialize(mart.where(F.col(gold.partition_by[0]).isin(*starts))), starts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import JobFailed
-from tillhouse.functions.measures import available, is_out, total_amount
+from tillhouse.functions.measures import available, is_out, month_of, total_amount
 from tillhouse.model import PAIR, SALES, SNAPSHOTS, TABLES, Table
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.profile import row_counts
@@ -21,7 +21,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.audit import DONE, SKIPPED, AuditLog, StepRecord, attempt
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import is_same
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Gather, Lake
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +38,14 @@ class Step(NamedTuple):
 def lake_refresh_end_to_end(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Refresh bronze, silver, quarantine and gold, parents first, and count what each table then holds.
+    """Refresh bronze, merged, silver, quarantine and gold, parents first, and count what each table then holds.
 
     Every step replaces its output and is noted in the audit table. After a failure, the steps that don't
     depend on it still run before the job raises. Given the `run_id` of a run that stopped, the job carries
     on with the steps which that run didn't finish.
     """
     lake = Lake.at(spark, lake_dir)
-    if any(is_same(spark, data_dir, lake.zone(zone)) for zone in ("silver", "quarantine")):
+    if any(is_same(spark, data_dir, lake.zone(zone)) for zone in ("merged", "silver", "quarantine")):
         raise JobFailed("Refreshing a lake from its own refined tables would replace its raw ones.")
     audit = AuditLog(lake, run_id) if run_id else AuditLog(lake)
     log.info("This is run %s", audit.run_id)
@@ -110,19 +110,23 @@ def _write_bronze(source: Dataset, lake: Lake, table: Table) -> DataFrame:
 def _write_silver(lake: Lake, table: Table) -> DataFrame:
     """One row per id. Those with a reference that its parent's bronze table lacks go to quarantine.
 
-    Each of the two writes reads bronze itself, which is faster than caching the whole table between them.
+    The rows are merged and checked once, into the `merged` zone, which keeps them all: a job gives the same
+    result there as on bronze, without merging again. Dated tables are stored by month.
     """
     bronze = _zone(lake, "bronze")
     rows, rules = check_references(bronze.merged(table), table, bronze, spread_by=table.id)
+    month = {"month_start": month_of(table.date_column)} if table.date_column else {}
+    checked = lake.table("merged", table.name, *month).replace(rows.withColumns(month))
     is_broken = reduce(or_, rules.values(), F.lit(False))
-    sound = rows.where(~is_broken).select(*table.columns)
-    outputs = {
-        # In order of date, a file's statistics let a job skip the pages outside its period.
-        "silver": sound.sortWithinPartitions(table.date_column) if table.date_column else sound,
-        "quarantine": rows.where(is_broken).select(*table.columns, failed_rules(rules)).hint("rebalance", table.id),
-    }
-    silver, _ = concurrently(lake.spark, lambda zone: lake.table(zone, table.name).replace(outputs[zone]), outputs)
-    _zone(lake, "silver").mark_merged(table)
+    sound = checked.where(~is_broken).select(*table.columns, *month)
+    broken = checked.where(is_broken).select(*table.columns, failed_rules(rules)).hint("rebalance", table.id)
+    outputs = [
+        (lake.table("silver", table.name, *month, gather=Gather.NOT), sound),
+        (lake.table("quarantine", table.name), broken),
+    ]
+    silver, _ = concurrently(lake.spark, lambda output: output[0].replace(output[1]), outputs)
+    for zone in ("merged", "silver"):
+        _zone(lake, zone).mark_merged(table)
     return silver
 
 

@@ -1,11 +1,12 @@
-"""The lake: Parquet tables in zones (bronze, silver, quarantine, gold, audit) under one root folder."""
+"""The lake: Parquet tables in zones (bronze, merged, silver, quarantine, gold, audit) under one root folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import shuffle_partitions
@@ -35,7 +36,7 @@ class LakeTable:
         """Whether a write has finished here. The leftovers of a first write that stopped don't count."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def folder(self, value: str) -> "LakeTable":
+    def folder(self, value: object) -> "LakeTable":
         """The folder for one plain value of the first partition column, as a table that is written on its own."""
         column, *others = self.partition_by
         return LakeTable(self.spark, f"{self.path}/{column}={value}", others, self.gather)
@@ -60,6 +61,20 @@ class LakeTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         return self.read(rows.schema)
 
+    def replace_folders(self, rows: DataFrame, values: Collection) -> DataFrame:
+        """Give the folders of `values` their `rows`, which are read twice, or empty them. Returns the whole table."""
+        column = self.partition_by[0]
+        wanted = rows.where(F.col(column).isin(*values))
+        self.replace_partitions(wanted)
+        self.empty_folders(set(values) - {row[0] for row in wanted.select(column).distinct().collect()}, like=rows)
+        return self.read(rows.schema)
+
+    def empty_folders(self, values: Collection, like: DataFrame) -> None:
+        """Leave no row in the folders of these values. `like` has the table's columns."""
+        for folder in map(self.folder, values):
+            if folders.exists(self.spark, folder.path):
+                folder.replace(like.drop(self.partition_by[0]).limit(0))
+
     def append(self, rows: DataFrame) -> DataFrame:
         self._writer(rows).parquet(self.path, mode="append")
         return self.read(rows.schema)
