@@ -6,7 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, by_key, connect, landed, stored_files, values, write_dataset
+from tests.support import (
+    assert_matches_definition,
+    by_key,
+    connect,
+    landed,
+    plan_of,
+    stored_files,
+    values,
+    write_dataset,
+)
 from tillhouse.errors import JobFailed
 from tillhouse.jobs import JOBS
 from tillhouse.model import MEMBERS, SALES
@@ -38,6 +47,7 @@ def article_line(article_id, price, is_active=1):
         "article_price_history",
         "append_late_sales_by_month",
         "quarantine_sales",
+        "restate_gold_sales",
     ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, lake_dir, job):
@@ -66,17 +76,26 @@ def test_quarantine_names_every_failed_rule_and_keeps_all_columns(spark, tmp_pat
     assert checked.folder("quarantine").read().collect() == [(*broken, ["bad_quantity", "bad_time", "unknown_member"])]
 
 
-def test_a_mart_rerun_replaces_its_months_and_keeps_the_others(spark, tmp_path, lake_dir):
-    both = [{"sold_on": "2024-01-31"}, {"sold_on": "2024-02-01"}]
-    corrected = [{"sold_on": "2024-02-01", "quantity": 3, "discount_pct": 10}]
+def test_a_mart_rerun_for_some_months_replaces_those_and_keeps_the_others(spark, tmp_path, lake_dir):
+    first = [{"sold_on": "2024-01-31"}, {"sold_on": "2024-02-01"}, {"sold_on": "2024-03-01"}]
+    corrected = [{"sold_on": "2024-02-01", "quantity": 3, "discount_pct": 10}, {"sold_on": "2024-04-01"}]
     returns = [{"returned_on": "2024-02-29", "refund_amount": 20, "status": status} for status in (None, "rejected")]
-    marts.gold_store_month_mart(spark, write_dataset(tmp_path / "both", sale_transactions=both), lake_dir=lake_dir)
-    february = write_dataset(tmp_path / "february", sale_transactions=corrected, sale_returns=returns)
-    mart = marts.gold_store_month_mart(spark, february, lake_dir=lake_dir)
+    marts.gold_store_month_mart(spark, write_dataset(tmp_path / "first", sale_transactions=first), lake_dir=lake_dir)
+    second = write_dataset(tmp_path / "second", sale_transactions=corrected, sale_returns=returns)
+    mart = marts.gold_store_month_mart(spark, second, lake_dir=lake_dir, months=[date(2024, 2, 9), date(2024, 3, 1)])
     months = by_key(mart, "month_start", "units", "net_revenue")
     assert months == {date(2024, 1, 1): (1, 100), date(2024, 2, 1): (3, 250)}
 
 
+@pytest.mark.parametrize(
+    ("mart", "day"), [(marts.sales_star_mart, "sold_on"), (marts.gold_store_month_mart, "month_start")]
+)
+def test_a_sale_that_moves_to_another_month_is_in_a_mart_once(spark, tmp_path, lake_dir, mart, day):
+    mart(spark, write_dataset(tmp_path, sale_transactions=[{"sold_on": "2124-03-01"}]), lake_dir=lake_dir)
+    rerun = mart(spark, write_dataset(tmp_path, sale_transactions=[{"sold_on": "2024-03-01"}]), lake_dir=lake_dir)
+    assert values(rerun, day) == [date(2024, 3, 1)]
+
+
 def test_the_latest_delivery_wins_even_if_it_is_applied_first(spark, tmp_path, lake_dir):
     stored = [{"channel": "store"}, {"channel": "store"}]
     earlier = (SALES.name, [sale_line(1, quantity=2), sale_line(3, quantity=2), "cut,line"])
@@ -162,6 +181,18 @@ def test_a_refresh_goes_on_around_a_failed_table_and_resumes_there(spark, tmp_pa
     assert lake.table("gold", "member_rfm").read().collect() == [(1, date(2024, 1, 1), 1, 100)]
 
 
+def test_a_refresh_merges_the_sales_once_into_a_zone_that_spares_later_jobs_the_merge(
+    strained, awkward_dir, lake_dir, written_plans
+):
+    lake_refresh_end_to_end(strained, awkward_dir, lake_dir=lake_dir)
+    assert sum("min(sold_at" in plan for plan in written_plans) == 1
+    for zone in ("merged", "silver"):
+        assert Path(lake_dir, zone, f"{SALES.name}.parquet", "month_start=2024-12-01").is_dir()
+    orders = JOBS["replenishment_list"](strained, f"{lake_dir}/merged")
+    assert "sale_id" not in plan_of(orders)
+    assert_matches_definition(orders, "replenishment_list", awkward_dir)
+
+
 def test_a_lake_is_not_refreshed_from_its_own_silver_zone(spark, lake_dir):
     with pytest.raises(JobFailed, match="raw"):
         lake_refresh_end_to_end(spark, f"{lake_dir}/silver", lake_dir=lake_dir)

@@ -12,14 +12,15 @@ from tillhouse.learning import members as member_models
 from tillhouse.learning import recommendations
 from tillhouse.learning import returns as return_model
 from tillhouse.learning import stockouts as stockout_model
-from tillhouse.plans.lake import deliveries, ingest, marts, merges, refresh
+from tillhouse.plans.lake import deliveries, ingest, marts, merges, refresh, restatement
 from tillhouse.plans.loading import batches, columns, counts, csv_load, export, extract
-from tillhouse.plans.members import activity, governance, rfm
-from tillhouse.plans.quality import checks, duplicates, feeds, gates, outliers, profiles
+from tillhouse.plans.members import activity, erasure, governance, rfm
+from tillhouse.plans.quality import checks, drift, duplicates, feeds, gates, outliers, profiles
 from tillhouse.plans.returns import analysis
 from tillhouse.plans.sales import articles, baskets, totals
-from tillhouse.plans.stock import demand, positions, stockouts, supply, tuning
-from tillhouse.plans.synthesis import datasets, injection
+from tillhouse.plans.stock import demand, positions, shipments, stockouts, supply, tuning
+from tillhouse.plans.synthesis import datasets, injection, subsets
+from tillhouse.streaming import compaction
 from tillhouse.streaming import landing as landing_stream
 from tillhouse.streaming import returns as return_stream
 from tillhouse.streaming import sales as sales_stream
@@ -35,6 +36,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         injection.inject_duplicates_and_nulls,
         injection.inject_out_of_range,
         injection.inject_broken_references,
+        subsets.sample_consistent_dataset,
     ),
     "Loading": (
         export.export_csv_and_parquet,
@@ -42,6 +44,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         columns.infer_csv_column_types,
         columns.create_table_statements,
         csv_load.load_csv_folder,
+        csv_load.load_csv_files,
         csv_load.load_csv_to_database,
         batches.insert_batch_plan,
         batches.load_table,
@@ -61,6 +64,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         merges.upsert_member_last_purchase,
         merges.article_price_history,
         merges.append_late_sales_by_month,
+        restatement.restate_gold_sales,
         deliveries.reconcile_deliveries,
         deliveries.diff_delivered_members,
     ),
@@ -80,6 +84,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         outliers.approx_amount_percentiles,
         feeds.landing_defects,
         feeds.unusual_sales_days,
+        drift.landed_value_drift,
         gates.quarantine_sales,
         gates.quality_scorecard,
     ),
@@ -102,6 +107,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         activity.member_profile_revenue,
         activity.approx_distinct_members,
         governance.publish_governed_members,
+        erasure.erase_lapsed_members,
     ),
     "Stock": (
         positions.stock_status,
@@ -119,6 +125,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
         supply.replenishment_list,
         supply.stock_transfer_plan,
         supply.provider_scorecard,
+        shipments.inferred_deliveries,
         tuning.tune_stock_levels,
     ),
     "Returns": (
@@ -129,6 +136,7 @@ JOBS_BY_SUBJECT: Mapping[str, Sequence[Job]] = {
     "Streams": (
         landing_stream.stream_landing_ingest,
         sales_stream.stream_sales_dedupe,
+        compaction.publish_streamed_sales,
         sales_stream.stream_store_daily_revenue,
         sales_stream.stream_member_rfm_totals,
         stock_stream.stream_current_stock,

@@ -7,7 +7,7 @@ this supersedes stay for readers that are still running. A table has one writer
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ class AppendTable:
     schema: str
     partition_by: Sequence[str] = ()
     fan_in: int = 8
+    _written: set[Span] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def next_commit(self) -> int:
         return max((span.last for span in self._spans()), default=-1) + 1
@@ -43,19 +44,32 @@ class AppendTable:
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Store `rows` as commit `number`, by default the next, unless it is there. Returns its stored rows."""
         number = self.next_commit() if number is None else number
-        stored = self._spans()
         own = Span(number, number)
-        if own not in stored:
-            self._folder(own).replace(rows.to(self._empty().schema))
+        if own not in self._spans():
+            self._write(own, rows.to(self._empty().schema))
         size = 1
         while (number + 1) % (size * self.fan_in) == 0:
             size *= self.fan_in
-        together = Span(number + 1 - size, number)
-        if size > 1 and together not in stored:
-            parts = [span for span in self._live_spans(number + 1) if span.first >= together.first]
-            self._folder(together).replace(self._read(parts))
+        if size > 1:
+            self._rewrite_as_one([span for span in self._live_spans(number + 1) if span.first > number - size])
         return self._read([own])
 
+    def compact(self) -> DataFrame:
+        """Rewrite all commits as a single folder, and return the table."""
+        self._rewrite_as_one(self._live_spans())
+        return self.read()
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this object wrote and the table no longer needs. Earlier states go with them."""
+        for span in self._written - set(self._live_spans()):
+            folders.remove(self.spark, self._folder(span).path)
+            self._written.remove(span)
+
+    def stored_size(self) -> tuple[int, int]:
+        """The rows and the data files in all folders, superseded ones included."""
+        stored = self.spark.read.schema(self.schema).parquet(*[self._folder(span).path for span in self._spans()])
+        return tuple(stored.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before commit `before`."""
         return self._read(self._live_spans(before))
@@ -66,6 +80,14 @@ class AppendTable:
         needed = {*self._live_spans(), *self._live_spans(before=newest), Span(newest, newest)}
         return [self._folder(span).path for span in self._spans() if span not in needed]
 
+    def _write(self, span: Span, rows: DataFrame) -> None:
+        self._folder(span).replace(rows)
+        self._written.add(span)
+
+    def _rewrite_as_one(self, spans: Sequence[Span]) -> None:
+        if len(spans) > 1:
+            self._write(Span(spans[0].first, spans[-1].last), self._read(spans))
+
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
         return union_all(parts)
 

@@ -1,6 +1,7 @@
 """Tables that follow the stream of sales."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +31,23 @@ def stream_sales_dedupe(
 
     Merged records merge again by the same rule, so a batch is upserted without reading the table.
     """
+    silver = streamed_sales_table(Lake.at(spark, lake_dir))
+    run_stream(Dataset(spark, data_dir).stream(SALES, max_files), partial(upsert_sales, silver), silver, every_seconds)
+    return silver.read()
+
+
+def streamed_sales_table(lake: Lake) -> KeyedTable:
+    """One record per sale, with the number of `source_rows` that were merged into it."""
 
     def merge(rows: DataFrame) -> DataFrame:
         return merge_copies(rows, SALES.id, source_rows=F.sum("source_rows"))
 
-    path = Lake.at(spark, lake_dir).path("silver", "streamed_sales")
     schema = f"{SALES.schema}, source_rows bigint"
-    silver = KeyedTable(spark, path, schema, keys=[SALES.id], combine=merge)
+    return KeyedTable(lake.spark, lake.path("silver", "streamed_sales"), schema, keys=[SALES.id], combine=merge)
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        silver.commit(collapse_repeats(batch, SALES.id, merge), number)
 
-    sales = Dataset(spark, data_dir).stream(SALES, max_files).withColumn("source_rows", F.lit(1))
-    run_stream(sales, upsert, silver, every_seconds)
-    return silver.read()
+def upsert_sales(table: KeyedTable, batch: DataFrame, number: int) -> None:
+    table.commit(collapse_repeats(batch.withColumn("source_rows", F.lit(1)), SALES.id, table.combine), number)
 
 
 def stream_store_daily_revenue(
