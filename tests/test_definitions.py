@@ -5,31 +5,54 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import assert_matches_definition, given_dataset, plan_of
 from tillhouse.definitions import defined_jobs
 from tillhouse.jobs import JOBS
 
-CASES = ("given", "awkward", "strained", "empty")
+CASES = ("given", "awkward", "strained", "partitioned", "empty")
 # Python for each row, joins of all rows with all rows, and a window without partitions.
 UNSCALABLE = re.compile(r"BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin|Window .*\n.*SinglePartition")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE.search(re.sub(r".*\bSort \[.*\n", "", plan_of(rows)))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked() -> Iterator[None]:
+    """A job that stores its work returns a bare scan, so the plans that it writes on large tables are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if writer._df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, strained, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(
+    request, spark, strained, awkward_dir, partitioned_dir, empty_dir
+) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, started side by side, since one small job leaves most cores idle."""
     setups = {
         "given": (spark, given_dataset("sf0.001")),
         "awkward": (spark, awkward_dir),
         "strained": (strained, awkward_dir),
+        "partitioned": (spark, partitioned_dir),
         "empty": (spark, empty_dir),
     }
 
     def compare(job: str, case: str) -> None:
         session, data_dir = setups[case]
         result = JOBS[job](session, data_dir)
-        assert not UNSCALABLE.search(re.sub(r".*\bSort \[.*\n", "", plan_of(result)))
-        assert_matches_definition(result, job, data_dir)
+        assert_scalable(result)
+        assert_matches_definition(result, job, awkward_dir if case == "partitioned" else data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
