@@ -28,6 +28,8 @@ from tillhouse.sources.folders import materialize, scratch_scope
 PSEUDO_COUNT = 0.1
 # A word needs this many sightings before its frequency in each state is worth estimating.
 MIN_FREQUENT_COUNT = 5
+# It also needs this share of all words, so that at most a million compete for a place, in a corpus of any size.
+MIN_FREQUENT_SHARE = 1e-6
 # The first two symbols; the frequent words follow.
 END, RARE = 0, 1
 MAX_SYMBOLS = 1 << 16
@@ -87,8 +89,8 @@ def train_language_model(
     partial_counts = texts.mapInArrow(_count_words, "word string, count bigint")
     word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     distinct_words, words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    top = word_counts.where(F.col("count") >= MIN_FREQUENT_COUNT).orderBy(F.desc("count"), "word")
-    top = top.limit(frequent_words).toArrow()
+    eligible = word_counts.where(F.col("count") >= max(MIN_FREQUENT_COUNT, MIN_FREQUENT_SHARE * words))
+    top = eligible.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
     top_counts = top["count"].to_numpy()
     tokens = Tokens(top["word"].combine_chunks(), np.r_[texts.count(), words - top_counts.sum(), top_counts])
 

@@ -69,8 +69,8 @@ def tree_sum(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], len
         return Lists.from_bytes(totals["total"], np.float64).values.reshape(-1, length).sum(axis=0)
 
     totals = rows.mapInArrow(adding(count), "total binary")
-    tasks = max(shuffle_partitions(rows.sparkSession), SUMS_PER_TASK + 1)
-    while tasks > SUMS_PER_TASK:
+    tasks = max(shuffle_partitions(rows.sparkSession), 2)
+    while tasks > 1:
         tasks = math.ceil(tasks / SUMS_PER_TASK)
         totals = totals.repartition(tasks).mapInArrow(adding(merged), "total binary")
     return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(length))
