@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.columns import named, restore, set_aside
-from tillhouse.llm.language_id import keep_known_languages
+from tillhouse.llm.language_id import keep_known_languages, train_language_profiles
 from tillhouse.llm.mixing import apply_mix
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.passages import remove_repeated_passages
-from tillhouse.llm.queries import ENCODING_VOCABULARY, corpus_language_profiles, corpus_mix, read_table, tokenizer_file
+from tillhouse.llm.queries import ENCODING_VOCABULARY, corpus_mix, read_table, tokenizer_file
 from tillhouse.sources.folders import materialize_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, which includes those without letters."""
-    return keep_known_languages(docs, corpus_language_profiles(docs))
+    return keep_known_languages(docs, train_language_profiles(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
