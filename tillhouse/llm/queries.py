@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
 from tillhouse.llm import bpe
-from tillhouse.llm.language_id import LanguageProfiles, identify_language, train_language_profiles
+from tillhouse.llm.language_id import identify_language, train_language_profiles
 from tillhouse.llm.language_model import score_texts, train_language_model
 from tillhouse.llm.mixing import cyclic_weights, plan_mix
 from tillhouse.llm.near_duplicates import find_near_duplicates
@@ -77,11 +77,6 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def corpus_language_profiles(docs: DataFrame) -> LanguageProfiles:
-    """Prototypes from the four fifths of the documents that aren't held out."""
-    return train_language_profiles(docs.where(~is_held_out(5)))
-
-
 def corpus_mix(docs: DataFrame) -> DataFrame:
     """The plan for a mix of one and a half times the corpus, with no document in it more than twice."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_REPEATS)
@@ -131,7 +126,7 @@ def document_token_counts(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from the `lang` of the four fifths not held out."""
     docs = read_table(spark, data_dir, "documents")
-    identified = identify_language(docs, corpus_language_profiles(docs))
+    identified = identify_language(docs, train_language_profiles(docs.where(~is_held_out(5))))
     return identified.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")
 
 
