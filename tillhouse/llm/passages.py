@@ -18,10 +18,10 @@ from tillhouse.llm.arrays import Lists
 from tillhouse.llm.banding import BLOCK_WEIGHT, Similarity, similarity_classes, tune_banding
 from tillhouse.llm.columns import document_key, named, restore, set_aside, whole_text
 from tillhouse.llm.minhash import minhash
+from tillhouse.llm.sparse import sparse_lookup
 from tillhouse.llm.tasks import chunk_udf, record
 from tillhouse.llm.text import Words, lower_case_shingles
 from tillhouse.llm.verbatim import verbatim_repeats
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize, materialize_steps
 
 MIN_WORDS = 50
@@ -48,8 +48,8 @@ def remove_repeated_passages(
     if min_words < 1:
         raise BadOption("min_words must be at least 1.")
     spark = docs.sparkSession
-    rows = set_aside(docs, doc=document_key(doc_id, text), text=whole_text(text), original=named(text))
-    texts = rows.where("doc.id IS NOT NULL").select("doc", "text")
+    rows = set_aside(docs, doc=document_key(doc_id, text), original=named(text))
+    texts = rows.where("doc.id IS NOT NULL").select("doc", whole_text("original").alias("text"))
     similar = materialize_steps(spark, lambda: repeated_paragraphs(texts, min_words, **options))
     equal = materialize_steps(spark, lambda: verbatim_repeats(texts, min_words))
     spans = similar.drop("first_doc").unionByName(equal).groupBy("doc")
@@ -57,7 +57,8 @@ def remove_repeated_passages(
 
     is_cut = F.isnotnull("spans")
     cut = chunk_udf(_cut, f"text string, words bigint, spans {_SPANS_SQL}")
-    rows = rows.join(spans, "doc", "left").withColumn("cut", cut(F.when(is_cut, F.col("text")).otherwise(""), "spans"))
+    to_cut = F.when(is_cut, whole_text("original")).otherwise("")
+    rows = sparse_lookup(rows, spans, "doc").withColumn("cut", cut(to_cut, "spans"))
     remaining = F.when(is_cut, F.col("cut.text")).otherwise(F.col("original"))
     return restore(rows, docs, **{text: remaining}, removed_words=F.col("cut.words"), removed_spans=F.col("cut.spans"))
 
@@ -98,7 +99,8 @@ def repeated_paragraphs(
 
     def texts_at(wanted: DataFrame) -> DataFrame:
         of_docs = wanted.groupBy("place.doc").agg(F.collect_list(F.struct("item", "place")).alias("wanted"))
-        holders = texts.join(materialize(of_docs), "doc").select(F.encode("text", "UTF-8").alias("whole"), "wanted")
+        holders = sparse_lookup(texts, materialize(of_docs), "doc", how="inner")
+        holders = holders.select(F.col("text").cast("binary").alias("whole"), "wanted")
         paragraph = F.substring("whole", F.col("place.start") + 1, F.col("place.bytes")).cast("string")
         return holders.select("whole", F.inline("wanted")).select("item", paragraph.alias("text")).distinct()
 
@@ -107,7 +109,7 @@ def repeated_paragraphs(
     sketches = materialize(sketches.select("doc", F.inline("sketches")))
     sketches = sketches.withColumn("place", F.struct("doc", "start", "bytes"))
     classes = materialize(similarity_classes(sketches, texts_at, Similarity(elements, threshold), block_weight))
-    later = lookup(sketches, classes, "digest", spread_by="place", how="inner").where("doc != keeper.doc")
+    later = sparse_lookup(sketches, classes, "digest", spread_by="place", how="inner").where("doc != keeper.doc")
     return later.selectExpr("doc", "start", "start + bytes AS stop", "keeper.doc AS first_doc")
 
 

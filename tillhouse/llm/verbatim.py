@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Lists, scramble, span_hashes
+from tillhouse.llm.sparse import sparse_lookup
 from tillhouse.llm.tasks import chunk_udf, record
 from tillhouse.llm.text import Words
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize, materialize_steps
 
 
@@ -77,7 +77,7 @@ def verbatim_repeats(texts: DataFrame, min_words: int) -> DataFrame:
         return suspects.where(~_is_in(suspects.hashes(), owned)).spans()
 
     shared_anchors = materialize_steps(texts.sparkSession, lambda: _shared_anchors(texts, min_words))
-    suspects = materialize(texts.join(shared_anchors, "doc"))
+    suspects = materialize(sparse_lookup(texts, shared_anchors, "doc", how="inner"))
     windows = suspects.select("doc", chunk_udf(suspect_windows, "array<bigint>")("text", "anchors").alias("windows"))
     # Only first occurrences are sent back, so a passage in a billion documents is one row and no hot key.
     owners = windows.select("doc", F.explode("windows").alias("hash")).groupBy("hash").agg(F.min("doc").alias("doc"))
@@ -92,7 +92,7 @@ def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
     anchored = materialize(texts.select("doc", distinct("text").alias("anchors")))
     anchors = anchored.select("doc", F.explode("anchors").alias("anchor"))
     shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    found = lookup(anchors, shared, "anchor", spread_by="doc", how="inner")
+    found = sparse_lookup(anchors, shared, "anchor", spread_by="doc", how="inner")
     return found.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
 
 
