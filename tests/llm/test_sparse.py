@@ -15,6 +15,6 @@ def test_a_filter_of_any_size_gives_the_plain_join(strained, monkeypatch, how, m
     monkeypatch.setattr(sparse, "lookup", lambda rows, *others: joined.append(rows.count()) or lookup(rows, *others))
     rows = strained.range(20_000).selectExpr("nullif(id, 5) AS key", "id")
     table = materialize(strained.range(0, 40_000, 100).selectExpr("id AS key", "-id AS value"))
-    found = sparse.sparse_lookup(rows, table, "key", how=how)
+    found = sparse.sparse_lookup(rows, table, "key", spread_by="id", how=how)
     assert_same_rows(found.collect(), rows.join(table, "key", how).collect())
     assert joined[0] <= most_joined

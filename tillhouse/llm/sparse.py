@@ -25,9 +25,16 @@ MAX_WORDS = 1 << 20
 def sparse_lookup(
     rows: DataFrame, stored: DataFrame, on: str, spread_by: str | None = None, how: str = "left"
 ) -> DataFrame:
-    """Like `lookup`, as an inner or a left join. For a left one, `rows` is read twice."""
+    """An inner or a left join to a table with unique keys. For a left one, `rows` is read twice.
+
+    With `spread_by`, hot keys are salted as by `lookup`, which takes one more pass over the keys of `rows`.
+    """
+
+    def join(some: DataFrame) -> DataFrame:
+        return lookup(some, stored, on, spread_by, how) if spread_by else some.join(stored, on, how)
+
     if is_small(stored) or (keys := stored.count()) > MOST_KEYS_PER_WORD * MAX_WORDS:
-        return lookup(rows, stored, on, spread_by, how)
+        return join(rows)
     hashed = F.xxhash64(on)
     word = F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), min(math.ceil((keys + 1) / KEYS_PER_WORD), MAX_WORDS))
     places = [F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
@@ -36,5 +43,5 @@ def sparse_lookup(
     bloom = F.broadcast(materialize(stored.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_bits"))))
 
     may_match = (word == F.col("_word")) & (own.bitwiseAND(F.col("_bits")) == own)
-    joined = lookup(rows.join(bloom, may_match, "left_semi"), stored, on, spread_by, how)
+    joined = join(rows.join(bloom, may_match, "left_semi"))
     return joined if how == "inner" else union_all([joined, rows.join(bloom, may_match, "left_anti")])
