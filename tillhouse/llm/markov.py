@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -37,15 +37,18 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: Lists) -> np.ndarray:
         """The exact probability of each sequence, over all paths of states, in memory linear in the symbols."""
-        symbols, steps, places = _by_time(sequences)
-        scales = np.concatenate([scale for _, scale in self._forward(symbols, steps)])
+        symbols, bounds, places = _by_time(sequences)
+        scales = np.empty(len(symbols))
+        for step, _, scale in self._forward(symbols, bounds):
+            scales[step] = scale
         return sequences.holding(np.log10(scales)[places]).reduce()
 
     def expected_counts(self, sequences: Lists) -> np.ndarray:
         """The Baum-Welch counts of starts, transitions and emissions as one vector, which adds up over partitions."""
-        symbols, steps, _ = _by_time(sequences)
+        symbols, bounds, _ = _by_time(sequences)
+        steps = list(starmap(slice, pairwise(bounds.tolist())))
         belief = np.empty((len(symbols), len(self.start)), self.emission.dtype)
-        for step, (filtered, _) in zip(steps, self._forward(symbols, steps)):
+        for step, filtered, _ in self._forward(symbols, bounds):
             belief[step] = filtered
 
         # Going back, each belief given the past is turned into the belief given the whole sequence.
@@ -73,20 +76,20 @@ class HiddenMarkovModel:
         """Half the memory traffic, and accurate enough for counts."""
         return HiddenMarkovModel(*[each.astype(np.float32) for each in (self.start, self.transition, self.emission)])
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step, the belief in each state scaled to sum to 1, and the symbol's probability given its past."""
+    def _forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each step, with the belief in each state scaled to sum to 1, and the symbol's probability given its past."""
         expected, ones = self.start[None, :], np.ones_like(self.start)
-        for step in steps:
+        for step in starmap(slice, pairwise(bounds)):
             belief = self.emission.take(symbols[step], axis=0)
             belief *= expected[: len(belief)]
             scale = belief @ ones
             belief /= scale[:, None]
-            yield belief, scale
+            yield step, belief, scale
             expected = belief @ self.transition
 
 
-def _by_time(sequences: Lists) -> tuple[np.ndarray, list[slice], np.ndarray]:
-    """All first symbols, then all second ones and so on; each step's slice of them; and where each symbol went.
+def _by_time(sequences: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All first symbols, then all second ones and so on; the bounds of those steps; and where each symbol went.
 
     Longer sequences come first within a step, so those still running are always a prefix of the step before.
     """
@@ -97,4 +100,4 @@ def _by_time(sequences: Lists) -> tuple[np.ndarray, list[slice], np.ndarray]:
     places = bounds[Lists.ranges(0, sizes).values] + sequences.spread(ranks)
     symbols = np.empty_like(sequences.values)
     symbols[places] = sequences.values
-    return symbols, [slice(*pair) for pair in pairwise(bounds.tolist())], places
+    return symbols, bounds, places
