@@ -38,13 +38,13 @@ SHARED_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
-    job = JOBS[given.job]
+    job = jobs[given.job]
     options = {option.name: getattr(given, option.name) for option in _options_of(job)}
     try:
         result = job(start_session(given.master, dict(given.conf)), **options)
@@ -58,15 +58,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillhouse",
-        description="Run one job of the retail data platform.",
+        description="Run one job.",
         epilog="Arguments can be kept in a file, one per line, and given as @FILE.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
