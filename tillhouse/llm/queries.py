@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
 from tillhouse.llm import bpe
+from tillhouse.llm.fingerprints import add_fingerprints, build_lexicon
 from tillhouse.llm.language_id import identify_language, train_language_profiles
 from tillhouse.llm.language_model import score_texts, train_language_model
 from tillhouse.llm.mixing import cyclic_weights, plan_mix
@@ -82,13 +83,19 @@ def corpus_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_REPEATS)
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:
     """The `k` nearest of all embeddings, for each one whose id is a multiple of `query_every`."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint under the lexicon of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return add_fingerprints(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """Each document's probability of being good, learned from the labels of the four fifths not held out."""
     docs = read_table(spark, data_dir, "documents")
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out(5)))
@@ -113,7 +120,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(
-    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a context of `limit` tokens."""
     tokenizer = read_tokenizer(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
@@ -136,7 +143,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "removed_words", "removed_spans")
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again. The digests of ids and bytes let a training set be verified."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
@@ -148,3 +155,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether an earlier member makes it redundant."""
     classed = find_near_duplicates(read_table(spark, data_dir, "documents"))
     return classed.select("doc_id", "class_id", "class_size", "is_duplicate")
+
+
+QUERIES = (
+    nearest_embeddings,
+    document_fingerprints,
+    quality_scores,
+    source_mix,
+    language_model_scores,
+    document_token_counts,
+    document_languages,
+    deduplicated_passages,
+    token_round_trip,
+    near_duplicate_documents,
+)
