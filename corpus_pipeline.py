@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cli import main
 from tillhouse.llm import bpe
 from tillhouse.llm.columns import named, restore, set_aside
 from tillhouse.llm.language_id import keep_known_languages, train_language_profiles
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
