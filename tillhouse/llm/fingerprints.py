@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
-from tillhouse.llm.columns import restore, set_aside, whole_text
+from tillhouse.llm.columns import named, restore, set_aside, whole_text
 from tillhouse.operators.frames import with_computed_once
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize
@@ -69,7 +69,7 @@ def add_fingerprints(
     """
     if subsets < 1 or not 0 < shrinkage <= 1:
         raise BadOption("subsets must be at least 1, and shrinkage above 0 and at most 1.")
-    rows = set_aside(docs, text=whole_text(text))
+    rows = with_computed_once(set_aside(docs, given=named(text)), {"text": whole_text("given")})
     rows = _filtered_in_place(rows, lexicon) if lexicon.size <= max_shared_terms else _filtered_by_join(rows, lexicon)
 
     def signature(highest_hash: Column, number: Column) -> Column:
@@ -104,7 +104,8 @@ def _filtered_in_place(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     filled = lexicon.terms.groupBy(F.pmod("term", F.lit(buckets)).alias("id")).agg(F.collect_list("term").alias("all"))
     numbered = rows.sparkSession.range(buckets).join(filled, "id", "left")
     table = numbered.agg(F.sort_array(F.collect_list(F.struct("id", "all")))["all"].alias("table"))
-    # A lambda can't hold a subquery, so the table is named first. Spark then inlines it, and no row carries it.
+    # A lambda can't hold a subquery, so the table is named first. As all other columns are computed by then,
+    # Spark inlines it, and no row carries it.
     kept = F.filter(_terms(F.col("text")), lambda term: F.array_contains(F.col("table")[F.pmod(term, buckets)], term))
     probed = rows.withColumn("table", materialize(table).scalar()).select(*rows.columns, kept.alias("unsorted"))
     return with_computed_once(probed, {"terms": F.sort_array("unsorted")})
