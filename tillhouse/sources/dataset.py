@@ -66,5 +66,7 @@ class Dataset:
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}").select(*table.columns)
+        # Only a pattern may name a single file, and only a plain path may have partition folders below it.
+        is_folder = folders.is_folder(self.spark, self.path(table))
+        path = self.path(table) if is_folder else f"{self.folder}/{{{table.name}.parquet}}"
+        return reader.parquet(path).select(*table.columns)

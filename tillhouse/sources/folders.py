@@ -81,6 +81,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path.getParent()) and file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
 def is_same(spark: SparkSession, one: str, other: str) -> bool:
     located = [_locate(spark, location) for location in (one, other)]
     return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
