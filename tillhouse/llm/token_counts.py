@@ -15,14 +15,16 @@ from bisect import bisect_left
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
 from tillhouse.errors import BadOption
+from tillhouse.llm.arrays import Lists
 from tillhouse.llm.columns import restore, set_aside, whole_text
-from tillhouse.llm.tasks import ChunkFunction, chunk_udf, partition_udf
+from tillhouse.llm.tasks import ChunkFunction, chunk_udf, chunks, partition_udf
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import materialize
@@ -34,6 +36,8 @@ WIDENING = 4
 PATTERN_LOOKAHEAD = 3
 # An encoding takes about a hundred bytes per token, so few texts are encoded at a time.
 ENCODED_BYTES = 1 << 17
+# Texts that need no chunks are counted this many bytes at a time, so that many of their words are the same.
+POOLED_BYTES = 1 << 24
 
 _BOUNDARIES = pa.map_(pa.int32(), pa.int32())
 _SUMMARY = pa.struct({"tokens": pa.int64(), "before": _BOUNDARIES, "after": _BOUNDARIES})
@@ -63,7 +67,8 @@ def read_tokenizer(path: str | Path) -> ByteLevelTokenizer:
     split, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
     is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     reads_context = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-    if not is_plain or reads_context or parts["normalizer"] or parts["model"].get("dropout"):
+    spans_words = any(" " in token["content"] for token in added)
+    if not is_plain or reads_context or spans_words or parts["normalizer"] or parts["model"].get("dropout"):
         raise BadOption(f"{path} isn't a plain byte-level tokenizer, so its chunks can't be spliced safely.")
     longest_added = max((len(token["content"]) for token in added), default=0)
     return ByteLevelTokenizer(definition, guard=PATTERN_LOOKAHEAD + longest_added)
@@ -84,20 +89,34 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars // 2:
         raise BadOption("overlap_chars must be positive and at most half of chunk_chars.")
-
-    def prepare() -> ChunkFunction:
-        encode = tokenizer.load().encode_batch_fast
-        return lambda texts: pa.array(map(len, encode(texts.to_pylist(), add_special_tokens=False)), pa.int64())
-
     rows = set_aside(docs, text=whole_text(text))
     is_huge = F.length("text") > chunk_chars
-    count = partition_udf(prepare, "bigint", max_bytes=ENCODED_BYTES)
+    count = partition_udf(lambda: _counter(tokenizer), "bigint", max_bytes=POOLED_BYTES, max_rows=POOLED_BYTES)
     in_one_chunk = rows.where(~is_huge).withColumn("tokens", count("text"))
     huge = rows.where(is_huge).withColumn("digest", F.sha2("text", 256))
     spliced = lookup(huge, _resynchronised_counts(huge, tokenizer, chunk_chars, overlap_chars), "digest")
     return restore(union_all([in_one_chunk, spliced]), docs, n_tokens=F.col("tokens"))
 
 
+def _counter(tokenizer: ByteLevelTokenizer) -> ChunkFunction:
+    """Counts texts that fit one chunk. No token spans a space after visible ASCII, so equal words are encoded once."""
+    encode = tokenizer.load().encode_batch_fast
+
+    def count(texts: pa.Array) -> pa.Array:
+        text_bytes = Lists.from_bytes(texts)
+        data = text_bytes.values
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        is_start[text_bytes.offsets] = True
+        starts = np.flatnonzero(is_start)
+        words = Lists(data, starts).to_bytes().cast(pa.string()).dictionary_encode()
+        distinct = (words.dictionary[rows].to_pylist() for rows in chunks(words.dictionary, ENCODED_BYTES))
+        tokens = np.array([len(each) for some in distinct for each in encode(some, add_special_tokens=False)], np.int64)
+        return pa.array(Lists(tokens[words.indices.to_numpy()], np.searchsorted(starts, text_bytes.offsets)).reduce())
+
+    return count
+
+
 def _resynchronised_counts(huge: DataFrame, tokenizer: ByteLevelTokenizer, size: int, overlap: int) -> DataFrame:
     """The `tokens` of each `digest`. Chunks grow with their overlaps, so at worst a text ends up as one chunk."""
     pending, settled = huge, []
@@ -128,8 +147,8 @@ def _spliced_counts(texts: DataFrame, tokenizer: ByteLevelTokenizer, size: int,
     )
     pieces = texts.select("digest", chunk_udf(cut, "array<string>")("text").alias("pieces"))
     # Dropping the copies' chunks also deals each document's chunks out over the tasks.
-    chunks = pieces.select("digest", F.posexplode("pieces").alias("chunk_no", "chunk")).distinct()
-    summaries = chunks.select("digest", "chunk_no", summarise("chunk").alias("own"))
+    dealt = pieces.select("digest", F.posexplode("pieces").alias("chunk_no", "chunk")).distinct()
+    summaries = dealt.select("digest", "chunk_no", summarise("chunk").alias("own"))
     seams = summaries.withColumn("next", F.lead("own").over(Window.partitionBy("digest").orderBy("chunk_no")))
     splice = F.array_min(F.array_intersect(F.map_keys("own.after"), F.map_keys("next.before")))
     surplus = F.when(F.isnull("next"), 0).otherwise(F.col("own.after")[splice] + F.col("next.before")[splice])
@@ -155,4 +174,4 @@ def _summariser(tokenizer: ByteLevelTokenizer, size: int, overlap: int) -> Chunk
         after = [(place, tokens - token) for place, token in word_starts(encoding, size - overlap)]
         return {"tokens": tokens, "before": word_starts(encoding, 0), "after": after}
 
-    return lambda chunks: pa.array(map(summary, encode(chunks.to_pylist(), add_special_tokens=False)), _SUMMARY)
+    return lambda pieces: pa.array(map(summary, encode(pieces.to_pylist(), add_special_tokens=False)), _SUMMARY)
