@@ -45,7 +45,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's `packed_ids` in place of its text. `is_lossless` says that they decode to that text again."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(ENCODING_VOCABULARY))
     texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
-    decoded = bpe.decode(bpe.encode(texts, vocabulary), vocabulary)
+    decoded = bpe.round_trip(texts, vocabulary)
     is_lossless = (F.sha2("decoded", 256) == F.col("sha256")).alias("is_lossless")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "packed_ids", is_lossless)
 

@@ -81,6 +81,7 @@ def test_repeated_rows_null_ids_clashing_names_and_an_empty_table(spark, vocabul
     docs = with_clashing_columns(rows_of(spark, [(None, "a text")] * 2), "packed_ids", "n_tokens", "decoded")
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert values(result, F.col("decoded").cast("string")) == ["a text"] * 2
+    assert bpe.round_trip(docs, vocabulary).collect() == result.collect()
     assert_clashing_columns_survive(result)
     assert_like_tiktoken(spark, vocabulary, [])
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import BadOption
 from tillhouse.llm.arrays import Lists
-from tillhouse.llm.columns import named, whole_text
-from tillhouse.llm.tasks import chunk_udf, chunks, partition_udf
+from tillhouse.llm.columns import named, whole_text, with_fields
+from tillhouse.llm.tasks import ChunkFunction, chunk_udf, chunks, partition_udf, record
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space. What is
 # a letter follows the Unicode version of `regex`, so an older library may split the very newest characters otherwise.
@@ -120,6 +120,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, packed_ids: str = "packed_id
     return docs.withColumn("decoded", joined(whole_ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """The same as `encode` and then `decode`, but in one Python worker for each task instead of two."""
+    merges = vocabulary.merges()
+
+    def prepare() -> ChunkFunction:
+        encoder, decoder = _Encoder(vocabulary, merges), _Decoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            packed = encoder(texts)
+            n_tokens = Lists.from_bytes(packed, np.uint32).sizes
+            return record(packed_ids=packed, n_tokens=n_tokens, decoded=decoder(packed))
+
+        return there_and_back
+
+    coded = partition_udf(prepare, "packed_ids binary, n_tokens bigint, decoded binary", max_bytes=TEXT_BYTES_PER_QUERY)
+    return with_fields(docs, coded(whole_text(text)))
+
+
 def unpack_ids(packed_ids: Column | str) -> Column:
     """The ids that `encode` packed, as an array of integers."""
     return chunk_udf(lambda packed: Lists.from_bytes(packed, np.int32).to_arrow(), "array<int>")(packed_ids)

@@ -146,9 +146,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again. The digests of ids and bytes let a training set be verified."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("packed_ids", 256)), vocabulary)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = [F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens", *digests)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

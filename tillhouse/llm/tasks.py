@@ -45,6 +45,9 @@ def partition_udf(prepare: Callable[[], ChunkFunction], result_type: str, **limi
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks(columns[0], **limits):
                 yield function(*[column[rows] for column in columns])
+        # The worker lives on for later tasks, and would keep this one's memory while it waits.
+        function = batch = columns = None
+        pa.default_memory_pool().release_unused()
 
     # The results are deterministic. The mark keeps Spark from copying the call into each expression that uses it.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()
