@@ -164,6 +164,8 @@ def test_a_refresh_goes_on_around_a_failed_table_and_resumes_there(spark, tmp_pa
         lake_refresh_end_to_end(spark, data_dir, lake_dir=lake_dir, run_id="night-1")
     assert by_key(AuditLog(lake).read().where("state != 'done'"), "step", "state") == {
         "bronze/members": "failed",
+        "merged/members": "skipped",
+        "merged/sale_transactions": "skipped",
         "silver/members": "skipped",
         "silver/sale_transactions": "skipped",
         "silver/sale_returns": "skipped",

@@ -2,8 +2,8 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
+from operator import call
 from threading import Event
 from typing import NamedTuple
 
@@ -64,7 +64,10 @@ def refresh_steps(source: Dataset, lake: Lake) -> dict[str, Step]:
     """The steps by name, each listed after those that it needs."""
     steps = {f"bronze/{table.name}": Step(partial(_write_bronze, source, lake, table)) for table in TABLES}
     for table in TABLES:
-        needs = [f"bronze/{table.name}", *(f"silver/{parent.name}" for parent in table.parents.values())]
+        needs = [f"bronze/{each.name}" for each in (table, *table.parents.values())]
+        steps[f"merged/{table.name}"] = Step(partial(_write_merged, lake, table), needs)
+    for table in TABLES:
+        needs = [f"merged/{table.name}", *(f"silver/{parent.name}" for parent in table.parents.values())]
         steps[f"silver/{table.name}"] = Step(partial(_write_silver, lake, table), needs)
     steps["gold/member_rfm"] = Step(partial(_write_member_rfm, lake), [f"silver/{SALES.name}"])
     steps["gold/current_stockouts"] = Step(partial(_write_current_stockouts, lake), [f"silver/{SNAPSHOTS.name}"])
@@ -107,27 +110,35 @@ def _write_bronze(source: Dataset, lake: Lake, table: Table) -> DataFrame:
     return lake.table("bronze", table.name).replace(source.raw(table))
 
 
-def _write_silver(lake: Lake, table: Table) -> DataFrame:
-    """One row per id. Those with a reference that its parent's bronze table lacks go to quarantine.
+def _write_merged(lake: Lake, table: Table) -> DataFrame:
+    """One row per id, with the `failed_rules` that name each reference which its parent's bronze table lacks.
 
-    The rows are merged and checked once, into the `merged` zone, which keeps them all: a job gives the same
-    result there as on bronze, without merging again. Dated tables are stored by month.
+    No row is left out, so an analysis gives the same result here as on bronze, without merging again.
     """
     bronze = _zone(lake, "bronze")
     rows, rules = check_references(bronze.merged(table), table, bronze, spread_by=table.id)
-    month = {"month_start": month_of(table.date_column)} if table.date_column else {}
-    checked = lake.table("merged", table.name, *month).replace(rows.withColumns(month))
-    is_broken = reduce(or_, rules.values(), F.lit(False))
-    sound = checked.where(~is_broken).select(*table.columns, *month)
-    broken = checked.where(is_broken).select(*table.columns, failed_rules(rules)).hint("rebalance", table.id)
-    outputs = [
-        (lake.table("silver", table.name, *month, gather=Gather.NOT), sound),
-        (lake.table("quarantine", table.name), broken),
+    checked = rows.select(*table.columns, failed_rules(rules))
+    return _replace_merged(lake, "merged", table, checked, Gather.BY_SIZE)
+
+
+def _write_silver(lake: Lake, table: Table) -> DataFrame:
+    """The merged rows whose references hold. The others go to quarantine."""
+    checked = lake.table("merged", table.name).read(f"{table.schema}, failed_rules array<string>")
+    sound = checked.where("size(failed_rules) = 0").select(*table.columns)
+    broken = checked.where("size(failed_rules) > 0").select(*table.columns, "failed_rules")
+    writes = [
+        partial(_replace_merged, lake, "silver", table, sound, Gather.NOT),
+        partial(lake.table("quarantine", table.name).replace, broken.hint("rebalance", table.id)),
     ]
-    silver, _ = concurrently(lake.spark, lambda output: output[0].replace(output[1]), outputs)
-    for zone in ("merged", "silver"):
-        _zone(lake, zone).mark_merged(table)
-    return silver
+    return concurrently(lake.spark, call, writes)[0]
+
+
+def _replace_merged(lake: Lake, zone: str, table: Table, rows: DataFrame, gather: Gather) -> DataFrame:
+    """Store rows with distinct ids, by month if they are dated, and mark them as merged."""
+    month = {"month_start": month_of(table.date_column)} if table.date_column else {}
+    stored = lake.table(zone, table.name, *month, gather=gather).replace(rows.withColumns(month))
+    _zone(lake, zone).mark_merged(table)
+    return stored
 
 
 def _write_member_rfm(lake: Lake) -> DataFrame:

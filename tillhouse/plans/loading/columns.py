@@ -12,6 +12,7 @@ from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import expected_width, landed_lines
 
 INTEGER_FORM = r"\A-?[0-9]{1,18}\z"
+WHOLE_NUMBER_FORM = r"\A-?[0-9]+\z"
 NUMBER_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
 LEADING_ZERO = r"\A-?0[0-9]"
 # A double holds every number of up to this many digits.
@@ -62,7 +63,7 @@ def profile_fields(lines: DataFrame, width: Column, *also: Column) -> DataFrame:
     """What the first `width` `field_values` of split lines look like, per `table_name` and `ordinal`, in one pass."""
     value = F.col("value")
     kind = F.when(value.rlike(INTEGER_FORM), _INTEGER).when(value.rlike(NUMBER_FORM), _NUMBER).otherwise(_TEXT)
-    is_bigint = value.rlike(r"\A-?[0-9]+\z") & value.try_cast("bigint").isNotNull()
+    is_bigint = value.rlike(WHOLE_NUMBER_FORM) & value.try_cast("bigint").isNotNull()
     return (
         lines.withColumn("ordinal", F.explode(F.sequence(F.lit(1), width)))
         .withColumn("value", null_if_missing(F.try_element_at("field_values", "ordinal")))
