@@ -11,12 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.errors import BadOption
 from tillhouse.functions.draws import Draws
 from tillhouse.llm.columns import named, restore, set_aside
 from tillhouse.llm.text import WORD_PATTERN
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ids import MASK, WORD, id_masks, is_absent, with_word
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered
 from tillhouse.sources.folders import materialize
@@ -81,10 +83,22 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """Each row, unchanged, as often as the plan says."""
-    taken = plan.where("copies > 0").groupBy(_unit(doc_id, source).alias("unit")).agg(F.max("copies").alias("copies"))
-    rows = lookup(set_aside(docs, unit=_unit(doc_id, source)), materialize(taken), "unit", how="inner")
-    return restore(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
+    """Each row, unchanged, as often as the plan says.
+
+    If the ids are distinct integers, the plan is joined as bit masks. Those are up to 64 times fewer, and while
+    they fit a broadcast, no text is shuffled.
+    """
+    rows = set_aside(docs, unit=_unit(doc_id, source), id=named(doc_id))
+    planned = plan.select(_unit(doc_id, source).alias("unit"), named(doc_id).alias("id"), "copies")
+    numbers = F.explode(F.sequence(F.lit(1), "copies"))
+    has_integers = isinstance(rows.schema["id"].dataType, IntegralType)
+    if has_integers and rows.agg(F.count("*") == F.count_distinct("id")).first()[0]:
+        masks = id_masks(planned.where("copies > 0").withColumn("copy", numbers), "id", by=["copy"])
+        words = materialize(masks.groupBy(WORD).agg(F.collect_list(MASK).alias("masks")))
+        offered = lookup(with_word(rows, "id"), words, WORD, spread_by="id", how="inner")
+        return restore(offered.withColumn(MASK, F.explode("masks")).where(~is_absent("id")), docs)
+    taken = materialize(planned.where("copies > 0").groupBy("unit").agg(F.max("copies").alias("copies")))
+    return restore(lookup(rows, taken, "unit", how="inner").withColumn("copy", numbers), docs)
 
 
 def _origin(source: str) -> Column:
