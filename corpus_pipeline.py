@@ -42,7 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `packed_ids` in place of its text. `is_lossless` says that they decode to that text again."""
+    """Each document's `packed_ids` in place of its text. `is_lossless` says that they decode to that text again.
+
+    This stage needs the most memory outside the JVM's heap, so it lowers the session's size of Arrow batches.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * bpe.TEXT_BYTES_PER_QUERY)
     vocabulary = bpe.read_vocabulary(tokenizer_file(ENCODING_VOCABULARY))
     texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
     decoded = bpe.round_trip(texts, vocabulary)
