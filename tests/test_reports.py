@@ -212,3 +212,14 @@ def test_drift_is_the_gap_in_cumulative_shares_or_in_shares_of_labels(spark, tmp
         ("is_active", 4, 2, 0.0),
     ]
     assert_same_rows(result.where("table_name = 'providers'").drop("table_name").collect(), expected)
+
+
+def test_defects_are_counted_by_their_first_with_an_example(spark, tmp_path):
+    # The lines are damaged on purpose.
+    lines = ["1,,,,,1", "x,,,y,,1", '3,"open', "4,,,,,NA", "z,,,,,1"]
+    result = report(spark, tmp_path, "landing_defects", **landed(("providers", lines)))
+    assert by_key(result, "defect", "line_count", "example_line_no", "line_share") == {
+        "bad_provider_id": (2, 3, 0.4),
+        "unreadable": (1, 4, 0.2),
+        "missing_is_active": (1, 5, 0.2),
+    }
