@@ -17,8 +17,8 @@ from tillhouse.model import ARTICLES, FIRST_DAY, LAST_DAY, MEMBERS, SALES
 from tillhouse.operators.frames import repeat_rows, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import following, in_order, numbered, previous
-from tillhouse.operators.skew import HotKeys
-from tillhouse.session import concurrently
+from tillhouse.operators.skew import SALT, HotKeys
+from tillhouse.session import concurrently, tasks_for
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 
@@ -48,16 +48,12 @@ def article_recommendations(
     purchases = _purchases(Dataset(spark, data_dir), start, train_until, end)
     bought = purchases.where("times > 0")
     members = HotKeys.find(bought, ["member_id"])
-    searches = [partial(_with_related, bought, members, min_confidence), partial(_most_popular, bought, offers)]
-    voters, popular = concurrently(spark, lambda search: search(), searches)
-    votes = (
-        members.gather(voters)
-        .select("member_id", "times", F.inline("related"))
-        .selectExpr("member_id", "other AS article_id", "sqrt(times) * confidence AS score")
-    )
+    searches = [partial(_votes, bought, members, min_confidence), partial(_most_popular, bought, offers)]
+    (votes, vote_count), (popular, popular_count) = concurrently(spark, lambda search: search(), searches)
+    tasks = tasks_for(spark, vote_count + popular_count + purchases.count())
     scored = (
-        union_all([votes, members.gather(union_all([popular, purchases]))])
-        .groupBy("member_id", "article_id")
+        members.gather(union_all([votes, popular, purchases]), "article_id", tasks)
+        .groupBy("member_id", SALT, "article_id")
         .agg(
             # Rounding keeps the order of the sum from breaking ties.
             F.expr("round(sum(score), 9) AS score"),
@@ -67,10 +63,11 @@ def article_recommendations(
         )
         .where("is_new AND (score IS NOT NULL OR popularity_rank IS NOT NULL)")
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity_rank"), "article_id"]
-    offer_rank = F.row_number().over(Window.partitionBy("member_id").orderBy(*best_first)).alias("offer_rank")
-    # Spark applies this limit in each task before the shuffle too, so no task gets all of the house card's rows.
-    offered = scored.select("member_id", offer_rank, "article_id", "bought_later").where(F.col("offer_rank") <= offers)
+    best = _best(scored, offers, "member_id", SALT)
+    if members:
+        # Only the best of each piece of a house card meet in one task.
+        best = _best(best.repartition(tasks, "member_id"), offers, "member_id")
+    offered = best.select("member_id", "offer_rank", "article_id", "bought_later")
     return publish(offered, "article_recommendations", _hit_rate, lake_dir)
 
 
@@ -80,44 +77,63 @@ def _purchases(data: Dataset, start: date, train_until: date, end: date) -> Data
     sales = data.merged_between(SALES, start, end)
     for parent in (MEMBERS, ARTICLES):
         sales = lookup(sales, data.ids(parent), parent.id, "sale_id", "left_semi", like=data.raw(SALES))
-    return materialize(
-        sales.groupBy("member_id", "article_id").agg(
-            F.count_if(is_training).alias("times"),
-            F.min("sold_on").alias("first_on"),
-            F.bool_or(~is_training).alias("bought_later"),
-        )
+    members = HotKeys.find(data.raw(SALES), ["member_id"])
+    by_member = members.gather(sales, "article_id", tasks_for(data.spark, data.raw(SALES).count()))
+    purchases = by_member.groupBy("member_id", SALT, "article_id").agg(
+        F.count_if(is_training).alias("times"),
+        F.min("sold_on").alias("first_on"),
+        F.bool_or(~is_training).alias("bought_later"),
     )
+    return materialize(purchases.drop(SALT))
 
 
-def _with_related(bought: DataFrame, members: HotKeys, min_confidence: float) -> DataFrame:
-    """Add to each purchase the array of articles `related` to it, if there are any."""
+def _votes(bought: DataFrame, members: HotKeys, min_confidence: float) -> tuple[DataFrame, int]:
+    """The `score` that each purchase gives its member for each article related to it, and the number of these votes."""
+    spark, bought_count = bought.sparkSession, bought.count()
+    tasks, link_tasks = tasks_for(spark, bought_count), tasks_for(spark, 2 * bought_count)
     sequence = in_order(
         bought,
         members,
         ["first_on", F.xxhash64("member_id", "article_id"), "article_id"],
+        tasks,
         before=previous("article_id"),
         after=following("article_id"),
     )
     links = sequence.selectExpr("article_id", "explode(array(before, after)) AS other").where("other IS NOT NULL")
+    linked = links.repartition(link_tasks, "article_id", "other").groupBy("article_id", "other").count()
     buyers = materialize(bought.groupBy("article_id").agg(F.count("*").alias("buyers")))
     # A buyer gives an article two links at most, so no more than 2 / min_confidence others can be related to it.
-    related = (
-        lookup(links.groupBy("article_id", "other").count(), buyers, "article_id", "other", "inner", like=bought)
+    related = materialize(
+        lookup(linked, buyers, "article_id", "other", "inner", like=bought, tasks=link_tasks)
         .withColumn("confidence", F.expr(f"count / (buyers + {PRIOR_BUYERS})"))
         .where(F.col("confidence") >= min_confidence)
-        .groupBy("article_id")
+        .groupBy("article_id", "buyers")
         .agg(F.collect_list(F.struct("other", "confidence")).alias("related"))
     )
-    return lookup(bought, materialize(related), "article_id", spread_by="member_id", how="inner")
+    votes = (
+        lookup(bought, related, "article_id", spread_by="member_id", how="inner", tasks=tasks)
+        .select("member_id", "times", F.inline("related"))
+        .selectExpr("member_id", "other AS article_id", "sqrt(times) * confidence AS score")
+    )
+    return votes, related.selectExpr("coalesce(sum(buyers * size(related)), 0)").first()[0]
 
 
-def _most_popular(bought: DataFrame, offers: int) -> DataFrame:
-    """For each member, enough of the most popular articles that `offers` of them must be new to the member."""
+def _most_popular(bought: DataFrame, offers: int) -> tuple[DataFrame, int]:
+    """For each member, enough of the most popular articles that `offers` must be new; and at most how many in all."""
     ranking = numbered(bought.groupBy("article_id").count(), [F.desc("count"), "article_id"])
-    needs = bought.groupBy("member_id").agg((F.count("*") + offers).alias("depth"))
+    needs = materialize(bought.groupBy("member_id").agg((F.count("*") + offers).alias("depth")))
+    total = needs.selectExpr("coalesce(sum(depth), 0)").first()[0]
     wanted = repeat_rows(needs, "depth", "popularity_rank")
     articles = materialize(ranking.selectExpr("position AS popularity_rank", "article_id"))
-    return lookup(wanted, articles, "popularity_rank", spread_by="member_id", how="inner")
+    tasks = tasks_for(bought.sparkSession, total)
+    return lookup(wanted, articles, "popularity_rank", spread_by="member_id", how="inner", tasks=tasks), total
+
+
+def _best(scored: DataFrame, offers: int, *group: str) -> DataFrame:
+    """The first `offers` articles of each group, with their `offer_rank`."""
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity_rank"), "article_id"]
+    offer_rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))
+    return scored.withColumn("offer_rank", offer_rank).where(F.col("offer_rank") <= offers)
 
 
 def _hit_rate(offered: DataFrame) -> Figures:

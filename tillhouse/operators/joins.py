@@ -27,18 +27,22 @@ def lookup(
     spread_by: str | None = None,
     how: str = "left",
     like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has each value of `on` at most once. `how` is inner or a left join.
 
     A table within the session's broadcast threshold is left to Spark to broadcast. Otherwise hot keys,
-    null included, are salted, and only their rows of `table` are repeated.
+    null included, are salted, and only their rows of `table` are repeated; `tasks`, if given, share that join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = None if is_small(table) else HotKeys.find(rows if like is None else like, keys)
-    if not hot:
+    if is_small(table):
         return rows.join(table, keys, how)
-    repeated = hot.repeat(_with_key_types(table, rows, keys))
-    return hot.deal(rows, spread_by).join(repeated, [*keys, SALT], how).drop(SALT)
+    if hot := HotKeys.find(rows if like is None else like, keys):
+        rows, table, keys = hot.deal(rows, spread_by), hot.repeat(_with_key_types(table, rows, keys)), [*keys, SALT]
+    if tasks:
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    joined = rows.join(table, keys, how)
+    return joined.drop(SALT) if hot else joined
 
 
 def flag_unknown(

@@ -62,15 +62,23 @@ def following(value: Column | str) -> OrderedValue:
     )
 
 
-def in_order(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], **values: OrderedValue) -> DataFrame:
-    """Add `values`, taken in `order` within the groups of `hot.keys`. Only the hot groups are sliced."""
+def in_order(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], tasks: int | None = None, **values: OrderedValue
+) -> DataFrame:
+    """Add `values`, taken in `order` within the groups of `hot.keys`. Only the hot groups are sliced.
+
+    `tasks`, if given, share the other groups.
+    """
     window = Window.partitionBy(*hot.keys).orderBy(*order)
-    whole_groups = {name: value.over_rows(window) for name, value in values.items()}
+
+    def whole(groups: DataFrame) -> DataFrame:
+        gathered = groups.repartition(tasks, *hot.keys) if tasks else groups
+        return gathered.withColumns({name: value.over_rows(window) for name, value in values.items()})
+
     if not hot:
-        return rows.withColumns(whole_groups)
+        return whole(rows)
     is_hot = hot.pieces() > 1
-    sliced = in_slices(rows.where(is_hot), hot.keys, order, **values)
-    return rows.where(~is_hot).withColumns(whole_groups).unionByName(sliced)
+    return whole(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot), hot.keys, order, **values))
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **values: OrderedValue) -> DataFrame:

@@ -59,9 +59,9 @@ class HotKeys:
         ]
         return F.coalesce(*sizes, F.lit(1))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Unless a key is hot, bring each key's rows together now, so that later steps by it need no more shuffles."""
-        return rows if self else rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
+    def gather(self, rows: DataFrame, by: str, tasks: int) -> DataFrame:
+        """`deal` the rows and bring each piece together, so that later steps by key and salt need no more shuffles."""
+        return self.deal(rows, by).repartition(tasks, *self.keys, SALT)
 
     def deal(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add the salt that puts each row in one piece of its key, chosen by the hash of column `by`.

@@ -1,5 +1,6 @@
 """Starting a Spark session, and the few things that jobs ask of one."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,6 +16,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+# How many rows a task sorts or groups in the steps that `tasks_for` sizes, unless this session setting says.
+ROWS_PER_TASK_SETTING = "spark.tillhouse.rowsPerTask"
+ROWS_PER_TASK = 500_000
+
 # The JVM only interprets a method of over 8,000 bytes. With this limit, Spark generates several shorter ones.
 COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
@@ -40,6 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to sort or group that many rows, so that more rows take more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, which lets millions of narrow rows into one hash table or sort.
+    """
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
+
+
 def is_small(rows: DataFrame, times: int = 1) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold, or `times` that."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
