@@ -41,3 +41,10 @@ def test_purchases_and_votes_are_summed_in_tasks_of_bounded_size(spark, small_ta
     assert of_purchases == TASKS and of_votes > 3 * TASKS
     assert min(tasks_by(written_plans, "article_id", "other")) > TASKS
     assert_same_rows(offers, JOBS["article_recommendations"](spark, data_dir).collect())
+
+
+def test_an_articles_weeks_meet_before_they_are_repeated_for_each_origin(small_tasks, data_dir, written_plans):
+    JOBS["demand_forecast"](small_tasks, data_dir)
+    assert tasks_by(written_plans, "article_id", "week") == {TASKS}
+    assert min(tasks_by(written_plans, "article_id")) > TASKS
+    assert not re.search(r"hashpartitioning\([^)]*origin", "".join(written_plans))

@@ -20,6 +20,7 @@ from tillhouse.learning.evaluation import Figures, publish
 from tillhouse.learning.models import fit_proportional
 from tillhouse.model import SALES
 from tillhouse.operators.rules import is_out_of_range
+from tillhouse.session import tasks_for
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 
@@ -45,11 +46,13 @@ def demand_forecast(
     outcome is known. The errors of the forecast and of the mean of the last eight weeks are recorded, to show
     whether the model earns its keep.
     """
+    data = Dataset(spark, data_dir)
     weekly = materialize(
-        Dataset(spark, data_dir)
-        .merged_between(SALES, start, first_week + timedelta(7 * weeks - 1))
+        data.merged_between(SALES, start, first_week + timedelta(7 * weeks - 1))
         .where(~is_out_of_range(SALES, "quantity"))
-        .groupBy("article_id", F.floor(days_between(first_week, "sold_on") / 7).cast("int").alias("week"))
+        .withColumn("week", F.floor(days_between(first_week, "sold_on") / 7).cast("int"))
+        .repartition(tasks_for(spark, data.raw(SALES).count()), "article_id", "week")
+        .groupBy("article_id", "week")
         .agg(F.sum("quantity").alias("units"))
     )
     chain_units = dict(weekly.where("week < 0").groupBy("week").sum("units").collect())
@@ -98,8 +101,11 @@ def forecast_chain(units_by_week: Mapping[int, int], weeks: int) -> list[float]:
 
 def _seen_from(origins: Sequence[int], weekly: DataFrame, chain: Column, weeks: int) -> DataFrame:
     """Each article as seen from each origin: its mean shares of the chain before, and what followed."""
+    row_count, article_count = weekly.agg(F.count("*"), F.approx_count_distinct("article_id")).first()
+    # An article's weeks come together before they are repeated, so a task holds the origins of its own articles only.
     seen = (
-        weekly.withColumn("share", F.try_divide("units", F.try_element_at(chain, "week")))
+        weekly.repartition(tasks_for(weekly.sparkSession, row_count + article_count * len(origins)), "article_id")
+        .withColumn("share", F.try_divide("units", F.try_element_at(chain, "week")))
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.expr("origin - week"))
     )
