@@ -27,6 +27,7 @@ from tillhouse.plans.synthesis.subsets import sample_consistent_dataset, verify_
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.lake import Lake, LakeTable
 from tillhouse.streaming.compaction import publish_streamed_sales
+from tillhouse.streaming.sales import streamed_sales_table, upsert_sales
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -103,6 +104,19 @@ def test_compaction_publishes_each_sale_once_and_the_stream_carries_on(spark, tm
     assert january.items() < stored_files(lake_dir).items()
 
 
+def test_compacting_large_commits_regroups_only_the_repeated_ids(spark, tmp_path, lake_dir, written_plans):
+    session = spark.newSession()
+    table = streamed_sales_table(Lake(session, lake_dir))
+    for number, ids in enumerate([range(500), range(499, 1000)]):
+        rows = [{"sale_id": sale_id, "quantity": 5 - number} for sale_id in ids]
+        add_file(tmp_path / str(number), SALES, arrow_table(SALES, rows))
+        upsert_sales(table, Dataset(session, str(tmp_path / str(number))).raw(SALES), number)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    expected = {sale_id: (5 if sale_id < 499 else 4, 1) for sale_id in range(1000)} | {499: (4, 2)}
+    assert by_key(table.compact(), "sale_id", "quantity", "source_rows") == expected
+    assert "_mask" in written_plans[-1] and "SortMergeJoin" not in written_plans[-1]
+
+
 @pytest.mark.parametrize("source", ["given", "awkward_dir", "empty_dir"])
 def test_a_sample_holds_what_was_drawn_what_that_needs_and_nothing_else(request, spark, tmp_path, source):
     data_dir = given_dataset("sf0.001") if source == "given" else request.getfixturevalue(source)

@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.dedupe import collapse_repeats, latest_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.session import report_frame
+from tillhouse.session import is_small, report_frame
 from tillhouse.sources import folders
 from tillhouse.sources.lake import LakeTable
 
@@ -68,7 +69,7 @@ class AppendTable:
     def stored_size(self) -> tuple[int, int]:
         """The rows and the data files in all folders, superseded ones included."""
         stored = self.spark.read.schema(self.schema).parquet(*[self._folder(span).path for span in self._spans()])
-        return tuple(stored.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first())
+        return stored.count(), len(stored.inputFiles())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before commit `before`."""
@@ -86,7 +87,10 @@ class AppendTable:
 
     def _rewrite_as_one(self, spans: Sequence[Span]) -> None:
         if len(spans) > 1:
-            self._write(Span(spans[0].first, spans[-1].last), self._read(spans))
+            self._write(Span(spans[0].first, spans[-1].last), self._as_one(spans))
+
+    def _as_one(self, spans: Sequence[Span]) -> DataFrame:
+        return self._read(spans)
 
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
         return union_all(parts)
@@ -124,6 +128,15 @@ class KeyedTable(AppendTable):
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
 
+    def _as_one(self, spans: Sequence[Span]) -> DataFrame:
+        # Large commits mostly bring new ids. Only the rows of the repeated ones are regrouped; the others are copied.
+        parts = [self._folder(span).read(self.schema) for span in spans]
+        key, *other_keys = self.keys
+        has_id = not other_keys and isinstance(parts[0].schema[key].dataType, IntegralType)
+        if self.combine and has_id and not is_small(union_all(parts[1:])):
+            return collapse_repeats(union_all(parts), key, self.combine).to(parts[0].schema)
+        return self._settle(parts)
+
     def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
         # Only the changed keys are regrouped. While they are few, the oldest and largest part isn't shuffled.
         oldest, *newer = parts

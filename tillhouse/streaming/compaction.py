@@ -91,7 +91,8 @@ def _publish(sales: DataFrame, published: LakeTable) -> None:
     if not found:
         published.replace(dealt)
     elif changed := [month for month in wanted.keys() | found.keys() if wanted.get(month) != found.get(month)]:
-        published.replace_folders(dealt, changed)
+        published.replace_partitions(dealt.where(F.col(_MONTH).isin(changed)))
+        published.empty_folders(found.keys() - wanted.keys(), like=dealt)
 
 
 def _checksums(sales: DataFrame) -> dict[date, tuple[int, int]]:
