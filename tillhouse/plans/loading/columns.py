@@ -11,10 +11,9 @@ from tillhouse.session import report_frame
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import expected_width, landed_lines
 
-INTEGER_FORM = r"\A-?[0-9]{1,18}\z"
-WHOLE_NUMBER_FORM = r"\A-?[0-9]+\z"
-NUMBER_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
-LEADING_ZERO = r"\A-?0[0-9]"
+DIGITS = "0123456789"
+# A BIGINT holds every integer of up to this many digits.
+BIGINT_DIGITS = 18
 # A double holds every number of up to this many digits.
 DOUBLE_DIGITS = 15
 
@@ -61,18 +60,29 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_fields(lines: DataFrame, width: Column, *also: Column) -> DataFrame:
     """What the first `width` `field_values` of split lines look like, per `table_name` and `ordinal`, in one pass."""
-    value = F.col("value")
-    kind = F.when(value.rlike(INTEGER_FORM), _INTEGER).when(value.rlike(NUMBER_FORM), _NUMBER).otherwise(_TEXT)
-    is_bigint = value.rlike(WHOLE_NUMBER_FORM) & value.try_cast("bigint").isNotNull()
+    fields, value, unsigned, digits, rest = map(F.col, ("field_values", "value", "unsigned", "digits", "rest"))
+    nulls = F.array_repeat(F.lit(None).cast("string"), width)
+    fitted = F.when(F.size(fields) == width, fields).otherwise(
+        F.coalesce(F.slice(F.concat(fields, nulls), 1, width), nulls)
+    )
+    # A value is a sign, its leading digits and a rest. Trimming finds them much faster than regular expressions do.
+    is_whole = (digits > 0) & (rest == "")
+    is_decimal = (digits > 0) & rest.startswith(".") & (rest != ".") & (F.rtrim(rest, F.lit(DIGITS)) == ".")
+    is_short = digits <= BIGINT_DIGITS
+    kind = F.when(is_whole & is_short, _INTEGER).when(is_whole | is_decimal, _NUMBER).otherwise(_TEXT)
+    is_bigint = is_whole & (is_short | value.try_cast("bigint").isNotNull())
     return (
-        lines.withColumn("ordinal", F.explode(F.sequence(F.lit(1), width)))
-        .withColumn("value", null_if_missing(F.try_element_at("field_values", "ordinal")))
+        lines.select("*", F.posexplode(fitted).alias("field_no", "field"))
+        .withColumns({"ordinal": F.col("field_no") + 1, "value": null_if_missing(F.col("field"))})
+        .withColumn("unsigned", F.expr("IF(startswith(value, '-'), substr(value, 2), value)"))
+        .withColumn("rest", F.ltrim(unsigned, F.lit(DIGITS)))
+        .withColumn("digits", F.octet_length(unsigned) - F.octet_length(rest))
         .groupBy(F.col("target_table").alias("table_name"), "ordinal")
         .agg(
             F.count_if(value.isNull()).alias("null_count"),
             F.max(F.length(value)).alias("max_length"),
             F.max(F.when(value.isNotNull(), kind)).alias("widest_kind"),
-            F.bool_or(value.rlike(LEADING_ZERO)).alias("has_leading_zero"),
+            F.bool_or(unsigned.startswith("0") & (digits > 1)).alias("has_leading_zero"),
             F.bool_and(F.coalesce(is_bigint, F.lit(False))).alias("is_all_bigint"),
             *also,
         )

@@ -20,14 +20,14 @@ MAX_RECORD_BYTES = 64 << 20
 
 
 class CsvTable(NamedTuple):
-    """The names in the header, and the stored `field_values` of each other record, null if it is unreadable."""
+    """The names in the header, and the `field_values` of each other record, null if it is unreadable."""
 
     header: list[str]
     records: DataFrame
 
 
 def read_csv_table(spark: SparkSession, path: str) -> CsvTable:
-    """Parse a file, or a folder of files with the same header, once. Blank lines between records are skipped."""
+    """Store the records of a file, or of a folder of files with one header. Blank lines between them are skipped."""
     texts = spark.read.text(path, lineSep="\n")
     lines = texts.selectExpr(
         "_metadata.file_path AS file",
@@ -38,8 +38,12 @@ def read_csv_table(spark: SparkSession, path: str) -> CsvTable:
     if texts.where(ends_in_quotes(F.col("value"))).count():
         lines = _rejoined(materialize(lines))
     lines = lines.withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-    fields = split_fields(F.col("text")).alias("field_values")
-    records = materialize(lines.where("text != ''").select("file", "block", "place", fields))
+    # Only records with quotes are stored as fields. Cutting the others at their commas costs less than storing those.
+    text = F.col("text")
+    has_quotes = text.contains('"')
+    forms = [F.when(has_quotes, split_fields(text)).alias("fields"), F.when(~has_quotes, text).alias("text")]
+    stored = materialize(lines.where("text != ''").select("file", "block", "place", *forms))
+    records = stored.withColumn("field_values", F.coalesce("fields", F.split(text, ",", -1)))
 
     firsts = materialize(records.where("block = 0").groupBy("file").agg(F.min("place").alias("place")).drop("file"))
     headers = records.join(firsts, "place", "left_semi").select("field_values").distinct().take(2)
