@@ -48,3 +48,11 @@ def test_an_articles_weeks_meet_before_they_are_repeated_for_each_origin(small_t
     assert tasks_by(written_plans, "article_id", "week") == {TASKS}
     assert min(tasks_by(written_plans, "article_id")) > TASKS
     assert not re.search(r"hashpartitioning\([^)]*origin", "".join(written_plans))
+
+
+def test_stock_histories_are_built_in_tasks_of_bounded_size(small_tasks, data_dir, written_plans):
+    JOBS["stockout_risk"](small_tasks, data_dir)
+    assert tasks_by(written_plans, "sale_id", "sold_on") == {TASKS}
+    assert tasks_by(written_plans, "article_id", "store_id", "day") == {2 * TASKS}
+    assert tasks_by(written_plans, "article_id", "store_id") == {2 * TASKS}
+    assert tasks_by(written_plans, "article_id", "store_id", "snapshot_on") == {TASKS}

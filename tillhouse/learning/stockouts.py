@@ -14,6 +14,7 @@ from tillhouse.operators.dedupe import merge_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import is_out_of_range
 from tillhouse.plans.stock.timeline import daily_ledger, over_time, supply_terms
+from tillhouse.session import tasks_for
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 
@@ -60,8 +61,10 @@ def stockout_risk(
     days = pair_days(data, end, horizon_days)
     in_stock = data.raw(SNAPSHOTS).where(F.col("snapshot_on").between(first_day, end - horizon) & ~is_out())
     lead_times = supply_terms(data).where(~is_out_of_range(PROVIDERS, "lead_days")).select("article_id", "lead_days")
-    described = lookup(in_stock, days, [*PAIR, "snapshot_on"], "snapshot_id").withColumn("available", available())
-    described = materialize(lookup(described, lead_times, "article_id", "snapshot_id", like=in_stock))
+    tasks = tasks_for(spark, data.raw(SNAPSHOTS).count())
+    described = lookup(in_stock, days, [*PAIR, "snapshot_on"], "snapshot_id", tasks=tasks)
+    described = described.withColumn("available", available())
+    described = materialize(lookup(described, lead_times, "article_id", "snapshot_id", like=in_stock, tasks=tasks))
 
     training = described.where((F.col("snapshot_on") <= train_until - horizon) & F.col("went_out").isNotNull())
     risk = fit_logistic(training, FEATURES, "went_out")
@@ -75,7 +78,10 @@ def pair_days(data: Dataset, end: date, horizon_days: int) -> DataFrame:
     sales = data.raw(SALES).where((F.col("sold_on") <= end) & ~is_out_of_range(SALES, "quantity"))
     snapshots = data.raw(SNAPSHOTS).where(F.col("snapshot_on") <= end)
     # Copies merge only within their own day, so that nothing of a later date reaches back.
-    ledger = daily_ledger(snapshots, merge_copies(sales, "sale_id", "sold_on"), F.bool_or(is_out()).alias("was_out"))
+    copies = sales.repartition(tasks_for(data.spark, data.raw(SALES).count()), "sale_id", "sold_on")
+    ledger = daily_ledger(
+        data, snapshots, merge_copies(copies, "sale_id", "sold_on"), F.bool_or(is_out()).alias("was_out")
+    )
 
     so_far = over_time("day_no")
     day_no = F.col("day_no")

@@ -152,7 +152,7 @@ def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     days = over_time("day")
     counts = (
-        daily_ledger(data.raw(SNAPSHOTS), data.merged(SALES))
+        daily_ledger(data, data.raw(SNAPSHOTS), data.merged(SALES))
         .withColumn("sold_so_far", F.sum("units").over(days))
         .where("snapshot_id IS NOT NULL")
     )

@@ -104,6 +104,7 @@ def lost_sales_estimate(
     data = Dataset(spark, data_dir)
     days = over_time("day")
     ledger = daily_ledger(
+        data,
         data.raw(SNAPSHOTS).where(F.col("snapshot_on") <= end),
         data.merged_between(SALES, start, end),
     )

@@ -1,7 +1,7 @@
 """The stock and the sales of each article-store pair over time.
 
 Everything here has at most one row per pair and day. So a window over a pair is bounded by the calendar,
-however many recounts and sales the pair has: those are aggregated before they are shuffled.
+however many recounts and sales the pair has: those are aggregated by day before its days come together.
 """
 
 from datetime import date
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import available, sums, total_amount
-from tillhouse.model import ARTICLES, PAIR, PROVIDERS, SNAPSHOTS
+from tillhouse.model import ARTICLES, PAIR, PROVIDERS, SALES, SNAPSHOTS
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.session import tasks_for
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import materialize
 
@@ -38,14 +39,21 @@ def daily_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*PAIR, "snapshot_on").agg(*_last_recount())
 
 
-def daily_ledger(snapshots: DataFrame, sales: DataFrame, *also: Column) -> DataFrame:
-    """One row per pair and `day` with a count or a sale.
+def daily_ledger(data: Dataset, snapshots: DataFrame, sales: DataFrame, *also: Column) -> DataFrame:
+    """One row per pair and `day` with a count or a sale, among some `snapshots` and `sales` of `data`.
 
     It has the figures of the day's last recount, null if there was none, the `units` sold and their `revenue`.
+    A pair's days lie in one task, ready for windows `over_time`.
     """
+    tasks = tasks_for(data.spark, data.raw(SNAPSHOTS).count() + data.raw(SALES).count())
     sold = sales.selectExpr(*PAIR, "sold_on AS day", "quantity AS units", "quantity", "unit_price", "discount_pct")
     events = union_all([snapshots.withColumnRenamed("snapshot_on", "day"), sold])
-    return events.groupBy(*PAIR, "day").agg(*_last_recount(), *sums("units"), total_amount().alias("revenue"), *also)
+    return (
+        events.repartition(tasks, *PAIR, "day")
+        .groupBy(*PAIR, "day")
+        .agg(*_last_recount(), *sums("units"), total_amount().alias("revenue"), *also)
+        .repartition(tasks, *PAIR)
+    )
 
 
 def supply_terms(data: Dataset) -> DataFrame:
