@@ -56,3 +56,9 @@ def test_stock_histories_are_built_in_tasks_of_bounded_size(small_tasks, data_di
     assert tasks_by(written_plans, "article_id", "store_id", "day") == {2 * TASKS}
     assert tasks_by(written_plans, "article_id", "store_id") == {2 * TASKS}
     assert tasks_by(written_plans, "article_id", "store_id", "snapshot_on") == {TASKS}
+
+
+def test_clean_and_quarantined_sales_are_written_side_by_side_without_a_sort(small_tasks, data_dir):
+    destinations = JOBS["quarantine_sales"](small_tasks, data_dir).groupBy("destination").count().collect()
+    assert dict(destinations) == {"clean": ROWS - 8, "quarantine": 8}
+    assert int(small_tasks.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(destinations)

@@ -14,6 +14,10 @@ from tillhouse.sources import folders
 
 log = logging.getLogger(__name__)
 
+# A task with fewer folders than this session setting says keeps a file open in each. Otherwise it sorts its rows.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 8
+
 
 class Gather(Enum):
     """How a folder's rows are brought together, so that not every task leaves a tiny file in every folder."""
@@ -94,6 +98,9 @@ class LakeTable:
             rows = rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
         elif self.partition_by and self.gather is Gather.BY_SIZE:
             rows = rows.hint("rebalance", *self.partition_by)
+        elif self.partition_by and self.spark.conf.get(OPEN_FILES_SETTING) == "0":
+            # It stays on for the session: a write in another thread would fail if it were turned off after planning.
+            self.spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
         # Some clusters turn off the marker by which a finished write is known.
         marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         return marking.partitionBy(*self.partition_by)
