@@ -62,3 +62,10 @@ def test_clean_and_quarantined_sales_are_written_side_by_side_without_a_sort(sma
     destinations = JOBS["quarantine_sales"](small_tasks, data_dir).groupBy("destination").count().collect()
     assert dict(destinations) == {"clean": ROWS - 8, "quarantine": 8}
     assert int(small_tasks.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(destinations)
+
+
+def test_a_sample_counts_its_sales_in_tasks_of_bounded_size(small_tasks, data_dir, written_plans, tmp_path):
+    report = JOBS["sample_consistent_dataset"](small_tasks, data_dir)
+    assert tasks_by(written_plans, "sale_id") == {TASKS}
+    report.write.parquet(str(tmp_path / "report"))
+    assert tasks_by(written_plans[-1:], "sale_id") == tasks_by(written_plans[-1:], "snapshot_id") == {TASKS}

@@ -8,7 +8,7 @@ from tillhouse.functions.draws import Draws
 from tillhouse.model import ARTICLES, MEMBERS, PAIR, PROVIDERS, RETURNS, SALES, SNAPSHOTS, STORES, TABLES, Table
 from tillhouse.operators.frames import union_all, with_zeros
 from tillhouse.operators.joins import flag_unknown
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, is_small, tasks_for
 from tillhouse.sources import files, folders
 from tillhouse.sources.dataset import Dataset
 
@@ -37,7 +37,8 @@ def sample_consistent_dataset(
         rows = _flag_known(data.raw(table), _references_to(table, copy), table.id)
         write(table, rows.where(F.col("is_known") | (drawn(MEMBERS) if table is MEMBERS else F.lit(False))))
 
-    sales = _flag_known(data.raw(SALES), data.raw(MEMBERS), MEMBERS.id, SALES.id).groupBy(SALES.id)
+    sales = _flag_known(data.raw(SALES), data.raw(MEMBERS), MEMBERS.id, SALES.id)
+    sales = sales.repartition(tasks_for(spark, data.raw(SALES).count()), SALES.id).groupBy(SALES.id)
     sales = folders.materialize(
         sales.agg(
             F.count("*").alias("source_rows"),
@@ -47,7 +48,7 @@ def sample_consistent_dataset(
     )
     kept_sales = sales.where("is_drawn OR is_of_drawn_member")
     write(SALES, _flag_known(data.raw(SALES), kept_sales, SALES.id).where("is_known"))
-    returns = _flag_known(data.raw(RETURNS), sales, SALES.id, RETURNS.id)
+    returns = _flag_known(data.raw(RETURNS), data.raw(SALES), SALES.id, RETURNS.id)
     returns = returns.withColumn("is_drawn", ~F.col("is_known") & drawn(RETURNS)).drop("is_known")
     write(RETURNS, _flag_known(returns, copy.raw(SALES), SALES.id, RETURNS.id).where("is_drawn OR is_known"))
     snapshots = data.raw(SNAPSHOTS).withColumn("is_drawn", drawn(SNAPSHOTS, *PAIR))
@@ -63,7 +64,7 @@ def sample_consistent_dataset(
     for table in (PROVIDERS, STORES, ARTICLES):
         counted = data.raw(table).groupBy(table.id).agg(F.count("*").alias("source_rows"))
         records[table] = counted.withColumn("is_drawn", F.lit(False))
-    return union_all(_with_kept_rows(records[table], copy, table) for table in TABLES)
+    return union_all(_with_kept_rows(records[table], data, copy, table) for table in TABLES)
 
 
 def verify_references(source: Dataset, copy: Dataset) -> None:
@@ -86,8 +87,14 @@ def _flag_known(rows: DataFrame, parent: DataFrame, on: str, spread_by: str | No
     return flagged.withColumn("is_known", F.isnotnull(on) & ~F.col("is_unknown")).drop("is_unknown")
 
 
-def _with_kept_rows(records: DataFrame, copy: Dataset, table: Table) -> DataFrame:
-    kept = copy.raw(table).groupBy(table.id).agg(F.count("*").alias("kept_rows"))
+def _with_kept_rows(records: DataFrame, source: Dataset, copy: Dataset, table: Table) -> DataFrame:
+    kept_ids = copy.raw(table).select(table.id)
+    if not is_small(copy.raw(table)):
+        tasks = tasks_for(source.spark, source.raw(table).count())
+        records, kept_ids = records.repartition(tasks, table.id), kept_ids.repartition(tasks, table.id)
+        # Ids compress so well that Spark would hand millions of them to every task.
+        records = records.hint("merge")
+    kept = kept_ids.groupBy(table.id).agg(F.count("*").alias("kept_rows"))
     return with_zeros(records.join(kept, table.id, "left"), "kept_rows").selectExpr(
         f"'{table.name}' AS table_name", f"{table.id} AS record_id", "bigint(source_rows)", "is_drawn", "kept_rows"
     )
