@@ -16,21 +16,25 @@ from tillhouse.llm.mixing import apply_mix
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.passages import remove_repeated_passages
 from tillhouse.llm.queries import ENCODING_VOCABULARY, corpus_mix, read_table, tokenizer_file
+from tillhouse.llm.tasks import make_room_for_workers
 from tillhouse.sources.folders import materialize_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, which includes those without letters."""
+    make_room_for_workers(spark)
     return keep_known_languages(docs, train_language_profiles(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates: the one with the least id."""
+    make_room_for_workers(spark)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, update `n_chars`, and drop the documents that this empties."""
+    make_room_for_workers(spark)
     cut = remove_repeated_passages(set_aside(docs, **{name: named(name) for name in ("doc_id", "text", "n_chars")}))
     n_chars = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return restore(cut.where("removed_words = 0 OR text != ''"), docs, text=F.col("text"), n_chars=n_chars)
@@ -42,11 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `packed_ids` in place of its text. `is_lossless` says that they decode to that text again.
-
-    This stage needs the most memory outside the JVM's heap, so it lowers the session's size of Arrow batches.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * bpe.TEXT_BYTES_PER_QUERY)
+    """Each document's `packed_ids` in place of its text. `is_lossless` says that they decode to that text again."""
+    make_room_for_workers(spark)
     vocabulary = bpe.read_vocabulary(tokenizer_file(ENCODING_VOCABULARY))
     texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
     decoded = bpe.round_trip(texts, vocabulary)

@@ -10,6 +10,7 @@ from tests.llm.support import ODD_TEXTS, prose, reworded, with_clashing_columns,
 from tests.support import by_key, values
 from tillhouse.llm import bpe
 from tillhouse.llm.queries import ENCODING_VOCABULARY, read_table, tokenizer_file
+from tillhouse.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING
 from tillhouse.sources.folders import materialize
 
 LETTERS = "aeiklnst"
@@ -76,3 +77,13 @@ def test_odd_texts_nulls_and_repeated_rows_run_through(spark, tmp_path):
 
 def test_a_corpus_without_rows_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_languages, corpus_pipeline.encode_tokens])
+def test_a_stage_with_python_workers_starts_on_a_collected_heap_with_small_batches(spark, corpus, stage):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    full = next(each for each in collectors if each.getName() in ("PS MarkSweep", "G1 Old Generation"))
+    session, before = spark.newSession(), full.getCollectionCount()
+    stage(session, read_table(session, corpus, "documents"), corpus)
+    assert full.getCollectionCount() > before
+    assert session.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
